@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafstack.functions.basics import ColumnOrName
 from leafstack.operators.picking import current_time
 
 SALTS_SETTING = "spark.leafstack.join.salts"
@@ -15,7 +16,9 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: ColumnOrName, how: str = "left"
+) -> DataFrame:
     """Attach the columns of ``table`` to the rows that match it in ``on``. Null keys match nothing.
 
     ``table`` is broadcast when its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leafstack.functions.aggregates import correlation
+from leafstack.functions.aggregates import correlation, means
 from leafstack.functions.basics import TOLERANCE, denoised, named
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
@@ -138,6 +138,24 @@ def temperature_decomposition(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def feeding_and_light(telemetry: DataFrame) -> DataFrame:
+    """Each zone's nutrient balance and light. Ratios are taken per report, so that every report counts alike."""
+    profile = means(
+        n_p_ratio="try_divide(nutrient_n_total, nutrient_p_phosphorus)",
+        n_k_ratio="try_divide(nutrient_n_total, nutrient_k_potassium)",
+        ca_mg_ratio="try_divide(nutrient_ca_calcium, nutrient_mg_magnesium)",
+        avg_ppfd="light_intensity_ppfd",
+        avg_red_blue="light_ratio_red_blue",
+    )
+    return telemetry.groupBy("farm_id", "zone_id").agg(*named(samples="count(*)"), *profile)
+
+
+@job
+def zone_nutrient_light_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's nutrient ratios and light spectrum."""
+    return feeding_and_light(read_table(spark, data_dir, "telemetry"))
+
+
 @job
 def variety_correlations(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Four agronomic hypotheses tested per variety by correlation, over the last 30 days."""

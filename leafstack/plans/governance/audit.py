@@ -13,6 +13,7 @@ from leafstack.jobs import job
 from leafstack.operators.evaluation import with_columns_once
 from leafstack.session import secret
 from leafstack.sinks.output import Output
+from leafstack.sinks.table import VERSION_COLUMN
 from leafstack.sources.csv_text import header_names, lines_with_header
 from leafstack.sources.json_text import json_value
 from leafstack.sources.tables import read_dropped_files, read_topic
@@ -66,7 +67,7 @@ def _as_sheet(sealed: DataFrame, files: DataFrame) -> DataFrame:
     """One column per header name. Fields whose names cannot be columns go into ``other_fields``, as JSON."""
     usual_first = (
         files.select(F.posexplode(header_names("file_text")).alias("place", "name"))
-        .where(F.col("name").rlike(r"\A[a-z][a-z0-9_]*\z") & ~F.col("name").isin(*_OWN_COLUMNS, "other_fields", "write"))
+        .where(F.col("name").rlike(r"\A[a-z][a-z0-9_]*\z") & ~F.col("name").isin(*_OWN_COLUMNS, "other_fields", VERSION_COLUMN))
         .groupBy("name")
         .agg(*named(files="count(*)", place="min(place)"))
         .orderBy(F.desc("files"), "place", "name")

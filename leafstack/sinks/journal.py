@@ -11,8 +11,7 @@ class Folder:
     """The few file operations that the DataFrame API does not offer. None of them removes anything."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,11 +19,13 @@ class Folder:
         """The folder's visible entries in ascending order; none if it does not exist."""
         if not self._files.exists(self._root):
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._root))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        names = (path.rsplit("/", 1)[-1] for path in listing.split("\n") if path)
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._files.exists(self._hadoop_path(self._root, name))
+
     def read_text(self, name: str) -> str:
         """The content of one small file."""
         stream = self._files.open(self._hadoop_path(self._root, name))
@@ -42,22 +43,36 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was created by another writer")
+            raise FileExistsError(f"{final.toString()} was created by another writer; run again.")
 
 
 class Journal:
-    """A folder of numbered entries, of which the highest is current. One writer at a time."""
+    """A folder of consecutively numbered entries, of which the highest is current."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._last_seen = 0
+
+    def last_number(self) -> int:
+        """The number of the current entry; 0 if there is none. A long journal is listed only once."""
+        if not self._last_seen:
+            self._last_seen = max((int(name.removesuffix(".json")) for name in self._folder.names()), default=0)
+        while self._last_seen and self._folder.has(self._name(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
+
+    def entry(self, number: int) -> dict[str, Any] | None:
+        """The entry of that number; there is none with number 0."""
+        return json.loads(self._folder.read_text(self._name(number))) if number else None
 
     def latest(self) -> dict[str, Any] | None:
         """The current entry, if there is one."""
-        names = self._folder.names()
-        return json.loads(self._folder.read_text(names[-1])) if names else None
-
-    def add(self, entry: dict[str, Any]) -> None:
-        """Make ``entry`` the current one."""
-        names = self._folder.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._folder.create_text(f"{number:010d}.json", json.dumps(entry, indent=1, default=str))
+        return self.entry(self.last_number())
+
+    def add(self, entry: dict[str, Any], number: int | None = None) -> None:
+        """Make ``entry`` the current one. With a ``number``, fail if another writer has taken that meanwhile."""
+        self._folder.create_text(self._name(number or self.last_number() + 1), json.dumps(entry, indent=1, default=str))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

@@ -1,15 +1,16 @@
 """Output tables that a crash cannot leave half written.
 
-Every write is an ordinary Spark write into a new folder, ``<table>/write=<id>/[<partition>=<value>/]``. It
-counts once an entry in ``<table>/_versions`` lists it among the table's current folders. So a failed write
-changes nothing, a job may read the table that it is replacing, and a replayed micro-batch is recognised.
+Every write is an ordinary Spark write into a new folder, ``<table>/table_version=<n>/[<partition>=<value>/]``. It
+counts once the newest file in ``<table>/_versions`` lists it among the table's folders. So a failed write changes
+nothing, a job may read the table that it is replacing, and a replayed micro-batch is recognised.
 
 Files are never overwritten or deleted here. :meth:`Table.superseded_folders` names what can be cleared away.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,14 @@ from pyspark.sql.types import StructType
 from leafstack.operators.evaluation import cached
 from leafstack.sinks.journal import Folder, Journal
 
+VERSION_COLUMN = "table_version"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     "csv": {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
+_EMPTY = {"folders": [], "batches": {}}
 
 
 class Batch(NamedTuple):
@@ -33,11 +37,11 @@ class Batch(NamedTuple):
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return unquote(folder.rpartition("=")[2])
 
 
 class Table:
-    """A stored table, optionally partitioned by one column of dates, integers or plain names.
+    """A stored table, optionally partitioned by one column of dates, integers or names that is never null.
 
     A write that names a ``batch`` happens at most once: it is skipped if the table already holds that batch.
     """
@@ -52,11 +56,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._versions.latest() is not None
+        return self._versions.last_number() > 0
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows, for readers other than this library."""
+        return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted({_partition_of(folder) for folder in self._current()["folders"]})
+        return sorted(set(map(_partition_of, self.folders())))
 
     def last_batch(self, stream: str) -> int:
         """The number of the stream's latest micro-batch in the table; -1 before the first."""
@@ -111,39 +119,35 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders that are not part of the table any more, or never became so. Ask while no job writes to it."""
         current = set(self._current()["folders"])
-        writes_in_use = {folder.split("/")[0] for folder in current}
+        partly_in_use = {folder.split("/")[0] for folder in current} - current
         unused = []
         for write in Folder(self._spark, self.path).names():
-            if write in writes_in_use and write not in current:
+            if write in partly_in_use:
                 unused += [folder for folder in self._partition_folders(write) if folder not in current]
-            elif write not in current and write.startswith("write="):
+            elif write not in current and write.startswith(f"{VERSION_COLUMN}="):
                 unused.append(write)
         return [f"{self.path}/{folder}" for folder in unused]
 
     def _current(self) -> dict[str, Any]:
-        return self._versions.latest() or {"folders": [], "batches": {}}
+        return self._versions.latest() or _EMPTY
 
     def _partition_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in Folder(self._spark, f"{self.path}/{write}").names()]
 
-    def _write(
-        self, rows: DataFrame, batch: Batch | None, keep: Callable[[list[str], list[str]], Collection[str]]
-    ) -> None:
-        before = self._current()
+    def _write(self, rows: DataFrame, batch: Batch | None, keep: Callable[[list[str], list[str]], list[str]]) -> None:
+        number = self._versions.last_number() + 1
+        before = self._versions.entry(number - 1) or _EMPTY
         batches = dict(before["batches"])
         if batch is not None:
             if batch.stream in batches and batch.number <= batches[batch.stream]:
                 return
             batches[batch.stream] = batch.number
 
-        write = f"write=w{uuid.uuid4().hex}"
+        # The random part keeps this attempt apart from the remains of a failed one.
+        write = f"{VERSION_COLUMN}=v{number}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.options(**_FORMAT_OPTIONS[self._format])
         writer.save(f"{self.path}/{write}", format=self._format, partitionBy=self._partition_by)
         written = self._partition_folders(write) if self._partition_by else [write]
-
-        if self._current() != before:
-            raise RuntimeError(f"Another job changed {self.path} during this write; run again.")
         folders = [*keep(before["folders"], written), *written]
-        self._versions.add(
-            {"format": self._format, "batches": batches, "folders": folders, "schema": rows.schema.jsonValue()}
-        )
+        version = {"format": self._format, "batches": batches, "folders": folders, "schema": rows.schema.jsonValue()}
+        self._versions.add(version, number)

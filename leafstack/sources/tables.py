@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table with the columns that its files really have; :func:`read_table` reads absent ones as null."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream. A backlog is worked off in micro-batches of bounded size."""
     use_utc(spark)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from leafstack.functions.basics import all_matches, named
 from leafstack.jobs import job
+from leafstack.session import run_together
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch
-from leafstack.session import run_together
 from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import Transform, fan_out, run_stream
+from leafstack.streaming.runner import Transform, fan_out, run_stream, unchanged
 
 _ORIGIN = ("record_id", "event_ts", "farm_id", "rack_id", "module_id")
 _OVERHEATED = "air_temp_internal > 30"

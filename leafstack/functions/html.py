@@ -35,7 +35,8 @@ def decode_entities(text: Column) -> Column:
         code = F.when(piece.ilike("&#x%"), digits).otherwise(F.conv(digits, 10, 16))
         is_character = F.conv(code, 16, 10).try_cast("int").between(1, 0x10FFFF) & ~code.rlike(r"(?i)\A0*D[89A-F]..\z")
         by_number = F.when(is_character, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
-        found = F.when(piece.startswith("&#"), by_number).when(piece.startswith("&"), F.try_element_at(characters, piece))
+        by_name = F.try_element_at(characters, piece)
+        found = F.when(piece.startswith("&#"), by_number).when(piece.startswith("&"), by_name)
         return F.coalesce(found, piece)
 
     pieces = F.regexp_extract_all(text, F.lit(f"{_ENTITY}|&|[^&]+"), 0)

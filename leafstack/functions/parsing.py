@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"r'\A[+-]?(\d+\.?\d*|\.\d+)\z'"
+# Very large and very small JSON numbers print with an exponent, always in the form 1.5E-7.
+_JSON_NUMBER = r"r'\A[+-]?(\d+\.?\d*|\.\d+|\d\.\d+E-?\d+)\z'"
 _ISO_DATE = r"r'\A\d{4}-\d\d-\d\d\z'"
 _ISO_TIME = r"r'\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z'"
 _ZONE_AFTER_MINUTES = r"r'\A(.{16})(?=[Z+-])'"
@@ -28,9 +30,7 @@ def decimal_number(text: str) -> Column:
 
 def json_number_sql(value: str) -> str:
     """SQL for :func:`json_number`, for use inside SQL lambdas."""
-    # Only a JSON number with an exponent is stored as DOUBLE; all other numbers print as plain decimals.
-    numeric = f"string({value}) RLIKE {_DECIMAL} OR schema_of_variant({value}) = 'DOUBLE'"
-    return f"CASE WHEN {numeric} THEN try_cast({value} AS double) END"
+    return f"try_cast(regexp_extract(string({value}), {_JSON_NUMBER}, 0) AS double)"
 
 
 def json_number(value: str) -> Column:

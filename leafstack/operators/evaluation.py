@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates an expression or a whole plan."""
+"""Control over where and how often Spark evaluates an expression or a whole plan."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafstack.functions.basics import named
-from leafstack.session import checkpoint_root
+from leafstack.session import scratch_folder
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -20,9 +20,18 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def materialised(rows: DataFrame) -> DataFrame:
-    """Compute a result now and keep it on shared storage, where it outlives the loss of any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute a result now and keep it on shared storage, where it outlives the loss of any executor.
+
+    Unlike a checkpoint, a written table can be read column by column, and joins know its real size.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a result's size. It starts from file sizes and assumes that filters keep all."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 @contextmanager

@@ -1,14 +1,11 @@
 """Ordinary least squares on a handful of terms, in one aggregation."""
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from leafstack.functions.basics import TOLERANCE
-
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -28,28 +25,30 @@ class LinearFit:
 def fit_least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> LinearFit:
     """Fit ``target`` on an intercept and ``terms``, which are SQL expressions without nulls.
 
-    Spark aggregates the covariances, and only that small matrix is solved locally. Constant or collinear terms
-    get the smallest weights that fit, where Spark ML would switch to an iterative, inexact solver.
+    Spark aggregates the mean products, and only that small matrix is solved locally. Constant or collinear terms
+    get the smallest weights that fit, where Spark ML would switch to an iterative, inexact solver. Terms should
+    be roughly centred: one that varies by less than a millionth of its size counts as constant.
     """
     values = [*terms, target]
-    pairs = list(itertools.combinations_with_replacement(range(len(values)), 2))
-    count, means, covariances = (
+    upper = np.triu_indices(len(values))
+    count, means, products = (
         rows.selectExpr(*(f"double({value}) AS v{i}" for i, value in enumerate(values)))
         .selectExpr(
             "count(*)",
             f"array({', '.join(f'avg(v{i})' for i in range(len(values)))})",
-            f"array({', '.join(f'covar_pop(v{i}, v{j})' for i, j in pairs)})",
+            f"array({', '.join(f'sum(v{i} * v{j})' for i, j in zip(*upper, strict=True))})",
         )
         .first()
     )
     if count == 0:
         return LinearFit(0, 0.0, [0.0] * len(terms), None)
 
-    matrix = np.zeros((len(values), len(values)))
-    for (i, j), covariance in zip(pairs, covariances, strict=True):
-        matrix[i, j] = matrix[j, i] = covariance
-    spread = np.sqrt(np.abs(np.diag(matrix)))
-    scale = np.where(spread > TOLERANCE, spread, np.inf)[:-1]
-    weights = np.linalg.pinv(matrix[:-1, :-1] / np.outer(scale, scale), rcond=1e-12) @ (matrix[:-1, -1] / scale) / scale
-    r2 = float(weights @ matrix[:-1, -1] / matrix[-1, -1]) if spread[-1] > TOLERANCE else None
+    moments = np.zeros((len(values), len(values)))
+    moments[upper] = moments.T[upper] = np.array(products) / count
+    covariance = moments - np.outer(means, means)
+    varies = np.diag(covariance) > 1e-12 * np.diag(moments)
+    scale = np.sqrt(np.where(varies, np.diag(covariance), np.inf))[:-1]
+    correlation, with_target = covariance[:-1, :-1] / np.outer(scale, scale), covariance[:-1, -1]
+    weights = np.linalg.pinv(correlation, rcond=1e-10) @ (with_target / scale) / scale
+    r2 = float(weights @ with_target / covariance[-1, -1]) if varies[-1] else None
     return LinearFit(count, float(means[-1] - weights @ means[:-1]), weights.tolist(), r2)

@@ -3,23 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from leafstack.operators.joins import group_lookup
-from leafstack.operators.series import Series, total
+from leafstack.functions.basics import named
+from leafstack.operators.evaluation import materialised
+from leafstack.operators.scans import Running, grand_total, total
+from leafstack.operators.series import Series
 
 
-def values_at_positions(
-    rows: DataFrame, keys: Sequence[str], value: str, *, like: DataFrame | None = None, **positions: str
-) -> DataFrame:
-    """Per group, its size ``n`` and the values at zero-based ascending ``positions``, given as SQL over ``n``.
+def values_at_positions(rows: DataFrame, keys: Sequence[str], value: str, **positions: str) -> DataFrame:
+    """Per group, its size ``n``, its ``mean`` and the values at zero-based ascending ``positions`` (SQL over ``n``).
 
     Null values are ignored. Equal values are counted before the shuffle and the counts are accumulated along
-    a :class:`Series` (see there for ``like``), so unlike ``percentile`` no task holds a whole group.
+    a :class:`Series`, so unlike ``percentile`` no task holds a whole group.
     """
-    known = rows.where(F.col(value).isNotNull())
-    counts = known.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    sizes = counts.groupBy(*keys).agg(F.sum("_copies").alias("n"))
-    ranked = Series(keys, [value], like=known if like is None else like).running(counts, _through=total("_copies"))
-    picks = (F.expr(f"min({value}) FILTER (WHERE _through > {at}) AS {name}") for name, at in positions.items())
-    return group_lookup(ranked, sizes, keys, spread_by=value).groupBy(*keys, "n").agg(*picks)
+    counts = materialised(rows.groupBy(*keys, value).agg(*named(copies=f"count({value})")).where("copies > 0"))
+    ranks = Running(through=total("copies"), n=grand_total("copies"))
+    picks = {name: f"min({value}) FILTER (WHERE through > {at})" for name, at in positions.items()}
+    return (
+        Series(keys, [value], like=counts)
+        .scan(counts, ranks)
+        .groupBy(*keys, "n")
+        .agg(*named(mean=f"sum({value} * copies) / n", **picks))
+    )

@@ -1,180 +1,115 @@
-"""Running values and look-backs over ordered rows, without giving one task a whole hot key.
+"""Window functions over ordered rows, without giving one task a whole hot key.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task, and one test rig can send a third of all
 reports. A :class:`Series` samples the data and cuts any key that is larger than an average shuffle partition
-into consecutive blocks. The window runs inside each block, and what a block needs from the blocks before it
-arrives as one carried row. There are about as many cuts as shuffle partitions at most, whatever the data
-size, which bounds both the list of cuts and the broadcast of carried rows.
+into consecutive blocks. The window runs inside each block. What a block needs to know of the other blocks is
+put in front of it as a few *seed rows*, which are dropped again afterwards.
 
-Cuts only decide where work runs: any choice of them gives the same result.
+Without a hot key this is one plain window. Cuts only decide where work runs: any choice gives the same result.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leafstack.functions.basics import ColumnOrName, column
+from leafstack.functions.basics import named
+from leafstack.operators.evaluation import with_columns_once
 
 MIN_BLOCK_ROWS_SETTING = "spark.leafstack.series.minBlockRows"
-_DEFAULT_MIN_BLOCK_ROWS = 200_000
+_DEFAULT_MIN_BLOCK_ROWS = 25_000
+_BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 32
 
 
-@dataclass(frozen=True)
-class Running:
-    """A value accumulated along a series.
+class Scan(Protocol):
+    """A window computation that can be resumed in the middle of a key."""
 
-    ``scan`` accumulates over an ordered window, ``summarise`` over the unordered rows of a block given their
-    positions, and ``extend`` continues the value carried into a block with the value found inside it.
-    """
-
-    value: Column
-    scan: Callable[[Column], Column]
-    summarise: Callable[[Column, Column], Column]
-    extend: Callable[[Column, Column], Column]
-
-
-def total(value: ColumnOrName) -> Running:
-    """The sum so far."""
-    return Running(
-        column(value),
-        scan=F.sum,
-        summarise=lambda values, _: F.sum(values),
-        extend=lambda carried, own: F.coalesce(carried + own, carried, own),
-    )
-
-
-def highest(value: ColumnOrName) -> Running:
-    """The maximum so far."""
-    return Running(column(value), scan=F.max, summarise=lambda values, _: F.max(values), extend=F.greatest)
+    def inputs(self) -> dict[str, str]:
+        """The working columns that it reads, as SQL over each row."""
 
+    def seeds(self, series: "Series", blocks: DataFrame) -> DataFrame:
+        """Given the rows of the keys that are cut, the rows to add to each ``_block``."""
 
-def last_known(value: ColumnOrName) -> Running:
-    """The most recent non-null value."""
-    return Running(
-        column(value),
-        scan=lambda values: F.last(values, ignorenulls=True),
-        summarise=lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
-        extend=lambda carried, own: F.coalesce(own, carried),
-    )
-
-
-def _tail(values: Column, count: int) -> Column:
-    return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+    def outputs(self, window: str) -> dict[str, str]:
+        """Its results, as SQL over ``window``. They must pass over rows whose working columns are null."""
 
 
 class Series:
     """Rows in ascending ``order`` within each value of ``keys``; no keys means one series over all rows.
 
-    ``like`` is only read to place the cuts. Pass the cheapest frame with about the same distribution as the
-    rows to be processed, such as a table before its duplicates are removed.
+    The order columns must not be null. ``like`` is only read to place the cuts. Pass the cheapest frame with
+    about the same distribution as the rows to be processed, such as a table before its duplicates are removed.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame):
-        self._keys, self._order = list(keys), list(order)
-        self._key = F.struct(*keys) if keys else F.lit(0)
-        self._place = F.struct(self._key.alias("key"), F.struct(*order).alias("position"))
-        self._cut_count, self._cuts = self._find_cuts(like)
-
-    def running(self, rows: DataFrame, *, before: bool = False, **values: Running) -> DataFrame:
-        """Add each running value under its keyword name; ``before`` leaves the current row out of it."""
-        frame = self._window().rowsBetween(Window.unboundedPreceding, -1 if before else 0)
-        inside = {name: run.scan(run.value).over(frame) for name, run in values.items()}
-        if not self._cut_count:
-            return rows.withColumns(inside)
-
-        blocked = self._with_block(rows)
-        position = F.struct(*self._order)
-        so_far = self._across_blocks().rowsBetween(Window.unboundedPreceding, 0)
-        block_ends = (
-            self._continued(blocked)
-            .groupBy("_key", "_block")
-            .agg(*(run.summarise(run.value, position).alias(name) for name, run in values.items()))
-            .select(
-                "_key",
-                "_block",
-                F.struct(*(run.scan(F.col(name)).over(so_far).alias(name) for name, run in values.items())).alias(
-                    "_carried"
-                ),
-            )
-        )
-        whole = {name: run.extend(F.col("_carried")[name], inside[name]) for name, run in values.items()}
-        return self._carry(blocked, block_ends).withColumns(whole).drop("_key", "_block", "_carried")
-
-    def preceding(self, rows: DataFrame, name: str, value: ColumnOrName, count: int) -> DataFrame:
-        """Add the array ``name``: ``value``, which must not be null, of up to ``count`` rows back, oldest first."""
-        inside = F.collect_list(value).over(self._window().rowsBetween(-count, -1))
-        if not self._cut_count:
-            return rows.withColumn(name, inside)
-
-        blocked = self._with_block(rows)
-        newest_first = Window.partitionBy("_key", "_block").orderBy(*map(F.desc, self._order))
-        entry = F.struct("_age", column(value).alias("value"))
-        nearby = self._across_blocks().rowsBetween(1 - count, 0)
-        block_ends = (
-            self._continued(blocked)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") <= count)
-            .groupBy("_key", "_block")
-            .agg(F.sort_array(F.collect_list(entry), asc=False)["value"].alias("_last"))
-            .withColumn("_last", F.flatten(F.collect_list("_last").over(nearby)))
-            .select("_key", "_block", _tail(F.col("_last"), count).alias("_carried"))
-        )
-        # Joined after the window, so that the carried arrays are not shuffled along with every row.
-        carried = self._carry(blocked.withColumn(name, inside), block_ends)
-        whole = F.coalesce(F.when(F.size(name) < count, _tail(F.concat("_carried", name), count)), F.col(name))
-        return carried.withColumn(name, whole).drop("_key", "_block", "_carried")
-
-    def _find_cuts(self, like: DataFrame) -> tuple[int, Column | None]:
-        conf = like.sparkSession.conf
-        size = like.count()
-        block_rows = max(
-            int(conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS))),
-            size // int(conf.get("spark.sql.shuffle.partitions")),
-        )
-        if size <= block_rows:
-            return 0, None
-
-        step = min(_SAMPLES_PER_BLOCK, block_rows)
-        sample = like.select(self._place.alias("place")).sample(step / block_rows, seed=0)
-        rank = F.row_number().over(Window.partitionBy("place.key").orderBy("place.position"))
-        count, listed = (
-            sample.withColumn("rank", rank)
-            .where(F.col("rank") % step == 0)
-            .selectExpr("count(*)", "to_json(collect_list(place))")
-            .first()
-        )
-        return count, F.sort_array(F.from_json(F.lit(listed), ArrayType(sample.schema["place"].dataType)))
-
-    def _window(self) -> WindowSpec:
-        block = ["_block"] if self._cut_count else []
-        return Window.partitionBy(*self._keys, *block).orderBy(*self._order)
+        self.keys, self.order = list(keys), list(order)
+        self._key_hash = F.xxhash64(F.lit(0), *keys).alias("_key_hash")
+        self._most_cuts, self._cuts = self._find_cuts(like)
+
+    def scan(self, rows: DataFrame, *scans: Scan) -> DataFrame:
+        """Add the results of all ``scans``, in one shuffle of the rows."""
+        prepared = rows.select("*", *(column for scan in scans for column in named(**scan.inputs())))
+        if not self._most_cuts:
+            return prepared.select(*rows.columns, *self._results(scans, self.keys))
+
+        blocked = self.locate(prepared.join(F.broadcast(self._cuts), self._key_hash == F.col("_cut_key"), "left"))
+        seeded = blocked.drop("_cuts").withColumn("_own", F.lit(True))
+        for scan in scans:
+            seeds = scan.seeds(self, blocked.where("_cuts IS NOT NULL"))
+            seeded = seeded.unionByName(seeds, allowMissingColumns=True)
+        results = self._results(scans, [*self.keys, "_block"])
+        return seeded.select(*rows.columns, *results, "_own").where("_own").drop("_own")
+
+    def locate(self, rows: DataFrame, name: str = "_block", position: Sequence[str] | None = None) -> DataFrame:
+        """Add the number of the block that holds each row, or that holds another ``position`` of its key.
+
+        This is a binary search for the cuts at or before the position, unrolled so that Spark can compile it.
+        """
+        fields = ", ".join(f"{at} AS {field}" for at, field in zip(position or self.order, self.order, strict=True))
+        search = rows.selectExpr("*", f"struct({fields}) AS _sought", "0 AS _passed")
+        for step in (2**power for power in reversed(range(self._most_cuts.bit_length()))):
+            advance = f"if(get(_cuts, _passed + {step - 1}) <= _sought, _passed + {step}, _passed)"
+            search = search.withColumn("_passed", F.expr(advance))
+        return with_columns_once(search, **{name: F.col("_passed")}).drop("_sought", "_passed")
+
+    def across_blocks(self) -> str:
+        """The SQL window over one summary row per block."""
+        return self._window(self.keys, ["_block"])
+
+    def _results(self, scans: Sequence[Scan], partition: Sequence[str]) -> list[Column]:
+        return [column for scan in scans for column in named(**scan.outputs(self._window(partition, self.order)))]
 
     @staticmethod
-    def _across_blocks() -> WindowSpec:
-        return Window.partitionBy("_key").orderBy("_block")
+    def _window(partition: Sequence[str], order: Sequence[str]) -> str:
+        return (f"PARTITION BY {', '.join(partition)} " if partition else "") + f"ORDER BY {', '.join(order)}"
 
-    def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Number each row's block by counting the cuts at or before it, with a binary search."""
+    def _find_cuts(self, like: DataFrame) -> tuple[int, DataFrame | None]:
+        """The most cuts in any key, and each hot key's sorted ``_cuts``.
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + step - 1) <= self._place, passed + step).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(self._cut_count.bit_length()))]
-        return rows.withColumns({"_key": self._key, "_block": F.aggregate(F.lit(steps), F.lit(0), advance)})
-
-    def _continued(self, blocked: DataFrame) -> DataFrame:
-        """The rows whose key goes on in a later block."""
-        return blocked.where(F.get(self._cuts, "_block")["key"] == F.col("_key"))
+        Sample and cuts are a fixed multiple of the shuffle partitions, whatever the size of the data.
+        """
+        spark = like.sparkSession
+        size = like.count()
+        smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_DEFAULT_MIN_BLOCK_ROWS)))
+        hot_rows = max(size // int(spark.conf.get("spark.sql.shuffle.partitions")), smallest)
+        if size <= hot_rows:
+            return 0, None
 
-    def _carry(self, blocked: DataFrame, block_ends: DataFrame) -> DataFrame:
-        """Give each row the ``_carried`` value of the nearest earlier non-empty block of its key."""
-        last_block = F.size(F.filter(self._cuts, lambda cut: cut["key"] <= F.col("_key")))
-        reach = F.coalesce(F.lead("_block").over(self._across_blocks()), last_block)
-        handed_on = block_ends.withColumn("_reach", reach).select(
-            "_key", F.expr("explode(sequence(_block + 1, _reach)) AS _block"), "_carried"
+        block_rows = max(hot_rows // _BLOCKS_PER_PARTITION, smallest)
+        step = min(_SAMPLES_PER_BLOCK, block_rows)
+        cuts = (
+            like.select(self._key_hash, F.struct(*self.order).alias("position"))
+            .sample(step / block_rows, seed=0)
+            .selectExpr("*", "row_number() OVER (PARTITION BY _key_hash ORDER BY position) AS rank")
+            .groupBy(F.col("_key_hash").alias("_cut_key"))
+            .agg(*named(sampled="count(*)", _cuts=f"collect_list(position) FILTER (WHERE rank % {step} = 0)"))
+            .where(F.col("sampled") > step * hot_rows / block_rows)
+            .drop("sampled")
         )
-        return blocked.join(F.broadcast(handed_on), ["_key", "_block"], "left")
+        # Fixed as text, so that every branch of the plan and every retried task sees the same cuts.
+        most, listed = cuts.selectExpr("max(size(_cuts))", "to_json(collect_list(struct(*)))").first()
+        fixed = spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), ArrayType(cuts.schema))))
+        return most or 0, fixed.withColumn("_cuts", F.sort_array("_cuts"))

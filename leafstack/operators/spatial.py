@@ -39,7 +39,8 @@ def within_distance(places: DataFrame, sites: DataFrame, radius_km: float, *, sp
     own and neighbouring grid cubes are ever compared with it.
     """
     neighbours = ", ".join(f"array{shift}" for shift in itertools.product((-1, 0, 1), repeat=3))
-    reach = sites.selectExpr("*", f"explode(array({neighbours})) AS _shift").withColumn("_cube", _cube(radius_km, "_shift"))
+    shifted = sites.selectExpr("*", f"explode(array({neighbours})) AS _shift")
+    reach = shifted.withColumn("_cube", _cube(radius_km, "_shift"))
     located = places.withColumn("_cube", _cube(radius_km)).withColumnsRenamed(
         {"latitude": "_latitude", "longitude": "_longitude"}
     )

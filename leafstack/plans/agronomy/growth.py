@@ -20,7 +20,8 @@ from leafstack.functions.basics import (
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
 from leafstack.operators.picking import current_time, last_per_key, within_last
-from leafstack.operators.series import Series, last_known
+from leafstack.operators.scans import Running, last_known
+from leafstack.operators.series import Series
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
 from leafstack.vocabulary import GROWTH_STAGES, LOGICAL_ZONES
@@ -75,7 +76,10 @@ def daily_growth(telemetry: DataFrame) -> DataFrame:
         "leaf_area_index_lai AS leaf_area",
     )
     by_day = Window.partitionBy("batch_id").orderBy("report_date")
-    since = {"previous_g": F.lag("biomass_g").over(by_day), "days": days_between(F.lag("event_ts").over(by_day), "event_ts")}
+    since = {
+        "previous_g": F.lag("biomass_g").over(by_day),
+        "days": days_between(F.lag("event_ts").over(by_day), "event_ts"),
+    }
     return (
         last_per_key(weighed, ["batch_id", "report_date"], ["event_ts", "record_id"])
         .withColumns(since)
@@ -98,13 +102,13 @@ def growth_reversals(telemetry: DataFrame) -> DataFrame:
     }
     reports = telemetry.where("batch_id IS NOT NULL").select("batch_id", "event_ts", "record_id", *named(**watched))
     earlier = {
-        f"before_{rule}": last_known(F.expr(f"if({rule} IS NULL, NULL, struct(record_id, {rule} AS value))"))
+        f"before_{rule}": last_known(f"if({rule} IS NULL, NULL, struct(record_id, {rule} AS value))")
         for rule in watched
     }
     pairs = ", ".join(f"'{rule}', before_{rule}, {rule}" for rule in watched)
     return (
         Series(["batch_id"], ["event_ts", "record_id"], like=telemetry)
-        .running(reports, before=True, **earlier)
+        .scan(reports, Running(before=True, **earlier))
         .selectExpr("record_id", "batch_id", f"stack({len(watched)}, {pairs}) AS (rule_name, earlier, current_value)")
         .where("current_value < earlier.value")
         .selectExpr(

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from leafstack.functions import agronomy
 from leafstack.functions.basics import at_least, named
 from leafstack.jobs import job
+from leafstack.operators.joins import lookup
+from leafstack.plans.agronomy.recipes import CROP, recipe_in_force
 from leafstack.sources.tables import read_table
 
 # Energy for a whole day, fresh water for the share that is not recycled, and supplies per gram grown, in euros.
 _DAILY_COST = """
-    24 * energy_footprint_hourly * energy_price_kwh + 0.002 * (1 - water_recycled_rate / 100) + 0.115 * fresh_biomass_est"""
+    24 * energy_footprint_hourly * energy_price_kwh
+    + 0.002 * (1 - water_recycled_rate / 100)
+    + 0.115 * fresh_biomass_est"""
 # Approaches 6 kg/m² with age, for a healthy crop fed at a conductivity of 1.8 mS/cm.
 _FINAL_YIELD = "6 * (1 - exp(days_since_planting / -30)) * health_score * nutrient_solution_ec / 1.8"
 
@@ -46,6 +50,25 @@ def risks_and_costs(telemetry: DataFrame) -> DataFrame:
     return telemetry.select("record_id", *estimates)
 
 
+def canopy_and_roots(telemetry: DataFrame, recipes: DataFrame) -> DataFrame:
+    """What each report suggests about leaves, roots, oil and feed. Without a recipe, 1.8 mS/cm is the target."""
+    mass, stage, vpd = map(F.col, ("fresh_biomass_est", "growth_stage", "vapor_pressure_deficit"))
+    estimates = named(
+        leaf_area_index=agronomy.leaf_area_index(mass, F.col("days_since_planting"), stage),
+        root_shoot_ratio=agronomy.root_shoot_ratio(vpd, stage),
+        oil_g=agronomy.essential_oil(mass, vpd, F.col("nutrient_solution_ec"), F.expr("coalesce(target_ec, 1.8)")),
+        microbes_per_ml=agronomy.microbial_density(*map(F.col, ("water_temp", "water_ph", "water_recycled_rate"))),
+    )
+    targets = recipe_in_force(recipes).select(*CROP, "target_ec")
+    return lookup(telemetry, targets, CROP, spread_by="record_id").select("record_id", *estimates)
+
+
+@job
+def canopy_and_root_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf area, root share, essential oil and the feed's microbial load for every report."""
+    return canopy_and_roots(read_table(spark, data_dir, "telemetry"), read_table(spark, data_dir, "plant_recipes"))
+
+
 @job
 def plant_physiology_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Photosynthesis, transpiration, stomatal opening, dry mass and chlorophyll for every report."""

@@ -1,4 +1,4 @@
-"""Growing recipes: which version counts, how files change them, and how well the farms follow them.
+"""Growing recipes: which version counts, and how well the farms follow them.
 
 The recipe table holds a few rows per variety and stage and does not grow with the farms.
 """
@@ -62,13 +62,34 @@ def catalog(recipes: DataFrame) -> DataFrame:
     )
 
 
+def scorecard(recipes: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Per variety, what optimisation changed between its initial and optimal recipes, and how the crop is doing."""
+
+    def mean(column: str, kind: str) -> str:
+        return f"avg({column}) FILTER (WHERE recipe_type = '{kind}')"
+
+    shifted = {"temp_shift": "target_temp_day", "ec_shift": "target_ec", "dli_shift": "target_dli"}
+    figures = named(
+        recipes="count(*)",
+        optimal_recipes="count_if(recipe_type = 'optimal')",
+        authors="count(DISTINCT author)",
+        initial_score=mean("optimization_score", "initial"),
+        optimal_score=mean("optimization_score", "optimal"),
+        **{name: f"{mean(target, 'optimal')} - {mean(target, 'initial')}" for name, target in shifted.items()},
+    )
+    valid = telemetry.where("data_integrity_flag = 0")
+    grown = valid.groupBy("species_variety").agg(*named(records="count(*)", avg_health="avg(health_score)"))
+    designed = active_recipes(recipes).groupBy("species_variety").agg(*figures)
+    return designed.join(grown, "species_variety", "left").fillna({"records": 0})
+
+
 def recommendations(telemetry: DataFrame, recipes: DataFrame) -> DataFrame:
     """Advice to raise or lower each valid reading that lies outside its recipe's range."""
     ranges = ", ".join(f"'{name}', {', '.join(columns)}" for name, columns in _ADVISED_RANGES.items())
     valid = telemetry.where("data_integrity_flag = 0")
     return (
         lookup(valid, recipe_in_force(recipes), CROP, spread_by="record_id", how="inner")
-        .selectExpr("record_id", "recipe_id", f"stack({len(_ADVISED_RANGES)}, {ranges}) AS (parameter, value, low, high)")
+        .selectExpr("*", f"stack({len(_ADVISED_RANGES)}, {ranges}) AS (parameter, value, low, high)")
         .where("value < low OR value > high")
         .selectExpr(
             "record_id",
@@ -110,6 +131,12 @@ def current_recipe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog(read_table(spark, data_dir, "plant_recipes"))
 
 
+@job
+def recipe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variety's initial recipes against its optimised ones, beside its reported plant health."""
+    return scorecard(read_table(spark, data_dir, "plant_recipes"), read_table(spark, data_dir, "telemetry"))
+
+
 @job
 def recipe_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advice for growers wherever temperature or humidity is outside the recipe's range."""

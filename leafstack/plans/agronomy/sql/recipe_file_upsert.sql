@@ -29,6 +29,7 @@ SELECT
     coalesce(changes.target_ec, if(recipe_row_id IS NULL, 0, store.target_ec)) AS target_ec,
     coalesce(changes.target_ph, if(recipe_row_id IS NULL, 0, store.target_ph)) AS target_ph,
     coalesce(changes.target_dli, if(recipe_row_id IS NULL, 0, store.target_dli)) AS target_dli,
-    CASE WHEN recipe_row_id IS NULL THEN 'INSERTED' WHEN updated_at IS NULL THEN 'KEPT' ELSE 'UPDATED' END AS change_kind,
+    CASE WHEN recipe_row_id IS NULL THEN 'INSERTED' WHEN updated_at IS NULL THEN 'KEPT' ELSE 'UPDATED'
+    END AS change_kind,
     updated_at
 FROM store FULL JOIN changes USING (recipe_id)

@@ -10,7 +10,8 @@ from leafstack.functions.basics import TOLERANCE, denoised, named
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
 from leafstack.operators.picking import current_time, within_last
-from leafstack.operators.series import Series, highest, total
+from leafstack.operators.scans import Running, highest, total
+from leafstack.operators.series import Series
 from leafstack.sources.tables import read_table
 
 # Each hypothesis: a supposed cause and its effect.
@@ -67,13 +68,14 @@ def rack_comparison(telemetry: DataFrame, as_of: datetime | None = None) -> Data
     racks = materialised(weighed.groupBy("rack_id", "species_variety").agg(*statistics))
     ends = racks.selectExpr(
         "*",
+        "hash(rack_id) AS tie",
         f"""stack(4,
             'below', ci_upper, 1, 'below', ci_lower - {TOLERANCE}, 0,
             'above', -ci_lower, 1, 'above', -ci_upper - {TOLERANCE}, 0) AS (side, point, counts)""",
     )
     return (
-        Series(["species_variety", "side"], ["point", "counts"], like=ends)
-        .running(ends, passed=total("counts"))
+        Series(["species_variety", "side"], ["point", "counts", "tie"], like=ends)
+        .scan(ends, Running(passed=total("counts")))
         .where("counts = 0")
         .groupBy(*racks.columns)
         .agg(
@@ -103,11 +105,11 @@ def efficient_frontier(telemetry: DataFrame, harvests: DataFrame) -> DataFrame:
         .join(energy, "batch_id")
         .selectExpr("*", "round(energy_kwh, 9) AS cost", "-round(yield_g, 9) AS shortfall")
     )
-    merit = F.expr("struct(-shortfall AS harvest, -cost AS thrift)")
+    merit = "struct(-shortfall AS harvest, -cost AS thrift)"
     return (
-        Series([], ["cost", "shortfall"], like=batches)
-        .running(batches, best=highest(merit))
-        .select("batch_id", "yield_g", "energy_kwh", (F.col("best") == merit).alias("on_frontier"))
+        Series([], ["cost", "shortfall", "batch_id"], like=batches)
+        .scan(batches, Running(best=highest(merit)))
+        .selectExpr("batch_id", "yield_g", "energy_kwh", f"best = {merit} AS on_frontier")
     )
 
 

@@ -5,8 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafstack.functions.basics import named, seconds_between
 from leafstack.jobs import job
-from leafstack.operators.series import Series, total
+from leafstack.operators.scans import Running, last_known, total
+from leafstack.operators.series import Series
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
 
@@ -15,38 +17,46 @@ class VitalSign(NamedTuple):
     """A breach, the measure that shows it, and what to do about it."""
 
     code: str
-    condition: str
     measure: str
+    test: str
     priority: str
     action: str
 
+    @property
+    def condition(self) -> str:
+        """The test, applied to the measure."""
+        return self.test.format(self.measure)
+
 
 VITAL_SIGNS = (
-    VitalSign("N_DEFICIENCY", "10 * nutrient_n_total < 9 * ref_n_target", "nutrient_n_total", "CRITICAL", "INJECT_N_SOLUTION"),
-    VitalSign("HIGH_VPD_STRESS", "vapor_pressure_deficit > 1.5", "vapor_pressure_deficit", "WARNING", "ACTIVATE_MISTING"),
-    VitalSign("LOW_VPD_RISK", "vapor_pressure_deficit < 0.4", "vapor_pressure_deficit", "WARNING", "INCREASE_VENTILATION"),
+    VitalSign("N_DEFICIENCY", "nutrient_n_total", "10 * {} < 9 * ref_n_target", "CRITICAL", "INJECT_N_SOLUTION"),
+    VitalSign("HIGH_VPD_STRESS", "vapor_pressure_deficit", "{} > 1.5", "WARNING", "ACTIVATE_MISTING"),
+    VitalSign("LOW_VPD_RISK", "vapor_pressure_deficit", "{} < 0.4", "WARNING", "INCREASE_VENTILATION"),
 )
+_MODULE = ("farm_id", "module_id")
 
 
 def command_queues(telemetry: DataFrame) -> DataFrame:
     """One command per report and breach, numbered within its module: critical ones first, then oldest first."""
     checks = ", ".join(
-        f"{sign.condition}, '{sign.code}', '{sign.priority}', '{sign.action}', {sign.measure}" for sign in VITAL_SIGNS
+        f"struct({sign.condition}, '{sign.code}', '{sign.priority}', '{sign.action}', {sign.measure} AS measure)"
+        for sign in VITAL_SIGNS
     )
     commands = (
         telemetry.where("module_id IS NOT NULL")
+        .where(" OR ".join(sign.condition for sign in VITAL_SIGNS))
         .selectExpr(
             "record_id",
             "event_ts",
             "farm_id",
             "module_id",
-            f"stack({len(VITAL_SIGNS)}, {checks}) AS (breached, alert_code, priority, action, measured)",
+            f"inline(array({checks})) AS (breached, alert_code, priority, action, measured)",
         )
         .where("breached")
         .selectExpr("* EXCEPT (breached)", "priority != 'CRITICAL' AS can_wait")
     )
-    queue = Series(["farm_id", "module_id"], ["can_wait", "event_ts", "record_id"], like=commands)
-    return queue.running(commands, queue_position=total(F.lit(1))).drop("can_wait")
+    queue = Series(_MODULE, ["can_wait", "event_ts", "record_id"], like=commands)
+    return queue.scan(commands, Running(queue_position=total("1"))).drop("can_wait")
 
 
 def command_envelopes(commands: DataFrame) -> DataFrame:
@@ -62,6 +72,37 @@ def command_envelopes(commands: DataFrame) -> DataFrame:
     )
 
 
+def recovery_rates(telemetry: DataFrame) -> DataFrame:
+    """Per farm and action, how often the breach was gone in the module's next report that could show it."""
+    states = {sign.code: sign.condition for sign in VITAL_SIGNS}
+    reports = telemetry.where("module_id IS NOT NULL").select(*_MODULE, "event_ts", "record_id", *named(**states))
+    earlier = {
+        f"before_{code}": last_known(f"if({code} IS NULL, NULL, struct({code} AS breached, event_ts))")
+        for code in states
+    }
+    steps = ", ".join(f"'{sign.action}', before_{sign.code}, {sign.code}" for sign in VITAL_SIGNS)
+    figures = named(
+        followed_up="count(*)",
+        cleared="count_if(NOT breached)",
+        cleared_pct="100 * count_if(NOT breached) / count(*)",
+        avg_follow_up_minutes=F.avg(seconds_between("earlier.event_ts", "event_ts")) / 60,
+    )
+    return (
+        Series(_MODULE, ["event_ts", "record_id"], like=telemetry)
+        .scan(reports, Running(before=True, **earlier))
+        .selectExpr("farm_id", "event_ts", f"stack({len(VITAL_SIGNS)}, {steps}) AS (action, earlier, breached)")
+        .where("earlier.breached AND breached IS NOT NULL")
+        .groupBy("farm_id", "action")
+        .agg(*figures)
+    )
+
+
+@job
+def command_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of command is followed by a recovery, per farm."""
+    return recovery_rates(read_table(spark, data_dir, "telemetry"))
+
+
 @job
 def vital_sign_commands(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Turn nitrogen and VPD breaches into a prioritised queue of JSON commands per module."""

@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leafstack.functions.aggregates import sums
-from leafstack.functions.basics import first_match, named, translate
+from leafstack.functions.basics import TOLERANCE, first_match, named, translate
 from leafstack.jobs import job
 from leafstack.operators.picking import current_time, within_last
 from leafstack.sources.tables import read_table
@@ -23,27 +23,52 @@ ZONE_PRIORITIES = {"Z1": 0.5, "Z2": 0.3, "Z3": 0.2}
 FARM_BUDGETS = {"light_hours": 16, "water_liters": 1000, "nutrients_ml": 500}
 
 
-def energy_costs(telemetry: DataFrame) -> DataFrame:
-    """Each farm's energy per day and tariff band: its cost, its busiest hour and the part drawn from the grid."""
+def _price() -> Column:
+    return translate("band", {name: price for name, (_, price) in TARIFF_BANDS.items()})
+
+
+def _hourly_energy(telemetry: DataFrame) -> DataFrame:
     from_grid = "energy_footprint_hourly * (1 - coalesce(renewable_energy_pct, 0) / 100)"
     band = first_match(((F.expr(hours), name) for name, (hours, _) in TARIFF_BANDS.items()), "UNPRICED")
-    price = translate("band", {name: price for name, (_, price) in TARIFF_BANDS.items()})
     return (
         telemetry.where("energy_footprint_hourly IS NOT NULL")
         .groupBy("farm_id", F.date_trunc("hour", "event_ts").alias("hour_start"))
         .agg(*sums(used="energy_footprint_hourly", drawn=from_grid))
-        .groupBy("farm_id", *named(report_date="to_date(hour_start)", band=band))
+        .withColumn("band", band)
+    )
+
+
+def energy_costs(telemetry: DataFrame) -> DataFrame:
+    """Each farm's energy per day and tariff band: its cost, its busiest hour and the part drawn from the grid."""
+    return (
+        _hourly_energy(telemetry)
+        .groupBy("farm_id", F.to_date("hour_start").alias("report_date"), "band")
         .agg(*named(energy_kwh="sum(used)", peak_hour_kwh="max(used)", grid_kwh="sum(drawn)"))
-        .withColumn("cost_dh", F.col("energy_kwh") * price)
+        .withColumn("cost_dh", F.col("energy_kwh") * _price())
         .withColumn("cost_eur", F.col("cost_dh") * EUR_PER_DIRHAM)
     )
 
 
+def peak_hours(telemetry: DataFrame, headroom: float) -> DataFrame:
+    """The hours in which a farm used more than ``headroom`` times its hourly mean of that day."""
+    same_day = Window.partitionBy("farm_id", F.to_date("hour_start"))
+    _, night_price = TARIFF_BANDS["OFF_PEAK"]
+    return (
+        _hourly_energy(telemetry)
+        .selectExpr("farm_id", "hour_start", "band", "used AS energy_kwh")
+        .withColumn("limit_kwh", headroom * F.avg("energy_kwh").over(same_day))
+        .withColumn("excess_kwh", F.expr("energy_kwh - limit_kwh"))
+        .where(F.col("excess_kwh") > TOLERANCE)
+        .withColumn("off_peak_saving_dh", F.col("excess_kwh") * (_price() - night_price))
+    )
+
+
 def allocations(telemetry: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each farm's budgets split among its zones: as planned by priority, and by the modules now active there."""
     day = within_last(telemetry, "event_ts", timedelta(days=1), current_time(telemetry, "event_ts", as_of))
     active = day.where(F.col("zone_id").isin(*ZONE_PRIORITIES) & F.col("module_id").isNotNull())
-    needs = named(total_need="count(*)", **{f"need_{zone}": f"count_if(zone_id = '{zone}')" for zone in ZONE_PRIORITIES})
+    per_zone = {f"need_{zone}": f"count_if(zone_id = '{zone}')" for zone in ZONE_PRIORITIES}
+    needs = named(total_need="count(*)", **per_zone)
     zones = ", ".join(f"'{zone}', need_{zone}, {share}D" for zone, share in ZONE_PRIORITIES.items())
     budgets = ", ".join(f"'{resource}', {budget}D" for resource, budget in FARM_BUDGETS.items())
     return (
@@ -54,7 +79,12 @@ def allocations(telemetry: DataFrame, as_of: datetime | None = None) -> DataFram
         .selectExpr("farm_id", "total_need", f"stack({len(ZONE_PRIORITIES)}, {zones}) AS (zone_id, need, share)")
         .selectExpr("*", f"stack({len(FARM_BUDGETS)}, {budgets}) AS (resource, budget)")
         .selectExpr(
-            "farm_id", "zone_id", "resource", "need", "budget * share AS planned", "budget * need / total_need AS reallocated"
+            "farm_id",
+            "zone_id",
+            "resource",
+            "need",
+            "budget * share AS planned",
+            "budget * need / total_need AS reallocated",
         )
     )
 
@@ -65,6 +95,12 @@ def tariff_band_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy_costs(read_table(spark, data_dir, "telemetry"))
 
 
+@job
+def peak_load_shaving(spark: SparkSession, data_dir: str, *, headroom: float = 1.5) -> DataFrame:
+    """Each farm's hours of peak energy use, and what moving their excess to the night tariff would save."""
+    return peak_hours(read_table(spark, data_dir, "telemetry"), headroom)
+
+
 @job
 def zone_resource_allocation(spark: SparkSession, data_dir: str, *, as_of: datetime | None = None) -> DataFrame:
     """Each farm's light, water and nutrient budgets split among its zones, by priority and by need."""

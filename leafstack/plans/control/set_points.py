@@ -86,7 +86,8 @@ def _apply_optimum(output: Output, store: DataFrame, recipe_id: str, optimum: di
     change = entry.join(store.select("recipe_id", "updated_at"), "recipe_id").selectExpr(
         "recipe_id",
         "optimized_at",
-        "struct(greatest(optimized_at, updated_at + INTERVAL 1 MICROSECOND) AS at, 0L AS file_id, 0 AS record_no) AS stamp",
+        "struct(greatest(optimized_at, updated_at + INTERVAL 1 MICROSECOND) AS at, 0L AS file_id, 0 AS record_no)"
+        " AS stamp",
         "temp_opt AS target_temp_day",
         "ec_target AS target_ec",
         "dli_target AS target_dli",
@@ -117,7 +118,8 @@ def recipe_optimization_cycle(
     now = current_time(telemetry, "event_ts", as_of)
     point = [round(value, 1) for value in EXPERT_RESPONSE.best_within([temperature_bounds, dli_bounds, ec_bounds])]
     temperature, dli, ec = point
-    optimum = {"temp_opt": temperature, "ec_target": ec, "dli_target": dli, "optimization_score": EXPERT_RESPONSE.at(point)}
+    score = EXPERT_RESPONSE.at(point)
+    optimum = {"temp_opt": temperature, "ec_target": ec, "dli_target": dli, "optimization_score": score}
 
     output = Output(spark, output_dir)
     store = current_store(output, read_table(spark, data_dir, "plant_recipes"))

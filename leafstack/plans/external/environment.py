@@ -38,7 +38,8 @@ def energy_mix(answers: DataFrame) -> DataFrame:
         return f"aggregate(outputs, 0D, (so_far, output) -> so_far + if({condition}, output.mw, 0))"
 
     families = {
-        name: megawatts(f"output.kind IN ({', '.join(map(repr, kinds))})") for name, kinds in PRODUCTION_FAMILIES.items()
+        name: megawatts(f"output.kind IN ({', '.join(map(repr, kinds))})")
+        for name, kinds in PRODUCTION_FAMILIES.items()
     }
     return (
         with_columns_once(documents(answers, "body", GRID_MIX_SCHEMA), outputs=outputs)

@@ -32,9 +32,12 @@ DAILY_MEASURES = {
 _FRESHNESS = ("fetched_at", "fetch_id", "position")
 
 
-def _observations(answers: DataFrame, section: str, measures: Mapping[str, str], time: str, time_type: str) -> DataFrame:
+def _observations(
+    answers: DataFrame, section: str, measures: Mapping[str, str], time: str, time_type: str
+) -> DataFrame:
     arrays = ", ".join(f"{array} array<variant>" for array in measures.values())
-    parsed = documents(answers.where("subject_id IS NOT NULL"), "body", f"{section} struct<time array<string>, {arrays}>")
+    schema = f"{section} struct<time array<string>, {arrays}>"
+    parsed = documents(answers.where("subject_id IS NOT NULL"), "body", schema)
     # Zipping pads the shorter arrays with nulls, but an absent array would make the whole result null.
     present = (F.expr(f"coalesce(doc.{section}.{array}, array()) AS {name}") for name, array in measures.items())
     entries = F.arrays_zip(F.col(f"doc.{section}.time").alias("time"), *present)

@@ -77,7 +77,7 @@ def external_landing_summary(
         output = Output(spark, output_dir)
         answers = output.table("external_answers", partition_by="source_name")
         audit = output.table("external_answers_audit", partition_by="source_name", file_format="json")
-        calls = fetches.selectExpr("* EXCEPT (body)", "octet_length(body) AS body_bytes", "sha2(body, 256) AS body_sha256")
+        calls = fetches.selectExpr("* EXCEPT (body)", "octet_length(body) AS bytes", "sha2(body, 256) AS sha256")
         writes = [partial(land_answers, fetches, answers), partial(audit.replace_partitions, calls)]
         not_landed, _ = run_together(spark, writes)
         if not_landed:

@@ -31,7 +31,8 @@ headers AS (
 ),
 entries AS (
     SELECT
-        *, [try_cast(replace(regexp_replace(cell, '[^\d.,]', '', 'g'), ',', '.') AS DOUBLE) FOR cell IN cells] AS prices,
+        *,
+        [try_cast(replace(regexp_replace(cell, '[^\d.,]', '', 'g'), ',', '.') AS DOUBLE) FOR cell IN cells] AS prices,
         prices[list_position(headings, 'min')] AS price_min,
         prices[list_position(headings, 'max')] AS price_max,
         prices[list_position(headings, 'avg')] AS stated_avg

@@ -2,7 +2,8 @@ WITH answers AS (
     SELECT *, try_cast(body AS JSON) AS doc FROM external_fetches WHERE success AND source_name = 'weather_api'
 ),
 entries AS (
-    SELECT *, doc -> 'hourly' AS series, unnest(range(json_array_length(doc, '$.hourly.time')::INT)) AS place FROM answers
+    SELECT *, doc -> 'hourly' AS series, unnest(range(json_array_length(doc, '$.hourly.time')::INT)) AS place
+    FROM answers
 )
 SELECT
     subject_id AS farm_id,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leafstack.functions.basics import first_match, named, settled
+from leafstack.functions.basics import first_match, named, seconds_between, settled
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
 from leafstack.operators.joins import as_of_lookup, lookup
@@ -69,7 +69,8 @@ def _observed_near(farms: DataFrame, observations: DataFrame, radius_km: float)
         blend="try_divide(sum(try_divide(temp_c, distance_km)), sum(try_divide(1, distance_km)))",
         in_reach="int(count(*))",
     )
-    return lookup(pairs, observations, _SITE, spread_by="farm_id", how="inner").groupBy("farm_id", "observed_at").agg(*figures)
+    observed = lookup(pairs, observations, _SITE, spread_by="farm_id", how="inner")
+    return observed.groupBy("farm_id", "observed_at").agg(*figures)
 
 
 def _nearest_at_any_distance(farms: DataFrame, observations: DataFrame, radius_km: float) -> DataFrame:
@@ -100,9 +101,13 @@ def blended_temperatures(sensors: DataFrame, weather: DataFrame, grid_search_km:
     stations = _observed_near(farms, usable.where("api_source = 'STATION'"), REGIONAL_KM)
     grid = _nearest_at_any_distance(farms, usable.where("api_source = 'GRID'"), grid_search_km)
     method = f"""
-        CASE WHEN nearest.distance_km <= {NEAREST_STATION_KM} THEN 'NEAREST' WHEN in_reach > 0 THEN 'BLEND' ELSE 'GRID' END"""
+        CASE WHEN nearest.distance_km <= {NEAREST_STATION_KM} THEN 'NEAREST'
+             WHEN in_reach > 0 THEN 'BLEND'
+             ELSE 'GRID'
+        END"""
+    gridded = grid.selectExpr("farm_id", "observed_at", "nearest.temp_c AS gridded")
     return (
-        stations.join(grid.selectExpr("farm_id", "observed_at", "nearest.temp_c AS gridded"), ["farm_id", "observed_at"], "full")
+        stations.join(gridded, ["farm_id", "observed_at"], "full")
         .withColumn("method", F.expr(method))
         .selectExpr(
             "farm_id",
@@ -135,6 +140,24 @@ def source_quality(weather: DataFrame) -> DataFrame:
     return compared.groupBy("location_id").agg(*measures).withColumn("quality_score", score).withColumn("band", band)
 
 
+def observation_gaps(weather: DataFrame) -> DataFrame:
+    """The stretches of more than an hour between two usable temperatures of a location."""
+    resumed = F.lead("observed_at").over(Window.partitionBy("location_id").orderBy("observed_at"))
+    return (
+        latest_revisions(weather)
+        .where(_PLAUSIBLE)
+        .select("location_id", *named(last_observed_at="observed_at", resumed_at=resumed))
+        .withColumn("gap_hours", seconds_between("last_observed_at", "resumed_at") / 3600)
+        .where("gap_hours > 1")
+    )
+
+
+@job
+def weather_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gap in each location's temperature record, as a list of what to fetch again."""
+    return observation_gaps(read_table(spark, data_dir, "weather_history"))
+
+
 @job
 def context_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report with its sensor's registered place and the outdoor temperature at the time."""

@@ -28,7 +28,8 @@ _MOST_EXPORT_COLUMNS = 1000
 
 
 def _signature(key: str, content_hash: str) -> Column:
-    signed = f"concat('{SEAL_VERSION}:', {content_hash}, ':', record.timestamp, ':', coalesce(record.farm_id, 'UNKNOWN'))"
+    farm = "coalesce(record.farm_id, 'UNKNOWN')"
+    signed = f"concat('{SEAL_VERSION}:', {content_hash}, ':', record.timestamp, ':', {farm})"
     return hmac_sha256(key, F.expr(signed))
 
 
@@ -67,7 +68,8 @@ def _as_sheet(sealed: DataFrame, files: DataFrame) -> DataFrame:
     """One column per header name. Fields whose names cannot be columns go into ``other_fields``, as JSON."""
     usual_first = (
         files.select(F.posexplode(header_names("file_text")).alias("place", "name"))
-        .where(F.col("name").rlike(r"\A[a-z][a-z0-9_]*\z") & ~F.col("name").isin(*_OWN_COLUMNS, "other_fields", VERSION_COLUMN))
+        .where(F.col("name").rlike(r"\A[a-z][a-z0-9_]*\z"))
+        .where(~F.col("name").isin(*_OWN_COLUMNS, "other_fields", VERSION_COLUMN))
         .groupBy("name")
         .agg(*named(files="count(*)", place="min(place)"))
         .orderBy(F.desc("files"), "place", "name")

@@ -18,7 +18,7 @@ LIVE_YEARS, ARCHIVE_YEARS = 1, 5
 
 
 def compacted(telemetry: DataFrame) -> DataFrame:
-    """The last inserted report per sorting key, with its number of ``versions`` and a parcel named after its rack if need be."""
+    """The last inserted report per sorting key and its number of ``versions``. Racks stand in for missing parcels."""
     winners = last_per_key(telemetry, SORTING_KEY, ["ingested_at", "record_id"], F.count("*").alias("versions"))
     parcel = F.expr("if(parcel_id != '', parcel_id, concat('RACK-', rack_id))")
     return winners.selectExpr(*telemetry.columns, "versions").withColumn("parcel_id", parcel)

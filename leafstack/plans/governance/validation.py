@@ -1,13 +1,15 @@
-"""Checks of telemetry: against the message schema, against expert profiles, and for completeness."""
+"""Checks of telemetry: against the message schema, against profiles and limits, for completeness and for delay."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from leafstack.functions.basics import all_matches, first_match, named, settled
+from leafstack.functions.basics import all_matches, first_match, named, seconds_between, settled
 from leafstack.functions.parsing import iso_time
 from leafstack.jobs import job
 from leafstack.operators.evaluation import with_columns_once
@@ -44,6 +46,8 @@ EXPERT_PROFILE = {
     "nutrient_solution_ec": (1.8, 0.4),
     "water_ph": (6.0, 0.5),
 }
+# The range within which climate control should hold each measure.
+OPERATING_LIMITS = {"air_temp_internal": (18, 28), "air_humidity": (50, 80), "co2_level_ambient": (400, 1200)}
 
 
 def _first_broken_rule(field: str, rules: Mapping[str, Any], required: bool) -> Column:
@@ -115,34 +119,65 @@ def flag_outliers(telemetry: DataFrame, profile: Mapping[str, tuple[float, float
 
 
 def completeness(telemetry: DataFrame) -> DataFrame:
-    """Nulls and zeros in every measure per data source. One scan counts them all; only the totals are unpivoted."""
+    """Nulls and zeros in every measure per data source.
+
+    Only the cells that are null or zero reach the aggregation, which is far cheaper than two counters per measure.
+    """
     measures = [field.name for field in telemetry.schema if isinstance(field.dataType, DoubleType)]
-    counts = ", ".join(
-        f"struct('{name}' AS column_name, count({name}) AS filled, count_if({name} = 0) AS zero_count)" for name in measures
+    gaps = (
+        telemetry.select("data_source_type", F.posexplode(F.array(*measures)).alias("place", "value"))
+        .where("value IS NULL OR value = 0")
+        .groupBy("data_source_type", "place")
+        .agg(*named(null_count="count(*) - count(value)", zero_count="count(value)"))
     )
     totals = named(
         records="count(*)",
         valid_pct="100 * count_if(data_integrity_flag = 0) / count(*)",
         avg_reliability="avg(source_reliability_score)",
-        measures=f"array({counts})",
     )
     return (
         telemetry.groupBy("data_source_type")
         .agg(*totals)
-        .selectExpr("*", "inline(measures)")
+        .select("*", F.posexplode(F.lit(measures)).alias("place", "column_name"))
+        .join(gaps, ["data_source_type", "place"], "left")
+        .fillna(0, ["null_count", "zero_count"])
         .selectExpr(
             "data_source_type",
             "column_name",
             "records",
-            "records - filled AS null_count",
+            "null_count",
             "zero_count",
-            "100 * filled / records AS complete_pct",
+            "100 * (records - null_count) / records AS complete_pct",
             "valid_pct",
             "avg_reliability",
         )
     )
 
 
+def limit_breaches(telemetry: DataFrame, limits: Mapping[str, tuple[float, float]] = OPERATING_LIMITS) -> DataFrame:
+    """The reports with measures outside their limits, which are inclusive. Several at once suggest a breakdown."""
+    outside = {name: ~F.col(name).between(low, high) for name, (low, high) in limits.items()}
+    breached = all_matches((condition, name) for name, condition in outside.items())
+    return (
+        telemetry.where(reduce(operator.or_, outside.values()))
+        .select("record_id", "event_ts", "farm_id", "rack_id", breached.alias("breached"))
+        .withColumn("breach_count", F.size("breached"))
+    )
+
+
+def arrival_delays(telemetry: DataFrame, tolerated_seconds: int) -> DataFrame:
+    """How long reports took to reach the store, per day of arrival and data source."""
+    figures = named(
+        records="count(*)",
+        avg_delay_seconds="avg(delay)",
+        max_delay_seconds="max(delay)",
+        on_time_pct=f"100 * count_if(delay BETWEEN 0 AND {tolerated_seconds}) / count(*)",
+        ahead_of_clock="count_if(delay < 0)",
+    )
+    delayed = telemetry.withColumn("delay", seconds_between("event_ts", "ingested_at"))
+    return delayed.groupBy(F.to_date("ingested_at").alias("arrival_date"), "data_source_type").agg(*figures)
+
+
 @job
 def schema_violation_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Mapping[str, Any] = MESSAGE_RULES
@@ -164,3 +199,17 @@ def zscore_flagging(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each telemetry measure is, and how reliable, per data source."""
     return completeness(read_table(spark, data_dir, "telemetry"))
+
+
+@job
+def operating_limit_breaches(
+    spark: SparkSession, data_dir: str, *, limits: Mapping[str, tuple[float, float]] = OPERATING_LIMITS
+) -> DataFrame:
+    """Reports whose temperature, humidity or CO2 is outside the operating limits, with all breached measures."""
+    return limit_breaches(read_table(spark, data_dir, "telemetry"), limits)
+
+
+@job
+def ingestion_freshness(spark: SparkSession, data_dir: str, *, tolerated_seconds: int = 10) -> DataFrame:
+    """The daily delay between measurement and storage for each data source, and the share that is on time."""
+    return arrival_delays(read_table(spark, data_dir, "telemetry"), tolerated_seconds)

@@ -50,12 +50,13 @@ def tasting_profiles(files: DataFrame) -> DataFrame:
                 {decimal_sql("get(fields, position)")} AS score) END))
         """),
     )
-    ranked = "sort_array(transform(aromas, aroma -> struct(-coalesce(aroma.score, 0), aroma.position, aroma.note AS note)))"
+    ranked = """
+        sort_array(transform(aromas, aroma -> struct(-coalesce(aroma.score, 0), aroma.position, aroma.note AS note)))"""
     return scored.withColumn("scores", F.array_compact("aromas.score")).selectExpr(
         "file_id",
         "line_no",
         "Sample_Name AS sample_name",
-        "try_divide(aggregate(scores, 0D, (total, score) -> total + score), size(scores)) / 100 AS aroma_compounds_ratio",
+        "try_divide(aggregate(scores, 0D, (sum, score) -> sum + score), size(scores)) / 100 AS aroma_compounds_ratio",
         "array_max(scores) * 0.008 AS essential_oil_yield",
         "Leaf_Thickness / 100 AS health_score",
         f"array_join(slice({ranked}, 1, 3).note, ', ') AS flavor_profile",
@@ -67,7 +68,8 @@ def lab_measurements(files: DataFrame) -> DataFrame:
 
     def sheet(folder: str) -> DataFrame:
         fields, measures = LAB_SHEETS[folder]
-        lines = read_by_name(files.where(F.col("folder") == folder), {"sample": "string"} | dict.fromkeys(fields, "double"))
+        schema = {"sample": "string"} | dict.fromkeys(fields, "double")
+        lines = read_by_name(files.where(F.col("folder") == folder), schema)
         pairs = ", ".join(f"'{measure}', {value}" for measure, value in measures.items())
         return lines.selectExpr("*", f"stack({len(measures)}, {pairs}) AS (measure, measure_value)").selectExpr(
             "file_id", "line_no", "measure", "folder", "sample AS sample_id", "measure_value"

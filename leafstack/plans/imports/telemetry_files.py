@@ -122,7 +122,10 @@ def nutrient_measurements(files: DataFrame) -> DataFrame:
     )
 
 
-_IOT_FOLDERS = {"led_spectrum": (LED_SCHEMA, led_measurements), "nutrient_data": (NUTRIENT_SCHEMA, nutrient_measurements)}
+_IOT_FOLDERS = {
+    "led_spectrum": (LED_SCHEMA, led_measurements),
+    "nutrient_data": (NUTRIENT_SCHEMA, nutrient_measurements),
+}
 
 
 @job

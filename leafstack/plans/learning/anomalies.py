@@ -51,7 +51,8 @@ def zone_profiles(minutes: DataFrame) -> DataFrame:
         products = f"regr_count({a}, {b}) * (covar_pop({a}, {b}) + {shifts})"
         return f"coalesce(try_divide({products}, sqrt(count({a})) * sqrt(count({b}))), 0)"
 
-    moments = {f"mean_{kind}": f"avg({kind})" for kind in RESOLUTIONS} | {f"cov_{a}_{b}": covariance(a, b) for a, b in _PAIRS}
+    moments = {f"mean_{kind}": f"avg({kind})" for kind in RESOLUTIONS}
+    moments |= {f"cov_{a}_{b}": covariance(a, b) for a, b in _PAIRS}
     ordinary = fenced.selectExpr(*_ZONE, *map(if_ordinary, RESOLUTIONS))
     return ordinary.groupBy(*_ZONE).agg(*named(minutes_learned="count(*)", **moments))
 

@@ -13,7 +13,7 @@ from leafstack.functions.basics import named
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised, with_columns_once
 from leafstack.operators.least_squares import LinearFit, fit_least_squares
-from leafstack.operators.picking import current_time, last_per_key
+from leafstack.operators.picking import current_time, last_per_key, within_last
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
 from leafstack.vocabulary import TARGET_WEIGHT_G
@@ -32,6 +32,8 @@ CLIMATE = {
 }
 # The ages, in days, at which the growth rate may change its slope.
 _BENDS = range(5, 45, 5)
+# No plant more than doubles in a day.
+_FASTEST_RATE = 0.7
 
 
 def _terms(age: str, biomass: str) -> list[str]:
@@ -49,7 +51,9 @@ def growth_days(telemetry: DataFrame) -> DataFrame:
     """
     weighed = telemetry.where("data_integrity_flag = 0 AND batch_id IS NOT NULL AND fresh_biomass_est > 0")
     figures = named(
-        heaviest="max(struct(fresh_biomass_est AS biomass_g, event_ts AS weighed_at, farm_id, rack_id, module_id))",
+        biomass_g="max(fresh_biomass_est)",
+        weighed_at="max(event_ts)",
+        clock="unix_seconds(max(event_ts)) / 86400",
         sown="avg(unix_seconds(event_ts) / 86400 - days_since_planting)",
         target_weight_g="max(target_harvest_weight) FILTER (WHERE target_harvest_weight > 0)",
         **{name: aggregate for name, (aggregate, _) in CLIMATE.items()},
@@ -58,7 +62,7 @@ def growth_days(telemetry: DataFrame) -> DataFrame:
     in_order = batch.orderBy("day")
     history = {
         "age": F.col("clock") - F.coalesce(F.avg("sown").over(batch), F.min("clock").over(batch)),
-        "target_weight_g": F.coalesce(F.last("target_weight_g", ignorenulls=True).over(in_order), F.lit(TARGET_WEIGHT_G)),
+        "target_weight_g": F.coalesce(F.last("target_weight_g", True).over(in_order), F.lit(TARGET_WEIGHT_G)),
         **{
             name: F.coalesce(F.avg(name).over(in_order.rangeBetween(-6, 0)), F.lit(usual))
             for name, (_, usual) in CLIMATE.items()
@@ -67,7 +71,6 @@ def growth_days(telemetry: DataFrame) -> DataFrame:
     return (
         weighed.groupBy("batch_id", F.expr("unix_date(to_date(event_ts)) AS day"))
         .agg(*figures)
-        .selectExpr("* EXCEPT (heaviest)", "heaviest.*", "unix_seconds(heaviest.weighed_at) / 86400 AS clock")
         .withColumn("previous_g", F.lag("biomass_g", default=0.0).over(in_order))
         .where("biomass_g >= 0.9 * previous_g")
         .withColumns(history)
@@ -80,14 +83,18 @@ def fit_growth(days: DataFrame) -> LinearFit:
     following = F.lead(F.struct("age", "biomass_g")).over(Window.partitionBy("batch_id").orderBy("day"))
     steps = days.withColumn("next", following).where("next.age - age BETWEEN 0.5 AND 3")
     rated = steps.withColumn("rate", F.expr("try_divide(ln(next.biomass_g / biomass_g), next.age - age)"))
-    return fit_least_squares(rated.where("rate BETWEEN -0.1 AND 0.7"), _terms("(age + next.age) / 2", "biomass_g"), "rate")
+    plausible = rated.where(F.col("rate").between(-0.1, _FASTEST_RATE))
+    return fit_least_squares(plausible, _terms("(age + next.age) / 2", "biomass_g"), "rate")
 
 
-def growing_batches(days: DataFrame, now: datetime) -> DataFrame:
-    """The last day of each batch that was weighed lately and has not been replaced in its module."""
+def growing_batches(days: DataFrame, telemetry: DataFrame, now: datetime) -> DataFrame:
+    """The last day and the place of each batch that was weighed lately and has not been replaced in its module."""
+    reports = within_last(telemetry.where("batch_id IS NOT NULL"), "event_ts", LONGEST_SILENCE, now)
+    order = ["event_ts", "record_id"]
+    sightings = reports.select("sensor_hardware_id", "batch_id", "farm_id", "rack_id", *order)
+    in_place = last_per_key(last_per_key(sightings, ["sensor_hardware_id"], order), ["batch_id"], order)
     latest = last_per_key(days.where(F.col("weighed_at") > now - LONGEST_SILENCE), ["batch_id"], ["day"])
-    placed = latest.withColumn("place", F.expr("struct(farm_id, rack_id, coalesce(module_id, batch_id))"))
-    return last_per_key(placed, ["place"], ["weighed_at", "batch_id"]).drop("place")
+    return latest.join(in_place.select("batch_id", "farm_id", "rack_id"), "batch_id")
 
 
 def roll_forward(batches: DataFrame, growth: LinearFit) -> DataFrame:
@@ -96,7 +103,8 @@ def roll_forward(batches: DataFrame, growth: LinearFit) -> DataFrame:
     rate = growth.sql(_terms("age + step - 0.5", so_far))
     path = f"""
         aggregate(sequence(1, {HORIZON_DAYS}), array(biomass_g), (path, step) ->
-            if({so_far} >= target_weight_g, path, array_append(path, {so_far} * exp(least(greatest({rate}, 0), 0.7)))))"""
+            if({so_far} >= target_weight_g, path,
+                array_append(path, {so_far} * exp(least(greatest({rate}, 0), {_FASTEST_RATE})))))"""
     return (
         with_columns_once(batches, path=F.expr(path))
         .selectExpr("*", "size(path) - 1 AS days_remaining", f"{so_far} >= target_weight_g AS reaches_target")
@@ -134,4 +142,4 @@ def biomass_rollforward_forecast(
     growth = fit_growth(days)
     model = {"as_of": now, "steps": growth.rows, "r2": growth.r2, "rate": growth.sql(_terms("age", "biomass_g"))}
     Output(spark, output_dir).report("growth_model", model)
-    return roll_forward(growing_batches(days, now), growth)
+    return roll_forward(growing_batches(days, telemetry, now), growth)

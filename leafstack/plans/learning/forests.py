@@ -85,7 +85,7 @@ def split_by_batch(examples: DataFrame) -> DataFrame:
 
 
 def _scales(rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
-    found = rows.select(*(F.percentile_approx(F.col(name).cast("double"), [0.01, 0.5, 0.99], 1000) for name in features))
+    found = rows.selectExpr(*(f"percentile_approx(double({name}), array(0.01, 0.5, 0.99), 500)" for name in features))
     return {name: Scale(*(values or (0.0, 0.0, 0.0))) for name, values in zip(features, found.first(), strict=True)}
 
 
@@ -130,17 +130,21 @@ def fit_forest(
     training = examples.where("NOT is_test").withColumn("label", label.cast("double"))
     scales = _scales(training, features)
     inputs = {f"{name}_scaled": scale.sql(name) for name, scale in scales.items()}
-    scaling = SQLTransformer(statement=f"SELECT *, {', '.join(f'{sql} AS {to}' for to, sql in inputs.items())} FROM __THIS__")
+    scaled = ", ".join(f"{sql} AS {name}" for name, sql in inputs.items())
+    scaling = SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
     assembly = VectorAssembler(inputCols=list(inputs), outputCol="features")
     learner: Callable[..., Any] = RandomForestClassifier if classify else RandomForestRegressor
     settings = {"numTrees": TREES, "featureSubsetStrategy": "0.6", "minWeightFractionPerNode": 0.001, "seed": 0}
 
     with cached(assembly.transform(_grid_cells(scaling.transform(training), list(inputs), classify))) as cells:
-        if cells.count() == 0:
+        fitted = cells.where("NOT is_validation")
+        if (size := fitted.count()) == 0:
             return None
+        # A resample of very few examples can come out empty, and its tree would vote 0.
+        settings["bootstrap"] = size >= 100
 
         def attempt(depth: int) -> tuple[float, int, Transformer]:
-            forest = learner(maxDepth=depth, weightCol="weight", **settings).fit(cells.where("NOT is_validation"))
+            forest = learner(maxDepth=depth, weightCol="weight", **settings).fit(fitted)
             return _validation_loss(forest.transform(cells.where("is_validation")), classify), depth, forest
 
         attempts = run_together(examples.sparkSession, [partial(attempt, depth) for depth in sorted(set(depths))])
@@ -196,7 +200,13 @@ def current_version(output: Output, name: str) -> str | None:
 
 
 def train_regression(
-    output: Output, name: str, examples: DataFrame, features: Sequence[str], actual: str, guess: str, depths: Sequence[int]
+    output: Output,
+    name: str,
+    examples: DataFrame,
+    features: Sequence[str],
+    actual: str,
+    guess: str,
+    depths: Sequence[int],
 ) -> tuple[DataFrame, PipelineModel | None]:
     """Split, fit, evaluate and publish. Returns the examples with ``is_test`` and ``guess``, and the model."""
     require_columns(examples, ["batch_id", actual, *features])

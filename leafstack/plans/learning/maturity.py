@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from leafstack.functions.basics import days_between, named
 from leafstack.jobs import job
 from leafstack.operators.joins import lookup
+from leafstack.operators.scans import Preceding, TrailingMeans
 from leafstack.operators.series import Series
-from leafstack.operators.trailing import trailing_means
 from leafstack.plans.learning.forests import train_regression
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
@@ -32,14 +32,16 @@ def before_harvest(reports: DataFrame, harvests: DataFrame, values: Sequence[str
     return (
         lookup(reports, first_cuts, ["batch_id"], spread_by="record_id", how="inner")
         .where("event_ts <= first_cut")
-        .select("record_id", "batch_id", "event_ts", *values, days_between("event_ts", "first_cut").alias("days_to_harvest"))
+        .withColumn("days_to_harvest", days_between("event_ts", "first_cut"))
+        .select("record_id", "batch_id", "event_ts", *values, "days_to_harvest")
     )
 
 
 def condition_examples(telemetry: DataFrame, harvests: DataFrame) -> DataFrame:
     """Each valid report before harvest, with its batch's mean temperature over the 24 hours up to it."""
     reports = before_harvest(telemetry.where("data_integrity_flag = 0"), harvests, CONDITIONS)
-    return trailing_means(reports, "batch_id", "event_ts", "air_temp_internal", {"temp_mean_24h": 86_400}, 3600)
+    last_day = TrailingMeans("air_temp_internal", {"temp_mean_24h": 24 * 3600})
+    return Series(["batch_id"], ["event_ts"], like=telemetry).scan(reports, last_day)
 
 
 def growth_sequences(telemetry: DataFrame, harvests: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -49,8 +51,8 @@ def growth_sequences(telemetry: DataFrame, harvests: DataFrame, length: int = SE
     reports = before_harvest(telemetry.dropna(subset=list(STEP_VALUES)), harvests, STEP_VALUES)
     return (
         Series(["batch_id"], ["event_ts", "record_id"], like=telemetry)
-        .preceding(reports, "feature_steps", F.array(*STEP_VALUES), length)
-        .where(F.size("feature_steps") == length)
+        .scan(reports, Preceding("feature_steps", f"array({', '.join(STEP_VALUES)})", length))
+        .where("feature_steps[0] IS NOT NULL")
         .select("record_id", "batch_id", "feature_steps", "days_to_harvest")
     )
 

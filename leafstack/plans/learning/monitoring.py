@@ -7,7 +7,8 @@ from leafstack.functions.aggregates import latest_known
 from leafstack.functions.basics import named
 from leafstack.functions.parsing import json_number
 from leafstack.jobs import job
-from leafstack.operators.joins import lookup
+from leafstack.operators.evaluation import materialised
+from leafstack.operators.joins import group_lookup, lookup
 from leafstack.plans.agronomy.studies import batch_yields
 from leafstack.sources.json_text import documents
 from leafstack.sources.tables import read_dropped_files, read_table
@@ -18,6 +19,7 @@ METRIC_TOLERANCE = 0.05
 
 _NUMBERS = (*METRICS, "training_samples")
 RUN_SCHEMA = ", ".join(["model_name string", "model_version string", *(f"{name} variant" for name in _NUMBERS)])
+_MODEL = ("model_name", "model_version")
 _RUN_ORDER = "landed_at, file_id"
 
 
@@ -33,7 +35,9 @@ def current_models(runs: DataFrame) -> DataFrame:
     current = latest_known(
         _RUN_ORDER, current_version="model_version", current_accuracy="accuracy", current_r2="r2", current_rmse="rmse"
     )
-    totals = named(last_training="max(landed_at)", total_samples_trained="try_cast(coalesce(sum(training_samples), 0) AS bigint)")
+    totals = named(
+        last_training="max(landed_at)", total_samples_trained="try_cast(coalesce(sum(training_samples), 0) AS bigint)"
+    )
     return runs.groupBy("model_name").agg(*current, *totals)
 
 
@@ -57,13 +61,14 @@ def metric_drift(runs: DataFrame, tolerance: float = METRIC_TOLERANCE) -> DataFr
     )
 
 
+def _yield_forecasts(predictions: DataFrame) -> DataFrame:
+    yields = predictions.where("prediction_type = 'yield_g' AND prediction_value IS NOT NULL")
+    return yields.select("prediction_id", *_MODEL, "batch_id", "prediction_value", "confidence").distinct()
+
+
 def yield_errors(predictions: DataFrame, harvests: DataFrame) -> DataFrame:
     """Each model version's errors on the batches harvested since. Crop failures have no relative error."""
-    forecasts = (
-        predictions.where("prediction_type = 'yield_g' AND prediction_value IS NOT NULL")
-        .select("prediction_id", "model_name", "model_version", "batch_id", "prediction_value", "confidence")
-        .distinct()
-    )
+    forecasts = _yield_forecasts(predictions)
     figures = named(
         pairs="count(*)",
         confident_pairs="count_if(confidence > 0.75)",
@@ -78,13 +83,33 @@ def yield_errors(predictions: DataFrame, harvests: DataFrame) -> DataFrame:
         lookup(forecasts, batch_yields(harvests), ["batch_id"], spread_by="prediction_id", how="inner")
         .withColumn("error", F.expr("prediction_value - yield_g"))
         .withColumn("relative_error", F.expr("round(abs(try_divide(error, yield_g)), 9)"))
-        .groupBy("model_name", "model_version")
+        .groupBy(*_MODEL)
         .agg(*figures)
         .withColumn("drifted", F.expr("(round(mae, 9) > 5 OR round(mape_pct, 9) > 20) IS TRUE"))
         .selectExpr("*", "drifted AND pairs >= 100 AS retrain", "(round(mape_pct, 9) > 15) IS TRUE AS review")
     )
 
 
+def calibrated_yields(predictions: DataFrame, harvests: DataFrame) -> DataFrame:
+    """The predictions that no harvest has answered yet, less the bias that their model version showed on the others."""
+    biases = materialised(yield_errors(predictions, harvests).select(*_MODEL, "pairs", "bias"))
+    paired = lookup(_yield_forecasts(predictions), batch_yields(harvests), ["batch_id"], spread_by="prediction_id")
+    return group_lookup(paired.where("yield_g IS NULL"), biases, _MODEL, spread_by="prediction_id").selectExpr(
+        "prediction_id",
+        *_MODEL,
+        "batch_id",
+        "prediction_value AS predicted_yield_g",
+        "coalesce(pairs, 0) AS calibration_pairs",
+        "greatest(prediction_value - coalesce(bias, 0), 0) AS calibrated_yield_g",
+    )
+
+
+@job
+def yield_bias_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open yield predictions, corrected for the systematic error of their model version."""
+    return calibrated_yields(read_table(spark, data_dir, "ml_predictions"), read_table(spark, data_dir, "harvests"))
+
+
 @job
 def model_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's current version and metrics, and how much data it has been trained on."""

@@ -11,7 +11,8 @@ from leafstack.functions.basics import first_match, settled, translate
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
 from leafstack.operators.joins import lookup
-from leafstack.operators.series import Series, total
+from leafstack.operators.scans import Running, total
+from leafstack.operators.series import Series
 from leafstack.plans.learning.forests import confusion_counts, fit_forest, macro_f1, predict, publish, split_by_batch
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
@@ -32,7 +33,8 @@ GRADE_FLOORS = {"PREMIUM": 80, "STANDARD": 60}
 
 def graded_reports(telemetry: DataFrame, harvests: DataFrame) -> DataFrame:
     """The features of each valid report, with the ``quality_grade`` that its batch earned at harvest."""
-    grade = first_match(((settled(F.avg("quality_score")) >= floor, name) for name, floor in GRADE_FLOORS.items()), "REJECT")
+    score = settled(F.avg("quality_score"))
+    grade = first_match(((score >= floor, name) for name, floor in GRADE_FLOORS.items()), "REJECT")
     grades = harvests.where("quality_score IS NOT NULL").groupBy("batch_id").agg(grade.alias("quality_grade"))
     reports = telemetry.where("data_integrity_flag = 0").select("record_id", "batch_id", *FEATURES)
     return lookup(reports, grades, ["batch_id"], spread_by="record_id", how="inner")
@@ -63,7 +65,7 @@ def with_copies(examples: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     repeats = _per_grade({grade: largest // size for grade, size in sizes.items()})
     remainder = _per_grade({grade: largest % size for grade, size in sizes.items()})
     shuffled = examples.withColumn("_lot", F.xxhash64("record_id"))
-    drawn = Series(["quality_grade"], ["_lot", "record_id"], like=shuffled).running(shuffled, _place=total(F.lit(1)))
+    drawn = Series(["quality_grade"], ["_lot", "record_id"], like=shuffled).scan(shuffled, Running(_place=total("1")))
     return drawn.select(*examples.columns, (repeats + (F.col("_place") <= remainder).cast("bigint")).alias("copies"))
 
 

@@ -2,7 +2,8 @@ WITH first_cuts AS (SELECT batch_id, min(harvested_at) AS first_cut FROM harvest
 reports AS (
     SELECT
         *,
-        [fresh_biomass_est, nutrient_solution_ec, vapor_pressure_deficit, light_intensity_ppfd, air_temp_internal] AS step
+        [fresh_biomass_est, nutrient_solution_ec, vapor_pressure_deficit, light_intensity_ppfd, air_temp_internal]
+            AS step
     FROM telemetry JOIN first_cuts USING (batch_id)
     WHERE event_ts <= first_cut AND list_count(step) = 5
 )

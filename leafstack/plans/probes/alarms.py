@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from leafstack.functions.basics import first_match, named, seconds_between, translate
 from leafstack.jobs import job
+from leafstack.operators.evaluation import materialised
 from leafstack.operators.joins import lookup
-from leafstack.operators.series import Series, highest, last_known
+from leafstack.operators.scans import Running, highest
+from leafstack.operators.series import Series
 from leafstack.plans.probes.cleaning import one_per_instant, without_copies
 from leafstack.sources.tables import read_table
 
@@ -37,6 +39,7 @@ BREACH_RULES = {
 }
 # After a longer silence nobody knows whether the breach went on.
 _LONGEST_GAP_SECONDS = 300
+_PROBE = ("sensor_id", "sensor_type")
 
 
 def heat_notifications(readings: DataFrame) -> DataFrame:
@@ -64,23 +67,30 @@ def heat_notifications(readings: DataFrame) -> DataFrame:
 
 def sustained_breaches(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Unbroken runs of out-of-range readings that outlast their hold time, and when each alarm fired."""
-    measured = one_per_instant(readings, "sensor_type", "reading_value").where(
-        F.col("sensor_type").isin(*BREACH_RULES) & F.col("reading_value").isNotNull()
+    # With a number in place of the type's name, Spark removes duplicates by hashing instead of sorting.
+    numbers = {kind: number for number, kind in enumerate(BREACH_RULES)}
+    numbered = readings.withColumn("sensor_type", translate("sensor_type", numbers))
+    measured = (
+        one_per_instant(numbered, "sensor_type", "reading_value")
+        .dropna()
+        .withColumn("sensor_type", F.get(F.lit(list(numbers)), "sensor_type"))
     )
     breach = " OR ".join(f"(sensor_type = '{kind}' AND {rule.condition})" for kind, rule in BREACH_RULES.items())
     judged = lookup(measured, sensors.select("sensor_id", "target_value"), ["sensor_id"], spread_by="event_ts")
     judged = judged.withColumn("breaching", F.expr(f"({breach}) IS TRUE"))
 
-    probe = Series(["sensor_id", "sensor_type"], ["event_ts"], like=readings)
-    linked = probe.running(judged, before=True, previous_at=highest("event_ts"), was_breaching=last_known("breaching"))
-    continues = F.col("was_breaching") & (seconds_between("previous_at", "event_ts") <= _LONGEST_GAP_SECONDS)
-    start = F.when(continues, None).otherwise(F.col("event_ts"))
-    in_episodes = probe.running(linked.where("breaching"), started_at=highest(start))
+    last_breach = highest("if(breaching, event_ts, NULL)")
+    earlier = Running(before=True, previous_at=highest("event_ts"), breached_at=last_breach)
+    continues = f"breached_at = previous_at AND event_ts <= previous_at + INTERVAL {_LONGEST_GAP_SECONDS} SECONDS"
+    linked = Series(_PROBE, ["event_ts"], like=readings).scan(judged, earlier)
+    breaches = materialised(linked.where("breaching").selectExpr(*measured.columns, f"{continues} AS continues"))
+    opening = Running(started_at=highest("if(continues, NULL, event_ts)"))
+    in_episodes = Series(_PROBE, ["event_ts"], like=breaches).scan(breaches, opening)
 
     hold = translate("sensor_type", {kind: rule.hold_seconds for kind, rule in BREACH_RULES.items()})
     fired = F.min(F.when(seconds_between("started_at", "event_ts") >= hold, F.col("event_ts")))
     return (
-        in_episodes.groupBy("sensor_id", "sensor_type", "started_at")
+        in_episodes.groupBy(*_PROBE, "started_at")
         .agg(*named(fired_at=fired, ended_at="max(event_ts)", readings="count(*)", peak_value="max(reading_value)"))
         .where("fired_at IS NOT NULL")
         .withColumn("severity", translate("sensor_type", {kind: rule.severity for kind, rule in BREACH_RULES.items()}))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafstack.functions.basics import TOLERANCE, all_matches, named
+from leafstack.functions.basics import TOLERANCE, all_matches
 from leafstack.jobs import job
+from leafstack.operators.evaluation import materialised
 from leafstack.operators.joins import lookup
 from leafstack.operators.quantiles import values_at_positions
-from leafstack.operators.series import Series, last_known
+from leafstack.operators.scans import Running, grand_total, last_known
+from leafstack.operators.series import Series
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
 
@@ -53,7 +55,6 @@ def interquartile_outliers(readings: DataFrame) -> DataFrame:
         values,
         ["sensor_id"],
         "reading_value",
-        like=readings,
         below_q1="(n - 1) DIV 4",
         above_q1="(n + 2) DIV 4",
         below_q3="3 * (n - 1) DIV 4",
@@ -64,19 +65,17 @@ def interquartile_outliers(readings: DataFrame) -> DataFrame:
         "below_q1 + (above_q1 - below_q1) * ((n - 1) % 4) / 4 AS q1",
         "below_q3 + (above_q3 - below_q3) * (3 * (n - 1) % 4) / 4 AS q3",
     ).selectExpr("sensor_id", "q1 - 1.5 * (q3 - q1) AS lower_bound", "q3 + 1.5 * (q3 - q1) AS upper_bound")
-    return (
-        lookup(values, fences, ["sensor_id"], spread_by="reading_id", how="inner")
-        .where(f"lower_bound - reading_value > {TOLERANCE} OR reading_value - upper_bound > {TOLERANCE}")
-        .select("reading_id", "sensor_id", "reading_value", "lower_bound", "upper_bound")
-    )
+    fenced = lookup(readings, materialised(fences), ["sensor_id"], spread_by="reading_id", how="inner")
+    outside = fenced.where(f"lower_bound - reading_value > {TOLERANCE} OR reading_value - upper_bound > {TOLERANCE}")
+    return without_copies(outside, "sensor_id", "reading_value", "lower_bound", "upper_bound")
 
 
 def fill_missing_values(readings: DataFrame) -> DataFrame:
     """Each instant's value: measured, else carried forward, else the probe's mean. ``fill_method`` says which."""
-    kept = one_per_instant(readings, "reading_value")
-    probe_means = kept.groupBy("sensor_id").agg(*named(mean="avg(reading_value)"))
-    carried = Series(["sensor_id"], ["event_ts"], like=readings).running(kept, carried=last_known("reading_value"))
-    return lookup(carried, probe_means, ["sensor_id"], spread_by="event_ts").selectExpr(
+    value = "reading_value"
+    known = Running(carried=last_known(value), sum=grand_total(value), count=grand_total(f"int({value} IS NOT NULL)"))
+    candidates = Series(["sensor_id"], ["event_ts"], like=readings).scan(one_per_instant(readings, value), known)
+    return candidates.withColumn("mean", F.try_divide("sum", "count")).selectExpr(
         "sensor_id",
         "event_ts",
         "coalesce(carried, mean) AS filled_value",

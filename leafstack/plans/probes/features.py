@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from leafstack.functions.basics import denoised, named, seconds_between
 from leafstack.jobs import job
+from leafstack.operators.scans import Preceding, TrailingMeans
 from leafstack.operators.series import Series
-from leafstack.operators.trailing import trailing_means
 from leafstack.plans.probes.cleaning import one_per_instant, without_copies
 from leafstack.sources.tables import read_table
 
@@ -19,28 +19,20 @@ _FEATURE_WINDOW_SECONDS = 45 * 60
 _PERCENTILE_ACCURACY = 1000
 
 
-def rolling_features(readings: DataFrame, tile_seconds: int = 300) -> DataFrame:
-    """Each measured instant with its moving averages and its rate of change.
-
-    ``tile_seconds`` is the most time of one probe that a single task sorts; it does not affect the result.
-    """
+def rolling_features(readings: DataFrame) -> DataFrame:
+    """Each measured instant with its moving averages and its rate of change."""
     measured = one_per_instant(readings, "reading_value").where("reading_value IS NOT NULL")
-    probe = Series(["sensor_id"], ["event_ts"], like=readings)
-    minutes = seconds_between("previous.event_ts", "event_ts") / 60
-    by_row = (
-        probe.preceding(measured, "earlier", F.struct("event_ts", "reading_value"), 2)
-        .selectExpr("*", "try_element_at(earlier, -1) AS previous", "try_element_at(earlier, -2) AS oldest")
-        .select(
-            *measured.columns,
-            *named(
-                avg_3_rows="""(coalesce(oldest.reading_value, 0) + coalesce(previous.reading_value, 0) + reading_value)
-                    / (size(earlier) + 1)""",
-                change_per_minute=F.expr("reading_value - previous.reading_value") / minutes,
-            ),
-        )
+    scans = Preceding("earlier", "struct(event_ts, reading_value)", 2), TrailingMeans("reading_value", MOVING_SPANS)
+    last_three = """
+        (coalesce(oldest.reading_value, 0) + coalesce(previous.reading_value, 0) + reading_value)
+        / (int(oldest IS NOT NULL) + int(previous IS NOT NULL) + 1)"""
+    change = F.expr("reading_value - previous.reading_value") / (seconds_between("previous.event_ts", "event_ts") / 60)
+    return (
+        Series(["sensor_id"], ["event_ts"], like=readings)
+        .scan(measured, *scans)
+        .selectExpr("*", "earlier[0] AS oldest", "earlier[1] AS previous")
+        .select(*measured.columns, *named(avg_3_rows=last_three), *MOVING_SPANS, *named(change_per_minute=change))
     )
-    by_time = trailing_means(by_row, "sensor_id", "event_ts", "reading_value", MOVING_SPANS, tile_seconds)
-    return by_time.select(*measured.columns, "avg_3_rows", *MOVING_SPANS, "change_per_minute")
 
 
 def hourly_percentiles(readings: DataFrame) -> DataFrame:
@@ -91,9 +83,9 @@ def zone_features(readings: DataFrame) -> DataFrame:
 
 
 @job
-def rolling_sensor_features(spark: SparkSession, data_dir: str, *, tile_seconds: int = 300) -> DataFrame:
+def rolling_sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages and the rate of change for every probe reading."""
-    return rolling_features(read_table(spark, data_dir, "sensor_readings"), tile_seconds)
+    return rolling_features(read_table(spark, data_dir, "sensor_readings"))
 
 
 @job

@@ -16,7 +16,8 @@ linked AS (
     WINDOW probe AS (PARTITION BY sensor_id, sensor_type ORDER BY event_ts)
 ),
 episodes AS (
-    SELECT *, max(if(goes_on, NULL, event_ts)) OVER (PARTITION BY sensor_id, sensor_type ORDER BY event_ts) AS started_at
+    SELECT
+        *, max(if(goes_on, NULL, event_ts)) OVER (PARTITION BY sensor_id, sensor_type ORDER BY event_ts) AS started_at
     FROM linked
     WHERE breach
 )

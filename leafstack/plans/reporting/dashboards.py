@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafstack.functions.aggregates import latest_known, means
@@ -166,8 +166,8 @@ def most_recent_batches(telemetry: DataFrame, count: int, as_of: datetime | None
     return recent.select("batch_id", "list_position", "last_update", "yield_pred", "health", "anomaly", "quality")
 
 
-def indoor_and_outdoor(telemetry: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The week's indoor climate beside the weather, per hour. Senders write 0 where they have no value."""
+def climate_and_weather() -> list[Column]:
+    """Means of the indoor climate and of the weather outside. Senders write 0 where they have no value."""
     series = {
         "outdoor_temp": "ext_temp_nasa",
         "indoor_temp": "air_temp_internal",
@@ -179,11 +179,16 @@ def indoor_and_outdoor(telemetry: DataFrame, as_of: datetime | None = None) -> D
         "pressure": "air_pressure",
     }
     delta = "if(air_temp_internal > 0 AND ext_temp_nasa > 0, air_temp_internal - ext_temp_nasa, NULL)"
+    return means(**{name: f"if({of} > 0, {of}, NULL)" for name, of in series.items()}, temp_delta=delta)
+
+
+def indoor_and_outdoor(telemetry: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The week's indoor climate beside the weather, per hour."""
     return (
         within_last(telemetry, "event_ts", _WEEK, current_time(telemetry, "event_ts", as_of))
         .groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
-        .agg(*means(**{name: f"if({of} > 0, {of}, NULL)" for name, of in series.items()}, temp_delta=delta))
-        .selectExpr("hour_start", f"{DAY_PERIOD.format(time='hour_start')} AS day_period", *series, "temp_delta")
+        .agg(*climate_and_weather())
+        .selectExpr("hour_start", f"{DAY_PERIOD.format(time='hour_start')} AS day_period", "* EXCEPT (hour_start)")
     )
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leafstack.functions.aggregates import correlation, latest_known, means, sums
+from leafstack.functions.aggregates import correlation, latest_known, means
 from leafstack.functions.basics import denoised, named
 from leafstack.jobs import job
 from leafstack.session import run_together
@@ -242,7 +242,8 @@ def reporting_layer_refresh(spark: SparkSession, data_dir: str, *, output_dir: s
     telemetry = read_table(spark, data_dir, "telemetry")
     edition = f"{_LAYER}/{uuid.uuid4().hex}"
     feeding = telemetry.selectExpr(*(f"count_if({condition}) AS {name}" for name, (_, condition) in VIEWS.items()))
-    writes = [partial(_write_view, view(telemetry), f"{output.folder}/{edition}/{name}") for name, (view, _) in VIEWS.items()]
+    folder = f"{output.folder}/{edition}"
+    writes = [partial(_write_view, view(telemetry), f"{folder}/{name}") for name, (view, _) in VIEWS.items()]
     source_rows, *written = run_together(spark, [feeding.first, *writes])
     rows_written = dict(zip(VIEWS, written, strict=True))
     output.report(_LAYER, {"edition": edition, "rows_written": rows_written})

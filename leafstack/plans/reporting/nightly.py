@@ -58,7 +58,10 @@ def environment_by_day(readings: DataFrame) -> DataFrame:
             min_temperature_c="min(temperature_c)",
         ),
         *means(
-            avg_humidity_pct="humidity_pct", avg_vpd_kpa="vpd_kpa", avg_co2_ppm="co2_ppm", avg_growth_score="growth_score"
+            avg_humidity_pct="humidity_pct",
+            avg_vpd_kpa="vpd_kpa",
+            avg_co2_ppm="co2_ppm",
+            avg_growth_score="growth_score",
         ),
         *named(sample_count="count(*)"),
     )
@@ -68,20 +71,19 @@ def growth_by_day(readings: DataFrame) -> DataFrame:
     """Each zone's growth score per day with its exact 5th and 95th percentiles, light and commonest cultivar."""
     dated = readings.withColumn("metric_date", F.to_date("event_ts"))
     per_cultivar = dated.groupBy(*_ZONE_DAY, "cultivar").agg(
-        *sums(score="growth_score", light="light_ppfd"),
-        *named(scored="count(growth_score)", lit="count(light_ppfd)", observations="count(*)"),
+        *named(light="sum(light_ppfd)", lit="count(light_ppfd)", observations="count(*)")
     )
-    per_zone = per_cultivar.groupBy(F.struct(*_ZONE_DAY).alias("zone_day")).agg(
+    zone_day = F.struct(*_ZONE_DAY).alias("zone_day")
+    per_zone = per_cultivar.groupBy(zone_day).agg(
         *named(
-            avg_growth_score="try_divide(sum(score), sum(scored))",
             avg_light_ppfd="try_divide(sum(light), sum(lit))",
             dominant_cultivar="min_by(cultivar, struct(-observations, cultivar)) FILTER (WHERE cultivar IS NOT NULL)",
             observations="sum(observations)",
         )
     )
-    tails = values_at_positions(
-        dated, _ZONE_DAY, "growth_score", p95_growth_score="95 * n DIV 100", p05_growth_score="5 * n DIV 100"
-    ).select(F.struct(*_ZONE_DAY).alias("zone_day"), "p95_growth_score", "p05_growth_score")
+    positions = {"p95_growth_score": "95 * n DIV 100", "p05_growth_score": "5 * n DIV 100"}
+    scores = values_at_positions(dated, _ZONE_DAY, "growth_score", **positions)
+    tails = scores.select(zone_day, F.col("mean").alias("avg_growth_score"), *positions)
     return per_zone.join(tails, "zone_day", "left").select(
         "zone_day.*",
         "avg_growth_score",
@@ -149,7 +151,7 @@ def daily_environment_summary(
     now = current_time(telemetry, "event_ts", as_of)
     days = _days_before(now, days_back)
     summary = environment_by_day(climate_readings(_finished_days(telemetry, now, days_back)))
-    return summary if dry_run else _publish(summary, Output(spark, output_dir), "daily_environment", "metric_date", days)
+    return summary if dry_run else _publish(summary, Output(spark, output_dir), "daily_climate", "metric_date", days)
 
 
 @job

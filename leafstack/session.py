@@ -14,55 +14,68 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording a Python call site for every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Results depend on these: days and months are UTC, and of a repeated JSON key the last value counts.
+_SEMANTICS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
+    # The JVM never compiles a longer method, and a fused stage over the wide fact table easily exceeds this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the INT96 default, this type carries min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A local disk lists folders faster than Spark can schedule a job to do it.
+_LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs: on this machine with ``local_cores``, else wherever spark-submit points."""
-    chosen = dict(_SETTINGS)
+    chosen = dict(_STARTUP_SETTINGS)
     if local_cores:
         chosen |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.ui.showConsoleProgress": "false",
-            # A local disk lists folders faster than Spark can schedule a job to do it.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         }
-    return SparkSession.builder.appName("leafstack").config(map=chosen | dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("leafstack").config(map=chosen | dict(settings or {})).getOrCreate()
+    prepare(spark)
+    return spark
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make any session fit for the jobs. Tuning only applies where nothing else has been set."""
+    for name, value in _SEMANTICS.items():
+        spark.conf.set(name, value)
+    for name, value in (_TUNING | (_LOCAL_TUNING if _is_local(spark) else {})).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Hours, days and months are UTC throughout, whoever built the session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
     A local session without that setting gets a temporary folder; a cluster must name a shared one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="leafstack-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="leafstack-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path on shared storage."""
-    return f"{checkpoint_root(spark)}/leafstack-{uuid.uuid4().hex}"
+    """A new, unused path on shared storage, within one folder per application."""
+    return f"{checkpoint_root(spark)}/leafstack-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def secret(spark: SparkSession, setting: str, trial_value: str | None = None) -> str:

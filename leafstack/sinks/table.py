@@ -13,11 +13,11 @@ from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafstack.operators.evaluation import cached
 from leafstack.sinks.journal import Folder, Journal
+from leafstack.sources.tables import empty_frame
 
 VERSION_COLUMN = "table_version"
 
@@ -80,7 +80,7 @@ class Table:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
-            return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return empty_frame(self._spark, schema)
         reader = self._spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[version["format"]])
         stored = reader.load([f"{self.path}/{folder}" for folder in folders], format=version["format"])
         return stored.selectExpr(*(f"`{name}`" for name in schema.names))

@@ -13,9 +13,9 @@ from leafstack.operators.evaluation import with_columns_once
 
 def json_value(text: str) -> Column:
     """The JSON value in column ``text`` as a variant; null if the text is broken or goes on after the value."""
-    # The parser stops quietly after a first complete value. Inside brackets it has to read to the end.
-    values = f"try_cast(try_parse_json(concat('[', {text}, ']')) AS array<variant>)"
-    return F.expr(f"get(filter(array({values}), found -> size(found) = 1), 0)[0]")
+    # The parser stops quietly after a first complete value. Inside brackets it has to read on to the end marker.
+    values = f"""try_cast(try_parse_json(concat('[', {text}, ',"end"]')) AS array<variant>)"""
+    return F.expr(f"get(filter(array({values}), found -> size(found) = 2 AND string(get(found, 1)) = 'end'), 0)[0]")
 
 
 def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:

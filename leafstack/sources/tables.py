@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leafstack.session import use_utc
+from leafstack.operators.evaluation import estimated_bytes
+from leafstack.session import prepare
+from leafstack.sources import kafka
+from leafstack.sources.files import DROP_ROOT_SETTING, landed_files
 from leafstack.sources.schemas import SCHEMAS
 
 BATCH_BYTES_SETTING = "spark.leafstack.stream.maxBytesPerBatch"
 _DEFAULT_BATCH_BYTES = 64 * 1024**3
+_SPLIT_BYTES = 32 * 1024**2
+_LEAST_BYTES_PER_TASK = 128 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, whole."""
-    use_utc(spark)
+    prepare(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -33,31 +38,57 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream. A backlog is worked off in micro-batches of bounded size."""
-    use_utc(spark)
+    prepare(spark)
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
     # The file source refuses the plain path of a single file, but takes a pattern that matches one.
     pattern = re.sub(r"([*?\[\]{}])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
+def _for_parsing(texts: DataFrame, identifier: str) -> DataFrame:
+    """Share out compressed text that would fill only a few input splits. Larger inputs are not shuffled."""
+    cores, size = texts.sparkSession.sparkContext.defaultParallelism, estimated_bytes(texts)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return texts.repartition(tasks, identifier) if tasks > 1 and size < cores * _SPLIT_BYTES else texts
+
+
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """The logged messages of one topic."""
-    return read_table(spark, data_dir, "raw_messages").where(F.col("topic") == topic)
+    return _for_parsing(read_table(spark, data_dir, "raw_messages").where(F.col("topic") == topic), "message_id")
 
 
 def stream_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """The messages of one topic as a stream."""
+    """The messages of one topic as a stream: from Kafka if the session names servers, else from the log."""
+    if spark.conf.get(kafka.SERVERS_SETTING, None):
+        prepare(spark)
+        return kafka.subscribe(spark, topic)
     return stream_table(spark, data_dir, "raw_messages").where(F.col("topic") == topic)
 
 
 def read_dropped_files(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
-    """The files that landed in the given drop folders, one row per file."""
-    return read_table(spark, data_dir, "landing_files").where(F.col("folder").isin(*folders))
+    """One row per file in the given drop folders: the real ones if the session names them, else the landed copies."""
+    prepare(spark)
+    root = spark.conf.get(DROP_ROOT_SETTING, None)
+    files = landed_files(spark.read, root) if root else read_table(spark, data_dir, "landing_files")
+    return _for_parsing(files.where(F.col("folder").isin(*folders)), "file_id")
+
+
+def stream_dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of all drop folders as a stream."""
+    prepare(spark)
+    root = spark.conf.get(DROP_ROOT_SETTING, None)
+    return landed_files(spark.readStream, root) if root else stream_table(spark, data_dir, "landing_files")
 
 
 def read_answers(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The successful calls to one outside source."""
-    return read_table(spark, data_dir, "external_fetches").where(F.col("success") & (F.col("source_name") == source))
+    fetches = read_table(spark, data_dir, "external_fetches")
+    return _for_parsing(fetches.where(F.col("success") & (F.col("source_name") == source)), "fetch_id")
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, with the given columns."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

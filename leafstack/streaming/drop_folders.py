@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafstack.functions.basics import first_match
 from leafstack.jobs import job
 from leafstack.operators.evaluation import with_columns_once
 from leafstack.sinks.output import Output
 from leafstack.sources.csv_text import non_empty_lines
 from leafstack.sources.json_text import json_value
-from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import run_stream
+from leafstack.sources.tables import stream_dropped_files
+from leafstack.streaming.runner import append_stream
 
 
 def route_files(files: DataFrame) -> DataFrame:
     """Give each visible file a ``route`` by its extension, and a ``record_count`` where it can be read."""
-    route = F.expr("CASE WHEN file_name LIKE '%.json' THEN 'json' WHEN file_name LIKE '%.csv' THEN 'csv' ELSE 'unknown' END")
+    route = first_match(((F.col("file_name").endswith(f".{kind}"), kind) for kind in ("json", "csv")), "unknown")
     routed = files.where("file_name NOT LIKE '.%'").withColumn("route", route)
     parsed = with_columns_once(routed, _json=F.when(F.expr("route = 'json'"), json_value("file_text")))
     json_records = F.expr("""
@@ -32,5 +33,5 @@ def drop_folder_routing_stream(spark: SparkSession, data_dir: str, *, output_dir
     """Take each dropped file once and file it, with its content, under the route json, csv or unknown."""
     output = Output(spark, output_dir)
     routed = output.table("routed_files", partition_by="route")
-    run_stream(route_files(stream_table(spark, data_dir, "landing_files")), output, routed.name, routed.append)
+    append_stream(route_files(stream_dropped_files(spark, data_dir)), output, routed)
     return routed.read().select("file_id", "folder", "file_name", "route", "record_count")

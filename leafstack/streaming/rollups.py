@@ -15,9 +15,11 @@ from leafstack.sinks.output import Output
 from leafstack.sources.tables import stream_table
 from leafstack.streaming.runner import merge_stream
 
-_RACK_HOUR = ("hour_start", "farm_id", "rack_id", "species_variety")
+_RACK = ("farm_id", "rack_id", "species_variety")
+_RACK_HOUR = ("hour_start", *_RACK)
 _RACK_MEANS = {"avg_temp": "air_temp_internal", "avg_humidity": "air_humidity", "avg_biomass_est": "fresh_biomass_est"}
-_ZONE_MINUTE = ("minute_start", "farm_id", "zone_id", "sensor_type")
+_ZONE_PROBES = ("farm_id", "zone_id", "sensor_type")
+_ZONE_MINUTE = ("minute_start", *_ZONE_PROBES)
 
 
 def _mergeable_mean(name: str, total: str, count: str) -> list[Column]:
@@ -56,9 +58,19 @@ def hourly_rollup_stream(spark: SparkSession, data_dir: str, *, output_dir: str
     """Keep hourly climate, light and biomass statistics per rack and variety current."""
     output = Output(spark, output_dir)
     table = output.table("rack_hourly_stats", partition_by="year_month")
-    merge_stream(stream_table(spark, data_dir, "telemetry"), output, table, rack_hours, merge_rack_hours)
+    reports = stream_table(spark, data_dir, "telemetry").select(
+        "event_ts", "data_integrity_flag", *_RACK, *_RACK_MEANS.values(), "light_intensity_ppfd"
+    )
+    merge_stream(reports, output, table, rack_hours, merge_rack_hours)
     return table.read().select(
-        *_RACK_HOUR, "readings", "avg_temp", "max_temp", "min_temp", "avg_humidity", "total_par_light", "avg_biomass_est"
+        *_RACK_HOUR,
+        "readings",
+        "avg_temp",
+        "max_temp",
+        "min_temp",
+        "avg_humidity",
+        "total_par_light",
+        "avg_biomass_est",
     )
 
 
@@ -72,8 +84,8 @@ def zone_minutes(readings: DataFrame) -> DataFrame:
         max_value="max(reading_value)",
         std_value="if(min(reading_value) = max(reading_value), 0, stddev_pop(reading_value))",
     )
-    timed = readings.withColumns({"event_date": F.to_date("event_ts"), "minute_start": F.date_trunc("minute", "event_ts")})
-    return timed.groupBy("event_date", *_ZONE_MINUTE).agg(*statistics)
+    times = named(event_date="to_date(event_ts)", minute_start="date_trunc('minute', event_ts)")
+    return readings.groupBy(*times, *_ZONE_PROBES).agg(*statistics)
 
 
 def merge_zone_minutes(parts: DataFrame) -> DataFrame:
@@ -97,5 +109,6 @@ def sensor_minute_rollup_stream(spark: SparkSession, data_dir: str, *, output_di
     """Keep per-minute statistics for each zone and probe type current."""
     output = Output(spark, output_dir)
     table = output.table("zone_minute_stats", partition_by="event_date")
-    merge_stream(stream_table(spark, data_dir, "sensor_readings"), output, table, zone_minutes, merge_zone_minutes)
+    readings = stream_table(spark, data_dir, "sensor_readings").select("event_ts", *_ZONE_PROBES, "reading_value")
+    merge_stream(readings, output, table, zone_minutes, merge_zone_minutes)
     return table.read().drop("event_date", "value_count")

@@ -1,5 +1,6 @@
 """Limits and safety rules, checked on every arriving report."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,8 @@ from leafstack.functions.basics import all_matches, named
 from leafstack.jobs import job
 from leafstack.session import run_together
 from leafstack.sinks.output import Output
-from leafstack.sinks.table import Batch
 from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import Transform, fan_out, run_stream, unchanged
+from leafstack.streaming.runner import Transform, append_stream, fan_out, unchanged
 
 _ORIGIN = ("record_id", "event_ts", "farm_id", "rack_id", "module_id")
 _OVERHEATED = "air_temp_internal > 30"
@@ -71,19 +71,14 @@ def threshold_urgency_stream(
 ) -> DataFrame:
     """Rate arriving reports against the nitrogen and heat limits, and publish what a detector finds.
 
-    ``detector`` is any function from a frame of telemetry to a frame of alerts.
+    ``detector`` is any function from a stream of telemetry to a stream of alerts. It runs as a query of its own,
+    so it reads just the columns that it needs and a slow one does not hold up the ratings.
     """
     output = Output(spark, output_dir)
     ratings = output.table("report_urgency")
-    alerts = output.table("detector_alerts", file_format="json")
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        # Two scans of a few columns each are cheaper than caching all columns for an unknown detector.
-        run_together(
-            spark, [lambda: ratings.append(assess_urgency(rows), batch), lambda: alerts.append(detector(rows), batch)]
-        )
-
-    run_stream(stream_table(spark, data_dir, "telemetry"), output, "report_urgency", write)
+    reports = stream_table(spark, data_dir, "telemetry")
+    streams = {ratings: assess_urgency(reports), output.table("detector_alerts", file_format="json"): detector(reports)}
+    run_together(spark, [partial(append_stream, rows, output, table) for table, rows in streams.items()])
     return ratings.read()
 
 

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 
 from leafstack.operators.evaluation import cached
 from leafstack.session import run_together
+from leafstack.sinks.journal import Folder
+from leafstack.sinks.kafka import publish_if_subscribed
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch, Table
+from leafstack.sources.tables import empty_frame
 
 INTERVAL_SETTING = "spark.leafstack.stream.interval"
 
 Transform = Callable[[DataFrame], DataFrame]
+Handler = Callable[[DataFrame, Batch], None]
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -20,7 +24,7 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def run_stream(stream: DataFrame, output: Output, name: str, handle: Callable[[DataFrame, Batch], None]) -> None:
+def run_stream(stream: DataFrame, output: Output, name: str, handle: Handler, mode: str = "append") -> None:
     """Pass every micro-batch to ``handle``, resuming where the stream ``name`` last stopped in ``output``.
 
     The call returns once all input that was waiting at its start has been written. With the session setting
@@ -28,11 +32,15 @@ def run_stream(stream: DataFrame, output: Output, name: str, handle: Callable[[D
 
     After a failure Spark hands over the interrupted micro-batch again. Handlers pass the batch on to their
     tables, and those that already took it skip it.
+
+    Nothing that a handler does is pushed down into the source, so select and filter on ``stream`` itself.
     """
     interval = output.spark.conf.get(INTERVAL_SETTING, None)
+    checkpoint = f"{output.folder}/_checkpoints/{name}"
     query = (
         stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(name, number)))
-        .option("checkpointLocation", f"{output.folder}/_checkpoints/{name}")
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
@@ -40,12 +48,26 @@ def run_stream(stream: DataFrame, output: Output, name: str, handle: Callable[[D
         query.awaitTermination()
     finally:
         query.stop()
+    if not Folder(output.spark, f"{checkpoint}/commits").names():
+        # Nothing has ever arrived. An empty batch leaves tables that readers can open.
+        handle(empty_frame(output.spark, stream.schema), Batch(name, -1))
+
+
+def deliver(table: Table, rows: DataFrame, batch: Batch) -> None:
+    """Append a micro-batch to a table, after sending it to the table's Kafka topic if the session names one."""
+    publish_if_subscribed(rows, table.name)
+    table.append(rows, batch)
+
+
+def append_stream(stream: DataFrame, output: Output, table: Table) -> None:
+    """Run a stream that appends its rows to one table."""
+    run_stream(stream, output, table.name, partial(deliver, table))
 
 
 def append_routes(rows: DataFrame, routes: Mapping[Table, DataFrame], batch: Batch) -> None:
     """Append frames derived from the micro-batch ``rows`` to their tables, reading and parsing it only once."""
     with cached(rows):
-        run_together(rows.sparkSession, [partial(table.append, routed, batch) for table, routed in routes.items()])
+        run_together(rows.sparkSession, [partial(deliver, table, routed, batch) for table, routed in routes.items()])
 
 
 def fan_out(stream: DataFrame, output: Output, name: str, routes: Mapping[Table, Transform]) -> None:

@@ -9,7 +9,7 @@ from leafstack.jobs import job
 from leafstack.plans.learning.quality import predict_grades
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import fan_out, run_stream
+from leafstack.streaming.runner import append_stream, fan_out
 from leafstack.vocabulary import TARGET_WEIGHT_G
 
 # Stored with each grade: the input's name there, its telemetry column, and what stands in for null or 0.
@@ -21,7 +21,8 @@ _GRADING_INPUTS = {
     "ec": ("nutrient_solution_ec", 1.8),
     "days_since_planting": ("days_since_planting", 20),
 }
-_GRADE_BY_HEALTH = "CASE WHEN health_score > 0.85 THEN 'PREMIUM' WHEN health_score > 0.6 THEN 'STANDARD' ELSE 'REJECT' END"
+_GRADE_BY_HEALTH = """
+    CASE WHEN health_score > 0.85 THEN 'PREMIUM' WHEN health_score > 0.6 THEN 'STANDARD' ELSE 'REJECT' END"""
 
 
 def grade_reports(telemetry: DataFrame, model: PipelineModel | None = None) -> DataFrame:
@@ -77,6 +78,5 @@ def harvest_countdown_stream(spark: SparkSession, data_dir: str, *, output_dir:
     """Publish a harvest countdown as JSON for each arriving biomass report."""
     output = Output(spark, output_dir)
     forecasts = output.table("harvest_countdowns", file_format="json")
-    countdowns = harvest_countdowns(stream_table(spark, data_dir, "telemetry"))
-    run_stream(countdowns, output, "harvest_countdowns", forecasts.append)
+    append_stream(harvest_countdowns(stream_table(spark, data_dir, "telemetry")), output, forecasts)
     return forecasts.read()

@@ -8,7 +8,7 @@ parsed AS (
              WHEN regexp_full_match(clock, '\d+') THEN make_timestamptz(try_cast(clock AS BIGINT) * 1000)
              ELSE try_cast(clock AS TIMESTAMPTZ)
         END AS event_ts,
-        (doc -> 'metrics') ->> ['temperature_value', 'humidity_pct', 'co2_ppm', 'pressure_value', 'light_value'] AS given,
+        doc -> 'metrics' ->> ['temperature_value', 'humidity_pct', 'co2_ppm', 'pressure_value', 'light_value'] AS given,
         [try_cast(written AS DOUBLE) FOR written IN given] AS numbers,
         upper(coalesce(doc ->> '$.metrics.temperature_unit', 'C')) AS temperature_unit,
         upper(coalesce(doc ->> '$.metrics.pressure_unit', 'PA')) AS pressure_unit,

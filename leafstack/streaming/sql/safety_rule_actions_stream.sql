@@ -4,7 +4,8 @@ WITH actions AS (
     UNION ALL
     SELECT record_id, rack_id, 2, 'MANUAL_EMERGENCY', 'power_24v', 'CUT' FROM telemetry WHERE emergency_stop_status = 1
     UNION ALL
-    SELECT record_id, rack_id, 3, 'OVER_PRESSURE', 'valve_relief', 'OPEN' FROM telemetry WHERE irrigation_line_pressure > 5
+    SELECT record_id, rack_id, 3, 'OVER_PRESSURE', 'valve_relief', 'OPEN'
+    FROM telemetry WHERE irrigation_line_pressure > 5
 )
 SELECT
     record_id, reason,

@@ -8,7 +8,7 @@ parsed AS (
              WHEN regexp_full_match(clock, '\d+') THEN make_timestamptz(try_cast(clock AS BIGINT) * 1000)
              ELSE try_cast(clock AS TIMESTAMPTZ)
         END AS event_ts,
-        (doc -> 'metrics') ->> ['temperature_value', 'humidity_pct', 'co2_ppm', 'pressure_value', 'light_value'] AS given,
+        doc -> 'metrics' ->> ['temperature_value', 'humidity_pct', 'co2_ppm', 'pressure_value', 'light_value'] AS given,
         [try_cast(written AS DOUBLE) FOR written IN given] AS numbers,
         upper(coalesce(doc ->> '$.metrics.temperature_unit', 'C')) AS temperature_unit,
         upper(coalesce(doc ->> '$.metrics.pressure_unit', 'PA')) AS pressure_unit,
@@ -36,7 +36,8 @@ SELECT
     coalesce(numbers[5], 0) * if(light_unit = 'LUX', 0.0185, 1) AS light_ppfd,
     greatest(0, 0.6108 * exp(17.27 * temperature_c / (temperature_c + 237.3)) * (1 - humidity_pct / 100)) AS vpd_kpa,
     if(humidity_pct <= 0, temperature_c - 30, 243.12 / (17.62 / (
-        17.62 * temperature_c / (243.12 + temperature_c) + ln(greatest(humidity_pct, 1e-300) / 100)) - 1)) AS dew_point_c,
+        17.62 * temperature_c / (243.12 + temperature_c) + ln(greatest(humidity_pct, 1e-300) / 100)) - 1))
+        AS dew_point_c,
     greatest(0, 1
         - greatest(0, abs(temperature_c - 24) - 2) / 10 - greatest(0, abs(humidity_pct - 65) - 5) / 20
         - greatest(0, abs(co2_ppm - 900) - 100) / 500 - greatest(0, abs(vpd_kpa - 0.9) - 0.2) / 1.5) AS growth_score

@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leafstack.functions.aggregates import sums
 from leafstack.functions.basics import first_match, named
 from leafstack.jobs import job
 from leafstack.operators.picking import current_time, last_per_key
@@ -22,7 +21,6 @@ _REQUIRED_FOR_STATE = ("rack_id", "module_id", "air_temp_internal", "nutrient_n_
 VERDICT_SCHEMA = "module_id string, is_valid variant, violations array<struct<parameter string, type string>>"
 # The factor applied to a parameter for each kind of violation, in order of precedence.
 CORRECTIONS = {"MIN_PHASE_VIOLATION": 1.05, "MAX_PHASE_VIOLATION": 0.95, "STAT_OUTLIER": 0.98}
-_VERDICT_COUNTS = ("valid_count", "invalid_count", "violations", *(kind.lower() for kind in CORRECTIONS))
 
 
 def state_candidates(telemetry: DataFrame) -> DataFrame:
@@ -50,7 +48,8 @@ def live_state_upsert_stream(
         alive = candidates.where(F.col("last_update") >= now - timedelta(days=expiry_days))
         state.replace(last_per_key(alive, _MODULE, ["last_update", "record_id"]), batch)
 
-    run_stream(stream_table(spark, data_dir, "telemetry"), output, state.name, upsert)
+    stream = stream_table(spark, data_dir, "telemetry").select(*_MODULE, "record_id", "event_ts", *_STATE_VALUES)
+    run_stream(stream, output, state.name, upsert)
     return state.read()
 
 
@@ -79,12 +78,7 @@ def reading_dedup_stream(spark: SparkSession, data_dir: str, *, output_dir: str
         "1L AS deliveries",
     )
     merge_stream(deliveries, output, table, first_deliveries, first_deliveries)
-    return table.read().selectExpr("sensor_id", "event_ts", "reading_id", "reading_value", "deliveries - 1 AS duplicates")
-
-
-def add_up_verdicts(counts: DataFrame) -> DataFrame:
-    """Sum verdict counts per module and parameter."""
-    return counts.groupBy("module_id", "parameter").agg(*sums(**{name: name for name in _VERDICT_COUNTS}))
+    return table.read().selectExpr("* EXCEPT (event_hour, deliveries)", "deliveries - 1 AS duplicates")
 
 
 def count_verdicts(messages: DataFrame) -> DataFrame:
@@ -96,16 +90,13 @@ def count_verdicts(messages: DataFrame) -> DataFrame:
     )
     counted = "coalesce(filter(violations, found -> NOT valid AND found.parameter IS NOT NULL), array())"
     entries = verdicts.selectExpr("module_id", "valid", f"explode(array_append({counted}, NULL)) AS violation")
-    return add_up_verdicts(
-        entries.selectExpr(
-            "module_id",
-            "violation.parameter",
-            "int(violation IS NULL AND valid) AS valid_count",
-            "int(violation IS NULL AND NOT valid) AS invalid_count",
-            "int(violation IS NOT NULL) AS violations",
-            *(f"int(violation.type <=> '{kind}') AS {kind.lower()}" for kind in CORRECTIONS),
-        )
+    counts = named(
+        valid_count="count_if(violation IS NULL AND valid)",
+        invalid_count="count_if(violation IS NULL AND NOT valid)",
+        violations="count(violation)",
+        **{kind.lower(): f"count_if(violation.type = '{kind}')" for kind in CORRECTIONS},
     )
+    return entries.groupBy("module_id", "violation.parameter").agg(*counts)
 
 
 def module_reliability(counts: DataFrame) -> DataFrame:
@@ -128,8 +119,12 @@ def module_reliability(counts: DataFrame) -> DataFrame:
 
 @job
 def module_reliability_stream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Track how reliable each module is from validator verdicts, and derive correction factors."""
+    """Track how reliable each module is from validator verdicts, and derive correction factors.
+
+    The counts grow with the modules and not with time, so they live in Spark's state store without a watermark.
+    """
     output = Output(spark, output_dir)
     counts = output.table("module_verdict_counts")
-    merge_stream(stream_topic(spark, data_dir, "module.corrections"), output, counts, count_verdicts, add_up_verdicts)
+    running = count_verdicts(stream_topic(spark, data_dir, "module.corrections"))
+    run_stream(running, output, counts.name, lambda totals, _: counts.replace(totals), mode="complete")
     return module_reliability(counts.read())

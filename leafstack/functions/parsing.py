@@ -14,8 +14,8 @@ _ISO_DATE = r"r'\A\d{4}-\d\d-\d\d\z'"
 _ISO_TIME = r"r'\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z'"
 _ZONE_AFTER_MINUTES = r"r'\A(.{16})(?=[Z+-])'"
 
-# Epoch seconds at the start of the years 1 and 10000.
-_FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
+# Epoch seconds at the start of the year 1 and at the end of the year 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def decimal_sql(text: str) -> str:
@@ -34,20 +34,10 @@ def json_number_sql(value: str) -> str:
 
 
 def json_number(value: str) -> Column:
-    """A variant holding a JSON number or plain decimal text, as a double."""
+    """A JSON field holding a number or plain decimal text, as a double."""
     return F.expr(json_number_sql(value))
 
 
-def json_given(value: str) -> Column:
-    """Whether a variant field is present and not JSON null."""
-    return F.expr(f"{value} IS NOT NULL AND NOT is_variant_null({value})")
-
-
-def is_json_text(value: str) -> Column:
-    """Whether a variant is a JSON string."""
-    return F.expr(f"schema_of_variant({value}) = 'STRING'")
-
-
 def iso_date(text: str) -> Column:
     """A real date written as YYYY-MM-DD."""
     return F.expr(f"CASE WHEN {text} RLIKE {_ISO_DATE} THEN try_cast({text} AS date) END")
@@ -59,16 +49,12 @@ def iso_time(text: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE {_ISO_TIME} THEN try_cast({with_seconds} AS timestamp) END")
 
 
-def device_time(value: str) -> Column:
-    """A device's clock from a variant: a number is epoch seconds, digit text milliseconds, other text ISO."""
-    number = F.expr(f"try_cast(string({value}) AS decimal(24, 6))")
-    seconds = F.when(is_json_text(value), number / 1000).otherwise(number)
-    from_epoch = F.when(
-        (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND),
-        F.timestamp_micros((seconds * 1_000_000).cast("bigint")),
-    )
-    is_epoch = ~is_json_text(value) | F.expr(rf"string({value}) RLIKE r'\A\d+\z'")
-    return F.when(is_epoch, from_epoch).otherwise(iso_time(f"string({value})"))
+def device_time(text: str, quoted: str) -> Column:
+    """A device's clock: a JSON number is epoch seconds, ``quoted`` digits are milliseconds and other text is ISO."""
+    micros = f"try_cast({text} AS decimal(24, 6)) * if({quoted}, 1000, 1000000)"
+    in_range = f"{micros} BETWEEN {_FIRST_SECOND}000000 AND {_LAST_SECOND}999999"
+    from_epoch = F.expr(f"CASE WHEN {in_range} THEN timestamp_micros(try_cast({micros} AS bigint)) END")
+    return F.when(F.expr(rf"NOT {quoted} OR {text} RLIKE r'\A\d+\z'"), from_epoch).otherwise(iso_time(text))
 
 
 def text_as(text: str, sql_type: str) -> Column:
@@ -81,7 +67,7 @@ def text_as(text: str, sql_type: str) -> Column:
 
 
 def json_as(value: str, sql_type: str) -> Column:
-    """A variant as ``string``, ``timestamp`` or a number type. Integers drop fractions."""
+    """A JSON field as ``string``, ``timestamp`` or a number type. Integers drop fractions."""
     if sql_type == "string":
         return F.expr(f"string({value})")
     if sql_type == "timestamp":

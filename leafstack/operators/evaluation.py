@@ -16,7 +16,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which parses a
     payload again for every field that the filter mentions. It never copies the output of a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+    computed = rows.select("*", F.struct(*named(**columns)).alias("_once"))
+    return computed.selectExpr("* EXCEPT (_once)", "inline(array(_once))")
 
 
 def materialised(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class LinearFit:
-    """A fitted linear function. ``r2`` is None if there were no rows or the target did not vary."""
+    """A fitted linear function. ``r2`` is None if there were no rows, the target did not vary or a sum overflowed."""
 
     rows: int
     intercept: float
@@ -40,8 +40,8 @@ def fit_least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> Lin
         )
         .first()
     )
-    if count == 0:
-        return LinearFit(0, 0.0, [0.0] * len(terms), None)
+    if count == 0 or not np.isfinite(products).all():
+        return LinearFit(count, 0.0, [0.0] * len(terms), None)
 
     moments = np.zeros((len(values), len(values)))
     moments[upper] = moments.T[upper] = np.array(products) / count

@@ -12,7 +12,7 @@ from leafstack.functions.parsing import json_as
 from leafstack.jobs import job
 from leafstack.plans.agronomy.recipes import newest_recipe_per_id
 from leafstack.sinks.output import Output
-from leafstack.sources.json_text import unfold_records, with_records
+from leafstack.sources.json_text import text_fields, unfold_records, with_records
 from leafstack.sources.schemas import column_types
 from leafstack.sources.tables import read_dropped_files, read_table
 
@@ -27,7 +27,7 @@ NEW_RECIPE = {
     "target_ph": 0.0,
     "target_dli": 0.0,
 }
-FILE_SCHEMA = ", ".join(["recipe_id string", *(f"{field} variant" for field in NEW_RECIPE)])
+FILE_SCHEMA = text_fields("recipe_id", *NEW_RECIPE)
 _STAMP_TYPE = "struct<at: timestamp, file_id: bigint, record_no: int>"
 
 

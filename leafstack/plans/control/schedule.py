@@ -70,12 +70,12 @@ def zone_demands(telemetry: DataFrame, recipes: DataFrame, now: datetime) -> Dat
         lookup(trays, targets, CROP, spread_by="module_id")
         .fillna(_ASSUMED)
         .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
-        .withColumns({"kc": agronomy.crop_coefficient(F.expr("age + day")), "plant_gain": plant_gain})
+        .withColumns({"kc": agronomy.crop_coefficient(F.expr("bigint(age) + day")), "plant_gain": plant_gain})
         .groupBy(*_ZONE_DAY)
         .agg(
             *named(trays="count(*)"),
             *sums(
-                potential_gain_g=f"{PLANTS_PER_TRAY} * plant_gain * greatest(health, 0)",
+                potential_gain_g=f"{PLANTS_PER_TRAY} * plant_gain * least(greatest(health, 0), 1)",
                 **{name: resource.demand for name, resource in RESOURCES.items()},
             ),
         )

@@ -15,7 +15,7 @@ from leafstack.sources.tables import read_answers
 ENTRY_SCHEMA = """
     suitability string,
     data struct<
-        attributes struct<name string, binomial_name string, height variant, tags_array array<string>>,
+        attributes struct<name string, binomial_name string, height string, tags_array array<string>>,
         relationships struct<companions struct<data array<struct<id string>>>>>
 """
 

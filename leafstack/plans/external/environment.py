@@ -11,10 +11,10 @@ from leafstack.sources.json_text import documents
 from leafstack.sources.tables import read_answers
 
 GRID_MIX_SCHEMA = """
-    actual_generations_per_production_type array<struct<production_type string, values array<struct<value variant>>>>
+    actual_generations_per_production_type array<struct<production_type string, values array<struct<value string>>>>
 """
-CARBON_SCHEMA = "zones map<string, struct<carbonIntensity variant>>"
-AIR_QUALITY_SCHEMA = "results array<struct<parameter string, value variant>>"
+CARBON_SCHEMA = "zones map<string, struct<carbonIntensity string>>"
+AIR_QUALITY_SCHEMA = "results array<struct<parameter string, value string>>"
 
 PRODUCTION_FAMILIES = {
     "renewable": ("WIND", "SOLAR", "HYDRAULIC", "BIOENERGY"),

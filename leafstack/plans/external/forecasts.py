@@ -35,7 +35,7 @@ _FRESHNESS = ("fetched_at", "fetch_id", "position")
 def _observations(
     answers: DataFrame, section: str, measures: Mapping[str, str], time: str, time_type: str
 ) -> DataFrame:
-    arrays = ", ".join(f"{array} array<variant>" for array in measures.values())
+    arrays = ", ".join(f"{array} array<string>" for array in measures.values())
     schema = f"{section} struct<time array<string>, {arrays}>"
     parsed = documents(answers.where("subject_id IS NOT NULL"), "body", schema)
     # Zipping pads the shorter arrays with nulls, but an absent array would make the whole result null.

@@ -15,7 +15,7 @@ from leafstack.session import secret
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import VERSION_COLUMN
 from leafstack.sources.csv_text import header_names, lines_with_header
-from leafstack.sources.json_text import json_value
+from leafstack.sources.json_text import with_json
 from leafstack.sources.tables import read_dropped_files, read_topic
 
 KEY_SETTING = "spark.leafstack.audit.secret"
@@ -50,7 +50,7 @@ def seal(records: DataFrame, key: str) -> DataFrame:
 
 def verify(messages: DataFrame, key: str) -> DataFrame:
     """Recompute the seal of each sealed message. A check that lacks something it needs has failed."""
-    sealed = with_columns_once(messages, sealed=json_value("payload").try_cast("map<string, string>"))
+    sealed = with_json(messages, "sealed", "payload", "map<string, string>")
     content = F.map_filter("sealed", lambda name, _: ~name.isin(*SEAL_FIELDS))
     checks = named(
         hash_ok=F.col("sealed.blockchain_hash") == F.sha2(canonical_json("record"), 256),

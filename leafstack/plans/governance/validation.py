@@ -50,11 +50,15 @@ EXPERT_PROFILE = {
 OPERATING_LIMITS = {"air_temp_internal": (18, 28), "air_humidity": (50, 80), "co2_level_ambient": (400, 1200)}
 
 
+def _described(field: str) -> str:
+    """SQL for a field's value as text, together with its JSON type."""
+    return f"struct(string(doc.`{field}`) AS written, schema_of_variant(doc.`{field}`) AS kind) AS `{field}`"
+
+
 def _first_broken_rule(field: str, rules: Mapping[str, Any], required: bool) -> Column:
-    value = f"doc.`{field}`"
-    kind = f"schema_of_variant({value})"
-    text = f"if({kind} = 'STRING', string({value}), NULL)"
-    number = f"if({kind} IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))"
+    written, kind = (f"fields.`{field}`.{part}" for part in ("written", "kind"))
+    text = f"if({kind} = 'STRING', {written}, NULL)"
+    number = f"if({kind} = 'STRING', NULL, try_cast({written} AS double))"
     has_type = {
         "string": f"{text} IS NOT NULL",
         "number": f"{number} IS NOT NULL",
@@ -76,7 +80,7 @@ def _first_broken_rule(field: str, rules: Mapping[str, Any], required: bool) ->
         low, high = rules.get("minimum", float("-inf")), rules.get("maximum", float("inf"))
         demands.append((F.expr(number).between(low, high), "RANGE"))
 
-    missing = (F.expr(f"string({value}) IS NULL"), "REQUIRED" if required else None)
+    missing = (F.isnull(written), "REQUIRED" if required else None)
     return first_match([missing, *((~met.eqNullSafe(True), rule) for met, rule in demands)])
 
 
@@ -95,10 +99,11 @@ def with_schema_violations(messages: DataFrame, rules: Mapping[str, Any] = MESSA
     not_an_object = F.expr("array(struct('payload' AS field_name, 'TYPE' AS rule_name))")
     broken = F.filter("verdicts", lambda verdict: verdict["rule_name"].isNotNull())
     parsed = with_document(messages, "payload", ", ".join(f"`{field}` variant" for field in fields))
+    described = with_columns_once(parsed, fields=F.expr(f"struct({', '.join(map(_described, fields))})"))
     return (
-        with_columns_once(parsed, verdicts=F.array(*verdicts))
+        with_columns_once(described, verdicts=F.array(*verdicts))
         .withColumn("violations", F.when(F.isnull("doc"), not_an_object).otherwise(broken))
-        .drop("doc", "verdicts")
+        .drop("doc", "fields", "verdicts")
     )
 
 

@@ -12,8 +12,8 @@ from leafstack.sources.tables import read_dropped_files
 
 CONFIG_SCHEMA = """
     crop string,
-    optimal_ranges map<string, struct<min variant, max variant>>,
-    nutrition map<string, map<string, variant>>
+    optimal_ranges map<string, struct<min string, max string>>,
+    nutrition map<string, map<string, string>>
 """
 
 

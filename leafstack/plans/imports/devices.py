@@ -16,9 +16,9 @@ from leafstack.sources.tables import read_topic
 
 COMPACT_SCHEMA = """
     t string, id string,
-    m struct<t variant, h variant, c variant>,
-    val struct<temp variant, hum variant, co2 variant, ppfd variant, ec variant, ph variant>,
-    meta struct<bat variant>
+    m struct<t string, h string, c string>,
+    val struct<temp string, hum string, co2 string, ppfd string, ec string, ph string>,
+    meta struct<bat string>
 """
 
 # The names that vendors use for each telemetry column, in order of preference. A dot descends into an object.

@@ -43,10 +43,10 @@ EXPORT_LAYOUT = {
 }
 LED_SCHEMA = """
     timestamp string, farm_id string, rack_id string, level_id string, level_index string,
-    spectral_recipe_id string, light_intensity_ppfd variant, light_ratio_red_blue variant
+    spectral_recipe_id string, light_intensity_ppfd string, light_ratio_red_blue string
 """
 NUTRIENT_SCHEMA = """
-    timestamp string, zone_id string, tank_id string, nutrient_n_total variant, nutrient_p_phosphorus variant
+    timestamp string, zone_id string, tank_id string, nutrient_n_total string, nutrient_p_phosphorus string
 """
 ARCHIVE_SCHEMA = {
     **dict.fromkeys(("date", "time", "container", "bay", "placement", "rep", "crop"), "string"),
@@ -172,4 +172,5 @@ def archive_records(files: DataFrame) -> DataFrame:
 def climate_archive_prepare(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Reshape the research climate archive into telemetry records and export them as JSON lines."""
     records = archive_records(read_dropped_files(spark, data_dir, "climate_archive"))
-    return Output(spark, output_dir).store("climate_archive_records", records, file_format="json").drop("lineage_id")
+    Output(spark, output_dir).table("climate_archive_records", file_format="json").replace(records)
+    return records.drop("lineage_id")

@@ -23,12 +23,12 @@ ON_TRACK_DAYS = 20
 # A batch that has not been weighed for longer than this is taken to be gone.
 LONGEST_SILENCE = timedelta(days=3)
 
-# Each condition of a day, and the usual value that is assumed where a batch gave none.
+# Each condition of a day, from plausible readings only, and the usual value that is assumed where there is none.
 CLIMATE = {
     "temperature": ("avg(air_temp_internal) FILTER (WHERE air_temp_internal BETWEEN 1 AND 50)", 24.0),
-    "dli": ("max(nullif(light_dli_accumulated, 0))", 15.0),
-    "vpd": ("avg(nullif(vapor_pressure_deficit, 0))", 1.0),
-    "co2": ("avg(nullif(co2_level_ambient, 0))", 800.0),
+    "dli": ("max(light_dli_accumulated) FILTER (WHERE light_dli_accumulated BETWEEN 0.1 AND 100)", 15.0),
+    "vpd": ("avg(vapor_pressure_deficit) FILTER (WHERE vapor_pressure_deficit BETWEEN 0.01 AND 5)", 1.0),
+    "co2": ("avg(co2_level_ambient) FILTER (WHERE co2_level_ambient BETWEEN 200 AND 5000)", 800.0),
 }
 # The ages, in days, at which the growth rate may change its slope.
 _BENDS = range(5, 45, 5)
@@ -49,12 +49,13 @@ def growth_days(telemetry: DataFrame) -> DataFrame:
     A day on which the batch seems to have lost a tenth of its weight is a fault of the scale, and is left out.
     The windows hold one row per day, however often a batch reports.
     """
-    weighed = telemetry.where("data_integrity_flag = 0 AND batch_id IS NOT NULL AND fresh_biomass_est > 0")
+    valid = telemetry.where("data_integrity_flag = 0 AND batch_id IS NOT NULL")
+    weighed = valid.where("fresh_biomass_est BETWEEN 0.001 AND 5000")
     figures = named(
         biomass_g="max(fresh_biomass_est)",
         weighed_at="max(event_ts)",
         clock="unix_seconds(max(event_ts)) / 86400",
-        sown="avg(unix_seconds(event_ts) / 86400 - days_since_planting)",
+        sown="avg(unix_seconds(event_ts) / 86400 - days_since_planting) FILTER (WHERE days_since_planting >= 0)",
         target_weight_g="max(target_harvest_weight) FILTER (WHERE target_harvest_weight > 0)",
         **{name: aggregate for name, (aggregate, _) in CLIMATE.items()},
     )

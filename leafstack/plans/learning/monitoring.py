@@ -10,7 +10,7 @@ from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
 from leafstack.operators.joins import group_lookup, lookup
 from leafstack.plans.agronomy.studies import batch_yields
-from leafstack.sources.json_text import documents
+from leafstack.sources.json_text import documents, text_fields
 from leafstack.sources.tables import read_dropped_files, read_table
 
 METRICS = ("accuracy", "f1", "rmse", "r2")
@@ -18,7 +18,7 @@ CRITICAL_METRICS = ("accuracy", "rmse", "r2")
 METRIC_TOLERANCE = 0.05
 
 _NUMBERS = (*METRICS, "training_samples")
-RUN_SCHEMA = ", ".join(["model_name string", "model_version string", *(f"{name} variant" for name in _NUMBERS)])
+RUN_SCHEMA = text_fields("model_name", "model_version", *_NUMBERS)
 _MODEL = ("model_name", "model_version")
 _RUN_ORDER = "landed_at, file_id"
 

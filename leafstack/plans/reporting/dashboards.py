@@ -14,7 +14,8 @@ from leafstack.vocabulary import REPORTED_GRADES
 
 _HOUR, _DAY, _WEEK = timedelta(hours=1), timedelta(days=1), timedelta(days=7)
 
-# Distinct-count sketches with 2**14 registers have a standard error below 1%.
+# A theta sketch of 2**14 hashes has a standard error below 1%. Unlike that of Spark's HLL sketch, its estimate
+# depends on the set of values alone, not on their order or on how they are split among tasks.
 _SKETCH_BITS = 14
 
 DAY_PERIOD = """
@@ -60,7 +61,8 @@ def estimated_extent_by_day(telemetry: DataFrame) -> DataFrame:
     counted = {"zones": "zone_id", "racks": "rack_id", "modules": "module_id", "batches": "batch_id"}
     # The sketch passes over empty text, so every name gets a prefix.
     estimates = {
-        name: f"hll_sketch_estimate(hll_sketch_agg(concat('#', {of}), {_SKETCH_BITS}))" for name, of in counted.items()
+        name: f"theta_sketch_estimate(theta_sketch_agg(concat('#', {of}), {_SKETCH_BITS}))"
+        for name, of in counted.items()
     }
     return telemetry.groupBy(F.to_date("event_ts").alias("report_date")).agg(*named(records="count(*)", **estimates))
 

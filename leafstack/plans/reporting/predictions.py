@@ -61,7 +61,7 @@ def model_activity(predictions: DataFrame, as_of: datetime | None = None) -> Dat
     day = within_last(predictions, "predicted_at", timedelta(days=1), now, closed=True)
     inputs = named(temperature=json_number("doc.temperature"), humidity=json_number("doc.humidity"))
     return (
-        with_document(day, "features_json", "temperature variant, humidity variant")
+        with_document(day, "features_json", "temperature string, humidity string")
         .select("prediction_id", "model_name", *inputs)
         .distinct()
         .groupBy("model_name")

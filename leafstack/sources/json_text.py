@@ -1,8 +1,8 @@
 """JSON held in a text column, read against a declared schema.
 
-Text goes through Spark's ``variant`` type, which keeps two cases apart that a plain ``from_json`` mixes up:
-broken text makes the whole document null, while a field of the wrong shape only makes that field null.
-Declare measures as ``variant`` and read them with :func:`leafstack.functions.parsing.json_number`.
+Two cases that a plain ``from_json`` mixes up are kept apart: broken text makes the whole document null, while a
+field of the wrong shape only makes that field null. Declare measures as ``string`` and read them with
+:func:`leafstack.functions.parsing.json_number`; declare a field as ``variant`` where quotes matter.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +10,36 @@ from pyspark.sql import functions as F
 
 from leafstack.operators.evaluation import with_columns_once
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+
+def text_fields(*names: str) -> str:
+    """The schema of a flat object whose fields are all read as text."""
+    return ", ".join(f"{name} string" for name in names)
+
 
 def json_value(text: str) -> Column:
-    """The JSON value in column ``text`` as a variant; null if the text is broken or goes on after the value."""
+    """The JSON value in ``text`` as a variant; null if the text is broken or goes on after the value."""
     # The parser stops quietly after a first complete value. Inside brackets it has to read on to the end marker.
     values = f"""try_cast(try_parse_json(concat('[', {text}, ',"end"]')) AS array<variant>)"""
     return F.expr(f"get(filter(array({values}), found -> size(found) = 2 AND string(get(found, 1)) = 'end'), 0)[0]")
 
 
+def with_json(rows: DataFrame, name: str, text: str, sql_type: str) -> DataFrame:
+    """Add the JSON value in ``text`` as column ``name`` of the given type.
+
+    Nearly all texts fit the type and are read in one pass. The few others take the slower way through a variant.
+    """
+    enclosed = F.expr(f"""concat('{{"values":[', {text}, ',null],"complete":true}}')""")
+    attempt = F.from_json(enclosed, f"values array<{sql_type}>, complete boolean, fault string", _STRICT)
+    fits = F.expr("_attempt.complete AND _attempt.fault IS NULL AND size(_attempt.values) = 2")
+    value = F.when(fits, F.expr("get(_attempt.values, 0)")).otherwise(json_value(text).try_cast(sql_type))
+    return with_columns_once(rows.withColumn("_attempt", attempt), **{name: value}).drop("_attempt")
+
+
 def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """Add ``doc``: the JSON object in column ``text`` with the fields of ``schema``, or null if there is none."""
-    return with_columns_once(rows, doc=json_value(text).try_cast(f"struct<{schema}>"))
+    """Add ``doc``: the JSON object in ``text`` with the fields of ``schema``, or null if there is none."""
+    return with_json(rows, "doc", text, f"struct<{schema}>")
 
 
 def documents(rows: DataFrame, text: str, schema: str) -> DataFrame:
@@ -30,13 +49,10 @@ def documents(rows: DataFrame, text: str, schema: str) -> DataFrame:
 
 def with_records(files: DataFrame, schema: str) -> DataFrame:
     """Add ``records``: a file's array of objects, or its single object in an array; null if unreadable."""
-    record = f"struct<{schema}>"
-    records = F.expr(f"""
-        coalesce(
-            try_cast(_json AS array<{record}>),
-            if(try_cast(_json AS {record}) IS NOT NULL, array(try_cast(_json AS {record})), NULL))
-    """)
-    return with_columns_once(files, _json=json_value("file_text")).withColumn("records", records).drop("_json")
+    is_array = r"file_text RLIKE r'\A\s*\['"
+    single = with_document(files, f"if({is_array}, NULL, file_text)", schema)
+    several = with_json(single, "records", f"if({is_array}, file_text, NULL)", f"array<struct<{schema}>>")
+    return several.withColumn("records", F.expr("if(doc IS NULL, records, array(doc))")).drop("doc")
 
 
 def unfold_records(files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from leafstack.operators.evaluation import with_columns_once
 from leafstack.operators.joins import lookup
 from leafstack.plans.agronomy.recipes import CROP, newest_recipe_per_crop
 from leafstack.sinks.output import Output
-from leafstack.sources.json_text import documents
+from leafstack.sources.json_text import documents, text_fields
 from leafstack.sources.tables import read_table, stream_topic
 from leafstack.streaming.runner import fan_out, unchanged
 
@@ -19,9 +19,7 @@ TOPIC = "edge.raw"
 
 _LABELS = ("farm_id", "rack_id", "module_id", *CROP)
 _MEASURES = ("air_temp_internal", "air_humidity", "water_ph", "nutrient_n_total", "drift_intensity")
-MESSAGE_SCHEMA = ", ".join(
-    [*(f"{name} string" for name in ("timestamp", "drift_type", *_LABELS)), *(f"{name} variant" for name in _MEASURES)]
-)
+MESSAGE_SCHEMA = text_fields("timestamp", "drift_type", *_LABELS, *_MEASURES)
 
 
 def with_context(messages: DataFrame, recipes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from leafstack.functions.basics import translate, year_month
 from leafstack.functions.parsing import iso_date, iso_time, json_as
 from leafstack.jobs import job
 from leafstack.sinks.output import Output
-from leafstack.sources.json_text import with_document
+from leafstack.sources.json_text import text_fields, with_document
 from leafstack.sources.schemas import column_types
 from leafstack.sources.tables import stream_topic
 from leafstack.streaming.runner import fan_out
@@ -21,10 +21,7 @@ REPORT_COLUMNS = {
     for name, sql_type in column_types("telemetry").items()
     if name not in ("record_id", "event_ts", "ingested_at")
 }
-_NUMBERS = {name: sql_type for name, sql_type in REPORT_COLUMNS.items() if sql_type in ("int", "double")}
-MESSAGE_SCHEMA = ", ".join(
-    f"{name} {'variant' if name in _NUMBERS else 'string'}" for name in ("timestamp", *REPORT_COLUMNS)
-)
+MESSAGE_SCHEMA = text_fields("timestamp", *REPORT_COLUMNS)
 
 # Coded column: the field that it codes, that field's values in code order, and the code of anything else.
 _CODES = {

@@ -9,18 +9,21 @@ import pytest
 from leafstack.plans.control import schedule
 from leafstack.plans.control.set_points import batch_conditions, recipe_surrogate_optimum, surrogate_optimum
 from leafstack.plans.probes.features import hourly_sensor_percentiles
-from leafstack.plans.reporting.dashboards import approx_distinct_inventory, sampled_climate
+from leafstack.plans.reporting.dashboards import approx_distinct_inventory, estimated_extent_by_day, sampled_climate
 from leafstack.sources.tables import read_table, small_frame
 from tests.building import arrive, at, values
 
 
-def test_distinct_estimates_are_close_and_ignore_repeats(spark, data):
+def test_distinct_estimates_are_close_and_ignore_order_and_repeats(spark, data):
     zones = ["", "Z", None]
     reports = [{"module_id": f"M{n}", "rack_id": f"R{n % 300}", "zone_id": zones[n % 3]} for n in range(20_000)]
     arrive(data, "telemetry", reports)
     once = approx_distinct_inventory(spark, str(data)).first()
     assert (once.records, once.zones, once.batches) == (20_000, 2, 0)
     assert (once.racks, once.modules) == pytest.approx((300, 20_000), rel=0.03)
+    for tasks in (1, 5):
+        reordered = read_table(spark, str(data), "telemetry").repartition(tasks).sortWithinPartitions("rack_id")
+        assert estimated_extent_by_day(reordered).first() == once
     arrive(data, "telemetry", reports[::-1])
     assert approx_distinct_inventory(spark, str(data)).first().asDict() == once.asDict() | {"records": 40_000}
 

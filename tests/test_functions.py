@@ -16,13 +16,14 @@ from leafstack.functions.basics import day_after
 from leafstack.functions.parsing import decimal_number, device_time, iso_time, json_number
 from leafstack.functions.sealing import canonical_json, hmac_sha256
 from leafstack.sources.csv_text import lines_with_header
-from leafstack.sources.json_text import json_value
+from leafstack.sources.json_text import json_value, with_document
 from leafstack.sources.tables import small_frame
 from tests.building import NOON, values
 
 
 def evaluate(spark, texts, expression):
     rows = small_frame(spark, list(enumerate(texts)), "id int, text string").withColumn("json", json_value("text"))
+    rows = with_document(rows, "text", "a string, b array<struct<c string>>")
     return [result for _, result in values(rows.withColumn("result", expression), "id", "result")]
 
 
@@ -54,13 +55,23 @@ def test_iso_times(spark):
 
 def test_a_device_clock_is_seconds_as_a_number_and_milliseconds_as_text(spark):
     clocks = {"1772712000": NOON, '"1772712000000"': NOON, "1772712000.5": NOON.replace(microsecond=500_000)}
-    assert_reads(spark, device_time("json"), clocks | dict.fromkeys(['"unset"', "true", "1e30", '"' + "9" * 40 + '"']))
+    clock = device_time("string(json)", "startswith(text, '\"')")
+    assert_reads(spark, clock, clocks | dict.fromkeys(['"unset"', "true", "1e30", '"' + "9" * 40 + '"']))
 
 
 def test_broken_json_is_null_as_a_whole(spark):
     broken = dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": 1}, {"a": 2}', '{"a": 1}]', "{'a': 1}", "", None])
     readable = {' {"a": 1}\n': '{"a":1}', '{"a": 1, "a": 2}': '{"a":2}'}
     assert_reads(spark, F.to_json("json"), readable | broken)
+    assert_reads(spark, F.col("doc.a").cast("int"), dict(zip(readable, (1, 2), strict=True)) | broken)
+
+
+def test_a_field_of_the_wrong_shape_spoils_only_itself(spark):
+    documents = {
+        '{"b": 5, "a": 1}': '{"a":"1"}',
+        '{"b": [{"c": 2}, 3, {"c": 4}], "a": 1}': '{"a":"1","b":[{"c":"2"},null,{"c":"4"}]}',
+    }
+    assert_reads(spark, F.to_json("doc"), documents | dict.fromkeys(['[{"a": 1}]', "null", "7", '{"a": NaN}']))
 
 
 def test_csv_fields_are_split_like_the_csv_module_does(spark):

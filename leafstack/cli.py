@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from leafstack.jobs import Job, all_jobs
+from leafstack.plans.reporting.history import VIEWS, read_view
 from leafstack.session import build_session
 from leafstack.sinks.output import Output
 from leafstack.views import register_views, view_names
@@ -76,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, parent, purpose in (
         ("table", result, "read a stored table"),
         ("folders", session, "list the folders that make up a stored table"),
+        ("compact", session, "merge the small files of a stored table, while no job writes to it"),
         ("superseded", session, "list the folders that a stored table no longer needs"),
     ):
         stored = commands.add_parser(name, parents=[parent], help=purpose)
@@ -85,6 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.command == "table" and arguments.name in VIEWS:
+        return read_view(spark, arguments.output_dir, arguments.name)
     if arguments.command == "table":
         return Output(spark, arguments.output_dir).table(arguments.name).read()
     if arguments.command == "sql":
@@ -110,7 +114,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("leafstack").setLevel(logging.INFO)
     spark = build_session(arguments.local_cores, dict(setting.split("=", 1) for setting in arguments.conf))
-    if arguments.command in ("folders", "superseded"):
+    if arguments.command == "compact":
+        Output(spark, arguments.output_dir).table(arguments.name).compact()
+    elif arguments.command in ("folders", "superseded"):
         table = Output(spark, arguments.output_dir).table(arguments.name)
         for folder in table.folders() if arguments.command == "folders" else table.superseded_folders():
             print(folder)

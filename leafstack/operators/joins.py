@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafstack.functions.basics import ColumnOrName
-from leafstack.operators.evaluation import estimated_bytes
+from leafstack.operators.evaluation import estimated_bytes, materialised
 from leafstack.operators.picking import current_time
 
 SALTS_SETTING = "spark.leafstack.join.salts"
@@ -52,7 +52,8 @@ def as_of_lookup(rows: DataFrame, time: str, history: DataFrame, history_time: s
         F.date_trunc("hour", history_time), F.coalesce(replaced_at, last_hour), F.expr("INTERVAL 1 HOUR")
     )
     entry = F.struct(history_time, *(other for other in history.columns if other not in (key, history_time)))
-    in_force = (
+    # Stored first, because a size estimate cannot foresee how many hours an entry stays in force.
+    in_force = materialised(
         history.select(key, entry.alias("_entry"), hours.alias("_hours"))
         .withColumn("_hour", F.explode("_hours"))
         .groupBy(key, "_hour")

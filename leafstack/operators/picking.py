@@ -6,6 +6,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafstack.functions.basics import year_month
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -39,6 +41,11 @@ def current_time(rows: DataFrame, time: str, as_of: datetime | None = None) -> d
 
 
 def within_last(rows: DataFrame, time: str, span: timedelta, now: datetime, *, closed: bool = False) -> DataFrame:
-    """The rows after ``now - span`` and up to ``now``; ``closed`` includes the starting instant."""
-    moment, start = F.col(time), F.lit(now - span)
-    return rows.where((moment >= start if closed else moment > start) & (moment <= F.lit(now)))
+    """The rows after ``now - span`` and up to ``now``; ``closed`` includes the starting instant.
+
+    If the table is partitioned by the ``year_month`` of ``time``, other months are not even opened.
+    """
+    moment, start = F.col(time), now - span
+    if "year_month" in rows.columns:
+        rows = rows.where(F.col("year_month").between(year_month(F.lit(start)), year_month(F.lit(now))))
+    return rows.where((moment >= start if closed else moment > start) & (moment <= now))

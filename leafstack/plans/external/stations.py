@@ -140,22 +140,25 @@ def source_quality(weather: DataFrame) -> DataFrame:
     return compared.groupBy("location_id").agg(*measures).withColumn("quality_score", score).withColumn("band", band)
 
 
-def observation_gaps(weather: DataFrame) -> DataFrame:
-    """The stretches of more than an hour between two usable temperatures of a location."""
+def observation_gaps(weather: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The stretches of more than an hour between a location's usable temperatures, and the farms that rely on it."""
     resumed = F.lead("observed_at").over(Window.partitionBy("location_id").orderBy("observed_at"))
+    relying = sensors.groupBy("location_id").agg(*named(farms_affected="count(DISTINCT farm_id)"))
     return (
         latest_revisions(weather)
         .where(_PLAUSIBLE)
         .select("location_id", *named(last_observed_at="observed_at", resumed_at=resumed))
         .withColumn("gap_hours", seconds_between("last_observed_at", "resumed_at") / 3600)
         .where("gap_hours > 1")
+        .join(relying, "location_id", "left")
+        .fillna({"farms_affected": 0})
     )
 
 
 @job
 def weather_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gap in each location's temperature record, as a list of what to fetch again."""
-    return observation_gaps(read_table(spark, data_dir, "weather_history"))
+    return observation_gaps(read_table(spark, data_dir, "weather_history"), read_table(spark, data_dir, "sensors"))
 
 
 @job

@@ -179,13 +179,12 @@ def regression_errors(predicted: DataFrame, actual: str, guess: str) -> dict[str
     return {row.part: {name: row[name] for name in figures} for row in parts.collect()}
 
 
-def publish(output: Output, name: str, forest: Forest, evaluate: Callable[[], dict[str, Any]]) -> str:
-    """Save the forest as a new version and return that. It becomes current once its report has been filed."""
+def publish(output: Output, name: str, forest: Forest, evaluate: Callable[[], dict[str, Any]]) -> None:
+    """Save the forest as a new version. It becomes current once the report that names it has been filed."""
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    save = partial(forest.model.save, model_path(output, name, version))
-    _, results = run_together(output.spark, [save, evaluate])
-    output.report(name, {"model_version": version, **results, **forest.details})
-    return version
+    path = model_path(output, name, version)
+    _, results = run_together(output.spark, [partial(forest.model.save, path), evaluate])
+    output.report(name, {"model_version": version, "model_path": path, **results, **forest.details})
 
 
 def model_path(output: Output, name: str, version: str) -> str:

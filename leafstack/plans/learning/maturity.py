@@ -57,8 +57,8 @@ def growth_sequences(telemetry: DataFrame, harvests: DataFrame, length: int = SE
     )
 
 
-def _sequence_features(length: int) -> dict[str, str]:
-    """What the model is shown of a sequence: the mean of each value, and how much the biomass rose along it."""
+def sequence_features(length: int) -> dict[str, str]:
+    """SQL for what the model is shown of a sequence: the mean of each value, and how much the biomass rose."""
     means = {
         f"mean_{name}": f"({' + '.join(f'feature_steps[{step}][{place}]' for step in range(length))}) / {length}"
         for place, name in enumerate(STEP_VALUES)
@@ -113,6 +113,6 @@ def harvest_sequence_model(
     """Learn the days until harvest from a batch's last reports alone, and save the model with a report."""
     telemetry, harvests = (read_table(spark, data_dir, name) for name in ("telemetry", "harvests"))
     sequences = growth_sequences(telemetry, harvests, length)
-    features = _sequence_features(length)
+    features = sequence_features(length)
     examples = sequences.select("*", *named(**features))
     return _train(Output(spark, output_dir), "harvest_sequence_model", examples, list(features), depths)

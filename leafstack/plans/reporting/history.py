@@ -1,6 +1,5 @@
 """The historical reporting views over the fact table, and their joint refresh."""
 
-import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -235,26 +234,21 @@ def _write_view(view: DataFrame, path: str) -> int:
 def reporting_layer_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild all historical views from one state of the fact table, and switch to them together.
 
-    The fact table's files are listed once, so every view sees the same rows. The views go into a new edition
-    folder, which :func:`read_view` only turns to after all of them have been written.
+    The fact table's files are listed once, so every view sees the same rows. The views go under their names into
+    a new folder of ``reporting_layer``, which becomes current only after all of them have been written.
     """
-    output = Output(spark, output_dir)
     telemetry = read_table(spark, data_dir, "telemetry")
-    edition = f"{_LAYER}/{uuid.uuid4().hex}"
-    feeding = telemetry.selectExpr(*(f"count_if({condition}) AS {name}" for name, (_, condition) in VIEWS.items()))
-    folder = f"{output.folder}/{edition}"
-    writes = [partial(_write_view, view(telemetry), f"{folder}/{name}") for name, (view, _) in VIEWS.items()]
-    source_rows, *written = run_together(spark, [feeding.first, *writes])
-    rows_written = dict(zip(VIEWS, written, strict=True))
-    output.report(_LAYER, {"edition": edition, "rows_written": rows_written})
-    summary = [(name, rows_written[name], source_rows[name]) for name in VIEWS]
+    feeding = telemetry.selectExpr(*(f"count_if({condition})" for _, condition in VIEWS.values()))
+    with Output(spark, output_dir).table(_LAYER).replacement_folder() as folder:
+        writes = [partial(_write_view, view(telemetry), f"{folder}/{name}") for name, (view, _) in VIEWS.items()]
+        source_rows, *written = run_together(spark, [feeding.first, *writes])
+    summary = list(zip(VIEWS, written, source_rows, strict=True))
     return small_frame(spark, summary, "view_name string, rows_written bigint, source_rows bigint")
 
 
 def read_view(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """One view as of the last complete refresh of the reporting layer."""
-    output = Output(spark, output_dir)
-    refresh = output.latest_report(_LAYER)
-    if refresh is None:
+    current = Output(spark, output_dir).table(_LAYER).folders()
+    if not current:
         raise FileNotFoundError(f"The reporting layer in {output_dir} has never been refreshed.")
-    return spark.read.parquet(f"{output.folder}/{refresh['edition']}/{name}")
+    return spark.read.parquet(f"{current[0]}/{name}")

@@ -15,7 +15,7 @@ from leafstack.functions.aggregates import means, sums
 from leafstack.functions.basics import at_least, named
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
-from leafstack.operators.picking import current_time
+from leafstack.operators.picking import current_time, within_last
 from leafstack.operators.quantiles import values_at_positions
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch, Table
@@ -127,7 +127,9 @@ def _days_before(now: datetime, days_back: int | None) -> list[date] | None:
 def _finished_days(telemetry: DataFrame, now: datetime, days_back: int | None) -> DataFrame:
     midnight = now.replace(hour=0, minute=0, second=0, microsecond=0)
     finished = telemetry.where(F.col("event_ts") < midnight)
-    return finished if days_back is None else finished.where(F.col("event_ts") >= midnight - timedelta(days=days_back))
+    if days_back is None:
+        return finished
+    return within_last(finished, "event_ts", timedelta(days=days_back), midnight, closed=True)
 
 
 def _publish(summary: DataFrame, output: Output, name: str, day: str, days: list[date] | None) -> DataFrame:

@@ -8,15 +8,18 @@ Files are never overwritten or deleted here. :meth:`Table.superseded_folders` na
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leafstack.folders import Folder
 from leafstack.operators.evaluation import cached
-from leafstack.sinks.journal import Folder, Journal
+from leafstack.sinks.journal import Journal
 from leafstack.sources.tables import empty_frame
 
 VERSION_COLUMN = "table_version"
@@ -40,6 +43,11 @@ def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 
 
+def _new_folder(version: int) -> str:
+    """The random part keeps this attempt apart from the remains of a failed one."""
+    return f"{VERSION_COLUMN}=v{version}-{uuid.uuid4().hex[:8]}"
+
+
 class Table:
     """A stored table, optionally partitioned by one column of dates, integers or names that is never null.
 
@@ -116,6 +124,26 @@ class Table:
                 touched = [row[0] for row in rows.select(self._partition_by).distinct().collect()]
                 self.replace_partitions(combine(rows.unionByName(self.read(touched))), touched, batch)
 
+    @contextmanager
+    def replacement_folder(self) -> Iterator[str]:
+        """A new folder to fill in any way. If the block ends without an error, it becomes the table's only folder."""
+        number = self._versions.last_number() + 1
+        folder = _new_folder(number)
+        yield f"{self.path}/{folder}"
+        self._versions.add(_EMPTY | {"folders": [folder]}, number)
+
+    def compact(self) -> None:
+        """Rewrite what several appends have scattered into well-sized files. Other partitions stay as they are."""
+        version = self._current()
+        if len(version["folders"]) < 2:
+            return
+        column = version["partition_by"]
+        writer = Table(self._spark, self.path, column, version["format"])
+        if column is None:
+            writer.replace(self.read().hint("rebalance"))
+        elif scattered := [value for value, n in Counter(map(_partition_of, version["folders"])).items() if n > 1]:
+            writer.replace_partitions(self.read(scattered).hint("rebalance", column))
+
     def superseded_folders(self) -> list[str]:
         """Folders that are not part of the table any more, or never became so. Ask while no job writes to it."""
         current = set(self._current()["folders"])
@@ -143,11 +171,9 @@ class Table:
                 return
             batches[batch.stream] = batch.number
 
-        # The random part keeps this attempt apart from the remains of a failed one.
-        write = f"{VERSION_COLUMN}=v{number}-{uuid.uuid4().hex[:8]}"
+        write = _new_folder(number)
         writer = rows.write.options(**_FORMAT_OPTIONS[self._format])
         writer.save(f"{self.path}/{write}", format=self._format, partitionBy=self._partition_by)
         written = self._partition_folders(write) if self._partition_by else [write]
-        folders = [*keep(before["folders"], written), *written]
-        version = {"format": self._format, "batches": batches, "folders": folders, "schema": rows.schema.jsonValue()}
-        self._versions.add(version, number)
+        layout = {"format": self._format, "partition_by": self._partition_by, "schema": rows.schema.jsonValue()}
+        self._versions.add({"batches": batches, "folders": keep(before["folders"], written) + written} | layout, number)

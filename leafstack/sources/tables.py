@@ -3,7 +3,6 @@
 A table lives at ``<data_dir>/<name>.parquet``, which may be one file or a folder that keeps receiving files.
 """
 
-import re
 from collections.abc import Sequence
 from typing import Any
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leafstack.folders import Folder
 from leafstack.operators.evaluation import estimated_bytes
 from leafstack.session import prepare
 from leafstack.sources import kafka
@@ -40,9 +40,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream. A backlog is worked off in micro-batches of bounded size."""
     prepare(spark)
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
-    # The file source refuses the plain path of a single file, but takes a pattern that matches one.
-    pattern = re.sub(r"([*?\[\]{}])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    path = f"{data_dir}/{name}.parquet"
+    if not Folder(spark, path).exists():
+        # The file source refuses a single file or a folder that is yet to come, but takes a pattern for either.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def _for_parsing(texts: DataFrame, identifier: str) -> DataFrame:

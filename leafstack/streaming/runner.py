@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from leafstack.folders import Folder
 from leafstack.operators.evaluation import cached
 from leafstack.session import run_together
-from leafstack.sinks.journal import Folder
 from leafstack.sinks.kafka import publish_if_subscribed
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch, Table

@@ -54,11 +54,11 @@ def live_state_upsert_stream(
 
 
 def first_deliveries(readings: DataFrame) -> DataFrame:
-    """One row per probe and instant: that with the lowest ``reading_id``, and the sum of ``deliveries``."""
-    kept = named(
-        reading_id="min(reading_id)", reading_value="min_by(reading_value, reading_id)", deliveries="sum(deliveries)"
-    )
-    return readings.groupBy("event_hour", "sensor_id", "event_ts").agg(*kept)
+    """One whole row per probe and instant: that with the lowest ``reading_id``, and the sum of ``deliveries``."""
+    keys = ("event_hour", "sensor_id", "event_ts")
+    others = ", ".join(readings.drop(*keys, "deliveries").columns)
+    kept = named(first=f"min_by(struct({others}), reading_id)", deliveries="sum(deliveries)")
+    return readings.groupBy(*keys).agg(*kept).select(*keys, "first.*", "deliveries")
 
 
 @job
@@ -70,15 +70,11 @@ def reading_dedup_stream(spark: SparkSession, data_dir: str, *, output_dir: str
     output = Output(spark, output_dir)
     table = output.table("unique_readings", partition_by="event_hour")
     deliveries = stream_table(spark, data_dir, "sensor_readings").selectExpr(
-        "bigint(date_format(event_ts, 'yyyyMMddHH')) AS event_hour",
-        "sensor_id",
-        "event_ts",
-        "reading_id",
-        "reading_value",
-        "1L AS deliveries",
+        "*", "bigint(date_format(event_ts, 'yyyyMMddHH')) AS event_hour", "1L AS deliveries"
     )
     merge_stream(deliveries, output, table, first_deliveries, first_deliveries)
-    return table.read().selectExpr("* EXCEPT (event_hour, deliveries)", "deliveries - 1 AS duplicates")
+    unique = table.read().withColumn("duplicates", F.col("deliveries") - 1)
+    return unique.select("sensor_id", "event_ts", "reading_id", "reading_value", "duplicates")
 
 
 def count_verdicts(messages: DataFrame) -> DataFrame:

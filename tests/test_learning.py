@@ -42,8 +42,7 @@ def test_the_quality_model_tells_the_grades_apart_and_works_in_a_stream(spark, s
     report = output.latest_report(quality.MODEL)
     assert report["macro_f1"] == pytest.approx(f1) and f1 >= 0.5
 
-    saved = forests.model_path(output, quality.MODEL, report["model_version"])
-    streamed = quality_grading_stream(spark, folder, model_path=saved).toArrow().to_pandas()
+    streamed = quality_grading_stream(spark, folder, model_path=report["model_path"]).toArrow().to_pandas()
     both = test.merge(streamed, on="record_id")
     assert len(both) == len(test) and (both.predicted_grade == both.predicted_quality_grade).all()
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from leafstack.functions.basics import year_month
+from leafstack.streaming.rollups import hourly_rollup_stream
 from leafstack.views import read_only_jobs
+from tests.building import at, frame
 
 JOBS = read_only_jobs()
 
@@ -41,3 +44,14 @@ def test_number_of_shuffles(plan_of, name, shuffles):
 
 def test_a_payload_is_parsed_once(plan_of):
     assert plan_of("alias_field_mapping").count("parseJson") == 1
+
+
+def test_a_fact_table_partitioned_by_month_is_pruned_and_can_be_streamed(spark, data, capsys):
+    reports = frame(spark, "telemetry", [{"event_ts": at(days=-back)} for back in (0, 6, 90)])
+    monthly = reports.withColumn("year_month", year_month("event_ts"))
+    monthly.write.partitionBy("year_month").parquet(str(data / "telemetry.parquet"))
+    week = JOBS["hourly_grade_trend"](spark, str(data))
+    week.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 202602.*<= 202603", capsys.readouterr().out)
+    assert week.count() == 2
+    assert hourly_rollup_stream(spark, str(data)).count() == 3

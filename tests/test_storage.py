@@ -56,6 +56,16 @@ def test_a_named_partition_without_new_rows_is_emptied(spark, output):
     assert table.read().columns == ["part", "amount"]
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [("part", 2), (None, 1)])
+def test_compaction_keeps_the_rows_and_still_recognises_old_batches(spark, output, partition_by, folders):
+    table = output.table("log", partition_by, "json")
+    for number, part in enumerate("aab"):
+        table.append(parts(spark, (part, number)), Batch("stream", number))
+    output.table("log").compact()
+    table.append(parts(spark, ("b", 2)), Batch("stream", 2))
+    assert (values(table.read(), "amount"), len(table.folders())) == ([0, 1, 2], folders)
+
+
 def test_json_tables_keep_every_digit(spark, output):
     row = (NOON.replace(microsecond=123_456), 0.1 + 0.2, "", None)
     rows = small_frame(spark, [row], "time timestamp, amount double, empty string, missing string")

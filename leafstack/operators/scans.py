@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from leafstack.functions.basics import named
-from leafstack.operators.series import Series
+from leafstack.operators.series import Ordering, Series
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -65,7 +65,7 @@ class Running:
         block = [*series.keys, "_block"]
         return blocks.groupBy(*block).agg(*named(**summaries)).select(*block, *named(**outside))
 
-    def outputs(self, window: str) -> dict[str, str]:
+    def outputs(self, window: Ordering) -> dict[str, str]:
         """Each value accumulated over its frame."""
         return {
             name: how.ordered.format(f"_of_{name}") + f" OVER ({window} {_ALL if how.whole_key else self._frame})"
@@ -89,11 +89,11 @@ class Preceding:
         """The last values before each block, which may come from several short blocks."""
         block = [*series.keys, "_block"]
         missing = f"_of_{self.name} IS NULL"
-        newest_first = ", ".join([missing, *(f"{column} DESC" for column in series.order)])
+        newest_first = Ordering(block, [missing, *(f"{column} DESC" for column in series.order)])
         entry = f"if({missing}, NULL, struct({', '.join(series.order)}, _of_{self.name}))"
         nearby = self._lags("if(size(_last) > 0, _last, NULL)", series.across_blocks())
         return (
-            blocks.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY {newest_first}) _age")
+            blocks.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
             .where(f"_age <= {self.count}")
             .groupBy(*block)
             .agg(*named(_last=f"collect_list({entry})"))
@@ -101,20 +101,24 @@ class Preceding:
             .selectExpr(*block, f"inline(slice(_earlier, 1, {self.count}))")
         )
 
-    def outputs(self, window: str) -> dict[str, str]:
+    def outputs(self, window: Ordering) -> dict[str, str]:
         """One ``lag`` per element."""
         return {self.name: self._lags(f"_of_{self.name}", window)}
 
-    def _lags(self, value: str, window: str) -> str:
+    def _lags(self, value: str, window: Ordering) -> str:
         lags = (f"lag({value}, {back}) IGNORE NULLS OVER ({window})" for back in range(self.count, 0, -1))
         return f"array({', '.join(lags)})"
 
 
+def _just_over(seconds: int) -> str:
+    return f"INTERVAL '{seconds}.000001' SECOND"
+
+
 @dataclass(frozen=True)
 class TrailingMeans:
-    """For each name in ``spans``, the mean ``value`` from that many seconds back up to the row's time.
+    """For each name in ``spans``, the mean ``value`` from that many seconds back up to the row itself.
 
-    Both ends are included and nulls are skipped. The series must be ordered by a timestamp alone.
+    Both ends are included and nulls are skipped. The first order column of the series must be a timestamp.
 
     A sliding frame adds up all its rows again for every row, which is hopeless for a probe that sends thousands
     of readings an hour. A difference of two running sums takes constant time. Absurdly large values have a
@@ -134,9 +138,10 @@ class TrailingMeans:
 
     def seeds(self, series: Series, blocks: DataFrame) -> DataFrame:
         """Each row again in the blocks where it drops out of a span, and only as part of a sum in those between."""
-        (time,) = series.order
+        time, *tie_breaks = series.order
         for name, seconds in self.spans.items():
-            blocks = series.locate(blocks, f"_{name}_end", [f"{time} + INTERVAL {seconds} SECONDS"])
+            expiry = [f"{time} + {_just_over(seconds)}", *(f"if(false, {column}, NULL)" for column in tie_breaks)]
+            blocks = series.locate(blocks, f"_{name}_end", expiry)
         ends = f"array_except(array({', '.join(f'_{name}_end' for name in self.spans)}), array(_block))"
         reaching = blocks.where(" OR ".join(f"_{name}_end > _block" for name in self.spans))
         singly = reaching.selectExpr(*series.keys, f"explode({ends}) AS _block", time, *self.inputs())
@@ -149,15 +154,16 @@ class TrailingMeans:
         )
         return singly.union(summed)
 
-    def outputs(self, window: str) -> dict[str, str]:
+    def outputs(self, window: Ordering) -> dict[str, str]:
         """Each span's sum over its count."""
+        by_time = Ordering(window.partition, window.order[:1])
 
-        def up_to(part: str, bound: str) -> str:
-            return f"coalesce(sum({part}) OVER ({window} RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}), 0)"
+        def within(part: str, seconds: int) -> str:
+            expired = f"{by_time} RANGE BETWEEN UNBOUNDED PRECEDING AND {_just_over(seconds)} PRECEDING"
+            return f"(sum({part}) OVER ({window} {_SO_FAR}) - coalesce(sum({part}) OVER ({expired}), 0))"
 
         def mean(seconds: int) -> str:
-            expired = f"INTERVAL '{seconds}.000001' SECOND PRECEDING"
-            usual, absurd, count = (f"({up_to(of, 'CURRENT ROW')} - {up_to(of, expired)})" for of in self.inputs())
+            usual, absurd, count = (within(part, seconds) for part in self.inputs())
             return f"try_divide({usual} + {absurd}, {count})"
 
         return {name: mean(seconds) for name, seconds in self.spans.items()}

@@ -9,7 +9,7 @@ Without a hot key this is one plain window. Cuts only decide where work runs: an
 """
 
 from collections.abc import Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,19 @@ from leafstack.operators.evaluation import with_columns_once
 
 MIN_BLOCK_ROWS_SETTING = "spark.leafstack.series.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 25_000
-_BLOCKS_PER_PARTITION = 4
-_SAMPLES_PER_BLOCK = 32
+_BLOCKS_PER_PARTITION = 8
+_SAMPLES_PER_BLOCK = 16
+
+
+class Ordering(NamedTuple):
+    """The partitioning and order of a window, which prints as SQL."""
+
+    partition: Sequence[str]
+    order: Sequence[str]
+
+    def __str__(self) -> str:
+        partitioning = f"PARTITION BY {', '.join(self.partition)} " if self.partition else ""
+        return f"{partitioning}ORDER BY {', '.join(self.order)}"
 
 
 class Scan(Protocol):
@@ -33,7 +44,7 @@ class Scan(Protocol):
     def seeds(self, series: "Series", blocks: DataFrame) -> DataFrame:
         """Given the rows of the keys that are cut, the rows to add to each ``_block``."""
 
-    def outputs(self, window: str) -> dict[str, str]:
+    def outputs(self, window: Ordering) -> dict[str, str]:
         """Its results, as SQL over ``window``. They must pass over rows whose working columns are null."""
 
 
@@ -75,16 +86,12 @@ class Series:
             search = search.withColumn("_passed", F.expr(advance))
         return with_columns_once(search, **{name: F.col("_passed")}).drop("_sought", "_passed")
 
-    def across_blocks(self) -> str:
-        """The SQL window over one summary row per block."""
-        return self._window(self.keys, ["_block"])
+    def across_blocks(self) -> Ordering:
+        """The window over one summary row per block."""
+        return Ordering(self.keys, ["_block"])
 
     def _results(self, scans: Sequence[Scan], partition: Sequence[str]) -> list[Column]:
-        return [column for scan in scans for column in named(**scan.outputs(self._window(partition, self.order)))]
-
-    @staticmethod
-    def _window(partition: Sequence[str], order: Sequence[str]) -> str:
-        return (f"PARTITION BY {', '.join(partition)} " if partition else "") + f"ORDER BY {', '.join(order)}"
+        return [column for scan in scans for column in named(**scan.outputs(Ordering(partition, self.order)))]
 
     def _find_cuts(self, like: DataFrame) -> tuple[int, DataFrame | None]:
         """The most cuts in any key, and each hot key's sorted ``_cuts``.

@@ -1,27 +1,43 @@
 """Upkeep of the fact table: compaction of resent reports, and the retention policy."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafstack.functions.basics import named, year_month
+from leafstack.functions.basics import first_match, named, year_month
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
-from leafstack.operators.picking import current_time, last_per_key
+from leafstack.operators.joins import group_lookup
+from leafstack.operators.picking import current_time
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch, Table
 from leafstack.sources.tables import read_table
 
 SORTING_KEY = ("farm_id", "parcel_id", "rack_id", "level_index", "event_ts")
-LIVE_YEARS, ARCHIVE_YEARS = 1, 5
+
+
+class Policy(NamedTuple):
+    """The ages, in calendar months, up to which reports stay live and stay at all."""
+
+    live_months: int = 12
+    total_months: int = 60
 
 
 def compacted(telemetry: DataFrame) -> DataFrame:
-    """The last inserted report per sorting key and its number of ``versions``. Racks stand in for missing parcels."""
-    winners = last_per_key(telemetry, SORTING_KEY, ["ingested_at", "record_id"], F.count("*").alias("versions"))
-    parcel = F.expr("if(parcel_id != '', parcel_id, concat('RACK-', rack_id))")
-    return winners.selectExpr(*telemetry.columns, "versions").withColumn("parcel_id", parcel)
+    """The last inserted report per sorting key and its number of ``versions``. Racks stand in for missing parcels.
+
+    Few reports are resent. They are found from the key columns alone, so the wide rows are filtered, not grouped.
+    """
+    found = named(versions="count(*)", winner="max(struct(ingested_at, record_id)).record_id")
+    resent = materialised(telemetry.groupBy(*SORTING_KEY).agg(*found).where("versions > 1"))
+    return (
+        group_lookup(telemetry, resent, SORTING_KEY, spread_by="record_id")
+        .where("winner IS NULL OR winner = record_id")
+        .selectExpr(*telemetry.columns, "coalesce(versions, 1) AS versions")
+        .withColumn("parcel_id", F.expr("if(parcel_id != '', parcel_id, concat('RACK-', rack_id))"))
+    )
 
 
 @job
@@ -33,28 +49,30 @@ def fact_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: str
     return stored.select("record_id", *SORTING_KEY, "air_temp_internal", "versions")
 
 
-def retention_action(now: datetime) -> Column:
+def retention_action(now: datetime, policy: Policy) -> Column:
     """What the policy asks for a report at that time: KEEP, ARCHIVE or DELETE."""
 
-    def older_than(years: int) -> Column:
-        return F.col("event_ts") < F.lit(now) - F.expr(f"INTERVAL {years} YEARS")
+    def older_than(months: int) -> Column:
+        return F.col("event_ts") < F.lit(now) - F.expr(f"INTERVAL {months} MONTHS")
 
-    return F.when(older_than(ARCHIVE_YEARS), "DELETE").when(older_than(LIVE_YEARS), "ARCHIVE").otherwise("KEEP")
+    expiries = [(older_than(policy.total_months), "DELETE"), (older_than(policy.live_months), "ARCHIVE")]
+    return first_match(expiries, "KEEP")
 
 
-def apply_retention(live: Table, archive: Table, now: datetime) -> DataFrame:
+def apply_retention(live: Table, archive: Table, now: datetime, policy: Policy) -> DataFrame:
     """Move expired reports out of ``live``, and return how many it held per month and action beforehand.
 
     The archive is written first, and never takes a record twice, so a run that stopped between the two steps
     can simply be repeated. Months without expired reports are not rewritten in either table.
     """
-    action = retention_action(now)
+    action = retention_action(now, policy)
     figures = named(records="count(*)", oldest="min(event_ts)", newest="max(event_ts)")
     ledger = materialised(live.read().groupBy("year_month", action.alias("action")).agg(*figures))
     expiring = {row.year_month for row in ledger.where("action != 'KEEP'").collect()}
     affected = live.read(expiring)
 
-    last_month_to_purge = (now.year - ARCHIVE_YEARS) * 100 + now.month
+    year, months_into_it = divmod(now.year * 12 + now.month - 1 - policy.total_months, 12)
+    last_month_to_purge = year * 100 + months_into_it + 1
     rewritten = expiring | {int(month) for month in archive.partitions() if int(month) <= last_month_to_purge}
     if rewritten:
         archived = affected.where(action == "ARCHIVE")
@@ -69,18 +87,26 @@ def apply_retention(live: Table, archive: Table, now: datetime) -> DataFrame:
 
 @job
 def retention_archive(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    live_months: int = Policy().live_months,
+    total_months: int = Policy().total_months,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Keep a year of telemetry live, archive older reports and drop those over five years old.
 
     The job never changes its input. It works on the monthly table ``telemetry_live``, to which each run first
     adds the reports that were inserted since the last one.
     """
+    if not 0 < live_months <= total_months:
+        raise ValueError("live_months must be at least 1 and at most total_months.")
     output = Output(spark, output_dir)
     telemetry = read_table(spark, data_dir, "telemetry")
     live, archive = (output.table(f"telemetry_{name}", partition_by="year_month") for name in ("live", "archive"))
     _copy_new_reports(telemetry, live)
-    return apply_retention(live, archive, current_time(telemetry, "event_ts", as_of))
+    return apply_retention(live, archive, current_time(telemetry, "event_ts", as_of), Policy(live_months, total_months))
 
 
 def _copy_new_reports(telemetry: DataFrame, live: Table) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from leafstack.functions.basics import all_matches, first_match, named, seconds_between, settled
-from leafstack.functions.parsing import iso_time
+from leafstack.functions.parsing import iso_date, iso_time
 from leafstack.jobs import job
 from leafstack.operators.evaluation import with_columns_once
 from leafstack.sinks.output import Output
@@ -49,6 +49,12 @@ EXPERT_PROFILE = {
 # The range within which climate control should hold each measure.
 OPERATING_LIMITS = {"air_temp_internal": (18, 28), "air_humidity": (50, 80), "co2_level_ambient": (400, 1200)}
 
+_FORMATS = {
+    "date-time": lambda text: iso_time(text).isNotNull(),
+    "date": lambda text: iso_date(text).isNotNull(),
+    "uuid": lambda text: F.expr(text).rlike(r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"),
+}
+
 
 def _described(field: str) -> str:
     """SQL for a field's value as text, together with its JSON type."""
@@ -64,18 +70,23 @@ def _first_broken_rule(field: str, rules: Mapping[str, Any], required: bool) ->
         "number": f"{number} IS NOT NULL",
         "integer": f"{number} % 1 = 0",
         "boolean": f"{kind} = 'BOOLEAN'",
+        "array": f"{kind} LIKE 'ARRAY%'",
+        "object": f"{kind} LIKE 'OBJECT%'",
+        "null": "false",
     }
 
     demands = []
     if "type" in rules:
-        demands.append((F.expr(has_type[rules["type"]]), "TYPE"))
-    if rules.get("format") == "date-time":
-        demands.append((iso_time(text).isNotNull(), "FORMAT"))
+        allowed = [rules["type"]] if isinstance(rules["type"], str) else rules["type"]
+        demands.append((F.expr(" OR ".join(has_type[name] for name in allowed)), "TYPE"))
+    if rules.get("format") in _FORMATS:
+        demands.append((_FORMATS[rules["format"]](text), "FORMAT"))
     if "pattern" in rules:
         demands.append((F.expr(text).rlike(rf"\A(?:{rules['pattern']})\z"), "FORMAT"))
     if "enum" in rules:
-        compared = text if isinstance(rules["enum"][0], str) else number
-        demands.append((F.expr(compared).isin(*rules["enum"]), "ENUM"))
+        words = [choice for choice in rules["enum"] if isinstance(choice, str)]
+        numbers = [choice for choice in rules["enum"] if isinstance(choice, int | float)]
+        demands.append((F.expr(text).isin(words) | F.expr(number).isin(numbers), "ENUM"))
     if "minimum" in rules or "maximum" in rules:
         low, high = rules.get("minimum", float("-inf")), rules.get("maximum", float("inf"))
         demands.append((F.expr(number).between(low, high), "RANGE"))
@@ -87,8 +98,8 @@ def _first_broken_rule(field: str, rules: Mapping[str, Any], required: bool) ->
 def with_schema_violations(messages: DataFrame, rules: Mapping[str, Any] = MESSAGE_RULES) -> DataFrame:
     """Add ``violations``: for each failing field of the payload, the first rule that it breaks.
 
-    ``rules`` may use ``required``, ``type``, ``format: date-time``, ``pattern`` (which must match the whole
-    text), ``enum``, ``minimum`` and ``maximum``. Fields that it does not mention pass.
+    ``rules`` may use ``required``, ``type``, ``format`` (date-time, date or uuid), ``pattern`` (which must match
+    the whole text), ``enum``, ``minimum`` and ``maximum``. Null counts as absent. Fields without rules pass.
     """
     required, properties = rules.get("required", []), rules.get("properties", {})
     fields = list(dict.fromkeys([*properties, *required]))

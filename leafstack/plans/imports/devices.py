@@ -1,5 +1,6 @@
 """Messages from devices that do not speak the canonical telemetry format."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,26 @@ VENDOR_ALIASES = {
     "water_ph": ("waterPh", "ph", "pH", "metrics.ph"),
     "nutrient_solution_ec": ("nutrientSolutionEc", "ec", "EC", "electrical_conductivity", "metrics.ec"),
 }
+# Columns that fewer vendors send, and their short names. They also come under their own name in camel case.
+_FURTHER_ALIASES = {
+    "parcel_id": (),
+    "zone_id": ("zone",),
+    "rack_id": ("rack",),
+    "level_index": ("level",),
+    "module_id": (),
+    "vapor_pressure_deficit": ("vpd", "VPD"),
+    "co2_level_ambient": ("co2", "co2_level", "carbon_dioxide"),
+    "nutrient_n_total": ("nitrogen", "n_total"),
+    "nutrient_p_phosphorus": ("phosphorus", "p_phosphorus"),
+    "nutrient_k_potassium": ("potassium", "k_potassium"),
+    "light_intensity_ppfd": ("ppfd", "PPFD", "light_intensity", "par"),
+    "light_dli_accumulated": ("dli", "DLI"),
+    "fresh_biomass_est": ("biomass", "fresh_weight"),
+    "health_score": ("plant_health",),
+    "leak_detection_status": ("leak_status",),
+    "emergency_stop_status": ("e_stop",),
+    "anomaly_confidence_score": ("anomaly_score",),
+}
 _ASSUMED_IF_MISSING = {"data_source_type": "IoT", "data_integrity_flag": 0, "anomaly_confidence_score": 0.0}
 
 
@@ -65,6 +86,10 @@ def normalise_compact(messages: DataFrame) -> DataFrame:
     return climate.select("message_id", *columns)
 
 
+def _camel_case(name: str) -> str:
+    return re.sub("_(.)", lambda found: found[1].upper(), name)
+
+
 def _first_given(names: Sequence[str]) -> str:
     """SQL for the first of these fields of ``message`` that is present and not JSON null."""
     if any(set(name) & set("'\"\\") for name in names):
@@ -109,7 +134,15 @@ def device_payload_normalise(spark: SparkSession, data_dir: str, *, output_dir:
 
 @job
 def alias_field_mapping(
-    spark: SparkSession, data_dir: str, *, aliases: Mapping[str, Sequence[str]] = VENDOR_ALIASES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    aliases: Mapping[str, Sequence[str]] = VENDOR_ALIASES,
+    all_columns: bool = False,
 ) -> DataFrame:
-    """Map vendors' own field names onto the telemetry columns."""
-    return map_aliases(read_topic(spark, data_dir, "device.aliased"), aliases)
+    """Map vendors' own field names onto the telemetry columns.
+
+    ``all_columns`` adds place, light, nutrient and safety columns to those in ``aliases``.
+    """
+    further = {name: (_camel_case(name), *short) for name, short in _FURTHER_ALIASES.items() if name not in aliases}
+    return map_aliases(read_topic(spark, data_dir, "device.aliased"), {**aliases, **(further if all_columns else {})})

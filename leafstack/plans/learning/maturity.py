@@ -41,7 +41,7 @@ def condition_examples(telemetry: DataFrame, harvests: DataFrame) -> DataFrame:
     """Each valid report before harvest, with its batch's mean temperature over the 24 hours up to it."""
     reports = before_harvest(telemetry.where("data_integrity_flag = 0"), harvests, CONDITIONS)
     last_day = TrailingMeans("air_temp_internal", {"temp_mean_24h": 24 * 3600})
-    return Series(["batch_id"], ["event_ts"], like=telemetry).scan(reports, last_day)
+    return Series(["batch_id"], ["event_ts", "record_id"], like=telemetry).scan(reports, last_day)
 
 
 def growth_sequences(telemetry: DataFrame, harvests: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:

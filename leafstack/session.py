@@ -23,8 +23,6 @@ _STARTUP_SETTINGS = {
 _SEMANTICS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
 _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, and a fused stage over the wide fact table easily exceeds this.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the INT96 default, this type carries min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -10,7 +10,7 @@ from leafstack.sinks.output import Output
 from leafstack.sources.csv_text import non_empty_lines
 from leafstack.sources.json_text import json_value
 from leafstack.sources.tables import stream_dropped_files
-from leafstack.streaming.runner import append_stream
+from leafstack.streaming.runner import appending, run_streams
 
 
 def route_files(files: DataFrame) -> DataFrame:
@@ -33,5 +33,5 @@ def drop_folder_routing_stream(spark: SparkSession, data_dir: str, *, output_dir
     """Take each dropped file once and file it, with its content, under the route json, csv or unknown."""
     output = Output(spark, output_dir)
     routed = output.table("routed_files", partition_by="route")
-    append_stream(route_files(stream_dropped_files(spark, data_dir)), output, routed)
+    run_streams(output, appending(route_files(stream_dropped_files(spark, data_dir)), routed))
     return routed.read().select("file_id", "folder", "file_name", "route", "record_count")

@@ -13,7 +13,7 @@ from leafstack.plans.agronomy.recipes import CROP, newest_recipe_per_crop
 from leafstack.sinks.output import Output
 from leafstack.sources.json_text import documents, text_fields
 from leafstack.sources.tables import read_table, stream_topic
-from leafstack.streaming.runner import fan_out, unchanged
+from leafstack.streaming.runner import fanning_out, run_streams, unchanged
 
 TOPIC = "edge.raw"
 
@@ -94,7 +94,7 @@ def edge_context_stream(spark: SparkSession, data_dir: str, *, output_dir: str |
         history: lambda rows: rows.withColumn("year_month", year_month("event_ts")),
         output.table("edge_feedback", file_format="json"): lambda rows: rows.where("has_anomaly"),
     }
-    fan_out(_context_stream(spark, data_dir), output, "edge_context", routes)
+    run_streams(output, fanning_out(_context_stream(spark, data_dir), "edge_context", routes))
     return history.read().select(
         "message_id",
         "recipe_id",
@@ -115,5 +115,5 @@ def edge_feedback_alerts_stream(spark: SparkSession, data_dir: str, *, output_di
     incidents = output.table("edge_incidents")
     orders = output.table("actuator_orders", partition_by="severity", file_format="json")
     routes = {incidents: unchanged, orders: lambda rows: rows.drop("vpd", "health_score")}
-    fan_out(corrective_alerts(_context_stream(spark, data_dir)), output, "edge_alerts", routes)
+    run_streams(output, fanning_out(corrective_alerts(_context_stream(spark, data_dir)), "edge_alerts", routes))
     return incidents.read().drop("event_ts", "lineage_id")

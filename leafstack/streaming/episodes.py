@@ -13,7 +13,7 @@ from leafstack.operators.spells import join_spells, spell_pieces
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch, Table
 from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import run_stream
+from leafstack.streaming.runner import Query, run_streams
 
 BURST_GAP = timedelta(minutes=5)
 TOLERATED_SILENCE = timedelta(minutes=5)
@@ -45,7 +45,7 @@ def alert_burst_collapse_stream(spark: SparkSession, data_dir: str, *, output_di
         _update_spells(bursts, alerts, keys, "raised_at", BURST_GAP, batch)
 
     stream = stream_table(spark, data_dir, "alerts").select("sensor_id", "metadata.alert_type", "raised_at")
-    run_stream(stream, output, bursts.name, collapse)
+    run_streams(output, Query(stream, bursts.name, collapse))
     return bursts.read().selectExpr(
         *keys, "first_at AS first_occurrence", "last_at AS last_occurrence", "events AS alert_count"
     )
@@ -76,5 +76,5 @@ def sensor_silence_stream(spark: SparkSession, data_dir: str, *, output_dir: str
         silences.replace(outages(activity.read()), batch)
 
     stream = stream_table(spark, data_dir, "sensor_readings").select("sensor_id", "event_ts")
-    run_stream(stream, output, silences.name, update)
+    run_streams(output, Query(stream, silences.name, update))
     return silences.read()

@@ -12,7 +12,7 @@ from leafstack.sinks.output import Output
 from leafstack.sources.json_text import text_fields, with_document
 from leafstack.sources.schemas import column_types
 from leafstack.sources.tables import stream_topic
-from leafstack.streaming.runner import fan_out
+from leafstack.streaming.runner import fanning_out, run_streams
 from leafstack.vocabulary import DATA_SOURCES, GROWTH_STAGES, REPORTED_GRADES
 
 # The fact table's columns that a sender reports; the others are assigned when a report is stored.
@@ -95,5 +95,5 @@ def golden_record_load_stream(spark: SparkSession, data_dir: str, *, output_dir:
     facts = output.table("golden_records", partition_by="year_month")
     parsed = with_document(stream_topic(spark, data_dir, "telemetry.full"), "payload", MESSAGE_SCHEMA)
     routes = {facts: golden_records, output.table("golden_record_loads"): _load_counts}
-    fan_out(parsed.select("message_id", "received_at", "doc"), output, "golden_records", routes)
+    run_streams(output, fanning_out(parsed.select("message_id", "received_at", "doc"), facts.name, routes))
     return facts.read().select(*_HEADLINE_COLUMNS)

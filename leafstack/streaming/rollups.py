@@ -13,7 +13,7 @@ from leafstack.functions.basics import named, year_month
 from leafstack.jobs import job
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import merge_stream
+from leafstack.streaming.runner import merging, run_streams
 
 _RACK = ("farm_id", "rack_id", "species_variety")
 _RACK_HOUR = ("hour_start", *_RACK)
@@ -61,7 +61,7 @@ def hourly_rollup_stream(spark: SparkSession, data_dir: str, *, output_dir: str
     reports = stream_table(spark, data_dir, "telemetry").select(
         "event_ts", "data_integrity_flag", *_RACK, *_RACK_MEANS.values(), "light_intensity_ppfd"
     )
-    merge_stream(reports, output, table, rack_hours, merge_rack_hours)
+    run_streams(output, merging(reports, table, rack_hours, merge_rack_hours))
     return table.read().select(
         *_RACK_HOUR,
         "readings",
@@ -110,5 +110,5 @@ def sensor_minute_rollup_stream(spark: SparkSession, data_dir: str, *, output_di
     output = Output(spark, output_dir)
     table = output.table("zone_minute_stats", partition_by="event_date")
     readings = stream_table(spark, data_dir, "sensor_readings").select("event_ts", *_ZONE_PROBES, "reading_value")
-    merge_stream(readings, output, table, zone_minutes, merge_zone_minutes)
+    run_streams(output, merging(readings, table, zone_minutes, merge_zone_minutes))
     return table.read().drop("event_date", "value_count")

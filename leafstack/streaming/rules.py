@@ -1,6 +1,5 @@
 """Limits and safety rules, checked on every arriving report."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +7,9 @@ from pyspark.sql import functions as F
 
 from leafstack.functions.basics import all_matches, named
 from leafstack.jobs import job
-from leafstack.session import run_together
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import Transform, append_stream, fan_out, unchanged
+from leafstack.streaming.runner import Transform, appending, fanning_out, run_streams, unchanged
 
 _ORIGIN = ("record_id", "event_ts", "farm_id", "rack_id", "module_id")
 _OVERHEATED = "air_temp_internal > 30"
@@ -77,8 +75,8 @@ def threshold_urgency_stream(
     output = Output(spark, output_dir)
     ratings = output.table("report_urgency")
     reports = stream_table(spark, data_dir, "telemetry")
-    streams = {ratings: assess_urgency(reports), output.table("detector_alerts", file_format="json"): detector(reports)}
-    run_together(spark, [partial(append_stream, rows, output, table) for table, rows in streams.items()])
+    alerts = output.table("detector_alerts", file_format="json")
+    run_streams(output, appending(assess_urgency(reports), ratings), appending(detector(reports), alerts))
     return ratings.read()
 
 
@@ -113,5 +111,6 @@ def safety_rule_actions_stream(spark: SparkSession, data_dir: str, *, output_dir
     output = Output(spark, output_dir)
     actions = output.table("safety_actions", file_format="json")
     routes = {actions: safety_actions, output.table("safety_incidents"): unchanged}
-    fan_out(safety_incidents(stream_table(spark, data_dir, "telemetry")), output, "safety_rules", routes)
+    incidents = safety_incidents(stream_table(spark, data_dir, "telemetry"))
+    run_streams(output, fanning_out(incidents, "safety_rules", routes))
     return actions.read()

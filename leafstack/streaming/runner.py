@@ -1,9 +1,11 @@
-"""Running a stream into one or more tables, exactly once."""
+"""Running streams into one or more tables, exactly once."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from leafstack.folders import Folder
 from leafstack.operators.evaluation import cached
@@ -24,33 +26,52 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def run_stream(stream: DataFrame, output: Output, name: str, handle: Handler, mode: str = "append") -> None:
-    """Pass every micro-batch to ``handle``, resuming where the stream ``name`` last stopped in ``output``.
+class Query(NamedTuple):
+    """A stream, the name under which it keeps its checkpoint, and what is done with each micro-batch.
+
+    Nothing that ``handle`` does is pushed down into the source, so select and filter on ``stream`` itself.
+    """
+
+    stream: DataFrame
+    name: str
+    handle: Handler
+    mode: str = "append"
+
+
+def run_streams(output: Output, *queries: Query, finite: bool = False) -> None:
+    """Run queries side by side, each from where it last stopped in ``output``. If one fails, all stop.
 
     The call returns once all input that was waiting at its start has been written. With the session setting
-    ``spark.leafstack.stream.interval``, such as ``10 seconds``, it keeps running instead.
+    ``spark.leafstack.stream.interval``, such as ``10 seconds``, it keeps running instead, unless ``finite``.
 
     After a failure Spark hands over the interrupted micro-batch again. Handlers pass the batch on to their
     tables, and those that already took it skip it.
-
-    Nothing that a handler does is pushed down into the source, so select and filter on ``stream`` itself.
     """
-    interval = output.spark.conf.get(INTERVAL_SETTING, None)
-    checkpoint = f"{output.folder}/_checkpoints/{name}"
-    query = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(name, number)))
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+    interval = None if finite else output.spark.conf.get(INTERVAL_SETTING, None)
+    checkpoints = f"{output.folder}/_checkpoints"
+
+    def start(query: Query) -> StreamingQuery:
+        return (
+            query.stream.writeStream.foreachBatch(lambda rows, number: query.handle(rows, Batch(query.name, number)))
+            .outputMode(query.mode)
+            .option("checkpointLocation", f"{checkpoints}/{query.name}")
+            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
+        )
+
+    running = []
     try:
-        query.awaitTermination()
+        running.extend(map(start, queries))
+        while running:
+            running = [started for started in running if not started.awaitTermination(1)]
     finally:
-        query.stop()
-    if not Folder(output.spark, f"{checkpoint}/commits").names():
-        # Nothing has ever arrived. An empty batch leaves tables that readers can open.
-        handle(empty_frame(output.spark, stream.schema), Batch(name, -1))
+        for started in running:
+            started.stop()
+
+    for query in queries:
+        if not Folder(output.spark, f"{checkpoints}/{query.name}/commits").names():
+            # Nothing has ever arrived. An empty batch leaves tables that readers can open.
+            query.handle(empty_frame(output.spark, query.stream.schema), Batch(query.name, -1))
 
 
 def deliver(table: Table, rows: DataFrame, batch: Batch) -> None:
@@ -59,9 +80,9 @@ def deliver(table: Table, rows: DataFrame, batch: Batch) -> None:
     table.append(rows, batch)
 
 
-def append_stream(stream: DataFrame, output: Output, table: Table) -> None:
-    """Run a stream that appends its rows to one table."""
-    run_stream(stream, output, table.name, partial(deliver, table))
+def appending(stream: DataFrame, table: Table) -> Query:
+    """The query that appends a stream's rows to one table."""
+    return Query(stream, table.name, partial(deliver, table))
 
 
 def append_routes(rows: DataFrame, routes: Mapping[Table, DataFrame], batch: Batch) -> None:
@@ -70,15 +91,15 @@ def append_routes(rows: DataFrame, routes: Mapping[Table, DataFrame], batch: Bat
         run_together(rows.sparkSession, [partial(deliver, table, routed, batch) for table, routed in routes.items()])
 
 
-def fan_out(stream: DataFrame, output: Output, name: str, routes: Mapping[Table, Transform]) -> None:
-    """Run a stream that appends each route's view of every micro-batch to that route's table."""
+def fanning_out(stream: DataFrame, name: str, routes: Mapping[Table, Transform]) -> Query:
+    """The query that appends each route's view of every micro-batch to that route's table."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
         append_routes(rows, {table: route(rows) for table, route in routes.items()}, batch)
 
-    run_stream(stream, output, name, write)
+    return Query(stream, name, write)
 
 
-def merge_stream(stream: DataFrame, output: Output, table: Table, reduce: Transform, combine: Transform) -> None:
-    """Keep a keyed table current: ``reduce`` each micro-batch to one row per key, then ``combine`` it in."""
-    run_stream(stream, output, table.name, lambda rows, batch: table.merge(reduce(rows), combine, batch))
+def merging(stream: DataFrame, table: Table, reduce: Transform, combine: Transform) -> Query:
+    """The query that keeps a keyed table current: ``reduce`` a micro-batch to one row per key, ``combine`` it in."""
+    return Query(stream, table.name, lambda rows, batch: table.merge(reduce(rows), combine, batch))

@@ -9,7 +9,7 @@ from leafstack.jobs import job
 from leafstack.plans.learning.quality import predict_grades
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import append_stream, fan_out
+from leafstack.streaming.runner import appending, fanning_out, run_streams
 from leafstack.vocabulary import TARGET_WEIGHT_G
 
 # Stored with each grade: the input's name there, its telemetry column, and what stands in for null or 0.
@@ -57,7 +57,8 @@ def quality_grading_stream(
         grades: lambda rows: rows.withColumn("year_month", year_month("event_ts")),
         output.table("quality_grade_messages", file_format="json"): lambda rows: rows.drop(*_GRADING_INPUTS),
     }
-    fan_out(grade_reports(stream_table(spark, data_dir, "telemetry"), model), output, "quality_grades", routes)
+    graded = grade_reports(stream_table(spark, data_dir, "telemetry"), model)
+    run_streams(output, fanning_out(graded, "quality_grades", routes))
     return grades.read().drop("event_ts", "year_month")
 
 
@@ -78,5 +79,5 @@ def harvest_countdown_stream(spark: SparkSession, data_dir: str, *, output_dir:
     """Publish a harvest countdown as JSON for each arriving biomass report."""
     output = Output(spark, output_dir)
     forecasts = output.table("harvest_countdowns", file_format="json")
-    append_stream(harvest_countdowns(stream_table(spark, data_dir, "telemetry")), output, forecasts)
+    run_streams(output, appending(harvest_countdowns(stream_table(spark, data_dir, "telemetry")), forecasts))
     return forecasts.read()

@@ -12,7 +12,7 @@ from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch
 from leafstack.sources.json_text import documents
 from leafstack.sources.tables import stream_table, stream_topic
-from leafstack.streaming.runner import merge_stream, run_stream
+from leafstack.streaming.runner import Query, merging, run_streams
 
 _MODULE = ("farm_id", "rack_id", "module_id")
 _STATE_VALUES = ("batch_id", "air_temp_internal", "air_humidity", "water_ph", "nutrient_n_total", "health_score")
@@ -49,7 +49,7 @@ def live_state_upsert_stream(
         state.replace(last_per_key(alive, _MODULE, ["last_update", "record_id"]), batch)
 
     stream = stream_table(spark, data_dir, "telemetry").select(*_MODULE, "record_id", "event_ts", *_STATE_VALUES)
-    run_stream(stream, output, state.name, upsert)
+    run_streams(output, Query(stream, state.name, upsert))
     return state.read()
 
 
@@ -72,7 +72,7 @@ def reading_dedup_stream(spark: SparkSession, data_dir: str, *, output_dir: str
     deliveries = stream_table(spark, data_dir, "sensor_readings").selectExpr(
         "*", "bigint(date_format(event_ts, 'yyyyMMddHH')) AS event_hour", "1L AS deliveries"
     )
-    merge_stream(deliveries, output, table, first_deliveries, first_deliveries)
+    run_streams(output, merging(deliveries, table, first_deliveries, first_deliveries))
     unique = table.read().withColumn("duplicates", F.col("deliveries") - 1)
     return unique.select("sensor_id", "event_ts", "reading_id", "reading_value", "duplicates")
 
@@ -122,5 +122,5 @@ def module_reliability_stream(spark: SparkSession, data_dir: str, *, output_dir:
     output = Output(spark, output_dir)
     counts = output.table("module_verdict_counts")
     running = count_verdicts(stream_topic(spark, data_dir, "module.corrections"))
-    run_stream(running, output, counts.name, lambda totals, _: counts.replace(totals), mode="complete")
+    run_streams(output, Query(running, counts.name, lambda totals, _: counts.replace(totals), mode="complete"))
     return module_reliability(counts.read())

@@ -17,6 +17,7 @@ SENSITIVE_TO_SIZE = (
     "crop_catalog_flatten",
     "daily_growth_metrics",
     "edge_context_stream",
+    "fact_table_compaction",
     "farm_weather_blend",
     "growth_consistency_checks",
     "growth_sequence_dataset",

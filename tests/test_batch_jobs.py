@@ -1,6 +1,7 @@
 """What the batch jobs store, and what reruns, failures and settings do to it."""
 
 import json
+import uuid
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from leafstack.plans.control.set_points import recipe_optimization_cycle
 from leafstack.plans.external.forecasts import weather_daily_load
 from leafstack.plans.external.landing import external_landing_summary, land_answers
 from leafstack.plans.governance import audit, lifecycle, masking
-from leafstack.plans.governance.validation import schema_violation_report
+from leafstack.plans.governance.validation import schema_violation_report, with_schema_violations
 from leafstack.plans.imports.devices import alias_field_mapping, device_payload_normalise
 from leafstack.plans.imports.telemetry_files import iot_file_import
 from leafstack.plans.reporting import history
@@ -177,6 +178,26 @@ def test_rules_and_aliases_are_settings(spark, data, output):
     assert values(mapped, "water_temp") == [18.5]
 
 
+def test_rarer_columns_are_found_in_camel_case_before_their_short_names(spark, data):
+    arrive(data, "raw_messages", messages("device.aliased", {"co2": 1, "co2LevelAmbient": "812.9", "rack": "R7"}))
+    mapped = alias_field_mapping(spark, str(data), all_columns=True)
+    assert values(mapped, "co2_level_ambient", "rack_id", "anomaly_confidence_score") == [(812, "R7", 0)]
+
+
+def test_rules_may_use_nullable_types_and_further_formats(spark):
+    properties = {
+        "leak": {"type": ["integer", "null"], "enum": [0, 1, None]},
+        "day": {"type": ["string", "null"], "format": "date"},
+        "trace": {"format": "uuid"},
+        "rack": {"pattern": "^R[0-9]{2}$"},
+    }
+    good = {"leak": 1.0, "day": "2026-02-28", "trace": str(uuid.uuid4()), "rack": "R01"}
+    bad = {"leak": 2, "day": "2026-02-29", "trace": "1-2-3-4-5", "rack": "R01\n"}
+    sent = frame(spark, "raw_messages", messages("telemetry.full", good, dict.fromkeys(good), bad))
+    found = with_schema_violations(sent, {"properties": properties}).selectExpr("message_id", "inline(violations)")
+    assert values(found, "message_id", "field_name") == [(3, name) for name in sorted(bad)]
+
+
 def test_unreadable_messages_and_files_are_accounted_for(spark, data, output):
     # Cut-off texts made up for the test.
     arrive(data, "raw_messages", messages("device.compact", "21.5;sn-1;2026-03-05", "21.5;sn", '{"a;b;c'))

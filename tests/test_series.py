@@ -76,6 +76,15 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, as_if_large, configure):
     assert max(size for _, size in tasks) < 4_000
 
 
+def test_rows_of_one_instant_can_be_cut_apart(spark, as_if_large):
+    seconds = [0, 5, *[10] * 150, 40, *[70] * 100, 71, 130, 131]
+    made = [(number, at(seconds=second), number % 17) for number, second in enumerate(seconds)]
+    frame = small_frame(spark, made, "id int, time timestamp, value double")
+    for row in Series([], ["time", "id"], like=frame).scan(frame, TrailingMeans("value", {"mean": 60})).collect():
+        inside = [value for number, _, value in made[: row.id + 1] if seconds[row.id] - seconds[number] <= 60]
+        assert row.mean == pytest.approx(fmean(inside))
+
+
 def test_an_absurd_reading_does_not_spoil_later_means(spark):
     readings = [("a", at(seconds=0), 1e30), ("a", at(seconds=100), 0.1), ("a", at(seconds=101), 0.2)]
     means = {row.time: row.mean for row in scanned(spark, readings, TrailingMeans("value", {"mean": 60}))}

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from leafstack.jobs import all_jobs, expected_sql
 from leafstack.sinks.table import Table
-from leafstack.sources.tables import BATCH_BYTES_SETTING
+from leafstack.sources.tables import BATCH_BYTES_SETTING, stream_table
 from leafstack.streaming import edge, episodes, fact_load, rollups, rules, sensor_messages, state
+from leafstack.streaming.runner import INTERVAL_SETTING, Query, run_streams
 from tests.building import arrive, at, messages, values
 from tests.comparing import assert_same_rows, sql_result
 
@@ -75,6 +76,20 @@ def test_a_stream_can_start_before_any_input_exists(spark, data, output):
     assert values(rollups.hourly_rollup_stream(spark, str(data), output_dir=output.folder), "avg_temp") == [21.5]
 
 
+def test_continuous_queries_take_new_files_and_all_stop_when_one_fails(spark, data, output, configure):
+    def feed_then_fail(rows, batch):
+        if batch.number == 2:
+            raise OSError("power cut")
+        arrive(data, "alerts", [{}])
+
+    configure({INTERVAL_SETTING: "100 milliseconds"})
+    arrive(data, "alerts", [{}])
+    alerts = stream_table(spark, str(data), "alerts")
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run_streams(output, Query(alerts, "idle", lambda rows, batch: None), Query(alerts, "failing", feed_then_fail))
+    assert spark.streams.active == []
+
+
 def reading(time="2026-03-05T10:00:00Z", **metrics):
     return {"sensor_id": "SN-1", "timestamp": time, "metrics": {"temperature_value": 20, "humidity_pct": 60} | metrics}
 

@@ -20,6 +20,14 @@ from leafstack.session import build_session
 from leafstack.sinks.output import Output
 from leafstack.views import register_views, view_names
 
+_DEFAULT_ONLY = "default: %(default)s"
+_SHARED_SETTINGS = {
+    "output_dir": "where tables, reports and models go; without it the job is a trial run",
+    "as_of": "the time to take for now; default: the latest time in the data",
+    "days_back": "how many days up to yesterday to summarise again; default: all",
+    "dry_run": "compute the result but write nothing",
+}
+
 
 def _summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
@@ -41,7 +49,7 @@ def _option_for(hint: Any) -> dict[str, Any] | None:
     if hint in (date, datetime):
         return {"type": hint.fromisoformat, "metavar": f"ISO_{hint.__name__.upper()}"}
     if origin in (tuple, Sequence):
-        return {"type": members[0], "nargs": len(members) if origin is tuple else "+"}
+        return {"type": members[0], "nargs": len(members) if origin is tuple else "+", "metavar": "VALUE"}
     if origin is Mapping:
         return {"type": _json_setting, "metavar": "JSON_OR_FILE"}
     return None
@@ -71,7 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
         options = jobs.add_parser(name, parents=[reading], description=inspect.getdoc(job))
         for setting in _settings(job):
             flag = "--" + setting.name.replace("_", "-")
-            options.add_argument(flag, default=setting.default, **_option_for(setting.annotation))
+            advice = _SHARED_SETTINGS.get(setting.name, "" if isinstance(setting.default, Mapping) else _DEFAULT_ONLY)
+            options.add_argument(flag, default=setting.default, help=advice, **_option_for(setting.annotation))
     sql = commands.add_parser("sql", parents=[reading], help="query input tables and read-only jobs")
     sql.add_argument("statement")
     for name, parent, purpose in (

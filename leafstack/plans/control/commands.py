@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leafstack.functions.basics import named, seconds_between
 from leafstack.jobs import job
+from leafstack.operators.evaluation import materialised
 from leafstack.operators.scans import Running, last_known, total
 from leafstack.operators.series import Series
 from leafstack.sinks.output import Output
@@ -42,7 +43,7 @@ def command_queues(telemetry: DataFrame) -> DataFrame:
         f"struct({sign.condition}, '{sign.code}', '{sign.priority}', '{sign.action}', {sign.measure} AS measure)"
         for sign in VITAL_SIGNS
     )
-    commands = (
+    commands = materialised(
         telemetry.where("module_id IS NOT NULL")
         .where(" OR ".join(sign.condition for sign in VITAL_SIGNS))
         .selectExpr(

@@ -34,14 +34,30 @@ def minute_vectors(readings: DataFrame) -> DataFrame:
     return values.groupBy(*_ZONE, F.date_trunc("minute", "event_ts").alias("minute_start")).agg(*named(**means))
 
 
+def _densest_halves(minutes: DataFrame) -> DataFrame:
+    """Per zone and measure, the narrowest range that holds half of the minutes.
+
+    Unlike the range between the quartiles, it stays put even if a fault lasts for nearly half of the time.
+    """
+
+    def narrowest(eighths: str) -> str:
+        ranges = (f"struct({eighths}[{i + 4}] - {eighths}[{i}] AS width, {eighths}[{i}] AS low)" for i in range(5))
+        return f"least({', '.join(ranges)})"
+
+    shares = [eighth / 8 for eighth in range(9)]
+    percentiles = named(**{kind: F.percentile_approx(kind, shares, 1000) for kind in RESOLUTIONS})
+    spreads = minutes.groupBy(*_ZONE).agg(*percentiles)
+    return spreads.select(*_ZONE, *named(**{f"half_{kind}": narrowest(kind) for kind in RESOLUTIONS}))
+
+
 def zone_profiles(minutes: DataFrame) -> DataFrame:
-    """Each zone's ``mean_*`` and ``cov_*_*``, from its values within two interquartile ranges of their quartiles."""
-    quartiles = {f"q_{kind}": f"percentile_approx({kind}, array(0.25, 0.75), 1000)" for kind in RESOLUTIONS}
-    fenced = group_lookup(minutes, minutes.groupBy(*_ZONE).agg(*named(**quartiles)), _ZONE, spread_by="minute_start")
+    """Each zone's ``mean_*`` and ``cov_*_*``, from the values within two widths of their densest half."""
+    fenced = group_lookup(minutes, _densest_halves(minutes), _ZONE, spread_by="minute_start")
 
     def if_ordinary(kind: str) -> str:
-        reach = f"2 * greatest(q_{kind}[1] - q_{kind}[0], {RESOLUTIONS[kind]})"
-        return f"if({kind} BETWEEN q_{kind}[0] - {reach} AND q_{kind}[1] + {reach}, {kind}, NULL) AS {kind}"
+        middle = f"half_{kind}.low + half_{kind}.width / 2"
+        reach = f"2.5 * greatest(half_{kind}.width, {RESOLUTIONS[kind]})"
+        return f"if(abs({middle} - {kind}) <= {reach}, {kind}, NULL) AS {kind}"
 
     def covariance(a: str, b: str) -> str:
         if a == b:
@@ -102,8 +118,23 @@ def score_minutes(minutes: DataFrame, profiles: DataFrame) -> DataFrame:
     return _with_squared_distance(compared).select(*minutes.columns, *verdict)
 
 
+def with_alerts(scores: DataFrame, alert_share: float) -> DataFrame:
+    """Add ``is_alert`` for the most severe anomalies, about ``alert_share`` of all minutes at most."""
+    cutoff = scores.select(F.percentile_approx("severity", 1.0 - alert_share)).first()[0]
+    return scores.withColumn("is_alert", F.col("is_anomaly") & (F.col("severity") >= F.lit(cutoff)))
+
+
 @job
-def learned_anomaly_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Learn and store how each zone's probes normally move together, and score every minute against that."""
+def learned_anomaly_scores(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, alert_share: float = 0.01
+) -> DataFrame:
+    """Learn how each zone's probes normally move together, and score every minute against that.
+
+    A bad day can have more anomalies than anyone can look at, so the alert threshold follows the scores.
+    """
+    if not 0 < alert_share <= 1:
+        raise ValueError("alert_share must be above 0 and at most 1.")
+    output = Output(spark, output_dir)
     minutes = materialised(minute_vectors(read_table(spark, data_dir, "sensor_readings")))
-    return score_minutes(minutes, Output(spark, output_dir).store("zone_behaviour_profiles", zone_profiles(minutes)))
+    profiles = output.store("zone_behaviour_profiles", zone_profiles(minutes))
+    return with_alerts(output.store("zone_anomaly_scores", score_minutes(minutes, profiles)), alert_share)

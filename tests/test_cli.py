@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +17,11 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert list(listed) == list(all_jobs())
 
 
+def test_the_documentation_names_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == list(all_jobs())
+
+
 @pytest.mark.parametrize(
     ("words", "setting", "value"),
     [

@@ -151,6 +151,14 @@ def test_an_unusual_combination_of_usual_values_is_the_anomaly(spark, data):
     assert scored.anomaly_score.tolist() == pytest.approx([*by_numpy, 1, 0, 0], rel=0.05, abs=0.1)
 
 
+def test_a_long_fault_does_not_come_to_look_normal(spark, data):
+    levels = [*np.random.default_rng(0).uniform(870, 930, 60), *np.linspace(2200, 2400, 40)]
+    readings = [{"event_ts": at(minutes=n), "sensor_type": "co2", "reading_value": ppm} for n, ppm in enumerate(levels)]
+    arrive(data, "sensor_readings", readings)
+    flagged = anomalies.learned_anomaly_scores(spark, str(data)).where("is_anomaly")
+    assert values(flagged, "minute_start", "leading_measure") == [(at(minutes=n), "co2") for n in range(60, 100)]
+
+
 def test_feedback_metrics_of_a_worked_example(spark):
     pairs = [(45, 42), (50, 48), (38, 41), (3, 0)]
     predictions = [{"prediction_id": n, "batch_id": f"B{n}", "prediction_value": p} for n, (p, _) in enumerate(pairs)]

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from leafstack.functions.aggregates import sums
 from leafstack.functions.basics import named
 from leafstack.operators.series import Ordering, Series
 
@@ -137,22 +138,24 @@ class TrailingMeans:
         }
 
     def seeds(self, series: Series, blocks: DataFrame) -> DataFrame:
-        """Each row again in the blocks where it drops out of a span, and only as part of a sum in those between."""
+        """Each instant again in the blocks where it drops out of a span, and only within a sum in those between."""
         time, *tie_breaks = series.order
-        for name, seconds in self.spans.items():
+        ends = {f"_{name}_end": seconds for name, seconds in self.spans.items()}
+        for end, seconds in ends.items():
             expiry = [f"{time} + {_just_over(seconds)}", *(f"if(false, {column}, NULL)" for column in tie_breaks)]
-            blocks = series.locate(blocks, f"_{name}_end", expiry)
-        ends = f"array_except(array({', '.join(f'_{name}_end' for name in self.spans)}), array(_block))"
-        reaching = blocks.where(" OR ".join(f"_{name}_end > _block" for name in self.spans))
-        singly = reaching.selectExpr(*series.keys, f"explode({ends}) AS _block", time, *self.inputs())
-        between = "explode(array_except(sequence(_block + 1, array_max(_ends)), _ends))"
-        summed = (
-            reaching.groupBy(*series.keys, "_block", *(f"_{name}_end" for name in self.spans))
-            .agg(*named(**{time: f"min({time})"}, **{part: f"sum({part})" for part in self.inputs()}))
-            .selectExpr("*", f"{ends} AS _ends")
-            .selectExpr(*series.keys, f"{between} AS _block", time, *self.inputs())
-        )
-        return singly.union(summed)
+            blocks = series.locate(blocks, end, expiry)
+
+        route = [*series.keys, "_block", *ends]
+        totals = sums(**{part: part for part in self.inputs()})
+        instants = blocks.where(" OR ".join(f"{end} > _block" for end in ends)).groupBy(*route, time).agg(*totals)
+        stretches = instants.groupBy(*route).agg(*named(**{time: f"min({time})"}), *totals)
+
+        def sent_to(rows: DataFrame, targets: str) -> DataFrame:
+            return rows.selectExpr(*series.keys, f"explode({targets}) AS _block", time, *self.inputs())
+
+        exits = f"array({', '.join(ends)})"
+        between = f"array_except(sequence(_block + 1, array_max({exits})), {exits})"
+        return sent_to(instants, f"array_except({exits}, array(_block))").union(sent_to(stretches, between))
 
     def outputs(self, window: Ordering) -> dict[str, str]:
         """Each span's sum over its count."""

@@ -2,13 +2,14 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from leafstack.operators.joins import SALTS_SETTING
 from leafstack.operators.series import MIN_BLOCK_ROWS_SETTING
-from leafstack.session import build_session
+from leafstack.session import build_session, prepare
 from leafstack.sinks.output import Output
 
 
@@ -62,14 +63,37 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session in which small tables take the paths of large ones: keys are cut into blocks and joins are salted."""
+    session = spark.newSession()
+    prepare(session)
+    session.conf.set(MIN_BLOCK_ROWS_SETTING, 3)
+    session.conf.set(SALTS_SETTING, 3)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+@pytest.fixture(scope="session")
+def background():
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def as_if_large(configure):
-    """Make small tables take the paths of large ones: keys are cut into blocks and joins are salted."""
-    configure(
-        {
-            MIN_BLOCK_ROWS_SETTING: 3,
-            SALTS_SETTING: 3,
-            "spark.sql.shuffle.partitions": 16,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+def side_by_side(request, background):
+    """A function that gives ``work(**parameters)`` for this case of a parametrised test.
+
+    The first case starts the work of all selected ones, because one job on small tables leaves most cores idle.
+    """
+    pool, started = background
+
+    def result(work):
+        if request.node not in started:
+            cases = [case for case in request.session.items if case.function is request.function]
+            started.update({case: pool.submit(work, **case.callspec.params) for case in cases})
+        return started.pop(request.node).result()
+
+    return result

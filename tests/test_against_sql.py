@@ -1,6 +1,6 @@
 """Every job whose result SQL can state, against that statement on DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,27 +41,17 @@ def rough(samples, tmp_path_factory):
     return folder
 
 
-@pytest.fixture(scope="module")
-def rough_results(spark, rough, request):
-    """The selected jobs, run a few at a time: on tables this small, one job leaves most cores idle."""
-    selected = [test.callspec.params["name"] for test in request.session.items if "rough_results" in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda job: job(spark, str(rough)).toArrow(), JOBS[name]) for name in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-def check(result, name, folder):
+def check(spark, folder, name):
     expected = sql_result(expected_sql(JOBS[name]), folder)
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+    assert_same_rows(JOBS[name](spark, str(folder)).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql_on_tables_full_of_nulls_and_repeats(rough_results, rough, name):
-    check(rough_results[name].result(), name, rough)
+def test_job_matches_its_sql_on_tables_full_of_nulls_and_repeats(spark, rough, side_by_side, name):
+    side_by_side(partial(check, spark, rough))
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
-def test_job_matches_its_sql_with_cut_keys_and_salted_joins(spark, samples, as_if_large, name):
-    folder = samples / "sf0.01"
-    check(JOBS[name](spark, str(folder)).toArrow(), name, folder)
+def test_job_matches_its_sql_with_cut_keys_and_salted_joins(as_if_large, samples, side_by_side, name):
+    side_by_side(partial(check, as_if_large, samples / "sf0.01"))

@@ -84,11 +84,11 @@ def test_training_names_the_columns_that_its_input_lacks(spark, data):
         yields.yield_model_training(spark, str(data))
 
 
-def test_balancing_makes_every_grade_exactly_as_large_as_the_largest(spark, data, output, as_if_large):
+def test_balancing_makes_every_grade_exactly_as_large_as_the_largest(as_if_large, data, output):
     sizes, scores = {"PREMIUM": 2, "STANDARD": 2501, "REJECT": 700}, {"PREMIUM": 80, "STANDARD": 60, "REJECT": 59.9}
     arrive(data, "telemetry", [{"batch_id": grade} for grade, size in sizes.items() for _ in range(size)] + [{}])
     arrive(data, "harvests", [{"batch_id": grade, "quality_score": score} for grade, score in scores.items()] + [{}])
-    drawn = quality.quality_class_balancing(spark, str(data), output_dir=output.folder).toPandas()
+    drawn = quality.quality_class_balancing(as_if_large, str(data), output_dir=output.folder).toPandas()
     for grade, rows in drawn.groupby("quality_grade"):
         assert (len(rows), rows.copies.sum()) == (sizes[grade], 2501) and np.ptp(rows.copies) <= 1
         assert rows.class_weight.tolist() == pytest.approx([3203 / (3 * sizes[grade])] * len(rows))
@@ -157,6 +157,7 @@ def test_a_long_fault_does_not_come_to_look_normal(spark, data):
     arrive(data, "sensor_readings", readings)
     flagged = anomalies.learned_anomaly_scores(spark, str(data)).where("is_anomaly")
     assert values(flagged, "minute_start", "leading_measure") == [(at(minutes=n), "co2") for n in range(60, 100)]
+    assert values(flagged.where("is_alert"), "minute_start") == [at(minutes=98), at(minutes=99)]
 
 
 def test_feedback_metrics_of_a_worked_example(spark):

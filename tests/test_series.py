@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leafstack.operators.quantiles import values_at_positions
 from leafstack.operators.scans import Preceding, Running, TrailingMeans, grand_total, highest, last_known, total
-from leafstack.operators.series import Series
+from leafstack.operators.series import MIN_BLOCK_ROWS_SETTING, Series
 from leafstack.sources.tables import small_frame
 from tests.building import at
 
@@ -40,7 +40,7 @@ def scanned(spark, rows, *scans, like=None):
     return result
 
 
-def test_all_scans_together_match_a_loop(spark, rows, as_if_large):
+def test_all_scans_together_match_a_loop(as_if_large, rows):
     spans = {"short": 30, "long": 900}
     scans = (
         Running(so_far=total("value"), overall=grand_total("value")),
@@ -48,7 +48,7 @@ def test_all_scans_together_match_a_loop(spark, rows, as_if_large):
         Preceding("recent", "value", 12),
         TrailingMeans("value", spans),
     )
-    for row in scanned(spark, rows, *scans):
+    for row in scanned(as_if_large, rows, *scans):
         before = known(rows, row.key, lambda time: time < row.time)
         through = known(rows, row.key, lambda time: time <= row.time)
         assert row.so_far == (pytest.approx(sum(through)) if through else None)
@@ -61,25 +61,25 @@ def test_all_scans_together_match_a_loop(spark, rows, as_if_large):
             assert row[name] == (pytest.approx(fmean(inside)) if inside else None)
 
 
-def test_cuts_from_other_rows_leave_blocks_empty_and_change_nothing(spark, rows, as_if_large):
+def test_cuts_from_other_rows_leave_blocks_empty_and_change_nothing(as_if_large, rows):
     few = rows[::40]
-    for row in scanned(spark, few, Running(place=total("1")), Preceding("recent", "value", 2), like=rows):
+    for row in scanned(as_if_large, few, Running(place=total("1")), Preceding("recent", "value", 2), like=rows):
         assert row.place == sum(key == row.key and time <= row.time for key, time, _ in few)
         assert row.recent == ([None, None] + known(few, row.key, lambda time: time < row.time))[-2:]
 
 
-def test_a_hot_key_is_spread_over_many_tasks(spark, as_if_large, configure):
-    configure({"spark.sql.adaptive.enabled": "false"})
+def test_a_hot_key_is_spread_over_many_tasks(spark, configure):
+    configure({MIN_BLOCK_ROWS_SETTING: 3, "spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": "false"})
     skewed = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
     numbered = Series(["key"], ["id"], like=skewed).scan(skewed, Running(place=total("1")))
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("place")).collect()
     assert max(size for _, size in tasks) < 4_000
 
 
-def test_rows_of_one_instant_can_be_cut_apart(spark, as_if_large):
+def test_rows_of_one_instant_can_be_cut_apart(as_if_large):
     seconds = [0, 5, *[10] * 150, 40, *[70] * 100, 71, 130, 131]
     made = [(number, at(seconds=second), number % 17) for number, second in enumerate(seconds)]
-    frame = small_frame(spark, made, "id int, time timestamp, value double")
+    frame = small_frame(as_if_large, made, "id int, time timestamp, value double")
     for row in Series([], ["time", "id"], like=frame).scan(frame, TrailingMeans("value", {"mean": 60})).collect():
         inside = [value for number, _, value in made[: row.id + 1] if seconds[row.id] - seconds[number] <= 60]
         assert row.mean == pytest.approx(fmean(inside))
@@ -97,9 +97,10 @@ def test_a_span_includes_its_start_to_the_microsecond(spark):
     assert sorted(row.mean for row in means) == [10, 15, 40]
 
 
-def test_order_statistics_are_exact(spark, rows, as_if_large):
+def test_order_statistics_are_exact(as_if_large, rows):
     coarse = [(key, time, value and round(value, 2)) for key, time, value in rows]
-    found = values_at_positions(small_frame(spark, coarse, SCHEMA), ["key"], "value", low="0", high="95 * n DIV 100")
+    frame = small_frame(as_if_large, coarse, SCHEMA)
+    found = values_at_positions(frame, ["key"], "value", low="0", high="95 * n DIV 100")
     assert found.count() == len({key for key, _, value in coarse if value is not None})
     for group in found.collect():
         ordered = sorted(known(coarse, group.key, lambda time: True))

@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and crashes, and what they write beside their result."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -36,38 +37,52 @@ SOURCES = {
 }
 
 
-def crash_after_each_write(patch):
-    """The worst moment: a table has taken the micro-batch, but the stream has not recorded that."""
-    write = Table._write
+@pytest.fixture(scope="module")
+def crashing():
+    """The output folders in which a write fails at the worst moment: after the table has taken the micro-batch."""
+    folders, write = set(), Table._write
+
+    def write_then_crash(table, *arguments):
+        write(table, *arguments)
+        if Path(table.path).parent in folders:
+            raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", write_then_crash)
+        yield folders
 
-    def write_then_crash(*arguments):
-        write(*arguments)
-        raise OSError("power cut")
 
-    patch.setattr(Table, "_write", write_then_crash)
+@pytest.fixture(scope="module")
+def file_by_file(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, 1)
+    return session
 
 
 @pytest.mark.parametrize("name", SOURCES)
 def test_shuffled_arrivals_and_a_crash_give_the_result_of_one_pass(
-    spark, samples, data, output, configure, monkeypatch, name
+    file_by_file, samples, crashing, tmp_path, side_by_side, name
 ):
-    configure({BATCH_BYTES_SETTING: 1})
-    job, source = all_jobs()[name], SOURCES[name]
-    for table in ("sensors", "plant_recipes"):
-        arrive(data, table, pq.read_table(samples / "sf0.001" / f"{table}.parquet"))
-    rows = pq.read_table(samples / "sf0.001" / f"{source}.parquet")
-    first, *later = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 3)
-
-    arrive(data, source, rows.take(first))
-    job(spark, str(data), output_dir=output.folder)
-    for part in later:
-        arrive(data, source, rows.take(part))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        crash_after_each_write(patch)
-        job(spark, str(data), output_dir=output.folder)
-
-    resumed = job(spark, str(data), output_dir=output.folder)
-    assert_same_rows(resumed.toArrow(), sql_result(expected_sql(job), data))
+    def check(name):
+        job, source, data, output = all_jobs()[name], SOURCES[name], tmp_path / name, tmp_path / f"{name}_output"
+        run = partial(job, file_by_file, str(data), output_dir=str(output))
+        data.mkdir()
+        for table in ("sensors", "plant_recipes"):
+            arrive(data, table, pq.read_table(samples / "sf0.001" / f"{table}.parquet"))
+        rows = pq.read_table(samples / "sf0.001" / f"{source}.parquet")
+        first, *later = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 3)
+
+        arrive(data, source, rows.take(first))
+        run()
+        for part in later:
+            arrive(data, source, rows.take(part))
+        crashing.add(output)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            run()
+        crashing.remove(output)
+        assert_same_rows(run().toArrow(), sql_result(expected_sql(job), data))
+
+    side_by_side(check)
 
 
 def test_a_stream_can_start_before_any_input_exists(spark, data, output):

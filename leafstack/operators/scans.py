@@ -1,18 +1,16 @@
 """What can be computed along a :class:`~leafstack.operators.series.Series`. Values are given as SQL."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from leafstack.functions.aggregates import sums
 from leafstack.functions.basics import named
 from leafstack.operators.series import Ordering, Series
 
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 class Accumulator(NamedTuple):
@@ -48,7 +46,7 @@ class Running:
     """Accumulated values under their keyword names; ``before`` leaves the current row out of them."""
 
     def __init__(self, *, before: bool = False, **values: Accumulator):
-        self._frame = _BEFORE if before else _SO_FAR
+        self._frame = BEFORE if before else SO_FAR
         self._values = values
 
     def inputs(self) -> dict[str, str]:
@@ -62,14 +60,14 @@ class Running:
         for name, how in zip(self.inputs(), self._values.values(), strict=True):
             summaries[name] = how.unordered.format(name, position=position)
             over = f"{how.ordered.format(name)} OVER ({series.across_blocks()}"
-            outside[name] = f"{over} {_ALL}) - coalesce({name}, 0)" if how.whole_key else f"{over} {_BEFORE})"
+            outside[name] = f"{over} {WHOLE}) - coalesce({name}, 0)" if how.whole_key else f"{over} {BEFORE})"
         block = [*series.keys, "_block"]
         return blocks.groupBy(*block).agg(*named(**summaries)).select(*block, *named(**outside))
 
     def outputs(self, window: Ordering) -> dict[str, str]:
         """Each value accumulated over its frame."""
         return {
-            name: how.ordered.format(f"_of_{name}") + f" OVER ({window} {_ALL if how.whole_key else self._frame})"
+            name: how.ordered.format(f"_of_{name}") + f" OVER ({window} {WHOLE if how.whole_key else self._frame})"
             for name, how in self._values.items()
         }
 
@@ -109,64 +107,3 @@ class Preceding:
     def _lags(self, value: str, window: Ordering) -> str:
         lags = (f"lag({value}, {back}) IGNORE NULLS OVER ({window})" for back in range(self.count, 0, -1))
         return f"array({', '.join(lags)})"
-
-
-def _just_over(seconds: int) -> str:
-    return f"INTERVAL '{seconds}.000001' SECOND"
-
-
-@dataclass(frozen=True)
-class TrailingMeans:
-    """For each name in ``spans``, the mean ``value`` from that many seconds back up to the row itself.
-
-    Both ends are included and nulls are skipped. The first order column of the series must be a timestamp.
-
-    A sliding frame adds up all its rows again for every row, which is hopeless for a probe that sends thousands
-    of readings an hour. A difference of two running sums takes constant time. Absurdly large values have a
-    running sum of their own, so that they cannot cost the means after them their precision.
-    """
-
-    value: str
-    spans: Mapping[str, int]
-
-    def inputs(self) -> dict[str, str]:
-        """What each row adds to the sums and to the count."""
-        return {
-            "_usual": f"if(abs({self.value}) < 1e6, {self.value}, 0)",
-            "_absurd": f"if(abs({self.value}) >= 1e6, {self.value}, 0)",
-            "_counted": f"bigint({self.value} IS NOT NULL)",
-        }
-
-    def seeds(self, series: Series, blocks: DataFrame) -> DataFrame:
-        """Each instant again in the blocks where it drops out of a span, and only within a sum in those between."""
-        time, *tie_breaks = series.order
-        ends = {f"_{name}_end": seconds for name, seconds in self.spans.items()}
-        for end, seconds in ends.items():
-            expiry = [f"{time} + {_just_over(seconds)}", *(f"if(false, {column}, NULL)" for column in tie_breaks)]
-            blocks = series.locate(blocks, end, expiry)
-
-        route = [*series.keys, "_block", *ends]
-        totals = sums(**{part: part for part in self.inputs()})
-        instants = blocks.where(" OR ".join(f"{end} > _block" for end in ends)).groupBy(*route, time).agg(*totals)
-        stretches = instants.groupBy(*route).agg(*named(**{time: f"min({time})"}), *totals)
-
-        def sent_to(rows: DataFrame, targets: str) -> DataFrame:
-            return rows.selectExpr(*series.keys, f"explode({targets}) AS _block", time, *self.inputs())
-
-        exits = f"array({', '.join(ends)})"
-        between = f"array_except(sequence(_block + 1, array_max({exits})), {exits})"
-        return sent_to(instants, f"array_except({exits}, array(_block))").union(sent_to(stretches, between))
-
-    def outputs(self, window: Ordering) -> dict[str, str]:
-        """Each span's sum over its count."""
-        by_time = Ordering(window.partition, window.order[:1])
-
-        def within(part: str, seconds: int) -> str:
-            expired = f"{by_time} RANGE BETWEEN UNBOUNDED PRECEDING AND {_just_over(seconds)} PRECEDING"
-            return f"(sum({part}) OVER ({window} {_SO_FAR}) - coalesce(sum({part}) OVER ({expired}), 0))"
-
-        def mean(seconds: int) -> str:
-            usual, absurd, count = (within(part, seconds) for part in self.inputs())
-            return f"try_divide({usual} + {absurd}, {count})"
-
-        return {name: mean(seconds) for name, seconds in self.spans.items()}

@@ -13,7 +13,6 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from leafstack.functions.basics import named
 from leafstack.operators.evaluation import with_columns_once
@@ -114,9 +113,9 @@ class Series:
             .groupBy(F.col("_key_hash").alias("_cut_key"))
             .agg(*named(sampled="count(*)", _cuts=f"collect_list(position) FILTER (WHERE rank % {step} = 0)"))
             .where(F.col("sampled") > step * hot_rows / block_rows)
-            .drop("sampled")
+            .selectExpr("_cut_key", "sort_array(_cuts) AS _cuts")
         )
-        # Fixed as text, so that every branch of the plan and every retried task sees the same cuts.
-        most, listed = cuts.selectExpr("max(size(_cuts))", "to_json(collect_list(struct(*)))").first()
-        fixed = spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(listed), ArrayType(cuts.schema))))
-        return most or 0, fixed.withColumn("_cuts", F.sort_array("_cuts"))
+        # Fetched once, so that every branch of the plan and every retried task sees the same cuts.
+        found = cuts.toArrow()
+        most = max(map(len, found["_cuts"]), default=0)
+        return most, spark.createDataFrame(found, cuts.schema) if most else None

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from leafstack.functions.basics import days_between, named
 from leafstack.jobs import job
 from leafstack.operators.joins import lookup
-from leafstack.operators.scans import Preceding, TrailingMeans
+from leafstack.operators.scans import Preceding
 from leafstack.operators.series import Series
+from leafstack.operators.trailing import TrailingMeans
 from leafstack.plans.learning.forests import train_regression
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from leafstack.functions.basics import denoised, named, seconds_between
 from leafstack.jobs import job
-from leafstack.operators.scans import Preceding, TrailingMeans
+from leafstack.operators.scans import Preceding
 from leafstack.operators.series import Series
+from leafstack.operators.trailing import TrailingMeans
 from leafstack.plans.probes.cleaning import one_per_instant, without_copies
 from leafstack.sources.tables import read_table
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leafstack.operators.quantiles import values_at_positions
-from leafstack.operators.scans import Preceding, Running, TrailingMeans, grand_total, highest, last_known, total
+from leafstack.operators.scans import Preceding, Running, grand_total, highest, last_known, total
 from leafstack.operators.series import MIN_BLOCK_ROWS_SETTING, Series
+from leafstack.operators.trailing import TrailingMeans
 from leafstack.sources.tables import small_frame
 from tests.building import at
 
@@ -41,7 +42,7 @@ def scanned(spark, rows, *scans, like=None):
 
 
 def test_all_scans_together_match_a_loop(as_if_large, rows):
-    spans = {"short": 30, "long": 900}
+    spans = {"short": 30, "long": 900, "middling": 200}
     scans = (
         Running(so_far=total("value"), overall=grand_total("value")),
         Running(before=True, peak=highest("value"), previous=last_known("value")),
@@ -91,6 +92,14 @@ def test_an_absurd_reading_does_not_spoil_later_means(spark):
     assert [means[time] for _, time, _ in readings] == pytest.approx([1e30, 0.1, 0.15], rel=1e-12)
 
 
+def test_absurd_readings_leave_no_trace_in_later_blocks(as_if_large):
+    absurd = {40: 1e30, 55: -3e7}
+    readings = [("a", at(seconds=second), absurd.get(second, second / 7)) for second in range(300)]
+    for row in scanned(as_if_large, readings, TrailingMeans("value", {"short": 20, "long": 90})):
+        if row.time > at(seconds=145):
+            assert (row.short, row.long) == pytest.approx((row.value - 10 / 7, row.value - 45 / 7), rel=1e-12)
+
+
 def test_a_span_includes_its_start_to_the_microsecond(spark):
     readings = [("a", at(seconds=0), 10.0), ("a", at(seconds=60), 20.0), ("a", at(seconds=60.000001), 60.0)]
     means = scanned(spark, readings, TrailingMeans("value", {"mean": 60}))

@@ -11,7 +11,6 @@ in training, however often its module reports.
 import itertools
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, NamedTuple
@@ -50,8 +49,14 @@ class Scale(NamedTuple):
         return f"rint({GRID_STEPS} * least(greatest({share}, 0), 1)) / {GRID_STEPS}"
 
 
-@dataclass(frozen=True)
-class Forest:
+class Split(NamedTuple):
+    """All examples with ``is_test`` and ``is_validation``, and the non-test ones with their ``weight``."""
+
+    examples: DataFrame
+    training: DataFrame
+
+
+class Forest(NamedTuple):
     """A fitted pipeline from raw feature columns to ``prediction``, and an account of how it was chosen."""
 
     model: PipelineModel
@@ -64,8 +69,8 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"The training input lacks the columns {missing}.")
 
 
-def split_by_batch(examples: DataFrame) -> DataFrame:
-    """Add ``is_test``, ``is_validation`` and a ``weight`` that adds up to 1 within each batch.
+def split_by_batch(examples: DataFrame) -> Split:
+    """Hold out whole batches, and weigh the examples of the others so that each batch adds up to 1.
 
     Batches are lined up by a hash of their id, and the line is cut where the counted shares are reached. Unlike
     a fixed hash threshold, that meets the shares even when there are only a few hundred batches.
@@ -81,7 +86,8 @@ def split_by_batch(examples: DataFrame) -> DataFrame:
 
     is_test = within_first(TEST_SHARE)
     roles = {"is_test": is_test, "is_validation": ~is_test & within_first(TEST_SHARE + VALIDATION_SHARE)}
-    return lookup(stored, batches, ["batch_id"], spread_by=F.struct(*stored.columns)).withColumns(roles)
+    marked = stored.withColumns(roles)
+    return Split(marked, lookup(marked.where(~is_test), batches, ["batch_id"], spread_by=F.struct(*stored.columns)))
 
 
 def _scales(rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
@@ -121,13 +127,13 @@ def _validation_loss(predicted: DataFrame, classify: bool) -> float:
 
 
 def fit_forest(
-    examples: DataFrame, features: Sequence[str], label: Column, depths: Sequence[int], *, classify: bool = False
+    training: DataFrame, features: Sequence[str], label: Column, depths: Sequence[int], *, classify: bool = False
 ) -> Forest | None:
-    """Fit a forest of each depth to the result of :func:`split_by_batch`, and keep the one that validates best.
+    """Fit a forest of each depth to the training rows of a :class:`Split`, and keep the one that validates best.
 
-    Test rows are never looked at. Classes are numbered from 0. Without any rows there is no forest.
+    Classes are numbered from 0. Without any rows there is no forest.
     """
-    training = examples.where("NOT is_test").withColumn("label", label.cast("double"))
+    training = training.withColumn("label", label.cast("double"))
     scales = _scales(training, features)
     inputs = {f"{name}_scaled": scale.sql(name) for name, scale in scales.items()}
     scaled = ", ".join(f"{sql} AS {name}" for name, sql in inputs.items())
@@ -147,7 +153,7 @@ def fit_forest(
             forest = learner(maxDepth=depth, weightCol="weight", **settings).fit(fitted)
             return _validation_loss(forest.transform(cells.where("is_validation")), classify), depth, forest
 
-        attempts = run_together(examples.sparkSession, [partial(attempt, depth) for depth in sorted(set(depths))])
+        attempts = run_together(training.sparkSession, [partial(attempt, depth) for depth in sorted(set(depths))])
 
     _, depth, forest = min(attempts)
     details = {
@@ -210,9 +216,9 @@ def train_regression(
     """Split, fit, evaluate and publish. Returns the examples with ``is_test`` and ``guess``, and the model."""
     require_columns(examples, ["batch_id", actual, *features])
     split = split_by_batch(examples)
-    forest = fit_forest(split, features, F.col(actual), depths)
+    forest = fit_forest(split.training, features, F.col(actual), depths)
     if forest is None:
-        return predict(split, None, guess), None
-    predicted = predict(split, forest.model, guess)
+        return predict(split.examples, None, guess), None
+    predicted = predict(split.examples, forest.model, guess)
     publish(output, name, forest, partial(regression_errors, predicted, actual, guess))
     return predicted, forest.model

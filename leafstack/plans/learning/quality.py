@@ -112,10 +112,9 @@ def quality_model_training(
     ``depths`` are the tree depths to choose from. The result is every example with its prediction.
     """
     telemetry, harvests = (read_table(spark, data_dir, name) for name in ("telemetry", "harvests"))
-    examples = split_by_batch(graded_reports(telemetry, harvests))
-    training = _reweighted(examples.where("NOT is_test"), balance, class_weights)
+    examples, training = split_by_batch(graded_reports(telemetry, harvests))
     label = _per_grade({grade: number for number, grade in enumerate(QUALITY_GRADES)})
-    forest = fit_forest(training, FEATURES, label, depths, classify=True)
+    forest = fit_forest(_reweighted(training, balance, class_weights), FEATURES, label, depths, classify=True)
     predicted = predict_grades(examples, forest.model if forest else None)
     if forest is not None:
         publish(Output(spark, output_dir), MODEL, forest, lambda: _evaluation(predicted))

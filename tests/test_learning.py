@@ -57,12 +57,14 @@ def test_days_to_harvest_are_predicted_far_better_than_by_the_mean(spark, sample
     assert (test.predicted_days - test.days_to_harvest).abs().mean() <= share * by_the_mean
 
 
-def test_held_out_batches_have_no_influence_on_the_model(spark):
-    examples = forests.split_by_batch(spark.range(600).selectExpr("string(id % 60) AS batch_id", "id % 60 AS x"))
-    spoiled = examples.selectExpr("* EXCEPT (x)", "if(is_test, -1000, x) AS x")
-    fitted = [forests.fit_forest(rows, ["x"], rows.x, [3]).model for rows in (examples, spoiled)]
-    first, second = (values(forests.predict(examples, model, "guess"), "guess") for model in fitted)
-    assert first == pytest.approx(second)
+def test_held_out_batches_have_no_influence_on_the_model(spark, output):
+    def train(examples):
+        return forests.train_regression(output, "model", examples, ["x"], "y", "guess", [2, 3])[0]
+
+    first = train(spark.range(600).selectExpr("string(id % 60) AS batch_id", "id % 60 AS x", "x * x AS y"))
+    second = train(first.selectExpr("batch_id", "if(is_test, -1000, x) AS x", "if(is_test, 1e9, y) AS y"))
+    assert values(first.where("is_test"), "batch_id") == values(second.where("is_test"), "batch_id") != []
+    assert values(first.where("NOT is_test"), "guess") == pytest.approx(values(second.where("NOT is_test"), "guess"))
 
 
 def test_a_single_batch_without_features_still_gives_predictions(spark, data, output):

@@ -71,7 +71,8 @@ def smoothed_prices(quotes: DataFrame) -> DataFrame:
 
     The windows hold one row per day, so their size does not depend on how many quotes or markets there are.
     """
-    prices = effective_prices(quotes)
+    # The join below adds this filter to one side. With it on both, Spark shuffles the quotes only once.
+    prices = effective_prices(quotes).where("product_code IS NOT NULL AND price_date IS NOT NULL")
     series = Window.partitionBy("product_code", "market_place")
     three_days = series.orderBy(F.unix_date("price_date")).rangeBetween(-2, 0)
     described = prices.withColumns(

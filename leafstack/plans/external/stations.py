@@ -96,7 +96,8 @@ def blended_temperatures(sensors: DataFrame, weather: DataFrame, grid_search_km:
     """
     tasks = sensors.sparkSession.sparkContext.defaultParallelism
     # Each farm becomes thousands of rows, which adaptive execution cannot foresee from the size of the list.
-    farms = farm_positions(sensors).repartition(tasks, "farm_id")
+    # Unless the list is stored first, Spark merges this step with the shuffle before it and shrinks that to one task.
+    farms = materialised(farm_positions(sensors)).repartition(tasks, "farm_id")
     usable = materialised(latest_revisions(weather, "api_source", "latitude", "longitude").where(_PLAUSIBLE))
     stations = _observed_near(farms, usable.where("api_source = 'STATION'"), REGIONAL_KM)
     grid = _nearest_at_any_distance(farms, usable.where("api_source = 'GRID'"), grid_search_km)

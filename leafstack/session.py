@@ -16,16 +16,14 @@ Result = TypeVar("Result")
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every column expression triples the time it takes to build a plan.
+    # Unlike the INT96 default, this type carries min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Results depend on these: days and months are UTC, and of a repeated JSON key the last value counts.
 _SEMANTICS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
-_TUNING = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the INT96 default, this type carries min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+_TUNING = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 # A local disk lists folders faster than Spark can schedule a job to do it.
 _LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 

@@ -111,6 +111,7 @@ def retention_archive(
 
 def _copy_new_reports(telemetry: DataFrame, live: Table) -> None:
     """``record_id`` is the insert number, so the highest one copied marks where the next run goes on."""
-    newest = telemetry.agg(F.max("record_id")).first()[0] or 0
     new = telemetry.where(F.col("record_id") > live.last_batch("inserts")) if live.exists() else telemetry
-    live.append(new.withColumn("year_month", year_month("event_ts")), Batch("inserts", newest))
+    newest = new.agg(F.max("record_id")).first()[0]
+    copied = None if newest is None else Batch("inserts", newest)
+    live.append(new.withColumn("year_month", year_month("event_ts")), copied)

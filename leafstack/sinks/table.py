@@ -52,6 +52,7 @@ class Table:
     """A stored table, optionally partitioned by one column of dates, integers or names that is never null.
 
     A write that names a ``batch`` happens at most once: it is skipped if the table already holds that batch.
+    Spark only ever replays its last batch, so an earlier number is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
@@ -167,8 +168,10 @@ class Table:
         before = self._versions.entry(number - 1) or _EMPTY
         batches = dict(before["batches"])
         if batch is not None:
-            if batch.stream in batches and batch.number <= batches[batch.stream]:
+            if batch.number == batches.get(batch.stream):
                 return
+            if batch.number < batches.get(batch.stream, batch.number):
+                raise RuntimeError(f"{self.path} is ahead of the checkpoint of {batch.stream}; was that reset?")
             batches[batch.stream] = batch.number
 
         write = _new_folder(number)

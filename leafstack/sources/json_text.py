@@ -29,7 +29,10 @@ def with_json(rows: DataFrame, name: str, text: str, sql_type: str) -> DataFrame
     """Add the JSON value in ``text`` as column ``name`` of the given type.
 
     Nearly all texts fit the type and are read in one pass. The few others take the slower way through a variant.
+    So do all maps, because ``from_json`` would keep a repeated key twice.
     """
+    if "map<" in sql_type:
+        return with_columns_once(rows, **{name: json_value(text).try_cast(sql_type)})
     enclosed = F.expr(f"""concat('{{"values":[', {text}, ',null],"complete":true}}')""")
     attempt = F.from_json(enclosed, f"values array<{sql_type}>, complete boolean, fault string", _STRICT)
     fits = F.expr("_attempt.complete AND _attempt.fault IS NULL AND size(_attempt.values) = 2")

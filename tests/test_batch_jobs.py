@@ -138,6 +138,11 @@ def test_sealed_exports_verify_until_they_are_altered(spark, data, output, confi
     assert checks == [(1, True, True), (2, False, True), (3, False, False), (4, False, False)]
 
 
+def test_a_repeated_key_in_a_sealed_record_does_not_stop_the_check(spark):
+    sent = frame(spark, "raw_messages", messages("audit.sealed", '{"lot": "1", "lot": "2", "blockchain_hash": "0"}'))
+    assert values(audit.verify(sent, audit.TRIAL_KEY), "tampered") == [True]
+
+
 def test_a_masked_export_holds_neither_identifiers_nor_the_salt(spark, data, output, configure):
     salt = "made-up-salt"  # Invented for the test.
     configure({masking.SALT_SETTING: salt, "spark.sql.parquet.compression.codec": "none"})

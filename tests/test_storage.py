@@ -21,10 +21,12 @@ def parts(spark, *rows):
     return small_frame(spark, rows, "part string, amount bigint")
 
 
-def test_a_batch_is_taken_once(spark, output):
+def test_a_batch_is_taken_once_and_a_stream_that_starts_over_is_refused(spark, output):
     table = output.table("log")
-    for number in (0, 0, 1, 0):
+    for number in (0, 0, 1, 1):
         table.append(parts(spark, ("a", number)), Batch("stream", number))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.append(parts(spark, ("a", 0)), Batch("stream", 0))
     table.append(parts(spark, ("a", 7)), Batch("other", 0))
     assert values(table.read(), "amount") == [0, 1, 7]
 

@@ -34,6 +34,6 @@ def all_jobs() -> dict[str, Job]:
 
 
 def expected_sql(function: Job) -> str | None:
-    """The DuckDB statement that spells out a job's result, if one lies beside the job's module."""
+    """The DuckDB statement that spells out the result of a job or of one of its steps, if one lies beside it."""
     path = Path(inspect.getfile(function)).parent / "sql" / f"{function.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -6,7 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from leafstack.jobs import all_jobs, expected_sql
+from leafstack.operators.picking import current_time
+from leafstack.plans.control.set_points import batch_conditions
+from leafstack.plans.learning.maturity import condition_examples
+from leafstack.plans.learning.quality import graded_reports
+from leafstack.plans.learning.yields import batch_days, zone_days
 from leafstack.sources.schemas import SCHEMAS
+from leafstack.sources.tables import read_table
 from tests.building import arrive, roughened
 from tests.comparing import assert_same_rows, sql_result
 
@@ -55,3 +61,15 @@ def test_job_matches_its_sql_on_tables_full_of_nulls_and_repeats(spark, rough, s
 @pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
 def test_job_matches_its_sql_with_cut_keys_and_salted_joins(as_if_large, samples, side_by_side, name):
     side_by_side(partial(check, as_if_large, samples / "sf0.01"))
+
+
+@pytest.mark.parametrize("examples", [batch_days, graded_reports, condition_examples, batch_conditions])
+def test_training_examples_match_their_sql(as_if_large, rough, examples):
+    tables = (read_table(as_if_large, str(rough), name) for name in ("telemetry", "harvests"))
+    assert_same_rows(examples(*tables).toArrow(), sql_result(expected_sql(examples), rough))
+
+
+def test_the_features_for_scoring_match_their_sql(spark, rough):
+    telemetry = read_table(spark, str(rough), "telemetry")
+    features = zone_days(telemetry, current_time(telemetry, "event_ts"))
+    assert_same_rows(features.toArrow(), sql_result(expected_sql(zone_days), rough))

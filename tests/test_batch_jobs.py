@@ -139,6 +139,7 @@ def test_sealed_exports_verify_until_they_are_altered(spark, data, output, confi
 
 
 def test_a_repeated_key_in_a_sealed_record_does_not_stop_the_check(spark):
+    # A forged record made up for the test.
     sent = frame(spark, "raw_messages", messages("audit.sealed", '{"lot": "1", "lot": "2", "blockchain_hash": "0"}'))
     assert values(audit.verify(sent, audit.TRIAL_KEY), "tampered") == [True]
 

@@ -24,6 +24,7 @@ _DEFAULT_ONLY = "default: %(default)s"
 _SHARED_SETTINGS = {
     "output_dir": "where tables, reports and models go; without it the job is a trial run",
     "as_of": "the time to take for now; default: the latest time in the data",
+    "since": "merge only what arrived from this time on; overlapping an earlier run does no harm",
     "days_back": "how many days up to yesterday to summarise again; default: all",
     "dry_run": "compute the result but write nothing",
 }

@@ -29,13 +29,22 @@ def ranked_top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFram
     return rows.orderBy(*order).limit(count).withColumn("list_position", F.row_number().over(Window.orderBy(*order)))
 
 
+def _in_utc(moment: datetime) -> datetime:
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def from_time(rows: DataFrame, time: str, since: datetime | None) -> DataFrame:
+    """The rows at or after ``since`` (UTC if it has no zone); all rows without it."""
+    return rows if since is None else rows.where(F.col(time) >= _in_utc(since))
+
+
 def current_time(rows: DataFrame, time: str, as_of: datetime | None = None) -> datetime:
     """What a job takes for "now": ``as_of`` (UTC if it has no zone), or else the latest time in the data.
 
     As a plain value it reaches the file scan as a constant, so time filters skip whole row groups.
     """
     if as_of is not None:
-        return as_of.astimezone(UTC) if as_of.tzinfo else as_of.replace(tzinfo=UTC)
+        return _in_utc(as_of)
     micros = rows.selectExpr(f"unix_micros(max({time}))").first()[0]
     return _EPOCH + timedelta(microseconds=micros or 0)
 

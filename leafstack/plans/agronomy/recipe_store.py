@@ -4,12 +4,15 @@ Beside each field the store keeps a stamp that says which change wrote it. A fie
 later change, so changes can be applied again, or out of order, without altering the outcome.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafstack.functions.basics import named
 from leafstack.functions.parsing import json_as
 from leafstack.jobs import job
+from leafstack.operators.picking import from_time
 from leafstack.plans.agronomy.recipes import newest_recipe_per_id
 from leafstack.sinks.output import Output
 from leafstack.sources.json_text import text_fields, unfold_records, with_records
@@ -87,10 +90,13 @@ def current_store(output: Output, recipes: DataFrame) -> DataFrame:
 
 
 @job
-def recipe_file_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def recipe_file_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Merge dropped recipe files into the recipe store: known recipes are updated and new ones inserted."""
     output = Output(spark, output_dir)
     before = current_store(output, read_table(spark, data_dir, "plant_recipes"))
-    after = output.store(STORE, apply_changes(before, file_changes(read_dropped_files(spark, data_dir, "recipes"))))
+    files = from_time(read_dropped_files(spark, data_dir, "recipes"), "landed_at", since)
+    after = output.store(STORE, apply_changes(before, file_changes(files)))
     kind = "CASE WHEN NOT original THEN 'INSERTED' WHEN updated_at IS NOT NULL THEN 'UPDATED' ELSE 'KEPT' END"
     return after.selectExpr("recipe_id", *NEW_RECIPE, f"{kind} AS change_kind", "updated_at")

@@ -1,6 +1,7 @@
 """Answers of the weather service, which come as parallel arrays, and the water need that follows from them."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,17 +86,21 @@ def water_needs(telemetry: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 @job
-def weather_hourly_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def weather_hourly_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Merge weather answers into one row per farm and hour, newer answers replacing older ones."""
-    observations = hourly_observations(read_answers(spark, data_dir, "weather_api"))
+    observations = hourly_observations(read_answers(spark, data_dir, "weather_api", since))
     stored = _merge_freshest(Output(spark, output_dir), "farm_weather_hourly", observations, "observed_at")
     return stored.select("farm_id", "observed_at", "fetch_id", *HOURLY_MEASURES)
 
 
 @job
-def weather_daily_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def weather_daily_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: datetime | None = None
+) -> DataFrame:
     """Merge weather answers into one row per farm and day, newer answers replacing older ones."""
-    observations = daily_observations(read_answers(spark, data_dir, "weather_api"))
+    observations = daily_observations(read_answers(spark, data_dir, "weather_api", since))
     stored = _merge_freshest(Output(spark, output_dir), "farm_weather_daily", observations, "weather_date")
     return stored.select("farm_id", "weather_date", "fetch_id", *DAILY_MEASURES)
 

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # With the default of 100, an application that runs several jobs keeps compiling the same code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the INT96 default, this type carries min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows down the building of plans.

@@ -4,6 +4,7 @@ A table lives at ``<data_dir>/<name>.parquet``, which may be one file or a folde
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from leafstack.folders import Folder
 from leafstack.operators.evaluation import estimated_bytes
+from leafstack.operators.picking import from_time
 from leafstack.session import prepare
 from leafstack.sources import kafka
 from leafstack.sources.files import DROP_ROOT_SETTING, landed_files
@@ -82,9 +84,9 @@ def stream_dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_files(spark.readStream, root) if root else stream_table(spark, data_dir, "landing_files")
 
 
-def read_answers(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def read_answers(spark: SparkSession, data_dir: str, source: str, since: datetime | None = None) -> DataFrame:
     """The successful calls to one outside source."""
-    fetches = read_table(spark, data_dir, "external_fetches")
+    fetches = from_time(read_table(spark, data_dir, "external_fetches"), "fetched_at", since)
     return _for_parsing(fetches.where(F.col("success") & (F.col("source_name") == source)), "fetch_id")
 
 

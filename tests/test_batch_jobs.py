@@ -121,6 +121,14 @@ def test_an_older_weather_answer_does_not_replace_a_stored_newer_one(spark, tmp_
     assert values(stored, "temp_max", "et0_mm") == [(10, None), (21, None)]
 
 
+def test_a_weather_load_can_leave_out_answers_that_earlier_runs_have_merged(spark, data):
+    bodies = {hours: json.dumps({"daily": {"time": [f"2026-03-0{hours + 1}"]}}) for hours in range(3)}
+    answers = [{"subject_id": "F", "fetched_at": at(hours=hours), "body": body} for hours, body in bodies.items()]
+    arrive(data, "external_fetches", answers)
+    loaded = weather_daily_load(spark, str(data), since=at(hours=1))
+    assert [day.day for day in values(loaded, "weather_date")] == [2, 3]
+
+
 def test_sealed_exports_verify_until_they_are_altered(spark, data, output, configure):
     sheet = 'timestamp,farm_id,remark\n2026-03-05,F," réglé, ""ok"" "\n'
     arrive(data, "landing_files", [{"folder": "audit_export", "file_text": sheet}])

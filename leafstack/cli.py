@@ -88,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("table", result, "read a stored table"),
         ("folders", session, "list the folders that make up a stored table"),
         ("compact", session, "merge the small files of a stored table, while no job writes to it"),
-        ("superseded", session, "list the folders that a stored table no longer needs"),
+        ("superseded", session, "list the folders that a stored table no longer needs, while no job writes to it"),
     ):
         stored = commands.add_parser(name, parents=[parent], help=purpose)
         stored.add_argument("output_dir")

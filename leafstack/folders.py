@@ -36,12 +36,20 @@ class Folder:
         finally:
             stream.close()
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme that Spark would assume for it."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`create_bytes` does."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. It is an error if the name is taken."""
         draft, final = (self._hadoop_path(self._root, part) for part in (f"_{uuid.uuid4().hex}", name))
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):

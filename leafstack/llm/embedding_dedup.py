@@ -128,6 +128,8 @@ def _tile_pairs(vectors: DataFrame, tile_rows: int) -> DataFrame:
     place = ["label", "length", "cell"]
     cells = stored(vectors.groupBy(place).agg(F.ceil(F.count("*") / tile_rows).alias("tiles")))
     tiled = vectors.join(cells, place).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+    # Without this shuffle all tiles of a crowded cell would be gathered where the join left them, in one task.
+    tiled = tiled.repartition(*place, "tile")
     tiles = tiled.groupBy(*place, "tile").agg(F.collect_list(F.struct("node", "copies", "embedding")).alias("rows"))
 
     ahead = [F.lit(list(step)) for step in product((-1, 0, 1), repeat=_GRID_AXES) if step >= (0,) * _GRID_AXES]

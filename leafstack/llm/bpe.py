@@ -8,7 +8,6 @@ which are merged independently of one another, all in step, and whose ids are th
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +19,7 @@ from tokenizers import Tokenizer
 
 from leafstack.llm.arrays import flat_values, list_column, offsets_of
 from leafstack.llm.corpus import texts_of
-from leafstack.llm.execution import Columns, map_batches, map_texts
+from leafstack.llm.execution import Columns, kept_in_worker, map_batches, map_texts
 from leafstack.llm.tokenizing import TOKENIZING_SLICE_BYTES, Encoder, read_tokenizer, remembering
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the code points from 256 on.
@@ -165,16 +164,10 @@ class _Decoder:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     return remembering(FragmentEncoder(definition), definition)
 
 
-@lru_cache(maxsize=1)
-def _decoder(definition: str) -> _Decoder:
-    return _Decoder(definition)
-
-
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id`` and ``ids``, equal to what the tokenizers library gives without adding special tokens.
 
@@ -185,7 +178,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     _parsed(definition)
 
     def encoded(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "ids": _encoder(definition)(batch["text"])}
+        return {"doc_id": batch["doc_id"], "ids": kept_in_worker(_encoder, definition)(batch["text"])}
 
     return map_texts(texts_of(docs), encoded, "doc_id long, ids array<int>", TOKENIZING_SLICE_BYTES)
 
@@ -200,7 +193,8 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     _parsed(definition)
 
     def decoded(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": _decoder(definition)(batch["ids"])}
+        texts = kept_in_worker(_Decoder, definition)(batch["ids"])
+        yield {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": texts}
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return map_batches(rows, decoded, "doc_id long, ids array<int>, text string")

@@ -3,9 +3,11 @@
 import io
 import threading
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipping = threading.Lock()
 
+_IDLE_TASKS = 3
+_kept: dict[tuple[Callable, str], Any] = {}
+_idle: Counter = Counter()
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the Python workers, once per application, and keep their batches small."""
@@ -46,6 +52,21 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
 
 
+def kept_in_worker[Built](build: Callable[[str], Built], definition: str) -> Built:
+    """``build(definition)``, which a Python worker keeps until it has run a few tasks without asking for it."""
+    if (build, definition) not in _kept:
+        _kept[build, definition] = build(definition)
+    _idle[build, definition] = 0
+    return _kept[build, definition]
+
+
+def _start_task() -> None:
+    _idle.update(_kept.keys())
+    for key in [key for key in _kept if _idle[key] > _IDLE_TASKS]:
+        del _kept[key], _idle[key]
+        pa.default_memory_pool().release_unused()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -88,7 +109,12 @@ def map_partitions(
     """``mapInArrow`` for a function that yields columns by name, which are cast to ``schema``."""
     prepare_workers(rows.sparkSession)
     make = batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(make, compute(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _start_task()
+        return map(make, compute(batches))
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:

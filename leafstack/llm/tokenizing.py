@@ -4,7 +4,6 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 
@@ -23,6 +22,7 @@ from leafstack.llm.arrays import (
     list_column,
     offsets_of,
 )
+from leafstack.llm.execution import kept_in_worker
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 
@@ -141,13 +141,12 @@ class _LibraryEncoder:
         return list_column(ids, np.append(0, ends)) if len(ends) == len(words) else self._one_by_one(words)
 
 
-@lru_cache(maxsize=1)
 def _library_encoder(definition: str) -> Encoder:
     return remembering(_LibraryEncoder(definition), definition)
 
 
 def document_ids(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The flat ids and offsets of whole texts by the tokenizers library, each followed by ``end_id``."""
-    encoded = _library_encoder(definition)(texts)
+    encoded = kept_in_worker(_library_encoder, definition)(texts)
     offsets = encoded.offsets.to_numpy()
     return np.insert(encoded.values.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))

@@ -29,6 +29,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join per-document findings to their documents. They grow with the corpus, so they are never broadcast."""
+    return docs.join(findings.hint("merge"), IDENTITY, how)
+
+
 class Corpus:
     """Documents whose other columns are set aside under neutral names, so that no working column can clash.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafstack.llm.arrays import SpanHashes, list_column, mix, offsets_of
-from leafstack.llm.corpus import IDENTITY, Corpus
+from leafstack.llm.corpus import IDENTITY, Corpus, with_findings
 from leafstack.llm.execution import Columns, map_batches, stored
 
 _PLACE = [*IDENTITY, "line_no"]
@@ -59,7 +59,7 @@ def remove_repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_near_lengt
     near = _near_repeats(_with_text(texts, _sharing_a_segment(lines)), max_edits)
     removed = copies.select(_PLACE).union(near).groupBy(IDENTITY).agg(F.collect_set("line_no").alias("removed"))
 
-    edited = corpus.rows.join(stored(removed), IDENTITY, "left").withColumn("lines", F.split("text", "\n"))
+    edited = with_findings(corpus.rows, stored(removed), "left").withColumn("lines", F.split("text", "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])")
     return corpus.restore(
         edited,
@@ -89,7 +89,7 @@ def _sharing_a_segment(lines: DataFrame) -> DataFrame:
 
 
 def _with_text(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    numbered = texts.join(suspects, IDENTITY).withColumn("lines", F.split("text", "\n"))
+    numbered = with_findings(texts, suspects).withColumn("lines", F.split("text", "\n"))
     line = F.btrim(F.get("lines", "line_no"), F.lit(_BLANKS)).alias("line")
     chosen = numbered.withColumn("line_no", F.explode("line_nos")).select(F.struct(*_PLACE).alias("place"), line)
     return stored(chosen.distinct().withColumn("line_id", F.monotonically_increasing_id()))

@@ -19,7 +19,9 @@ from leafstack.llm.execution import Columns, batch_maker, map_texts, shuffle_par
 _OPEN, _STAND_IN, _DROPPED, COPY, CLASH = range(5)
 
 _TEXT_BYTES_PER_BUCKET = 8 * 1024**2
-_RECORDS_PER_FOLD = 1_000_000
+_RECORDS_PER_FOLD = 1_500_000
+_PACKED = "bucket long, records binary"
+_TALLY = np.dtype([("variant", "<u8"), ("count", "<u4")])
 
 
 def record_type(*payload: tuple[str, str]) -> np.dtype:
@@ -55,12 +57,8 @@ def collisions(
         records["key"] = keys.astype(np.uint32)
         # Settled records need meet no others. They stay together and go to any one bucket.
         route = np.where(records["state"] >= COPY, keys.sum(), keys >> np.uint64(32))
-        bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        order = order[records["state"][order] != _DROPPED]
-        firsts = np.flatnonzero(changes(bucket[order]))
-        packed = binary_column(records.take(order), np.append(firsts, len(order)))
-        return {"bucket": bucket[order[firsts]], "records": packed}
+        needed = records["state"] != _DROPPED
+        return _packed(records.compress(needed), route[needed], buckets)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = np.empty(0, dtype)
@@ -72,10 +70,39 @@ def collisions(
             yield make(report(np.concatenate([part.compress(part["state"] >= COPY) for part in (records, judged)])))
 
     # What a slice settles depends on its rows. In a fixed order, a retried task writes the same shuffle blocks.
-    packed = map_texts(texts.sortWithinPartitions(*IDENTITY), pack, "bucket long, records binary")
+    packed = map_texts(texts.sortWithinPartitions(*IDENTITY), pack, _PACKED)
     return packed.groupBy("bucket").applyInArrow(fold, schema)
 
 
+def clashes_per_variant(
+    texts: DataFrame, emit: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], dtype: np.dtype
+) -> DataFrame:
+    """Each ``variant`` with the number of its records that :func:`collisions` reports. Partial counts stay packed."""
+    buckets = bucket_count(texts)
+
+    def tally(records: np.ndarray) -> Columns:
+        variants, counts = np.unique(records["variant"], return_counts=True)
+        return _packed(np.rec.fromarrays([variants, counts], _TALLY), variants, buckets)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        tallies = flat_bytes(bucket["records"].combine_chunks())[0].view(_TALLY)
+        variants, place = np.unique(tallies["variant"], return_inverse=True)
+        totals = np.bincount(place, tallies["count"]).astype(np.int64)
+        return pa.table({"variant": variants.view(np.int64), "clashes": totals})
+
+    partial = collisions(texts, emit, tally, _PACKED, dtype=dtype, buckets=buckets)
+    return partial.groupBy("bucket").applyInArrow(add_up, "variant long, clashes long")
+
+
+def _packed(records: np.ndarray, route: np.ndarray, buckets: int) -> Columns:
+    """One row per bucket. Records keep their order, in which those of one document compress well."""
+    bucket = (route % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    firsts = np.flatnonzero(changes(bucket[order]))
+    offsets = np.append(firsts, len(order))
+    return {"bucket": bucket[order[firsts]], "records": binary_column(records.take(order), offsets)}
+
+
 def _in_portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
     portion = []
     for batch in batches:

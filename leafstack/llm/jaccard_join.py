@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from leafstack.llm import jaccard_tiles
 from leafstack.llm.arrays import SpanHashes, Words, changes, expand, flat_bytes, list_column, offsets_of, owners
-from leafstack.llm.collisions import bucket_count, collisions, record_type
+from leafstack.llm.collisions import clashes_per_variant, record_type
 from leafstack.llm.components import connected_components, smallest_reachable
-from leafstack.llm.corpus import IDENTITY, Corpus
+from leafstack.llm.corpus import IDENTITY, Corpus, with_findings
 from leafstack.llm.execution import Columns, map_batches, map_texts, stored
 
 _DIGEST = ["digest", "digest_rest"]
@@ -58,7 +58,7 @@ def keep_one_per_group(docs: DataFrame, *, words: int = 5, threshold: float = 0.
     """
     corpus = Corpus(docs)
     later = stored(_groups(corpus.texts(), words, threshold).where("component_id < doc_id").select(IDENTITY))
-    named = corpus.rows.where("doc_id IS NOT NULL").join(later, IDENTITY, "anti").dropDuplicates(IDENTITY)
+    named = with_findings(corpus.rows.where("doc_id IS NOT NULL"), later, "anti").dropDuplicates(IDENTITY)
     return corpus.restore(named.unionByName(corpus.rows.where("doc_id IS NULL")))
 
 
@@ -132,12 +132,7 @@ def _sharing_enough(texts: DataFrame, sets: DataFrame, width: int, threshold: Fr
         records["variant"] = digests[0].view(np.uint64)[owners(offsets)]
         return shingles, records
 
-    def count(records: np.ndarray) -> Columns:
-        digests, counts = np.unique(records["variant"], return_counts=True)
-        return {"digest": digests.view(np.int64), "shared": counts}
-
-    shared = collisions(texts, emit, count, "digest long, shared long", dtype=_RECORD, buckets=bucket_count(texts))
-    counted = sets.join(shared.groupBy("digest").agg(F.sum("shared").alias("shared")), "digest")
+    counted = sets.join(clashes_per_variant(texts, emit, _RECORD).toDF("digest", "shared"), "digest")
     return stored(counted.where(f"shared * {threshold.denominator} >= size * {threshold.numerator}").select(IDENTITY))
 
 
@@ -151,7 +146,7 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Frac
         shingles, offsets, _ = _shingle_sets(batch["text"], width)
         return {"doc_id": batch["doc_id"], "tokens": list_column(shingles.view(np.int64), offsets)}
 
-    suspects = texts.join(_sharing_enough(texts, sets, width, threshold), IDENTITY, "semi").dropDuplicates(IDENTITY)
+    suspects = with_findings(texts, _sharing_enough(texts, sets, width, threshold), "semi").dropDuplicates(IDENTITY)
     whole = map_texts(suspects, shingled, "doc_id long, tokens array<long>")
     whole = stored(whole.selectExpr("*", "monotonically_increasing_id() AS set_id", "bigint(size(tokens)) AS size"))
     uses = whole.select("set_id", F.explode("tokens").alias("token"))
@@ -237,6 +232,8 @@ def _links(sets: DataFrame, threshold: Fraction, *, spanning: bool) -> DataFrame
     # The most typical set comes first, so that the others derive their answers from it.
     entry = F.struct("typical", "set_id", "doc_id", "size", "tokens")
     chunks = members.join(sizes, "family").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")))
+    # Without this shuffle all chunks of a large family would be gathered where the join left them, in one task.
+    chunks = chunks.repartition("family", "chunk")
     chunks = chunks.groupBy("family", "chunk").agg(F.sort_array(F.collect_list(entry), asc=False))
     for side in ("probing", "indexed"):
         numbers = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))

@@ -29,7 +29,7 @@ from leafstack.llm.arrays import (
     window_starts,
 )
 from leafstack.llm.collisions import COPY, bucket_count, collisions, record_type
-from leafstack.llm.corpus import IDENTITY, Corpus
+from leafstack.llm.corpus import IDENTITY, Corpus, with_findings
 from leafstack.llm.execution import slice_bounds, stored
 from leafstack.llm.recompression import MAX_WINDOW, window_anchors
 
@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
 
     passages = collisions(texts, lambda batch: _passages(batch, window), _findings, _FINDING, **settings)
     passages = stored(passages.groupBy(IDENTITY).agg(repeated.alias("spans"), unsure.alias("unsure")))
-    doubtful = texts.join(passages.where("size(unsure) > 0").drop("spans"), IDENTITY)
+    doubtful = with_findings(texts, passages.where("size(unsure) > 0").drop("spans"))
     windows = collisions(doubtful, lambda batch: _unsure_windows(batch, window), _findings, _FINDING, **settings)
     windows = windows.where("repeated").groupBy(IDENTITY).agg(repeated.alias("spans"))
     found = windows.unionByName(passages.where("size(spans) > 0").drop("unsure"))
@@ -67,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_without(text[rows], spans[rows], window) for rows in slice_bounds(text)])
 
-    edited = corpus.rows.join(found, IDENTITY, "left").withColumn("cut", cut("text", "spans"))
+    edited = with_findings(corpus.rows, found, "left").withColumn("cut", cut("text", "spans"))
     return corpus.restore(edited, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")})
 
 

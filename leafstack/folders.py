@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """The few file operations that the DataFrame API does not offer. None of them removes anything."""
+    """The few file operations that the DataFrame API does not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -36,6 +36,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Remove the folder with its content. Only ever for a folder that the same run has made."""
+        self._files.delete(self._root, True)
+
     def uri(self) -> str:
         """The folder's full address, with the scheme that Spark would assume for it."""
         return self._files.makeQualified(self._root).toUri().toString()

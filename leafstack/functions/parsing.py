@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"r'\A[+-]?(\d+\.?\d*|\.\d+)\z'"
-# Very large and very small JSON numbers print with an exponent, always in the form 1.5E-7.
-_JSON_NUMBER = r"r'\A[+-]?(\d+\.?\d*|\.\d+|\d\.\d+E-?\d+)\z'"
+# JSON numbers print with an exponent only from 1.0E7 up and below 0.001. Any other exponent was quoted text.
+_JSON_NUMBER = r"r'\A[+-]?(\d+\.?\d*|\.\d+|[1-9]\.\d+E(-[4-9]|[7-9]|-?[1-9]\d+))\z'"
 _ISO_DATE = r"r'\A\d{4}-\d\d-\d\d\z'"
 _ISO_TIME = r"r'\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z'"
 _ZONE_AFTER_MINUTES = r"r'\A(.{16})(?=[Z+-])'"

@@ -2,63 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafstack.functions.basics import ColumnOrName
-from leafstack.operators.evaluation import estimated_bytes, materialised
-from leafstack.operators.picking import current_time
-
-SALTS_SETTING = "spark.leafstack.join.salts"
+from leafstack.operators.evaluation import estimated_bytes
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: ColumnOrName, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, how: str = "left") -> DataFrame:
     """Attach the columns of ``table`` to the rows that match it in ``on``. Null keys match nothing.
 
-    ``table`` is broadcast when its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the
-    join is salted by ``spread_by``, a column that varies within a key, so a hot key goes to many tasks and
-    adaptive execution can split those further. The salt is a hash, so a retried task repeats it exactly.
+    ``table`` is broadcast when its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, adaptive
+    execution splits the hot keys and copies only their part of ``table``. It can do so only if both sides are
+    shuffled for the join itself, which the wrapped key ensures even when ``table`` is grouped by that key.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salts = int(rows.sparkSession.conf.get(SALTS_SETTING, "16"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    key = F.struct(*on)
+    keyed = table.dropna(subset=list(on)).withColumn("_key", key).drop(*on)
+    joined = rows.withColumn("_key", key).join(keyed, "_key", how)
+    return joined.select(*on, *joined.drop("_key", *on).columns)
 
 
-def group_lookup(rows: DataFrame, groups: DataFrame, on: Sequence[str], *, spread_by: str) -> DataFrame:
+def group_lookup(rows: DataFrame, groups: DataFrame, on: Sequence[str]) -> DataFrame:
     """Like :func:`lookup`, for per-group aggregates: a null key is a group and matches itself."""
     key = F.struct(*on)
-    keyed = groups.withColumn("_group", key).drop(*on)
-    return lookup(rows.withColumn("_group", key), keyed, ["_group"], spread_by=spread_by).drop("_group")
+    return lookup(rows.withColumn("_group", key), groups.withColumn("_group", key).drop(*on), ["_group"]).drop("_group")
 
 
 def as_of_lookup(rows: DataFrame, time: str, history: DataFrame, history_time: str, key: str, name: str) -> DataFrame:
     """Add the struct ``name``: the key's latest ``history`` row at or before each row's time, however old.
 
-    ``history`` is a slow series with a few rows per key and hour at most. Every hour gets the entries in force
-    during it, which turns the search into an equi-join; ``rows`` is never sorted or grouped by key.
+    ``history`` is a slow series. A row looks among its key's entries of the same day, and failing that among the
+    last entries of all its days. Both are equi-joins to fewer rows than ``history`` has, whatever time it spans,
+    and ``rows`` is never sorted or grouped by key.
     """
-    last_hour = F.date_trunc("hour", F.lit(current_time(history, history_time)))
-    replaced_at = F.lead(history_time).over(Window.partitionBy(key).orderBy(history_time))
-    hours = F.sequence(
-        F.date_trunc("hour", history_time), F.coalesce(replaced_at, last_hour), F.expr("INTERVAL 1 HOUR")
-    )
     entry = F.struct(history_time, *(other for other in history.columns if other not in (key, history_time)))
-    # Stored first, because a size estimate cannot foresee how many hours an entry stays in force.
-    in_force = materialised(
-        history.select(key, entry.alias("_entry"), hours.alias("_hours"))
-        .withColumn("_hour", F.explode("_hours"))
-        .groupBy(key, "_hour")
-        .agg(F.collect_list("_entry").alias("_entries"))
-    )
-    probes = rows.withColumn("_hour", F.least(F.date_trunc("hour", time), last_hour))
-    latest = F.expr(f"array_max(filter(_entries, entry -> entry.{history_time} <= {time}))")
-    return lookup(probes, in_force, [key, "_hour"], spread_by=time).withColumn(name, latest).drop("_hour", "_entries")
+    days = history.groupBy(key, F.to_date(history_time).alias("_day")).agg(F.collect_list(entry).alias("_that_day"))
+    day_ends = days.groupBy(key).agg(F.collect_list(F.array_max("_that_day")).alias("_day_ends"))
+    found = lookup(lookup(rows.withColumn("_day", F.to_date(time)), days, [key, "_day"]), day_ends, [key])
+    searched = ["_that_day", "_day_ends"]
+    latest = (F.expr(f"array_max(filter({entries}, entry -> entry.{history_time} <= {time}))") for entries in searched)
+    return found.withColumn(name, F.coalesce(*latest)).drop("_day", *searched)

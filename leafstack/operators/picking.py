@@ -1,5 +1,6 @@
 """Choosing rows: one per key, the top of a ranking, or the most recent stretch of time."""
 
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -41,12 +42,20 @@ def from_time(rows: DataFrame, time: str, since: datetime | None) -> DataFrame:
 def current_time(rows: DataFrame, time: str, as_of: datetime | None = None) -> datetime:
     """What a job takes for "now": ``as_of`` (UTC if it has no zone), or else the latest time in the data.
 
-    As a plain value it reaches the file scan as a constant, so time filters skip whole row groups.
+    As a plain value it reaches the file scan as a constant, so time filters skip whole row groups. Of a table
+    that is partitioned by the ``year_month`` of ``time``, only the newest month with such rows is read.
     """
     if as_of is not None:
         return _in_utc(as_of)
-    micros = rows.selectExpr(f"unix_micros(max({time}))").first()[0]
-    return _EPOCH + timedelta(microseconds=micros or 0)
+    latest = (part.selectExpr(f"unix_micros(max({time}))").first()[0] for part in newest_months_first(rows))
+    return _EPOCH + timedelta(microseconds=next((micros for micros in latest if micros is not None), 0))
+
+
+def newest_months_first(rows: DataFrame) -> list[DataFrame]:
+    """The rows of each ``year_month`` folder, going by the file names alone; all rows if there are no such folders."""
+    files = rows.inputFiles() if "year_month" in rows.columns else []
+    months = {int(found[1]) for path in files if (found := re.search(r"/year_month=(\d+)/", path))}
+    return [rows.where(F.col("year_month") == month) for month in sorted(months, reverse=True)] or [rows]
 
 
 def within_last(rows: DataFrame, time: str, span: timedelta, now: datetime, *, closed: bool = False) -> DataFrame:

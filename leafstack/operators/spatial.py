@@ -32,7 +32,7 @@ def _cube(edge_km: float, shift: str = "array(0, 0, 0)") -> Column:
     return F.expr(f"array({', '.join(steps)})")
 
 
-def within_distance(places: DataFrame, sites: DataFrame, radius_km: float, *, spread_by: str) -> DataFrame:
+def within_distance(places: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """Pair each place with the sites at most ``radius_km`` away, and add ``distance_km``.
 
     Both sides have ``latitude`` and ``longitude``; the result keeps those of the site. Only sites in a place's
@@ -45,7 +45,7 @@ def within_distance(places: DataFrame, sites: DataFrame, radius_km: float, *, sp
         {"latitude": "_latitude", "longitude": "_longitude"}
     )
     return (
-        lookup(located, reach.drop("_shift"), ["_cube"], spread_by=spread_by, how="inner")
+        lookup(located, reach.drop("_shift"), ["_cube"], how="inner")
         .withColumn("distance_km", distance_km("_latitude", "_longitude", "latitude", "longitude"))
         .where(F.col("distance_km") <= radius_km)
         .drop("_cube", "_latitude", "_longitude")

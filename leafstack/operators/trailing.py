@@ -19,18 +19,14 @@ from leafstack.operators.scans import SO_FAR
 from leafstack.operators.series import Ordering, Series
 
 
-def _just_over(seconds: int) -> str:
-    return f"INTERVAL '{seconds}.000001' SECOND"
-
-
 class TrailingMeans:
     """A scan: for each name in ``spans``, the mean ``value`` from that many seconds back up to the row itself.
 
-    Both ends are included and nulls are skipped. The first order column of the series must be a timestamp.
+    The far end is included if ``closed``. Nulls are skipped. The series' first order column must be a timestamp.
     """
 
-    def __init__(self, value: str, spans: Mapping[str, int]):
-        self._spans = spans
+    def __init__(self, value: str, spans: Mapping[str, int], *, closed: bool = True):
+        self._spans, self._closed = spans, closed
         self._exits = {f"_exit_{seconds}": seconds for seconds in sorted(spans.values())}
         self._parts = {
             "_usual": f"if(abs({value}) < 1e6, {value}, 0)",
@@ -38,6 +34,10 @@ class TrailingMeans:
             "_counted": f"bigint({value} IS NOT NULL)",
         }
 
+    def _expiry(self, seconds: int) -> str:
+        """The age at which a reading no longer counts."""
+        return f"INTERVAL '{seconds}.{int(self._closed):06d}' SECOND"
+
     def inputs(self) -> dict[str, str]:
         """What each row adds to the sums and to the count."""
         return self._parts
@@ -47,7 +47,7 @@ class TrailingMeans:
         by_time = Ordering(window.partition, window.order[:1])
 
         def within(part: str, seconds: int) -> str:
-            expired = f"{by_time} RANGE BETWEEN UNBOUNDED PRECEDING AND {_just_over(seconds)} PRECEDING"
+            expired = f"{by_time} RANGE BETWEEN UNBOUNDED PRECEDING AND {self._expiry(seconds)} PRECEDING"
             return f"(sum({part}) OVER ({window} {SO_FAR}) - coalesce(sum({part}) OVER ({expired}), 0))"
 
         def mean(seconds: int) -> str:
@@ -62,7 +62,7 @@ class TrailingMeans:
         # Nulls of the right types, which sort before every row of the same instant.
         foremost = [f"if(false, {column}, NULL)" for column in tie_breaks]
         for name, seconds in self._exits.items():
-            blocks = series.locate(blocks, name, [f"{time} + {_just_over(seconds)}", *foremost])
+            blocks = series.locate(blocks, name, [f"{time} + {self._expiry(seconds)}", *foremost])
 
         route = [*series.keys, "_block", *self._exits]
         totals = sums(**{part: part for part in self._parts})

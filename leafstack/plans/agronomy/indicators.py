@@ -60,7 +60,7 @@ def canopy_and_roots(telemetry: DataFrame, recipes: DataFrame) -> DataFrame:
         microbes_per_ml=agronomy.microbial_density(*map(F.col, ("water_temp", "water_ph", "water_recycled_rate"))),
     )
     targets = recipe_in_force(recipes).select(*CROP, "target_ec")
-    return lookup(telemetry, targets, CROP, spread_by="record_id").select("record_id", *estimates)
+    return lookup(telemetry, targets, CROP).select("record_id", *estimates)
 
 
 @job

@@ -6,12 +6,13 @@ later change, so changes can be applied again, or out of order, without altering
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leafstack.functions.basics import named
 from leafstack.functions.parsing import json_as
 from leafstack.jobs import job
+from leafstack.operators.evaluation import materialised
 from leafstack.operators.picking import from_time
 from leafstack.plans.agronomy.recipes import newest_recipe_per_id
 from leafstack.sinks.output import Output
@@ -20,6 +21,7 @@ from leafstack.sources.schemas import column_types
 from leafstack.sources.tables import read_dropped_files, read_table
 
 STORE = "recipe_store"
+CHANGE_LOG = "recipe_changes"
 
 # The fields that a change may give, and what a new recipe starts with.
 NEW_RECIPE = {
@@ -89,6 +91,42 @@ def current_store(output: Output, recipes: DataFrame) -> DataFrame:
     return table.read() if table.exists() else initial_store(recipes)
 
 
+def update_store(output: Output, store: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply the changes that the change log does not hold yet, log them, and return the store."""
+    log, table = output.table(CHANGE_LOG), output.table(STORE)
+    if log.exists():
+        changes = changes.join(log.read(), ["recipe_id", "stamp"], "anti")
+    no_changes = store.limit(0).select("recipe_id", *NEW_RECIPE, "optimized_at")
+    changes = materialised(no_changes.unionByName(changes, allowMissingColumns=True))
+    if not (log.exists() and changes.isEmpty()):
+        table.replace(apply_changes(store, changes))
+        log.append(changes)
+    return table.read()
+
+
+def recipe_periods(recipes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each state that a recipe has been in, from ``updated_at`` up to ``replaced_at``. Null is an open end."""
+    in_turn = Window.partitionBy("recipe_id").orderBy("stamp")
+    is_new = ~F.max(F.isnull("stamp")).over(in_turn)
+    fields = {
+        field: F.coalesce(F.last(field, True).over(in_turn), F.when(is_new, start))
+        for field, start in NEW_RECIPE.items()
+    }
+    states = initial_store(recipes).select("recipe_id", *NEW_RECIPE).unionByName(changes, allowMissingColumns=True)
+    period = named(updated_at="stamp.at", replaced_at=F.lead("stamp.at").over(in_turn))
+    return states.select("recipe_id", *named(**fields), *period)
+
+
+def recipes_as_changed(output: Output, recipes: DataFrame) -> DataFrame:
+    """The recipe table with all that files and the optimiser have changed or inserted in an output folder's store."""
+    if not output.table(STORE).exists():
+        return recipes
+    given = (f"if({field}_stamp IS NULL AND original, NULL, {field}) AS new_{field}" for field in NEW_RECIPE)
+    changed = recipes.join(output.table(STORE).read().selectExpr("recipe_id", *given), "recipe_id", "full")
+    overlaid = changed.withColumns({field: F.coalesce(f"new_{field}", field) for field in NEW_RECIPE})
+    return overlaid.select(recipes.columns).fillna({"recipe_row_id": 0, "recipe_version": 0, "is_active": 1})
+
+
 @job
 def recipe_file_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: datetime | None = None
@@ -97,6 +135,6 @@ def recipe_file_upsert(
     output = Output(spark, output_dir)
     before = current_store(output, read_table(spark, data_dir, "plant_recipes"))
     files = from_time(read_dropped_files(spark, data_dir, "recipes"), "landed_at", since)
-    after = output.store(STORE, apply_changes(before, file_changes(files)))
+    after = update_store(output, before, file_changes(files))
     kind = "CASE WHEN NOT original THEN 'INSERTED' WHEN updated_at IS NOT NULL THEN 'UPDATED' ELSE 'KEPT' END"
     return after.selectExpr("recipe_id", *NEW_RECIPE, f"{kind} AS change_kind", "updated_at")

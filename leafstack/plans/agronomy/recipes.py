@@ -88,7 +88,7 @@ def recommendations(telemetry: DataFrame, recipes: DataFrame) -> DataFrame:
     ranges = ", ".join(f"'{name}', {', '.join(columns)}" for name, columns in _ADVISED_RANGES.items())
     valid = telemetry.where("data_integrity_flag = 0")
     return (
-        lookup(valid, recipe_in_force(recipes), CROP, spread_by="record_id", how="inner")
+        lookup(valid, recipe_in_force(recipes), CROP, how="inner")
         .selectExpr("*", f"stack({len(_ADVISED_RANGES)}, {ranges}) AS (parameter, value, low, high)")
         .where("value < low OR value > high")
         .selectExpr(
@@ -112,7 +112,7 @@ def temperature_efficiency(telemetry: DataFrame, sensors: DataFrame, recipes: Da
     )
     registered = per_sensor.join(sensors.selectExpr("sensor_id", "farm_id", "cultivar AS species_variety"), "sensor_id")
     return (
-        lookup(registered, newest_recipe_per_crop(recipes), CROP, spread_by="sensor_id", how="inner")
+        lookup(registered, newest_recipe_per_crop(recipes), CROP, how="inner")
         .groupBy("farm_id", "recipe_row_id", "recipe_id")
         .agg(
             *named(
@@ -131,6 +131,15 @@ def current_recipe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog(read_table(spark, data_dir, "plant_recipes"))
 
 
+@job
+def recipe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active recipes of each growth stage ranked by score, with the number of recipes that their author has."""
+    by_score = Window.partitionBy("growth_stage").orderBy(F.desc_nulls_last("optimization_score"))
+    places = named(score_rank=F.rank().over(by_score), author_recipes=F.count("*").over(Window.partitionBy("author")))
+    recipes = active_recipes(read_table(spark, data_dir, "plant_recipes"))
+    return recipes.select("recipe_id", *CROP, "author", "optimization_score", *places)
+
+
 @job
 def recipe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variety's initial recipes against its optimised ones, beside its reported plant health."""

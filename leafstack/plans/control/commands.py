@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leafstack.functions.basics import named, seconds_between
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
+from leafstack.operators.picking import last_per_key
 from leafstack.operators.scans import Running, last_known, total
 from leafstack.operators.series import Series
 from leafstack.sinks.output import Output
@@ -74,9 +75,13 @@ def command_envelopes(commands: DataFrame) -> DataFrame:
 
 
 def recovery_rates(telemetry: DataFrame) -> DataFrame:
-    """Per farm and action, how often the breach was gone in the module's next report that could show it."""
+    """Per farm and action, how often the breach was gone in the module's next report that could show it.
+
+    Of the reports of one module and instant only the last inserted counts, so a resend is not a follow-up.
+    """
     states = {sign.code: sign.condition for sign in VITAL_SIGNS}
-    reports = telemetry.where("module_id IS NOT NULL").select(*_MODULE, "event_ts", "record_id", *named(**states))
+    sent = telemetry.where("module_id IS NOT NULL").select(*_MODULE, "event_ts", "record_id", *named(**states))
+    reports = last_per_key(sent, [*_MODULE, "event_ts"], ["record_id"])
     earlier = {
         f"before_{code}": last_known(f"if({code} IS NULL, NULL, struct({code} AS breached, event_ts))")
         for code in states

@@ -21,6 +21,7 @@ from leafstack.functions.basics import named
 from leafstack.jobs import job
 from leafstack.operators.joins import lookup
 from leafstack.operators.picking import current_time, within_last
+from leafstack.plans.agronomy.recipe_store import recipes_as_changed
 from leafstack.plans.agronomy.recipes import CROP, recipe_in_force
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
@@ -67,7 +68,7 @@ def zone_demands(telemetry: DataFrame, recipes: DataFrame, now: datetime) -> Dat
     by_evening = F.coalesce("heat", F.col("age") * daily_heat) + F.col("day") * daily_heat
     plant_gain = agronomy.gompertz_biomass(by_evening) - agronomy.gompertz_biomass(by_evening - daily_heat)
     return (
-        lookup(trays, targets, CROP, spread_by="module_id")
+        lookup(trays, targets, CROP)
         .fillna(_ASSUMED)
         .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
         .withColumns({"kc": agronomy.crop_coefficient(F.expr("bigint(age) + day")), "plant_gain": plant_gain})
@@ -134,10 +135,12 @@ def weekly_control_schedule(
     supply = {name: resource.allowance for name, resource in RESOURCES.items()} | dict(allowances or {})
     telemetry = read_table(spark, data_dir, "telemetry")
     now = current_time(telemetry, "event_ts", as_of)
-    schedule = best_schedule(zone_demands(telemetry, read_table(spark, data_dir, "plant_recipes"), now), supply)
+    output = Output(spark, output_dir)
+    recipes = recipes_as_changed(output, read_table(spark, data_dir, "plant_recipes"))
+    schedule = best_schedule(zone_demands(telemetry, recipes, now), supply)
     dated = schedule.withColumn("planned_on", F.lit(now.date())).selectExpr(
         "farm_id", "zone_id", "date_add(planned_on, day) AS plan_date", "* EXCEPT (farm_id, zone_id, day)"
     )
-    table = Output(spark, output_dir).table("control_schedules", partition_by="planned_on")
+    table = output.table("control_schedules", partition_by="planned_on")
     table.replace_partitions(dated, also=[now.date()])
     return table.read([now.date()])

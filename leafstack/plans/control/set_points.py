@@ -13,7 +13,7 @@ from leafstack.functions.basics import named
 from leafstack.jobs import job
 from leafstack.operators.least_squares import fit_least_squares
 from leafstack.operators.picking import current_time, within_last
-from leafstack.plans.agronomy.recipe_store import STORE, apply_changes, current_store
+from leafstack.plans.agronomy.recipe_store import current_store, update_store
 from leafstack.plans.agronomy.studies import batch_yields
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table, small_frame
@@ -92,7 +92,7 @@ def _apply_optimum(output: Output, store: DataFrame, recipe_id: str, optimum: di
         "ec_target AS target_ec",
         "dli_target AS target_dli",
     )
-    output.table(STORE).replace(apply_changes(store, change))
+    update_store(output, store, change)
     output.table("recipe_optimizations").append(entry)
 
 

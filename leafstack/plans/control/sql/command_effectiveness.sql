@@ -4,7 +4,7 @@ WITH states AS (
         unnest(['INJECT_N_SOLUTION', 'ACTIVATE_MISTING', 'INCREASE_VENTILATION']) AS action,
         unnest([10 * nutrient_n_total < 9 * ref_n_target, vapor_pressure_deficit > 1.5, vapor_pressure_deficit < 0.4])
             AS breached
-    FROM telemetry
+    FROM (FROM telemetry QUALIFY record_id = max(record_id) OVER (PARTITION BY farm_id, module_id, event_ts))
     WHERE module_id IS NOT NULL
 ),
 followed AS (

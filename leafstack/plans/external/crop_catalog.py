@@ -39,7 +39,7 @@ def crop_entries(answers: DataFrame) -> DataFrame:
 def with_peer_counts(crops: DataFrame) -> DataFrame:
     """Add ``crops_alike``, the number of crops that are equally suited to indoor growing."""
     peers = crops.groupBy("suitability").agg(F.count("*").alias("crops_alike"))
-    return group_lookup(crops, peers, ["suitability"], spread_by="crop_id")
+    return group_lookup(crops, peers, ["suitability"])
 
 
 @job

@@ -80,7 +80,7 @@ def water_needs(telemetry: DataFrame, answers: DataFrame) -> DataFrame:
         .agg(F.max("days_since_planting").alias("age_days"))
         .withColumn("kc", crop_coefficient(F.col("age_days")))
     )
-    return lookup(batch_days, evapotranspiration, ["farm_id", "report_date"], spread_by="batch_id").selectExpr(
+    return lookup(batch_days, evapotranspiration, ["farm_id", "report_date"]).selectExpr(
         *batch_days.columns, "et0_mm", "kc * et0_mm AS water_need_mm"
     )
 

@@ -87,7 +87,7 @@ def smoothed_prices(quotes: DataFrame) -> DataFrame:
             sources="count(*)", gate_alert="count(*) < 3 OR round(stddev_pop(price), 9) > round(0.15 * avg(price), 9)"
         )
     )
-    return lookup(described, days, ["product_code", "price_date"], spread_by="market_place").selectExpr(
+    return lookup(described, days, ["product_code", "price_date"]).selectExpr(
         "product_code",
         "market_place",
         "price_date",

@@ -38,7 +38,7 @@ def with_place_and_weather(telemetry: DataFrame, sensors: DataFrame, weather: Da
     on_the_hour = F.max(F.expr("if(observed_at = date_trunc('hour', observed_at), struct(observed_at, temp_c), NULL)"))
     history = outdoors.withColumn("hourly", on_the_hour.over(Window.partitionBy("location_id").orderBy("observed_at")))
 
-    placed = lookup(telemetry, registry, ["sensor_hardware_id"], spread_by="record_id")
+    placed = lookup(telemetry, registry, ["sensor_hardware_id"])
     return as_of_lookup(placed, "event_ts", history, "observed_at", "location_id", "outside").selectExpr(
         "record_id",
         "if(registered IS NULL, 'PARTIAL_UNKNOWN_DEVICE', 'FULL') AS enrichment_status",
@@ -63,13 +63,13 @@ def farm_positions(sensors: DataFrame) -> DataFrame:
 
 def _observed_near(farms: DataFrame, observations: DataFrame, radius_km: float) -> DataFrame:
     """Per farm and time, the nearest observation in reach and the distance-weighted mean of all of them."""
-    pairs = within_distance(farms, observations.select(*_SITE).distinct(), radius_km, spread_by="farm_id")
+    pairs = within_distance(farms, observations.select(*_SITE).distinct(), radius_km)
     figures = named(
         nearest="min(struct(distance_km, location_id, temp_c))",
         blend="try_divide(sum(try_divide(temp_c, distance_km)), sum(try_divide(1, distance_km)))",
         in_reach="int(count(*))",
     )
-    observed = lookup(pairs, observations, _SITE, spread_by="farm_id", how="inner")
+    observed = lookup(pairs, observations, _SITE, how="inner")
     return observed.groupBy("farm_id", "observed_at").agg(*figures)
 
 

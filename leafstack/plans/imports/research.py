@@ -98,7 +98,7 @@ def trial_summaries(plant_files: DataFrame, setup_files: DataFrame) -> DataFrame
         .groupBy("container")
         .agg(F.expr("min_by(struct(bay, res_design), struct(file_id, line_no)) AS setup"))
     )
-    return lookup(trials, setups, ["container"], spread_by="crop").select(*trials.columns, "setup.*")
+    return lookup(trials, setups, ["container"]).select(*trials.columns, "setup.*")
 
 
 @job

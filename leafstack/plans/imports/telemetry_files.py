@@ -77,12 +77,11 @@ def telemetry_csv_import(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     files = read_dropped_files(spark, data_dir, "telemetry_csv")
     rows = exported_telemetry(files).withColumn("year_month", F.coalesce(year_month("event_ts"), F.lit(0)))
-    stored = Output(spark, output_dir).store("imported_telemetry", rows, partition_by="year_month")
     lines = files.select(F.explode(non_empty_lines("file_text")))
-    lines_read, rows_written = run_together(spark, [lines.count, stored.count])
-    if rows_written != lines_read:
-        raise RuntimeError(f"Read {lines_read} lines but wrote {rows_written} rows.")
-    return stored.drop("year_month")
+    lines_read, rows_made = run_together(spark, [lines.count, rows.count])
+    if rows_made != lines_read:
+        raise RuntimeError(f"Read {lines_read} lines but made {rows_made} rows; the table is left as it was.")
+    return Output(spark, output_dir).store("imported_telemetry", rows, partition_by="year_month").drop("year_month")
 
 
 def _one_line(text: str) -> Column:
@@ -172,5 +171,4 @@ def archive_records(files: DataFrame) -> DataFrame:
 def climate_archive_prepare(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Reshape the research climate archive into telemetry records and export them as JSON lines."""
     records = archive_records(read_dropped_files(spark, data_dir, "climate_archive"))
-    Output(spark, output_dir).table("climate_archive_records", file_format="json").replace(records)
-    return records.drop("lineage_id")
+    return Output(spark, output_dir).export("climate_archive_records", records, "json").drop("lineage_id")

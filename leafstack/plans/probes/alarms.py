@@ -76,7 +76,7 @@ def sustained_breaches(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         .withColumn("sensor_type", F.get(F.lit(list(numbers)), "sensor_type"))
     )
     breach = " OR ".join(f"(sensor_type = '{kind}' AND {rule.condition})" for kind, rule in BREACH_RULES.items())
-    judged = lookup(measured, sensors.select("sensor_id", "target_value"), ["sensor_id"], spread_by="event_ts")
+    judged = lookup(measured, sensors.select("sensor_id", "target_value"), ["sensor_id"])
     judged = judged.withColumn("breaching", F.expr(f"({breach}) IS TRUE"))
 
     last_breach = highest("if(breaching, event_ts, NULL)")

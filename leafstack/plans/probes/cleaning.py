@@ -32,8 +32,8 @@ def with_violations(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each distinct reading with the list of range, clock and registry rules that it breaks."""
     probes = sensors.selectExpr("sensor_id", "true AS known_sensor")
     farms = sensors.selectExpr("farm_id", "true AS known_farm").distinct()
-    checked = lookup(readings.distinct(), probes, ["sensor_id"], spread_by="reading_id")
-    checked = lookup(checked, farms, ["farm_id"], spread_by="reading_id")
+    checked = lookup(readings.distinct(), probes, ["sensor_id"])
+    checked = lookup(checked, farms, ["farm_id"])
     rules = {
         "MISSING_VALUE": "reading_value IS NULL",
         "OUT_OF_RANGE": " OR ".join(
@@ -65,7 +65,7 @@ def interquartile_outliers(readings: DataFrame) -> DataFrame:
         "below_q1 + (above_q1 - below_q1) * ((n - 1) % 4) / 4 AS q1",
         "below_q3 + (above_q3 - below_q3) * (3 * (n - 1) % 4) / 4 AS q3",
     ).selectExpr("sensor_id", "q1 - 1.5 * (q3 - q1) AS lower_bound", "q3 + 1.5 * (q3 - q1) AS upper_bound")
-    fenced = lookup(readings, materialised(fences), ["sensor_id"], spread_by="reading_id", how="inner")
+    fenced = lookup(readings, materialised(fences), ["sensor_id"], how="inner")
     outside = fenced.where(f"lower_bound - reading_value > {TOLERANCE} OR reading_value - upper_bound > {TOLERANCE}")
     return without_copies(outside, "sensor_id", "reading_value", "lower_bound", "upper_bound")
 

@@ -26,8 +26,11 @@ _STARTUP_SETTINGS = {
 # Results depend on these: days and months are UTC, and of a repeated JSON key the last value counts.
 _SEMANTICS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
 _TUNING = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-# A local disk lists folders faster than Spark can schedule a job to do it.
-_LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+# A local disk lists folders faster than Spark can schedule a job to do it, and local tasks cost little to start.
+_LOCAL_TUNING = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

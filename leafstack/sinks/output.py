@@ -1,7 +1,10 @@
 """The folder that a job writes to."""
 
 import logging
-from datetime import datetime
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,11 @@ from leafstack.sinks.table import Table
 log = logging.getLogger(__name__)
 
 
+def run_label() -> str:
+    """A name that no other run has, and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 class Output:
     """Tables, reports, models and stream checkpoints under one folder, which all jobs may share.
 
@@ -35,6 +43,19 @@ class Output:
         table.replace(rows)
         return table.read()
 
+    @contextmanager
+    def export_folder(self, name: str) -> Iterator[str]:
+        """A new plain folder for outside readers, which the report ``name`` points to once the block has ended."""
+        folder = f"{self.folder}/exports/{name}/{run_label()}"
+        yield folder
+        self.report(name, {"folder": folder})
+
+    def export(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Write ``rows`` as one self-contained export, and return them as stored."""
+        with self.export_folder(name) as folder:
+            rows.write.save(folder, format=file_format)
+        return self.spark.read.load(folder, format=file_format, schema=rows.schema)
+
     def report(self, name: str, content: dict[str, Any]) -> None:
         """File a small JSON report beside those of earlier runs."""
         log.info("%s: %s", name, content)

@@ -4,7 +4,7 @@ Every write is an ordinary Spark write into a new folder, ``<table>/table_versio
 counts once the newest file in ``<table>/_versions`` lists it among the table's folders. So a failed write changes
 nothing, a job may read the table that it is replacing, and a replayed micro-batch is recognised.
 
-Files are never overwritten or deleted here. :meth:`Table.superseded_folders` names what can be cleared away.
+Files are never overwritten, and those of earlier runs never deleted. :meth:`Table.superseded_folders` names them.
 """
 
 import uuid
@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leafstack.folders import Folder
@@ -30,6 +30,7 @@ _FORMAT_OPTIONS = {
     "csv": {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 _EMPTY = {"folders": [], "batches": {}}
+_FOLD_EVERY = 8
 
 
 class Batch(NamedTuple):
@@ -43,6 +44,10 @@ def _partition_of(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix(f"{VERSION_COLUMN}=v").partition("-")[0])
+
+
 def _new_folder(version: int) -> str:
     """The random part keeps this attempt apart from the remains of a failed one."""
     return f"{VERSION_COLUMN}=v{version}-{uuid.uuid4().hex[:8]}"
@@ -62,11 +67,20 @@ class Table:
         self._partition_by = partition_by
         self._format = file_format
         self._versions = Journal(spark, f"{path}/_versions")
+        self._made: list[str] = []
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self._versions.last_number() > 0
 
+    def version(self) -> int:
+        """The number of completed writes."""
+        return self._versions.last_number()
+
+    def partitions_written_after(self, version: int) -> list[str]:
+        """The partition values, as text, that later writes have put rows into."""
+        return sorted({_partition_of(folder) for folder in self._current()["folders"] if _version_of(folder) > version})
+
     def folders(self) -> list[str]:
         """The folders that hold the table's rows, for readers other than this library."""
         return [f"{self.path}/{folder}" for folder in self._current()["folders"]]
@@ -84,10 +98,14 @@ class Table:
         version = self._versions.latest()
         if version is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        schema, folders = StructType.fromJson(version["schema"]), version["folders"]
+        folders = version["folders"]
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        return self._load(version, folders)
+
+    def _load(self, version: dict[str, Any], folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
         if not folders:
             return empty_frame(self._spark, schema)
         reader = self._spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[version["format"]])
@@ -133,17 +151,43 @@ class Table:
         yield f"{self.path}/{folder}"
         self._versions.add(_EMPTY | {"folders": [folder]}, number)
 
-    def compact(self) -> None:
-        """Rewrite what several appends have scattered into well-sized files. Other partitions stay as they are."""
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, after: int = 0) -> None:
+        """Rewrite what the appends ``after`` a version have scattered. Other partitions stay as they are."""
         version = self._current()
-        if len(version["folders"]) < 2:
-            return
-        column = version["partition_by"]
-        writer = Table(self._spark, self.path, column, version["format"])
-        if column is None:
-            writer.replace(self.read().hint("rebalance"))
-        elif scattered := [value for value, n in Counter(map(_partition_of, version["folders"])).items() if n > 1]:
-            writer.replace_partitions(self.read(scattered).hint("rebalance", column))
+        recent = [folder for folder in version["folders"] if _version_of(folder) > after]
+        places = [version["partition_by"] and _partition_of(folder) for folder in recent] if len(recent) > 1 else []
+        crowding = Counter(places)
+        self._rewrite([folder for folder, place in zip(recent, places, strict=False) if crowding[place] > 1], combine)
+
+    def add_parts(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+        """Append partial results, of which ``combine`` makes whole ones for the reader.
+
+        Every 8th write folds the last 8 together, every 64th the last 64, and so on. So a row is rewritten only a
+        logarithmic number of times, and a partition never has many folders.
+        """
+        self.append(rows, batch)
+        number, span = self.version() + 1, 1
+        while number % (span * _FOLD_EVERY) == 0:
+            span *= _FOLD_EVERY
+        if span > 1:
+            self.compact(combine, after=number - span)
+
+    def drop_rows(self, condition: Column) -> None:
+        """Take out the rows that meet a condition, rewriting only the partitions that have any."""
+        version, doomed = self._current(), self.read().where(condition)
+        if column := version["partition_by"]:
+            touched = {str(row[0]) for row in doomed.select(column).distinct().collect()}
+            folders = [folder for folder in version["folders"] if _partition_of(folder) in touched]
+        else:
+            folders = [] if doomed.isEmpty() else version["folders"]
+        self._rewrite(folders, lambda rows: rows.where(~condition.eqNullSafe(True)))
+
+    def erase_own_superseded(self) -> None:
+        """Remove the folders that this very object wrote and has replaced since."""
+        current = set(self._current()["folders"])
+        for folder in set(self._made) - current:
+            Folder(self._spark, f"{self.path}/{folder}").remove()
+        self._made = [folder for folder in self._made if folder in current]
 
     def superseded_folders(self) -> list[str]:
         """Folders that are not part of the table any more, or never became so. Ask while no job writes to it."""
@@ -157,6 +201,14 @@ class Table:
                 unused.append(write)
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _rewrite(self, folders: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        if not folders:
+            return
+        version, replaced = self._current(), set(folders)
+        self._partition_by, self._format = version["partition_by"], version["format"]
+        rows = change(self._load(version, folders)).hint("rebalance", *filter(None, [self._partition_by]))
+        self._write(rows, None, lambda old, new: [folder for folder in old if folder not in replaced])
+
     def _current(self) -> dict[str, Any]:
         return self._versions.latest() or _EMPTY
 
@@ -178,5 +230,6 @@ class Table:
         writer = rows.write.options(**_FORMAT_OPTIONS[self._format])
         writer.save(f"{self.path}/{write}", format=self._format, partitionBy=self._partition_by)
         written = self._partition_folders(write) if self._partition_by else [write]
+        self._made += written
         layout = {"format": self._format, "partition_by": self._partition_by, "schema": rows.schema.jsonValue()}
         self._versions.add({"batches": batches, "folders": keep(before["folders"], written) + written} | layout, number)

@@ -33,6 +33,10 @@ SCHEMAS = {
         reading_id bigint, event_ts timestamp, received_at timestamp, sensor_id string, farm_id string,
         zone_id string, sensor_type string, reading_value double, unit string, quality_score double
     """,
+    "chamber_readings": """
+        reading_id bigint, event_ts timestamp, received_at timestamp, sensor_id string, farm_id string,
+        zone_id string, sensor_type string, reading_value double
+    """,
     "raw_messages": """
         message_id bigint, topic string, received_at timestamp, message_key string, payload string
     """,

@@ -46,7 +46,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Folder(spark, path).exists():
         # The file source refuses a single file or a folder that is yet to come, but takes a pattern for either.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark would pass over a late file that is dated a week before the newest one.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "3650d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def _for_parsing(texts: DataFrame, identifier: str) -> DataFrame:

@@ -58,6 +58,7 @@ REQUIRED = {
     },
     "market_prices": {"price_date": NOON.date(), "product_code": "BASIL", "market_place": "Hall"},
 }
+REQUIRED["chamber_readings"] = REQUIRED["sensor_readings"]
 _ids = itertools.count(1)
 
 
@@ -107,6 +108,6 @@ def roughened(name: str, table: pa.Table) -> pa.Table:
     again = table.filter(random.random(table.num_rows) < 0.1)
     if name == "sensors":
         return table
-    if name not in ("sensor_readings", "ml_predictions"):
+    if name not in ("sensor_readings", "chamber_readings", "ml_predictions"):
         again = again.set_column(0, table.schema.field(0), pc.add(again[identifier], int(ids.max()) + 1))
     return pa.concat_tables([table, again])

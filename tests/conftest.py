@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from leafstack.operators.joins import SALTS_SETTING
 from leafstack.operators.series import MIN_BLOCK_ROWS_SETTING
 from leafstack.session import build_session, prepare
 from leafstack.sinks.output import Output
@@ -67,11 +66,10 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def as_if_large(spark):
-    """A session in which small tables take the paths of large ones: keys are cut into blocks and joins are salted."""
+    """A session in which small tables take the paths of large ones: keys are cut into blocks and joins shuffle."""
     session = spark.newSession()
     prepare(session)
     session.conf.set(MIN_BLOCK_ROWS_SETTING, 3)
-    session.conf.set(SALTS_SETTING, 3)
     session.conf.set("spark.sql.shuffle.partitions", 16)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session

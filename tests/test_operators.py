@@ -20,11 +20,11 @@ def test_a_lookup_broadcasts_only_within_the_threshold_and_gives_the_same_rows(s
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     rows = small_frame(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None)], "id int, key string")
     table = small_frame(spark, [("a", 10), (None, 30)], "key string, found int")
-    joined = lookup(rows, table, ["key"], spread_by="id")
+    joined = lookup(rows, table, ["key"])
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == (threshold != "-1")
     assert values(joined, "id", "found") == [(1, 10), (2, 10), (3, None), (4, None)]
-    assert values(group_lookup(rows, table, ["key"], spread_by="id"), "id", "found")[-1] == (4, 30)
+    assert values(group_lookup(rows, table, ["key"]), "id", "found")[-1] == (4, 30)
 
 
 def test_an_as_of_lookup_finds_the_latest_entry_however_old(spark):
@@ -62,7 +62,7 @@ def test_places_within_a_distance_are_found_across_the_date_line_and_the_pole(sp
 
     numbered = [(number, *point) for number, point in enumerate(points)]
     places = small_frame(spark, numbered, "place int, latitude double, longitude double")
-    pairs = within_distance(places, places.withColumnRenamed("place", "site"), 100, spread_by="place")
+    pairs = within_distance(places, places.withColumnRenamed("place", "site"), 100)
     expected = [(i, j) for i, a in enumerate(points) for j, b in enumerate(points) if kilometres(a, b) <= 100]
     assert values(pairs, "place", "site") == expected
 
@@ -74,3 +74,14 @@ def test_least_squares_copes_with_constant_and_repeated_terms(spark):
     assert fit.coefficients == pytest.approx([1, 1, -1, 0])
     assert fit_least_squares(rows, ["x"], "4.3").r2 is None
     assert fit_least_squares(rows.limit(0), ["x"], "y").rows == 0
+
+
+def test_a_lookup_splits_a_hot_key_even_if_the_table_is_grouped_by_it(spark, configure, capsys):
+    adaptive = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    configure({f"spark.sql.adaptive.{name}": size for name, size in adaptive.items()})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(0, 20_000, numPartitions=4).selectExpr("id", "if(id % 50 = 0, id, 1) AS key")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from leafstack.functions.basics import year_month
+from leafstack.operators.picking import current_time, newest_months_first
+from leafstack.sources.tables import read_table
 from leafstack.streaming.rollups import hourly_rollup_stream
 from leafstack.views import read_only_jobs
 from tests.building import at, frame
@@ -55,3 +57,13 @@ def test_a_fact_table_partitioned_by_month_is_pruned_and_can_be_streamed(spark,
     assert re.search(r"PartitionFilters: .*>= 202602.*<= 202603", capsys.readouterr().out)
     assert week.count() == 2
     assert hourly_rollup_stream(spark, str(data)).count() == 3
+
+
+def test_now_is_sought_in_the_newest_month_only(spark, data, capsys):
+    reports = frame(spark, "telemetry", [{"event_ts": at(days=-back), "water_ph": back} for back in (0, 6, 90)])
+    monthly = reports.withColumn("year_month", year_month("event_ts"))
+    monthly.write.partitionBy("year_month").parquet(str(data / "telemetry.parquet"))
+    telemetry = read_table(spark, str(data), "telemetry")
+    newest_months_first(telemetry)[0].explain("formatted")
+    assert re.search(r"PartitionFilters: .*= 202603", capsys.readouterr().out)
+    assert current_time(telemetry.where("water_ph > 0"), "event_ts").replace(tzinfo=None) == at(days=-6)

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from leafstack.functions.basics import named
 from leafstack.functions.sealing import canonical_json, hmac_sha256
 from leafstack.jobs import job
-from leafstack.operators.evaluation import with_columns_once
+from leafstack.operators.evaluation import estimated_bytes, materialised, with_columns_once
 from leafstack.session import secret
 from leafstack.sinks.output import Output
-from leafstack.sinks.table import VERSION_COLUMN
-from leafstack.sources.csv_text import header_names, lines_with_header
+from leafstack.sources.csv_text import lines_with_header
 from leafstack.sources.json_text import with_json
 from leafstack.sources.tables import read_dropped_files, read_topic
 
@@ -23,8 +22,7 @@ TRIAL_KEY = "test-key"
 SEAL_VERSION = "v1.0"
 SEAL_FIELDS = ("blockchain_hash", "audit_trail_signature")
 
-_OWN_COLUMNS = ("file_id", "line_no", *SEAL_FIELDS)
-_MOST_EXPORT_COLUMNS = 1000
+_INPUT_BYTES_PER_WRITER = 16 * 1024**2
 
 
 def _signature(key: str, content_hash: str) -> Column:
@@ -64,37 +62,47 @@ def verify(messages: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _as_sheet(sealed: DataFrame, files: DataFrame) -> DataFrame:
-    """One column per header name. Fields whose names cannot be columns go into ``other_fields``, as JSON."""
-    usual_first = (
-        files.select(F.posexplode(header_names("file_text")).alias("place", "name"))
-        .where(F.col("name").rlike(r"\A[a-z][a-z0-9_]*\z"))
-        .where(~F.col("name").isin(*_OWN_COLUMNS, "other_fields", VERSION_COLUMN))
-        .groupBy("name")
-        .agg(*named(files="count(*)", place="min(place)"))
-        .orderBy(F.desc("files"), "place", "name")
+def _csv_line(fields: Column) -> Column:
+    quoted = F.transform(fields, lambda field: F.format_string('"%s"', F.replace(field, F.lit('"'), F.lit('""'))))
+    return F.array_join(quoted, ",")
+
+
+def _as_lines(sealed: DataFrame) -> DataFrame:
+    """Each record as a CSV ``line`` under its own ``header``, both with the seals added."""
+    lines = named(
+        header=_csv_line(F.concat(F.map_keys("record"), F.lit(list(SEAL_FIELDS)))),
+        line=_csv_line(F.concat(F.map_values("record"), F.array(*SEAL_FIELDS))),
     )
-    names = [row.name for row in usual_first.take(_MOST_EXPORT_COLUMNS)]
-    others = F.map_filter("record", lambda name, _: ~name.isin(names))
-    return sealed.select(
-        "file_id",
-        "line_no",
-        *named(**{name: f"record['{name}']" for name in names}),
-        F.when(F.size(others) > 0, F.to_json(others)).alias("other_fields"),
-        *SEAL_FIELDS,
+    return sealed.select("file_id", "line_no", *SEAL_FIELDS, *lines)
+
+
+def _write_sheets(lines: DataFrame, folder: str, writers: int) -> None:
+    """One ``sheet=`` folder for each header. Its lines are shared among the writers, and each puts the header first."""
+    dealt = lines.withColumn("writer", F.pmod(F.hash("file_id"), F.lit(writers)))
+    headers = dealt.select("header", "writer", F.col("header").alias("line")).distinct()
+    (
+        dealt.unionByName(headers, allowMissingColumns=True)
+        .select(F.md5("header").alias("sheet"), "writer", "file_id", "line_no", "line")
+        .repartitionById(writers, "writer")
+        .sortWithinPartitions("sheet", "file_id", "line_no")
+        .select("sheet", "line")
+        .write.partitionBy("sheet")
+        .text(folder)
     )
 
 
 @job
 def audit_seal_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Seal every exported audit record and write the records as CSV with their seals.
+    """Seal every exported audit record and write the records as CSV, under their own headers, with their seals.
 
     Only a trial run, without ``output_dir``, may go without a key of its own.
     """
     key = secret(spark, KEY_SETTING, None if output_dir else TRIAL_KEY)
     files = read_dropped_files(spark, data_dir, "audit_export")
-    sheet = _as_sheet(seal(exported_records(files), key), files)
-    return Output(spark, output_dir).store("sealed_records", sheet, file_format="csv").select(*_OWN_COLUMNS)
+    lines = materialised(_as_lines(seal(exported_records(files), key)))
+    with Output(spark, output_dir).export_folder("sealed_records") as folder:
+        _write_sheets(lines, folder, 1 + estimated_bytes(lines) // _INPUT_BYTES_PER_WRITER)
+    return lines.select("file_id", "line_no", *SEAL_FIELDS)
 
 
 @job

@@ -12,8 +12,9 @@ from leafstack.operators.evaluation import materialised
 from leafstack.operators.joins import group_lookup
 from leafstack.operators.picking import current_time
 from leafstack.sinks.output import Output
-from leafstack.sinks.table import Batch, Table
-from leafstack.sources.tables import read_table
+from leafstack.sinks.table import Table
+from leafstack.sources.tables import read_table, stream_table
+from leafstack.streaming.runner import Query, run_streams
 
 SORTING_KEY = ("farm_id", "parcel_id", "rack_id", "level_index", "event_ts")
 
@@ -33,19 +34,25 @@ def compacted(telemetry: DataFrame) -> DataFrame:
     found = named(versions="count(*)", winner="max(struct(ingested_at, record_id)).record_id")
     resent = materialised(telemetry.groupBy(*SORTING_KEY).agg(*found).where("versions > 1"))
     return (
-        group_lookup(telemetry, resent, SORTING_KEY, spread_by="record_id")
+        group_lookup(telemetry, resent, SORTING_KEY)
         .where("winner IS NULL OR winner = record_id")
         .selectExpr(*telemetry.columns, "coalesce(versions, 1) AS versions")
         .withColumn("parcel_id", F.expr("if(parcel_id != '', parcel_id, concat('RACK-', rack_id))"))
     )
 
 
+def in_sorting_order(reports: DataFrame) -> DataFrame:
+    """Add ``year_month`` and lay rows out so that a month's files hold disjoint, sorted ranges of the sorting key."""
+    order = ["year_month", *SORTING_KEY]
+    monthly = reports.withColumn("year_month", year_month("event_ts"))
+    return monthly.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 @job
 def fact_table_compaction(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the fact table without superseded reports, by month and with every file in sorting-key order."""
-    rows = compacted(read_table(spark, data_dir, "telemetry")).withColumn("year_month", year_month("event_ts"))
-    in_order = rows.sortWithinPartitions("year_month", *SORTING_KEY)
-    stored = Output(spark, output_dir).store("telemetry_compacted", in_order, partition_by="year_month")
+    """Write the fact table without superseded reports, by month and in sorting-key order."""
+    rows = in_sorting_order(compacted(read_table(spark, data_dir, "telemetry")))
+    stored = Output(spark, output_dir).store("telemetry_compacted", rows, partition_by="year_month")
     return stored.select("record_id", *SORTING_KEY, "air_temp_internal", "versions")
 
 
@@ -59,16 +66,14 @@ def retention_action(now: datetime, policy: Policy) -> Column:
     return first_match(expiries, "KEEP")
 
 
-def apply_retention(live: Table, archive: Table, now: datetime, policy: Policy) -> DataFrame:
-    """Move expired reports out of ``live``, and return how many it held per month and action beforehand.
+def apply_retention(live: Table, archive: Table, now: datetime, policy: Policy) -> None:
+    """Move expired reports out of ``live``: into the archive, or out of both tables.
 
     The archive is written first, and never takes a record twice, so a run that stopped between the two steps
     can simply be repeated. Months without expired reports are not rewritten in either table.
     """
     action = retention_action(now, policy)
-    figures = named(records="count(*)", oldest="min(event_ts)", newest="max(event_ts)")
-    ledger = materialised(live.read().groupBy("year_month", action.alias("action")).agg(*figures))
-    expiring = {row.year_month for row in ledger.where("action != 'KEEP'").collect()}
+    expiring = {row.year_month for row in live.read().where(action != "KEEP").select("year_month").distinct().collect()}
     affected = live.read(expiring)
 
     year, months_into_it = divmod(now.year * 12 + now.month - 1 - policy.total_months, 12)
@@ -82,7 +87,6 @@ def apply_retention(live: Table, archive: Table, now: datetime, policy: Policy)
         archive.replace_partitions(archived, also=rewritten)
     if expiring:
         live.replace_partitions(affected.where(action == "KEEP"), also=expiring)
-    return ledger
 
 
 @job
@@ -97,21 +101,22 @@ def retention_archive(
 ) -> DataFrame:
     """Keep a year of telemetry live, archive older reports and drop those over five years old.
 
-    The job never changes its input. It works on the monthly table ``telemetry_live``, to which each run first
-    adds the reports that were inserted since the last one.
+    The job never changes its input. It works on the monthly table ``telemetry_live``, to which each run first adds
+    the input files that it has not taken yet. Reports that are already too old are counted but never copied. The
+    report ``telemetry_retention`` lists the folders of earlier runs that still hold dropped rows.
     """
     if not 0 < live_months <= total_months:
         raise ValueError("live_months must be at least 1 and at most total_months.")
-    output = Output(spark, output_dir)
+    output, policy = Output(spark, output_dir), Policy(live_months, total_months)
     telemetry = read_table(spark, data_dir, "telemetry")
+    now = current_time(telemetry, "event_ts", as_of)
+    action, month = retention_action(now, policy), year_month("event_ts")
     live, archive = (output.table(f"telemetry_{name}", partition_by="year_month") for name in ("live", "archive"))
-    _copy_new_reports(telemetry, live)
-    return apply_retention(live, archive, current_time(telemetry, "event_ts", as_of), Policy(live_months, total_months))
 
-
-def _copy_new_reports(telemetry: DataFrame, live: Table) -> None:
-    """``record_id`` is the insert number, so the highest one copied marks where the next run goes on."""
-    new = telemetry.where(F.col("record_id") > live.last_batch("inserts")) if live.exists() else telemetry
-    newest = new.agg(F.max("record_id")).first()[0]
-    copied = None if newest is None else Batch("inserts", newest)
-    live.append(new.withColumn("year_month", year_month("event_ts")), copied)
+    arriving = stream_table(spark, data_dir, "telemetry").where(action != "DELETE").withColumn("year_month", month)
+    run_streams(output, Query(arriving, live.name, live.append), finite=True)
+    apply_retention(live, archive, now, policy)
+    live.erase_own_superseded()
+    output.report("telemetry_retention", {"to_erase": live.superseded_folders() + archive.superseded_folders()})
+    figures = named(records="count(*)", oldest="min(event_ts)", newest="max(event_ts)")
+    return telemetry.groupBy(*named(year_month=month, action=action)).agg(*figures)

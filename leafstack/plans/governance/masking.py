@@ -40,4 +40,4 @@ def masked_telemetry_export(spark: SparkSession, data_dir: str, *, output_dir: s
     ``output_dir``, may go without it.
     """
     salt = secret(spark, SALT_SETTING, None if output_dir else TRIAL_SALT)
-    return Output(spark, output_dir).store("masked_telemetry", mask(read_table(spark, data_dir, "telemetry"), salt))
+    return Output(spark, output_dir).export("masked_telemetry", mask(read_table(spark, data_dir, "telemetry"), salt))

@@ -1,11 +1,12 @@
 """Checks of telemetry: against the message schema, against profiles and limits, for completeness and for delay."""
 
+import math
 import operator
 from collections.abc import Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -39,6 +40,44 @@ MESSAGE_RULES = {
     },
 }
 
+# The valid ranges of the record's other measures.
+_FURTHER_RANGES = {
+    "tip_burn_risk": (0, 1),
+    "risk_pest_outbreak": (0, 1),
+    "module_integrity_score": (0, 1),
+    "anomaly_confidence_score": (0, 1),
+    "leak_detection_status": (0, 1),
+    "emergency_stop_status": (0, 1),
+    "data_integrity_flag": (0, 2),
+    "vapor_pressure_deficit": (0, 5),
+    "light_ratio_red_blue": (0, 10),
+    "irrigation_line_pressure": (0, 10),
+    "leaf_area_index_lai": (0, 10),
+    "nutrient_fe_iron": (0, 20),
+    "light_dli_accumulated": (0, 50),
+    "nutrient_mg_magnesium": (0, 100),
+    "water_recycled_rate": (0, 100),
+    "chlorophyll_index_spad": (0, 100),
+    "renewable_energy_pct": (0, 100),
+    "nutrient_p_phosphorus": (0, 200),
+    "nutrient_ca_calcium": (0, 300),
+    "nutrient_n_total": (0, 500),
+    "nutrient_k_potassium": (0, 500),
+    "water_temp": (5, 35),
+    "air_pressure": (900, 1100),
+    "fresh_biomass_est": (0, math.inf),
+    "days_since_planting": (0, math.inf),
+}
+# The whole record schema: the rules for messages, and those ranges.
+RECORD_RULES = {
+    "required": MESSAGE_RULES["required"],
+    "properties": MESSAGE_RULES["properties"]
+    | {
+        name: MESSAGE_RULES["properties"].get(name, {"type": "number"}) | {"minimum": low, "maximum": high}
+        for name, (low, high) in _FURTHER_RANGES.items()
+    },
+}
+
 # The mean and standard deviation that agronomists expect of each measure.
 EXPERT_PROFILE = {
     "air_temp_internal": (24.0, 3.5),
@@ -194,12 +233,57 @@ def arrival_delays(telemetry: DataFrame, tolerated_seconds: int) -> DataFrame:
     return delayed.groupBy(F.to_date("ingested_at").alias("arrival_date"), "data_source_type").agg(*figures)
 
 
+def daily_pass_rates(telemetry: DataFrame, rules: Mapping[str, Any], target_pct: float) -> DataFrame:
+    """Per farm and day, the reports that break a range in ``rules``. Bounds are inclusive and nulls pass."""
+    outside = {
+        name: ~F.col(name).between(rule.get("minimum", -math.inf), rule.get("maximum", math.inf))
+        for name, rule in sorted(rules["properties"].items())
+        if name in telemetry.columns and rule.keys() & {"minimum", "maximum"}
+    }
+    if not outside:
+        raise ValueError("The rules give no range for any column of the fact table.")
+    counts = named(
+        records="count(*)",
+        failed_records=F.count_if(reduce(operator.or_, outside.values())),
+        **{name: F.count_if(broken) for name, broken in outside.items()},
+    )
+    figures = named(
+        violations=" + ".join(outside),
+        violated_columns=all_matches((F.col(name) > 0, name) for name in outside),
+        pass_pct="100 * (records - failed_records) / records",
+    )
+    week = Window.partitionBy("farm_id").orderBy(F.unix_date("report_date")).rangeBetween(-6, 0)
+    return (
+        telemetry.groupBy("farm_id", F.to_date("event_ts").alias("report_date"))
+        .agg(*counts)
+        .select("farm_id", "report_date", "records", "failed_records", *figures)
+        .withColumns({"meets_target": F.col("pass_pct") >= target_pct, "week_pass_pct": F.avg("pass_pct").over(week)})
+    )
+
+
+@job
+def farm_data_quality_daily(
+    spark: SparkSession, data_dir: str, *, rules: Mapping[str, Any] = RECORD_RULES, target_pct: float = 99.5
+) -> DataFrame:
+    """Audit the fact table against every range of the record schema, and give each farm's daily pass rate."""
+    return daily_pass_rates(read_table(spark, data_dir, "telemetry"), rules, target_pct)
+
+
 @job
 def schema_violation_report(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, rules: Mapping[str, Any] = MESSAGE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    rules: Mapping[str, Any] = MESSAGE_RULES,
+    all_fields: bool = False,
 ) -> DataFrame:
-    """Validate full telemetry messages, store valid and invalid ones apart, and list every violated field."""
-    checked = with_schema_violations(read_topic(spark, data_dir, "telemetry.full"), rules)
+    """Validate full telemetry messages, store valid and invalid ones apart, and list every violated field.
+
+    ``all_fields`` applies the whole record schema in place of ``rules``.
+    """
+    messages = read_topic(spark, data_dir, "telemetry.full")
+    checked = with_schema_violations(messages, RECORD_RULES if all_fields else rules)
     table = Output(spark, output_dir).table("checked_messages", partition_by="verdict")
     table.replace(checked.withColumn("verdict", F.expr("if(size(violations) = 0, 'valid', 'invalid')")))
     return table.read(["invalid"]).selectExpr("message_id", "inline(violations)")

@@ -1,4 +1,7 @@
-"""The historical reporting views over the fact table, and their joint refresh."""
+"""The historical reporting views over the fact table, and their joint refresh.
+
+Every view takes ``more`` aggregates, which it adds as further columns.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -28,7 +31,11 @@ def _day() -> Column:
     return F.expr("to_date(event_ts) AS report_date")
 
 
-def science_lab(telemetry: DataFrame) -> DataFrame:
+def _month(name: str) -> Column:
+    return F.trunc("event_ts", "month").alias(name)
+
+
+def science_lab(telemetry: DataFrame, *more: Column) -> DataFrame:
     """Light, climate and growth per hour, rack and light recipe, and how closely assimilation follows light."""
     return (
         telemetry.where(VALID)
@@ -47,12 +54,13 @@ def science_lab(telemetry: DataFrame) -> DataFrame:
                 health_score_avg="avg(health_score)",
                 max_stress_risk="max(tip_burn_risk)",
             ),
+            *more,
         )
         .withColumns({name: denoised(F.col(name)) for name in ("rgr", "efficiency_correlation")})
     )
 
 
-def executive_finance(telemetry: DataFrame) -> DataFrame:
+def executive_finance(telemetry: DataFrame, *more: Column) -> DataFrame:
     """Costs, what the day's growth would sell for, and sustainability per day and parcel."""
     production_kg = "sum(biomass_accumulation_daily) / 1000"
     figures = named(
@@ -67,10 +75,10 @@ def executive_finance(telemetry: DataFrame) -> DataFrame:
         carbon_credits_eur="sum(carbon_credit_value)",
         water_efficiency_pct="avg(water_recycled_rate)",
     )
-    return telemetry.where(BILLABLE).groupBy(_day(), "farm_id", "parcel_id").agg(*figures)
+    return telemetry.where(BILLABLE).groupBy(_day(), "farm_id", "parcel_id").agg(*figures, *more)
 
 
-def crop_cycles(telemetry: DataFrame) -> DataFrame:
+def crop_cycles(telemetry: DataFrame, *more: Column) -> DataFrame:
     """Growth, light, energy and expected grade over the life of each batch."""
     duration = "datediff(max(event_ts), min(event_ts))"
     figures = named(
@@ -86,10 +94,11 @@ def crop_cycles(telemetry: DataFrame) -> DataFrame:
         avg_oil_yield_pct="avg(essential_oil_yield)",
     )
     grade = latest_known("event_ts, record_id", predicted_final_grade="quality_grade_prediction")
-    return telemetry.where(VALID).groupBy("species_variety", "spectral_recipe_id", "batch_id").agg(*figures, *grade)
+    batches = telemetry.where(VALID).groupBy("species_variety", "spectral_recipe_id", "batch_id")
+    return batches.agg(*figures, *grade, *more)
 
 
-def energy_by_level(telemetry: DataFrame) -> DataFrame:
+def energy_by_level(telemetry: DataFrame, *more: Column) -> DataFrame:
     """Energy against biomass per hour and rack level; upper levels run warmer and cost more to cool."""
     figures = named(
         energy_consumed_kwh="sum(energy_footprint_hourly)",
@@ -98,10 +107,10 @@ def energy_by_level(telemetry: DataFrame) -> DataFrame:
         hvac_effort_pct="avg(hvac_load_pct)",
         kwh_per_gram_biomass="try_divide(sum(energy_footprint_hourly), avg(fresh_biomass_est))",
     )
-    return telemetry.where(VALID).groupBy(_hour(), "rack_id", "level_index").agg(*figures)
+    return telemetry.where(VALID).groupBy(_hour(), "rack_id", "level_index").agg(*figures, *more)
 
 
-def disease_risk(telemetry: DataFrame) -> DataFrame:
+def disease_risk(telemetry: DataFrame, *more: Column) -> DataFrame:
     """Conditions that favour disease, and a health verdict, per hour, rack and variety."""
     health = "round(avg(health_score), 9)"
     figures = named(
@@ -116,10 +125,10 @@ def disease_risk(telemetry: DataFrame) -> DataFrame:
                  WHEN {health} < 0.6 THEN 'CRITICAL'
             END""",
     )
-    return telemetry.where(VALID).groupBy(_hour(), "rack_id", "species_variety").agg(*figures)
+    return telemetry.where(VALID).groupBy(_hour(), "rack_id", "species_variety").agg(*figures, *more)
 
 
-def nutrient_balance(telemetry: DataFrame) -> DataFrame:
+def nutrient_balance(telemetry: DataFrame, *more: Column) -> DataFrame:
     """Nitrogen, phosphorus and potassium beside their targets, per day and rack."""
     return (
         telemetry.where(VALID)
@@ -135,11 +144,12 @@ def nutrient_balance(telemetry: DataFrame) -> DataFrame:
                 root_health_indicator="root_shoot_ratio",
                 avg_ph="water_ph",
             ),
+            *more,
         )
     )
 
 
-def labor_efficiency(telemetry: DataFrame) -> DataFrame:
+def labor_efficiency(telemetry: DataFrame, *more: Column) -> DataFrame:
     """Labour cost per kilogram, and reboots as a measure of interventions, per month and zone name."""
     figures = named(
         total_labor_cost_eur="sum(labor_cost_pro_rata)",
@@ -147,10 +157,10 @@ def labor_efficiency(telemetry: DataFrame) -> DataFrame:
         labor_cost_per_kg="try_divide(sum(labor_cost_pro_rata), sum(fresh_biomass_est) / 1000)",
         intervention_count_est="sum(system_reboot_count)",
     )
-    return telemetry.where(VALID).groupBy(F.trunc("event_ts", "month").alias("report_month"), "zone_id").agg(*figures)
+    return telemetry.where(VALID).groupBy(_month("report_month"), "zone_id").agg(*figures, *more)
 
 
-def compliance_audit(telemetry: DataFrame) -> DataFrame:
+def compliance_audit(telemetry: DataFrame, *more: Column) -> DataFrame:
     """Lease and environmental compliance per month and parcel."""
     figures = named(
         lease_compliance_rate_pct="100 * avg(is_compliant_lease)",
@@ -160,19 +170,18 @@ def compliance_audit(telemetry: DataFrame) -> DataFrame:
         avg_green_energy_usage="avg(renewable_energy_pct)",
         global_compliance_score="avg(master_compliance_index)",
     )
-    return telemetry.where(VALID).groupBy(F.trunc("event_ts", "month").alias("audit_month"), "parcel_id").agg(*figures)
-
-
-# Each view of the reporting layer, with the condition on the reports that feed it.
-VIEWS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-    "science_lab_hourly": (science_lab, VALID),
-    "executive_finance_daily": (executive_finance, BILLABLE),
-    "crop_cycle_analysis": (crop_cycles, VALID),
-    "vertical_energy_efficiency": (energy_by_level, VALID),
-    "disease_early_warning": (disease_risk, VALID),
-    "nutrient_balance_daily": (nutrient_balance, VALID),
-    "labor_efficiency_monthly": (labor_efficiency, VALID),
-    "compliance_audit_monthly": (compliance_audit, VALID),
+    return telemetry.where(VALID).groupBy(_month("audit_month"), "parcel_id").agg(*figures, *more)
+
+
+VIEWS: dict[str, Callable[..., DataFrame]] = {
+    "science_lab_hourly": science_lab,
+    "executive_finance_daily": executive_finance,
+    "crop_cycle_analysis": crop_cycles,
+    "vertical_energy_efficiency": energy_by_level,
+    "disease_early_warning": disease_risk,
+    "nutrient_balance_daily": nutrient_balance,
+    "labor_efficiency_monthly": labor_efficiency,
+    "compliance_audit_monthly": compliance_audit,
 }
 
 
@@ -224,26 +233,29 @@ def compliance_audit_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance_audit(read_table(spark, data_dir, "telemetry"))
 
 
-def _write_view(view: DataFrame, path: str) -> int:
-    written = Observation()
-    view.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    return written.get["rows"]
+def _write_view(view: Callable[..., DataFrame], telemetry: DataFrame, path: str) -> tuple[int, int]:
+    """Write a view, counting its rows and the reports behind them on the way."""
+    counts, rows = Observation(), view(telemetry, F.count("*").alias("_reports"))
+    observed = rows.observe(counts, *named(rows="count(*)", reports="coalesce(sum(_reports), 0)"))
+    observed.drop("_reports").write.parquet(path)
+    return counts.get["rows"], counts.get["reports"]
+
+
+def refresh_views(telemetry: DataFrame, output: Output) -> DataFrame:
+    """Write all views under their names into a new folder of ``reporting_layer``, which then becomes current."""
+    with output.table(_LAYER).replacement_folder() as folder:
+        writes = [partial(_write_view, view, telemetry, f"{folder}/{name}") for name, view in VIEWS.items()]
+        summary = [(name, *counts) for name, counts in zip(VIEWS, run_together(output.spark, writes), strict=True)]
+    return small_frame(output.spark, summary, "view_name string, rows_written bigint, source_rows bigint")
 
 
 @job
 def reporting_layer_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild all historical views from one state of the fact table, and switch to them together.
 
-    The fact table's files are listed once, so every view sees the same rows. The views go under their names into
-    a new folder of ``reporting_layer``, which becomes current only after all of them have been written.
+    The fact table's files are listed once, so every view sees the same rows. A failure leaves the previous views.
     """
-    telemetry = read_table(spark, data_dir, "telemetry")
-    feeding = telemetry.selectExpr(*(f"count_if({condition})" for _, condition in VIEWS.values()))
-    with Output(spark, output_dir).table(_LAYER).replacement_folder() as folder:
-        writes = [partial(_write_view, view(telemetry), f"{folder}/{name}") for name, (view, _) in VIEWS.items()]
-        source_rows, *written = run_together(spark, [feeding.first, *writes])
-    summary = list(zip(VIEWS, written, source_rows, strict=True))
-    return small_frame(spark, summary, "view_name string, rows_written bigint, source_rows bigint")
+    return refresh_views(read_table(spark, data_dir, "telemetry"), Output(spark, output_dir))
 
 
 def read_view(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

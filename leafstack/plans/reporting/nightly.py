@@ -14,7 +14,6 @@ from leafstack.functions import agronomy
 from leafstack.functions.aggregates import means, sums
 from leafstack.functions.basics import at_least, named
 from leafstack.jobs import job
-from leafstack.operators.evaluation import materialised
 from leafstack.operators.picking import current_time, within_last
 from leafstack.operators.quantiles import values_at_positions
 from leafstack.sinks.output import Output
@@ -111,9 +110,8 @@ def finances_by_day(harvests: DataFrame) -> DataFrame:
 def store_days(
     table: Table, summary: DataFrame, day: str, covered: Iterable[date | str] = (), batch: Batch | None = None
 ) -> None:
-    """Replace the days in ``summary`` with one file each, and empty the ``covered`` days that it lacks."""
-    writers = summary.sparkSession.sparkContext.defaultParallelism
-    table.replace_partitions(summary.repartition(writers, day), covered, batch)
+    """Replace the days in ``summary``, with several writers for a large one, and empty the other ``covered`` days."""
+    table.replace_partitions(summary.hint("rebalance", day), covered, batch)
 
 
 def _days_before(now: datetime, days_back: int | None) -> list[date] | None:
@@ -133,9 +131,10 @@ def _finished_days(telemetry: DataFrame, now: datetime, days_back: int | None) -
 
 
 def _publish(summary: DataFrame, output: Output, name: str, day: str, days: list[date] | None) -> DataFrame:
-    stored = materialised(summary)
-    store_days(output.table(name, partition_by=day), stored, day, days or ())
-    return stored
+    table = output.table(name, partition_by=day)
+    before = table.version()
+    store_days(table, summary, day, days or ())
+    return table.read(table.partitions_written_after(before))
 
 
 @job

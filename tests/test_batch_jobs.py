@@ -1,9 +1,11 @@
 """What the batch jobs store, and what reruns, failures and settings do to it."""
 
+import csv
 import json
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from leafstack.plans.control.commands import vital_sign_commands
 from leafstack.plans.control.set_points import recipe_optimization_cycle
 from leafstack.plans.external.forecasts import weather_daily_load
 from leafstack.plans.external.landing import external_landing_summary, land_answers
-from leafstack.plans.governance import audit, lifecycle, masking
+from leafstack.plans.governance import audit, lifecycle, masking, model_logs
 from leafstack.plans.governance.validation import schema_violation_report, with_schema_violations
 from leafstack.plans.imports.devices import alias_field_mapping, device_payload_normalise
 from leafstack.plans.imports.telemetry_files import iot_file_import
@@ -28,6 +30,11 @@ def stored_bytes(output):
     return b"".join(path.read_bytes() for path in Path(output.folder).rglob("*") if path.is_file())
 
 
+def ids_on_disk(output, column):
+    files = Path(output.folder).rglob("*.parquet")
+    return {found for file in files for found in pq.ParquetFile(file).read()[column].to_pylist()}
+
+
 def test_a_nightly_rerun_replaces_its_days_and_leaves_the_others(spark, data, output):
     climate = [{"event_ts": at(days=day), "air_temp_internal": 20, "air_humidity": 60} for day in (-2, -1, 0)]
     arrive(data, "telemetry", climate)
@@ -45,14 +52,14 @@ def test_a_failed_refresh_leaves_all_previous_views(spark, data, output, monkeyp
     def hours():
         return history.read_view(spark, output.folder, "science_lab_hourly").count()
 
-    def broken(reports):
-        return reports.selectExpr("string(raise_error('broken view')) AS failure")
+    def broken(reports, *more):
+        return reports.groupBy(F.expr("string(raise_error('broken view')) AS failure")).agg(*more)
 
     arrive(data, "telemetry", [{}])
     history.reporting_layer_refresh(spark, str(data), output_dir=output.folder)
     arrive(data, "telemetry", [{"event_ts": at(hours=1)}])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="broken view"):
-        patch.setitem(history.VIEWS, "compliance_audit_monthly", (broken, history.VALID))
+        patch.setitem(history.VIEWS, "compliance_audit_monthly", broken)
         history.reporting_layer_refresh(spark, str(data), output_dir=output.folder)
     assert hours() == 1
     history.reporting_layer_refresh(spark, str(data), output_dir=output.folder)
@@ -91,6 +98,49 @@ def test_retention_that_stopped_after_archiving_neither_loses_nor_doubles_rows(s
     assert (values(live.read(), "record_id"), values(archive.read(), "record_id")) == ([], [1])
 
 
+def test_compacted_files_hold_disjoint_key_ranges(spark, data, output, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    arrive(data, "telemetry", [{"farm_id": f"F{number % 40:02}"} for number in range(80)])
+    lifecycle.fact_table_compaction(spark, str(data), output_dir=output.folder)
+    files = [pq.ParquetFile(file).read()["farm_id"].to_pylist() for file in Path(output.folder).rglob("*.parquet")]
+    assert len(files) == 4 and [farm for file in sorted(files) for farm in file] == [f"F{n:02}" for n in range(40)]
+
+
+def test_retention_takes_a_late_file_with_lower_ids_and_never_stores_rows_that_are_too_old(spark, data, output):
+    for ids in ([1, 2, 5, 6], [3, 4]):
+        arrive(data, "telemetry", [{"record_id": n, "event_ts": at(days=-2000 * (n in (2, 4)))} for n in ids])
+        ledger = lifecycle.retention_archive(spark, str(data), output_dir=output.folder)
+    assert values(ledger, "action", "records") == [("DELETE", 2), ("KEEP", 4)]
+    assert values(output.table("telemetry_live").read(), "record_id") == [1, 3, 5, 6]
+    assert ids_on_disk(output, "record_id") == {1, 3, 5, 6}
+
+
+def test_expired_predictions_leave_the_files_and_one_at_its_limit_stays(spark, data, output):
+    logged = [("yield_g", 0), ("yield_g", 90), ("yield_g", 90.001), ("quality_grade", 365), ("quality_grade", 365.001)]
+    rows = [{"prediction_type": kind, "predicted_at": at(days=-age)} for kind, age in logged]
+    arrive(data, "ml_predictions", [row | {"prediction_id": number} for number, row in enumerate(rows)])
+    for deleted in (1, 0):
+        ledger = model_logs.prediction_log_retention(spark, str(data), output_dir=output.folder)
+        expected = [(202503, deleted, 1), (202512, deleted, 1), (202603, 0, 1)]
+        assert values(ledger, "year_month", "deleted", "kept") == expected
+        assert ids_on_disk(output, "prediction_id") == {0, 1, 3}
+    assert output.table("prediction_log").partitions_written_after(1) == ["202503", "202512"]
+
+
+def test_optimisations_are_kept_for_two_years(spark, data, output):
+    log = output.table("recipe_optimizations")
+    log.append(spark.createDataFrame([(at(days=-age),) for age in (730, 731)], "optimized_at timestamp"))
+    model_logs.prediction_log_retention(spark, str(data), output_dir=output.folder, log=log.name, as_of=NOON)
+    assert values(log.read(), "optimized_at") == [at(days=-730)]
+    assert len(output.latest_report("recipe_optimizations_retention")["to_erase"]) == 1
+
+
+def test_an_export_is_a_plain_folder_also_after_a_rerun(spark, output):
+    for size in (5, 3):
+        output.export("numbers", spark.range(size))
+    assert spark.read.parquet(output.latest_report("numbers")["folder"]).count() == 3
+
+
 def test_recipe_files_and_the_optimiser_share_one_store_and_old_files_change_nothing(spark, data, output):
     changes = [{"recipe_id": "A", "target_ec": 1.1, "target_ph": "n/a"}, {"recipe_id": "NEW", "target_ph": 6.5}]
     arrive(data, "plant_recipes", [{"recipe_id": name, "target_ec": 2, "target_ph": 6} for name in "AB"])
@@ -130,8 +180,8 @@ def test_a_weather_load_can_leave_out_answers_that_earlier_runs_have_merged(spar
 
 
 def test_sealed_exports_verify_until_they_are_altered(spark, data, output, configure):
-    sheet = 'timestamp,farm_id,remark\n2026-03-05,F," réglé, ""ok"" "\n'
-    arrive(data, "landing_files", [{"folder": "audit_export", "file_text": sheet}])
+    sheet = 'timestamp,farm_id,remark,pH,Lot n°\n2026-03-05,F," réglé, ""ok"" ",6.1\n'
+    arrive(data, "landing_files", [{"folder": "audit_export", "file_text": text} for text in (sheet, sheet, "a\n1")])
     with pytest.raises(ValueError, match=audit.KEY_SETTING):
         audit.audit_seal_export(spark, str(data), output_dir=output.folder)
 
@@ -140,7 +190,10 @@ def test_sealed_exports_verify_until_they_are_altered(spark, data, output, confi
     audit.audit_seal_export(spark, str(data), output_dir=output.folder)
     assert key.encode() not in stored_bytes(output)
 
-    record = output.table("sealed_records").read().drop("file_id", "line_no", "other_fields").first().asDict()
+    parts = Path(output.latest_report("sealed_records")["folder"]).glob("*/part-*")
+    records = [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
+    other, record, again = sorted(records, key=len)
+    assert list(other) == ["a", *audit.SEAL_FIELDS] and (record["pH"], record["Lot n°"], record) == ("6.1", "", again)
     sent = messages("audit.sealed", record, record | {"remark": "fine"}, record | {"farm_id": "G"}, {})
     checks = values(audit.verify(frame(spark, "raw_messages", sent), key), "message_id", "hash_ok", "signature_ok")
     assert checks == [(1, True, True), (2, False, True), (3, False, False), (4, False, False)]

@@ -1,16 +1,16 @@
 """Minutes in which a zone's probes, taken together, behave unlike that zone.
 
-A zone's normal behaviour is the mean and covariance of its per-minute measures. The score is the Mahalanobis
-distance from it, so warm and damp air stands out in a zone where warm usually means dry, even though neither
+A zone has one normal behaviour for each of its light regimes: the mean and covariance of its per-minute measures.
+The score is the Mahalanobis distance from it, so night temperatures under full light stand out, even though neither
 value would alone. Plain excursions are left out of the learning, or a long fault would come to look normal.
 """
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leafstack.functions.basics import named
+from leafstack.functions.basics import first_match, named
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised, with_columns_once
 from leafstack.operators.joins import group_lookup
@@ -23,7 +23,13 @@ RESOLUTIONS = {"temperature": 0.1, "humidity": 0.5, "co2": 10.0, "ph": 0.02, "li
 # The squared distance that one normal minute in a thousand exceeds (chi-squared), for one to five measures.
 _LIMITS = [10.828, 13.816, 16.266, 18.467, 20.515]
 
+DARK_BELOW_PPFD = 20
+# Light that is this factor above or below the zone's usual level is a regime of its own, if it lasts long enough.
+LIGHT_STEP = 1.15
+LEAST_REGIME_MINUTES = 30
+
 _ZONE = ["farm_id", "zone_id"]
+_PROFILE = [*_ZONE, "regime"]
 _PAIRS = list(itertools.combinations_with_replacement(RESOLUTIONS, 2))
 
 
@@ -34,8 +40,35 @@ def minute_vectors(readings: DataFrame) -> DataFrame:
     return values.groupBy(*_ZONE, F.date_trunc("minute", "event_ts").alias("minute_start")).agg(*named(**means))
 
 
+def with_regimes(minutes: DataFrame) -> DataFrame:
+    """Add the ``regime``: dark, dimmed, lit or boosted. A minute without a light reading goes on in the last one.
+
+    A level that is too rare to learn from is judged by the zone's commonest regime. The windows hold one row per
+    minute, however many probes a zone has.
+    """
+    zone = Window.partitionBy(*_ZONE)
+    so_far = zone.orderBy("minute_start")
+    usual = F.percentile_approx(F.when(F.col("light") >= DARK_BELOW_PPFD, F.col("light")), 0.5).over(zone)
+    levels = [
+        (F.col("light") < DARK_BELOW_PPFD, "dark"),
+        (F.col("light") < usual / LIGHT_STEP, "dimmed"),
+        (F.col("light") > usual * LIGHT_STEP, "boosted"),
+        (F.isnotnull("light"), "lit"),
+    ]
+    carried = F.coalesce(F.last("level", True).over(so_far), F.lit("lit"))
+    lasting = F.count("*").over(Window.partitionBy(*_ZONE, "level"))
+    commonest = F.max(F.struct("lasting", "level")).over(zone)["level"]
+    return (
+        minutes.withColumn("level", first_match(levels))
+        .withColumn("level", carried)
+        .withColumn("lasting", lasting)
+        .withColumn("regime", F.when(F.col("lasting") >= LEAST_REGIME_MINUTES, F.col("level")).otherwise(commonest))
+        .drop("level", "lasting")
+    )
+
+
 def _densest_halves(minutes: DataFrame) -> DataFrame:
-    """Per zone and measure, the narrowest range that holds half of the minutes.
+    """Per zone, regime and measure, the narrowest range that holds half of the minutes.
 
     Unlike the range between the quartiles, it stays put even if a fault lasts for nearly half of the time.
     """
@@ -46,13 +79,13 @@ def _densest_halves(minutes: DataFrame) -> DataFrame:
 
     shares = [eighth / 8 for eighth in range(9)]
     percentiles = named(**{kind: F.percentile_approx(kind, shares, 1000) for kind in RESOLUTIONS})
-    spreads = minutes.groupBy(*_ZONE).agg(*percentiles)
-    return spreads.select(*_ZONE, *named(**{f"half_{kind}": narrowest(kind) for kind in RESOLUTIONS}))
+    spreads = minutes.groupBy(*_PROFILE).agg(*percentiles)
+    return spreads.select(*_PROFILE, *named(**{f"half_{kind}": narrowest(kind) for kind in RESOLUTIONS}))
 
 
 def zone_profiles(minutes: DataFrame) -> DataFrame:
-    """Each zone's ``mean_*`` and ``cov_*_*``, from the values within two widths of their densest half."""
-    fenced = group_lookup(minutes, _densest_halves(minutes), _ZONE, spread_by="minute_start")
+    """The ``mean_*`` and ``cov_*_*`` of each zone and regime, from values within two widths of their densest half."""
+    fenced = group_lookup(minutes, _densest_halves(minutes), _PROFILE)
 
     def if_ordinary(kind: str) -> str:
         middle = f"half_{kind}.low + half_{kind}.width / 2"
@@ -69,8 +102,8 @@ def zone_profiles(minutes: DataFrame) -> DataFrame:
 
     moments = {f"mean_{kind}": f"avg({kind})" for kind in RESOLUTIONS}
     moments |= {f"cov_{a}_{b}": covariance(a, b) for a, b in _PAIRS}
-    ordinary = fenced.selectExpr(*_ZONE, *map(if_ordinary, RESOLUTIONS))
-    return ordinary.groupBy(*_ZONE).agg(*named(minutes_learned="count(*)", **moments))
+    ordinary = fenced.selectExpr(*_PROFILE, *map(if_ordinary, RESOLUTIONS))
+    return ordinary.groupBy(*_PROFILE).agg(*named(minutes_learned="count(*)", **moments))
 
 
 def _with_squared_distance(rows: DataFrame) -> DataFrame:
@@ -104,7 +137,7 @@ def score_minutes(minutes: DataFrame, profiles: DataFrame) -> DataFrame:
         f"struct(abs({kind} - mean_{kind}) / sqrt(cov_{kind}_{kind}) AS size, '{kind}' AS kind)" for kind in RESOLUTIONS
     )
     compared = with_columns_once(
-        group_lookup(minutes, profiles, _ZONE, spread_by="minute_start"),
+        group_lookup(minutes, profiles, _PROFILE),
         deviations=F.expr(f"filter(array({deviations}), deviation -> deviation.size IS NOT NULL)"),
     )
     limit = F.element_at(F.lit(_LIMITS), F.greatest(F.size("deviations"), F.lit(1)))
@@ -119,22 +152,36 @@ def score_minutes(minutes: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def with_alerts(scores: DataFrame, alert_share: float) -> DataFrame:
-    """Add ``is_alert`` for the most severe anomalies, about ``alert_share`` of all minutes at most."""
-    cutoff = scores.select(F.percentile_approx("severity", 1.0 - alert_share)).first()[0]
-    return scores.withColumn("is_alert", F.col("is_anomaly") & (F.col("severity") >= F.lit(cutoff)))
+    """Add ``is_alert`` for each zone's most severe anomalies, about ``alert_share`` of its minutes at most."""
+    cutoffs = scores.groupBy(*_ZONE).agg(F.percentile_approx("severity", 1.0 - alert_share).alias("cutoff"))
+    compared = group_lookup(scores, cutoffs, _ZONE)
+    return compared.selectExpr(*scores.columns, "is_anomaly AND severity >= cutoff AS is_alert")
+
+
+def _learn_and_score(readings: DataFrame, output: Output, place: str, alert_share: float) -> DataFrame:
+    if not 0 < alert_share <= 1:
+        raise ValueError("alert_share must be above 0 and at most 1.")
+    minutes = materialised(with_regimes(minute_vectors(readings)))
+    profiles = output.store(f"{place}_behaviour_profiles", zone_profiles(minutes))
+    return with_alerts(output.store(f"{place}_anomaly_scores", score_minutes(minutes, profiles)), alert_share)
 
 
 @job
 def learned_anomaly_scores(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, alert_share: float = 0.01
 ) -> DataFrame:
-    """Learn how each zone's probes normally move together, and score every minute against that.
+    """Learn how each zone's probes normally move together, by day and by night, and score every minute against that.
 
-    A bad day can have more anomalies than anyone can look at, so the alert threshold follows the scores.
+    A bad day can have more anomalies than anyone can look at, so each zone's alert threshold follows its scores.
     """
-    if not 0 < alert_share <= 1:
-        raise ValueError("alert_share must be above 0 and at most 1.")
-    output = Output(spark, output_dir)
-    minutes = materialised(minute_vectors(read_table(spark, data_dir, "sensor_readings")))
-    profiles = output.store("zone_behaviour_profiles", zone_profiles(minutes))
-    return with_alerts(output.store("zone_anomaly_scores", score_minutes(minutes, profiles)), alert_share)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return _learn_and_score(readings, Output(spark, output_dir), "zone", alert_share)
+
+
+@job
+def chamber_anomaly_scores(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, alert_share: float = 0.01
+) -> DataFrame:
+    """Score every minute of the closed growth chambers, each of which has its own day, night and set points."""
+    readings = read_table(spark, data_dir, "chamber_readings")
+    return _learn_and_score(readings, Output(spark, output_dir), "chamber", alert_share)

@@ -20,8 +20,8 @@ from leafstack.vocabulary import TARGET_WEIGHT_G
 
 HORIZON_DAYS = 45
 ON_TRACK_DAYS = 20
-# A batch that has not been weighed for longer than this is taken to be gone.
-LONGEST_SILENCE = timedelta(days=3)
+SILENT_DAYS = 3
+HEAVIEST_G = 5000.0
 
 # Each condition of a day, from plausible readings only, and the usual value that is assumed where there is none.
 CLIMATE = {
@@ -43,14 +43,14 @@ def _terms(age: str, biomass: str) -> list[str]:
     return [*youth, *(f"{youth[-1]} * {influence}" for influence in influences)]
 
 
-def growth_days(telemetry: DataFrame) -> DataFrame:
+def growth_days(telemetry: DataFrame, heaviest_g: float = HEAVIEST_G) -> DataFrame:
     """Each batch's highest weighing per day, with its age, its target and the climate of the week up to it.
 
     A day on which the batch seems to have lost a tenth of its weight is a fault of the scale, and is left out.
     The windows hold one row per day, however often a batch reports.
     """
     valid = telemetry.where("data_integrity_flag = 0 AND batch_id IS NOT NULL")
-    weighed = valid.where("fresh_biomass_est BETWEEN 0.001 AND 5000")
+    weighed = valid.where(F.col("fresh_biomass_est").between(0.001, heaviest_g))
     figures = named(
         biomass_g="max(fresh_biomass_est)",
         weighed_at="max(event_ts)",
@@ -88,13 +88,13 @@ def fit_growth(days: DataFrame) -> LinearFit:
     return fit_least_squares(plausible, _terms("(age + next.age) / 2", "biomass_g"), "rate")
 
 
-def growing_batches(days: DataFrame, telemetry: DataFrame, now: datetime) -> DataFrame:
+def growing_batches(days: DataFrame, telemetry: DataFrame, now: datetime, silence: timedelta) -> DataFrame:
     """The last day and the place of each batch that was weighed lately and has not been replaced in its module."""
-    reports = within_last(telemetry.where("batch_id IS NOT NULL"), "event_ts", LONGEST_SILENCE, now)
+    reports = within_last(telemetry.where("batch_id IS NOT NULL"), "event_ts", silence, now)
     order = ["event_ts", "record_id"]
     sightings = reports.select("sensor_hardware_id", "batch_id", "farm_id", "rack_id", *order)
     in_place = last_per_key(last_per_key(sightings, ["sensor_hardware_id"], order), ["batch_id"], order)
-    latest = last_per_key(days.where(F.col("weighed_at") > now - LONGEST_SILENCE), ["batch_id"], ["day"])
+    latest = last_per_key(days.where(F.col("weighed_at") > now - silence), ["batch_id"], ["day"])
     return latest.join(in_place.select("batch_id", "farm_id", "rack_id"), "batch_id")
 
 
@@ -131,16 +131,24 @@ def roll_forward(batches: DataFrame, growth: LinearFit) -> DataFrame:
 
 @job
 def biomass_rollforward_forecast(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime | None = None,
+    silent_days: int = SILENT_DAYS,
+    heaviest_g: float = HEAVIEST_G,
 ) -> DataFrame:
     """Learn how batches grow, and forecast when each growing one reaches its target weight.
 
     Nothing after ``as_of`` is used, so an earlier time gives a forecast that can be checked against what followed.
+    A batch that has not been weighed for ``silent_days`` is taken to be gone, and a weight above ``heaviest_g``
+    to be a fault of the scale.
     """
     telemetry = read_table(spark, data_dir, "telemetry")
     now = current_time(telemetry, "event_ts", as_of)
-    days = materialised(growth_days(telemetry.where(F.col("event_ts") <= now)))
+    days = materialised(growth_days(telemetry.where(F.col("event_ts") <= now), heaviest_g))
     growth = fit_growth(days)
     model = {"as_of": now, "steps": growth.rows, "r2": growth.r2, "rate": growth.sql(_terms("age", "biomass_g"))}
     Output(spark, output_dir).report("growth_model", model)
-    return roll_forward(growing_batches(days, telemetry, now), growth)
+    return roll_forward(growing_batches(days, telemetry, now, timedelta(days=silent_days)), growth)

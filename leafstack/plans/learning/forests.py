@@ -1,18 +1,13 @@
-"""Random forests that learn from every row, at a cost that stops growing with the number of rows.
+"""Random forests whose depth is chosen by cross-validation, and which then learn from every row that is not held out.
 
-Features are scaled and rounded to a few steps, as tree learners do internally anyway. Rows that fall into the
-same cell of that grid are then added up into one weighted example. So the data is read a fixed number of times,
-and the many passes of tree building only see the grid.
-
-Labels belong to batches, not to reports. Therefore whole batches are held out, and every batch weighs the same
-in training, however often its module reports.
+Labels belong to batches, not to reports. Therefore whole batches are held out or put into a fold, and every batch
+weighs the same in training, however often its module reports.
 """
 
 import itertools
-import uuid
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
+from statistics import fmean
 from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
@@ -22,45 +17,38 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafstack.functions.basics import named
+from leafstack.functions.basics import named, settled
 from leafstack.operators.evaluation import cached, materialised
 from leafstack.operators.joins import lookup
 from leafstack.session import run_together
-from leafstack.sinks.output import Output
+from leafstack.sinks.output import Output, run_label
 
 TEST_SHARE = 0.2
-VALIDATION_SHARE = 0.15
-TREES = 16
-GRID_STEPS = 20
+FOLDS = (1, 2, 3)
+TREES = 100
 
+# Depths rank alike in forests of any size, so they are compared on this share of the trees.
+_SEARCH_SHARE = 0.2
 _HASH_BUCKETS = 4096
-
-
-class Scale(NamedTuple):
-    """A feature's 1st and 99th percentiles, which become 0 and 1, and the median that stands in for null."""
-
-    low: float
-    median: float
-    high: float
-
-    def sql(self, feature: str) -> str:
-        """The scaled feature, rounded to the grid."""
-        share = f"(coalesce({feature}, {self.median!r}D) - {self.low!r}D) / {self.high - self.low or 1.0!r}D"
-        return f"rint({GRID_STEPS} * least(greatest({share}, 0), 1)) / {GRID_STEPS}"
+_ROWS_PER_TASK = (5_000, 500_000)
 
 
 class Split(NamedTuple):
-    """All examples with ``is_test`` and ``is_validation``, and the non-test ones with their ``weight``."""
+    """All examples with ``is_test`` and ``fold``, and the non-test ones with their ``weight``."""
 
     examples: DataFrame
     training: DataFrame
 
 
 class Forest(NamedTuple):
-    """A fitted pipeline from raw feature columns to ``prediction``, and an account of how it was chosen."""
+    """A fitted pipeline from raw feature columns to ``prediction``, and an account of how it was chosen.
+
+    ``without_fold`` holds, if they were asked for, the like models that each fold was left out of.
+    """
 
     model: PipelineModel
     details: dict[str, Any]
+    without_fold: dict[int, PipelineModel]
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
@@ -69,39 +57,29 @@ def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"The training input lacks the columns {missing}.")
 
 
+def with_batch_weights(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` such that each batch adds up to 1."""
+    return lookup(examples, examples.groupBy("batch_id").agg(*named(weight="1 / count(*)")), ["batch_id"])
+
+
+def hashed_fold() -> Column:
+    """A fold that depends on nothing but the batch's id."""
+    return F.pmod(F.hash("batch_id"), F.lit(len(FOLDS))) + FOLDS[0]
+
+
 def split_by_batch(examples: DataFrame) -> Split:
-    """Hold out whole batches, and weigh the examples of the others so that each batch adds up to 1.
+    """Hold out whole batches, and put each of the others into a fold.
 
-    Batches are lined up by a hash of their id, and the line is cut where the counted shares are reached. Unlike
-    a fixed hash threshold, that meets the shares even when there are only a few hundred batches.
+    Batches are lined up by a hash of their id, and the line is cut where the counted share is reached. Unlike
+    a fixed hash threshold, that meets the share even when there are only a few hundred batches.
     """
     stored = materialised(examples)
-    batches = materialised(stored.groupBy("batch_id").agg(*named(weight="1 / count(*)")))
     bucket = F.pmod(F.xxhash64("batch_id"), F.lit(_HASH_BUCKETS))
-    sizes = dict(batches.groupBy(bucket).count().collect())
+    sizes = dict(stored.groupBy(bucket).agg(F.count_distinct("batch_id")).collect())
     passed = list(itertools.accumulate(sizes.get(number, 0) for number in range(_HASH_BUCKETS)))
-
-    def within_first(share: float) -> Column:
-        return bucket < sum(count <= share * passed[-1] for count in passed)
-
-    is_test = within_first(TEST_SHARE)
-    roles = {"is_test": is_test, "is_validation": ~is_test & within_first(TEST_SHARE + VALIDATION_SHARE)}
-    marked = stored.withColumns(roles)
-    return Split(marked, lookup(marked.where(~is_test), batches, ["batch_id"], spread_by=F.struct(*stored.columns)))
-
-
-def _scales(rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
-    found = rows.selectExpr(*(f"percentile_approx(double({name}), array(0.01, 0.5, 0.99), 500)" for name in features))
-    return {name: Scale(*(values or (0.0, 0.0, 0.0))) for name, values in zip(features, found.first(), strict=True)}
-
-
-def _grid_cells(scaled: DataFrame, inputs: Sequence[str], classify: bool) -> DataFrame:
-    """One weighted example per occupied cell, in a fixed order so that training is repeatable."""
-    keys = [*inputs, "is_validation", *(["label"] if classify else [])]
-    mean_label = [] if classify else named(label="sum(weight * label) / sum(weight)")
-    tasks = scaled.sparkSession.sparkContext.defaultParallelism
-    cells = scaled.groupBy(*keys).agg(*named(weight="sum(weight)"), *mean_label)
-    return cells.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    is_test = bucket < sum(count <= TEST_SHARE * passed[-1] for count in passed)
+    marked = stored.withColumns({"is_test": is_test, "fold": F.when(~is_test, hashed_fold())})
+    return Split(marked, with_batch_weights(marked.where(~is_test)))
 
 
 def confusion_counts(predicted: DataFrame, actual: str, guess: str, amount: str = "1") -> dict[tuple[Any, Any], float]:
@@ -127,42 +105,82 @@ def _validation_loss(predicted: DataFrame, classify: bool) -> float:
 
 
 def fit_forest(
-    training: DataFrame, features: Sequence[str], label: Column, depths: Sequence[int], *, classify: bool = False
+    training: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    depths: Sequence[int],
+    trees: int = TREES,
+    *,
+    classify: bool = False,
+    per_fold: bool = False,
 ) -> Forest | None:
-    """Fit a forest of each depth to the training rows of a :class:`Split`, and keep the one that validates best.
+    """Cross-validate the depths on rows with a ``fold`` and a ``weight``, and fit the best one to all of them.
 
-    Classes are numbered from 0. Without any rows there is no forest.
+    Classes are numbered from 0, and a feature's mean stands in for null. Without any rows there is no forest.
     """
-    training = training.withColumn("label", label.cast("double"))
-    scales = _scales(training, features)
-    inputs = {f"{name}_scaled": scale.sql(name) for name, scale in scales.items()}
-    scaled = ", ".join(f"{sql} AS {name}" for name, sql in inputs.items())
-    scaling = SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
-    assembly = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    spark, depths = training.sparkSession, sorted(set(depths))
+    training = training.select(*features, "fold", "weight", label.cast("double").alias("label"))
+    means = (F.coalesce(settled(F.avg(name)), F.lit(0.0)) for name in ("label", *features))
+    summary = training.select(F.count("*"), F.collect_set("fold"), F.min("label"), F.max("label"), *means)
+    size, folds, lowest, highest, mean_label, *usual = summary.first()
+    if size == 0:
+        return None
+    folds = sorted(folds) if len(folds) > 1 else []
+    fills = dict(zip(features, usual, strict=True))
+    preparation = _preparation(fills)
+    # Trees learn the distance from the mean label, so one whose resample came out empty votes for the mean.
+    centre = 0.0 if classify else mean_label
+    restored = f"least(greatest(vote + {centre!r}D, {lowest!r}D), {highest!r}D)"
+    finish = SQLTransformer(statement=f"SELECT *, {restored} AS prediction FROM __THIS__")
     learner: Callable[..., Any] = RandomForestClassifier if classify else RandomForestRegressor
-    settings = {"numTrees": TREES, "featureSubsetStrategy": "0.6", "minWeightFractionPerNode": 0.001, "seed": 0}
+    settings = {"featureSubsetStrategy": "0.6", "minWeightFractionPerNode": 0.001, "seed": 0}
+
+    # A fixed layout makes the resampling, and with it the model, repeatable.
+    fewest, most = _ROWS_PER_TASK
+    tasks = max(min(size // fewest, spark.sparkContext.defaultParallelism), size // most + 1)
+    laid_out = training.repartition(tasks, *training.columns).sortWithinPartitions(*training.columns)
+    prepared = PipelineModel(preparation).transform(laid_out)
+    with cached(prepared.select("features", "fold", "weight", (F.col("label") - centre).alias("label"))) as rows:
+
+        def fit(depth: int, count: int, left_out: int | None) -> Transformer:
+            forest = learner(maxDepth=depth, numTrees=count, weightCol="weight", predictionCol="vote", **settings)
+            return forest.fit(rows.where(~F.col("fold").eqNullSafe(left_out)))
+
+        def validate(depth: int, fold: int) -> float:
+            voted = fit(depth, max(round(trees * _SEARCH_SHARE), 1), fold).transform(rows.where(F.col("fold") == fold))
+            return _validation_loss(voted.withColumnRenamed("vote", "prediction"), classify)
+
+        found = iter(run_together(spark, [partial(validate, depth, fold) for depth in depths for fold in folds]))
+        losses = {depth: {fold: next(found) for fold in folds} for depth in depths}
+        best = min(depths, key=lambda depth: fmean(losses[depth].values() or [0]))
+        left_out = [None, *(folds if per_fold else [])]
+        forests = run_together(spark, [partial(fit, best, trees, fold) for fold in left_out])
+
+    model, *others = (PipelineModel([*preparation, forest, finish]) for forest in forests)
+    details = {
+        "settings": settings | {"maxDepth": best, "numTrees": trees},
+        "rows_fitted": size,
+        "validation_loss_by_depth_and_fold": losses,
+        "values_for_null": fills,
+        "feature_importances": dict(zip(features, forests[0].featureImportances.toArray().tolist(), strict=True)),
+    }
+    return Forest(model, details, dict(zip(left_out[1:], others, strict=True)))
 
-    with cached(assembly.transform(_grid_cells(scaling.transform(training), list(inputs), classify))) as cells:
-        fitted = cells.where("NOT is_validation")
-        if (size := fitted.count()) == 0:
-            return None
-        # A resample of very few examples can come out empty, and its tree would vote 0.
-        settings["bootstrap"] = size >= 100
 
-        def attempt(depth: int) -> tuple[float, int, Transformer]:
-            forest = learner(maxDepth=depth, weightCol="weight", **settings).fit(fitted)
-            return _validation_loss(forest.transform(cells.where("is_validation")), classify), depth, forest
+def _preparation(fills: Mapping[str, float]) -> list[Transformer]:
+    filled = ", ".join(f"coalesce(double({name}), {value!r}D) AS {name}_filled" for name, value in fills.items())
+    assembly = VectorAssembler(inputCols=[f"{name}_filled" for name in fills], outputCol="features")
+    return [SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"), assembly]
 
-        attempts = run_together(training.sparkSession, [partial(attempt, depth) for depth in sorted(set(depths))])
 
-    _, depth, forest = min(attempts)
-    details = {
-        "settings": settings | {"maxDepth": depth},
-        "validation_loss_by_depth": {tried: loss for loss, tried, _ in attempts},
-        "feature_scaling": {name: scale._asdict() for name, scale in scales.items()},
-        "feature_importances": dict(zip(features, forest.featureImportances.toArray().tolist(), strict=True)),
-    }
-    return Forest(PipelineModel([scaling, assembly, forest]), details)
+def by_fold(
+    rows: DataFrame,
+    models: Mapping[int | None, PipelineModel | None],
+    apply: Callable[[DataFrame, PipelineModel | None], DataFrame],
+) -> DataFrame:
+    """Apply to the rows of each ``fold``, which may be null, the model that is given for it."""
+    parts = (apply(rows.where(F.col("fold").eqNullSafe(fold)), model) for fold, model in models.items())
+    return reduce(DataFrame.unionByName, parts)
 
 
 def predict(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
@@ -173,8 +191,8 @@ def predict(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFram
 
 
 def regression_errors(predicted: DataFrame, actual: str, guess: str) -> dict[str, dict[str, float]]:
-    """Row count, mean absolute error, RMSE and R² on the training, validation and test rows."""
-    part = "CASE WHEN is_test THEN 'test' WHEN is_validation THEN 'validation' ELSE 'training' END"
+    """Row count, mean absolute error, RMSE and R² on the training and the test rows."""
+    part = "if(is_test, 'test', 'training')"
     figures = {
         "rows": "count(*)",
         "mae": f"avg(abs({guess} - {actual}))",
@@ -187,7 +205,7 @@ def regression_errors(predicted: DataFrame, actual: str, guess: str) -> dict[str
 
 def publish(output: Output, name: str, forest: Forest, evaluate: Callable[[], dict[str, Any]]) -> None:
     """Save the forest as a new version. It becomes current once the report that names it has been filed."""
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    version = run_label()
     path = model_path(output, name, version)
     _, results = run_together(output.spark, [partial(forest.model.save, path), evaluate])
     output.report(name, {"model_version": version, "model_path": path, **results, **forest.details})
@@ -212,11 +230,12 @@ def train_regression(
     actual: str,
     guess: str,
     depths: Sequence[int],
+    trees: int = TREES,
 ) -> tuple[DataFrame, PipelineModel | None]:
     """Split, fit, evaluate and publish. Returns the examples with ``is_test`` and ``guess``, and the model."""
     require_columns(examples, ["batch_id", actual, *features])
     split = split_by_batch(examples)
-    forest = fit_forest(split.training, features, F.col(actual), depths)
+    forest = fit_forest(split.training, features, F.col(actual), depths, trees)
     if forest is None:
         return predict(split.examples, None, guess), None
     predicted = predict(split.examples, forest.model, guess)

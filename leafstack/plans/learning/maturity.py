@@ -11,11 +11,11 @@ from leafstack.operators.joins import lookup
 from leafstack.operators.scans import Preceding
 from leafstack.operators.series import Series
 from leafstack.operators.trailing import TrailingMeans
-from leafstack.plans.learning.forests import train_regression
+from leafstack.plans.learning.forests import TREES, train_regression
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
 
-DEPTHS = (7,)
+DEPTHS = (5, 7)
 CONDITIONS = ("air_temp_internal", "light_intensity_ppfd", "nutrient_solution_ec", "days_since_planting")
 STEP_VALUES = (
     "fresh_biomass_est",
@@ -31,7 +31,7 @@ def before_harvest(reports: DataFrame, harvests: DataFrame, values: Sequence[str
     """The reports of harvested batches up to the first cut, each with its ``days_to_harvest``."""
     first_cuts = harvests.groupBy("batch_id").agg(F.min("harvested_at").alias("first_cut"))
     return (
-        lookup(reports, first_cuts, ["batch_id"], spread_by="record_id", how="inner")
+        lookup(reports, first_cuts, ["batch_id"], how="inner")
         .where("event_ts <= first_cut")
         .withColumn("days_to_harvest", days_between("event_ts", "first_cut"))
         .select("record_id", "batch_id", "event_ts", *values, "days_to_harvest")
@@ -67,19 +67,27 @@ def sequence_features(length: int) -> dict[str, str]:
     return means | {"biomass_rise": f"feature_steps[{length - 1}][0] - feature_steps[0][0]"}
 
 
-def _train(output: Output, name: str, examples: DataFrame, features: Sequence[str], depths: Sequence[int]) -> DataFrame:
+def _train(
+    output: Output, name: str, examples: DataFrame, features: Sequence[str], depths: Sequence[int], trees: int
+) -> DataFrame:
     labelled = examples.select("record_id", "batch_id", "days_to_harvest", *features)
-    predicted, _ = train_regression(output, name, labelled, features, "days_to_harvest", "predicted_days", depths)
-    return predicted.select("record_id", "batch_id", "days_to_harvest", "is_test", "predicted_days")
+    rows, _ = train_regression(output, name, labelled, features, "days_to_harvest", "predicted_days", depths, trees)
+    return rows.select("record_id", "batch_id", "days_to_harvest", "is_test", "predicted_days")
 
 
 @job
 def days_to_harvest_training(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, depths: Sequence[int] = DEPTHS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    depths: Sequence[int] = DEPTHS,
+    trees: int = TREES,
 ) -> DataFrame:
     """Learn the days until harvest from age and present conditions, and save the model with a report."""
     examples = condition_examples(read_table(spark, data_dir, "telemetry"), read_table(spark, data_dir, "harvests"))
-    return _train(Output(spark, output_dir), "days_to_harvest_model", examples, [*CONDITIONS, "temp_mean_24h"], depths)
+    features = [*CONDITIONS, "temp_mean_24h"]
+    return _train(Output(spark, output_dir), "days_to_harvest_model", examples, features, depths, trees)
 
 
 @job
@@ -110,10 +118,11 @@ def harvest_sequence_model(
     output_dir: str | None = None,
     length: int = SEQUENCE_LENGTH,
     depths: Sequence[int] = DEPTHS,
+    trees: int = TREES,
 ) -> DataFrame:
     """Learn the days until harvest from a batch's last reports alone, and save the model with a report."""
     telemetry, harvests = (read_table(spark, data_dir, name) for name in ("telemetry", "harvests"))
     sequences = growth_sequences(telemetry, harvests, length)
     features = sequence_features(length)
     examples = sequences.select("*", *named(**features))
-    return _train(Output(spark, output_dir), "harvest_sequence_model", examples, list(features), depths)
+    return _train(Output(spark, output_dir), "harvest_sequence_model", examples, list(features), depths, trees)

@@ -66,9 +66,14 @@ def _yield_forecasts(predictions: DataFrame) -> DataFrame:
     return yields.select("prediction_id", *_MODEL, "batch_id", "prediction_value", "confidence").distinct()
 
 
+def answered_forecasts(predictions: DataFrame, yields: DataFrame) -> DataFrame:
+    """Each yield prediction, once, beside its batch's row in ``yields`` and with its ``error``."""
+    paired = lookup(_yield_forecasts(predictions), yields, ["batch_id"], how="inner")
+    return paired.withColumn("error", F.expr("prediction_value - yield_g"))
+
+
 def yield_errors(predictions: DataFrame, harvests: DataFrame) -> DataFrame:
     """Each model version's errors on the batches harvested since. Crop failures have no relative error."""
-    forecasts = _yield_forecasts(predictions)
     figures = named(
         pairs="count(*)",
         confident_pairs="count_if(confidence > 0.75)",
@@ -80,8 +85,7 @@ def yield_errors(predictions: DataFrame, harvests: DataFrame) -> DataFrame:
         within_15_pct="100 * avg(int(relative_error <= 0.15))",
     )
     return (
-        lookup(forecasts, batch_yields(harvests), ["batch_id"], spread_by="prediction_id", how="inner")
-        .withColumn("error", F.expr("prediction_value - yield_g"))
+        answered_forecasts(predictions, batch_yields(harvests))
         .withColumn("relative_error", F.expr("round(abs(try_divide(error, yield_g)), 9)"))
         .groupBy(*_MODEL)
         .agg(*figures)
@@ -93,8 +97,8 @@ def yield_errors(predictions: DataFrame, harvests: DataFrame) -> DataFrame:
 def calibrated_yields(predictions: DataFrame, harvests: DataFrame) -> DataFrame:
     """The predictions that no harvest has answered yet, less the bias that their model version showed on the others."""
     biases = materialised(yield_errors(predictions, harvests).select(*_MODEL, "pairs", "bias"))
-    paired = lookup(_yield_forecasts(predictions), batch_yields(harvests), ["batch_id"], spread_by="prediction_id")
-    return group_lookup(paired.where("yield_g IS NULL"), biases, _MODEL, spread_by="prediction_id").selectExpr(
+    paired = lookup(_yield_forecasts(predictions), batch_yields(harvests), ["batch_id"])
+    return group_lookup(paired.where("yield_g IS NULL"), biases, _MODEL).selectExpr(
         "prediction_id",
         *_MODEL,
         "batch_id",

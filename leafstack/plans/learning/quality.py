@@ -4,16 +4,17 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafstack.functions.basics import first_match, settled, translate
+from leafstack.functions.basics import first_match, named, settled, translate
 from leafstack.jobs import job
 from leafstack.operators.evaluation import materialised
 from leafstack.operators.joins import lookup
 from leafstack.operators.scans import Running, total
 from leafstack.operators.series import Series
-from leafstack.plans.learning.forests import confusion_counts, fit_forest, macro_f1, predict, publish, split_by_batch
+from leafstack.plans.learning.forests import TREES, confusion_counts, fit_forest, macro_f1, publish, split_by_batch
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table
 from leafstack.vocabulary import QUALITY_GRADES
@@ -29,15 +30,20 @@ FEATURES = (
 )
 # The lowest mean tray score that earns each grade; anything below is rejected.
 GRADE_FLOORS = {"PREMIUM": 80, "STANDARD": 60}
+PROBABILITIES = {f"p_{grade.lower()}": grade for grade in QUALITY_GRADES}
 
 
-def graded_reports(telemetry: DataFrame, harvests: DataFrame) -> DataFrame:
-    """The features of each valid report, with the ``quality_grade`` that its batch earned at harvest."""
+def batch_grades(harvests: DataFrame) -> DataFrame:
+    """The ``quality_grade`` that each scored batch earned at harvest."""
     score = settled(F.avg("quality_score"))
     grade = first_match(((score >= floor, name) for name, floor in GRADE_FLOORS.items()), "REJECT")
-    grades = harvests.where("quality_score IS NOT NULL").groupBy("batch_id").agg(grade.alias("quality_grade"))
+    return harvests.where("quality_score IS NOT NULL").groupBy("batch_id").agg(grade.alias("quality_grade"))
+
+
+def graded_reports(telemetry: DataFrame, harvests: DataFrame) -> DataFrame:
+    """The features of each valid report, with the grade of its batch."""
     reports = telemetry.where("data_integrity_flag = 0").select("record_id", "batch_id", *FEATURES)
-    return lookup(reports, grades, ["batch_id"], spread_by="record_id", how="inner")
+    return lookup(reports, batch_grades(harvests), ["batch_id"], how="inner")
 
 
 def class_sizes(examples: DataFrame, amount: str = "1") -> dict[str, Any]:
@@ -69,10 +75,24 @@ def with_copies(examples: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     return drawn.select(*examples.columns, (repeats + (F.col("_place") <= remainder).cast("bigint")).alias("copies"))
 
 
-def predict_grades(reports: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_grade`` to a batch or stream of reports."""
-    numbered = predict(reports, model, "predicted_grade")
-    return numbered.withColumn("predicted_grade", translate("predicted_grade", dict(enumerate(QUALITY_GRADES))))
+def grade_number() -> Column:
+    """``quality_grade`` as the class number that the models use."""
+    return _per_grade({grade: number for number, grade in enumerate(QUALITY_GRADES)})
+
+
+def predict_grades(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add each grade's probability, the likeliest as ``predicted_grade`` and its probability as ``confidence``.
+
+    The rows may be a stream. Without a model all grades are equally likely.
+    """
+    if model is None:
+        scored, chances = rows, F.lit([1 / len(QUALITY_GRADES)] * len(QUALITY_GRADES))
+    else:
+        scored, chances = model.transform(rows), vector_to_array("probability")
+    odds = {name: F.coalesce(F.get(chances, number), F.lit(0.0)) for number, name in enumerate(PROBABILITIES)}
+    likeliest = first_match((F.col(name) == F.greatest(*odds), grade) for name, grade in PROBABILITIES.items())
+    verdict = {"predicted_grade": likeliest, "confidence": F.greatest(*odds)}
+    return scored.select(*rows.columns, *named(**odds)).withColumns(verdict)
 
 
 def _reweighted(training: DataFrame, balance: bool, class_weights: bool) -> DataFrame:
@@ -105,6 +125,7 @@ def quality_model_training(
     balance: bool = False,
     class_weights: bool = True,
     depths: Sequence[int] = DEPTHS,
+    trees: int = TREES,
 ) -> DataFrame:
     """Learn the final grade from one report's conditions, and save the model with a report.
 
@@ -113,8 +134,8 @@ def quality_model_training(
     """
     telemetry, harvests = (read_table(spark, data_dir, name) for name in ("telemetry", "harvests"))
     examples, training = split_by_batch(graded_reports(telemetry, harvests))
-    label = _per_grade({grade: number for number, grade in enumerate(QUALITY_GRADES)})
-    forest = fit_forest(_reweighted(training, balance, class_weights), FEATURES, label, depths, classify=True)
+    weighted = _reweighted(training, balance, class_weights)
+    forest = fit_forest(weighted, FEATURES, grade_number(), depths, trees, classify=True)
     predicted = predict_grades(examples, forest.model if forest else None)
     if forest is not None:
         publish(Output(spark, output_dir), MODEL, forest, lambda: _evaluation(predicted))

@@ -13,13 +13,14 @@ from leafstack.operators.evaluation import materialised
 from leafstack.operators.picking import current_time, within_last
 from leafstack.plans.agronomy.growth import per_logical_zone
 from leafstack.plans.agronomy.studies import batch_yields
-from leafstack.plans.learning.forests import current_version, model_path, require_columns, train_regression
+from leafstack.plans.learning.forests import TREES, current_version, model_path, require_columns, train_regression
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table, stored_table
 from leafstack.vocabulary import LOGICAL_ZONES
 
 MODEL = "yield_model"
 DEPTHS = (4, 7)
+_PANEL = 16
 
 # Each feature: the aggregate and the telemetry column that it is taken from.
 FEATURES = {
@@ -54,21 +55,21 @@ def zone_days(telemetry: DataFrame, now: datetime) -> DataFrame:
 def score(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_yield_g`` and a ``confidence`` that falls from 0.95 towards 0.5 as the trees disagree.
 
-    Half of that range is lost when the trees' standard deviation is a tenth of the prediction.
+    Half of that range is lost when the standard deviation, judged from a panel of the trees, is a tenth of the
+    prediction. The prediction itself comes from all of them.
     """
-    *preparation, forest = model.stages
-    trees = [tree.setFeaturesCol("features").setPredictionCol(f"tree_{i}") for i, tree in enumerate(forest.trees)]
-    votes = [tree.getPredictionCol() for tree in trees]
-    # The mean of equal votes can differ from them in its last digit.
-    mean = F.least(F.greatest("prediction", F.least(*votes)), F.greatest(*votes))
-    spread = f"sqrt(({' + '.join(f'pow({vote} - prediction, 2)' for vote in votes)}) / {len(votes)})"
+    trees = model.stages[-2].trees[:_PANEL]
+    panel = [tree.setFeaturesCol("features").setPredictionCol(f"tree_{i}") for i, tree in enumerate(trees)]
+    spread = f"sqrt(({' + '.join(f'pow({tree.getPredictionCol()} - vote, 2)' for tree in panel)}) / {len(panel)})"
     agreement = f"coalesce(try_divide(abs(prediction), abs(prediction) + 10 * {spread}), 1)"
-    voted = PipelineModel([*preparation, forest, *trees]).transform(rows)
-    return voted.select(*rows.columns, *named(predicted_yield_g=mean, confidence=f"0.5 + 0.45 * {agreement}"))
+    voted = PipelineModel([*model.stages, *panel]).transform(rows)
+    return voted.select(*rows.columns, *named(predicted_yield_g="prediction", confidence=f"0.5 + 0.45 * {agreement}"))
 
 
-def _train(output: Output, examples: DataFrame, depths: Sequence[int]) -> tuple[DataFrame, PipelineModel | None]:
-    return train_regression(output, MODEL, examples, list(FEATURES), "yield_g", "predicted_yield_g", depths)
+def _train(
+    output: Output, examples: DataFrame, depths: Sequence[int], trees: int = TREES
+) -> tuple[DataFrame, PipelineModel | None]:
+    return train_regression(output, MODEL, examples, list(FEATURES), "yield_g", "predicted_yield_g", depths, trees)
 
 
 @job
@@ -80,6 +81,7 @@ def yield_model_training(
     start_date: date | None = None,
     end_date: date | None = None,
     depths: Sequence[int] = DEPTHS,
+    trees: int = TREES,
 ) -> DataFrame:
     """Learn the yield per plant from one day's growing conditions, and save the model with a report.
 
@@ -89,7 +91,8 @@ def yield_model_training(
     require_columns(stored_table(spark, data_dir, "telemetry"), sources)
     require_columns(stored_table(spark, data_dir, "harvests"), ["batch_id", "actual_yield_g"])
     telemetry, harvests = (read_table(spark, data_dir, name) for name in ("telemetry", "harvests"))
-    predicted, _ = _train(Output(spark, output_dir), batch_days(telemetry, harvests, start_date, end_date), depths)
+    examples = batch_days(telemetry, harvests, start_date, end_date)
+    predicted, _ = _train(Output(spark, output_dir), examples, depths, trees)
     return predicted.select("batch_id", "event_date", *FEATURES, "yield_g", "is_test", "predicted_yield_g")
 
 

@@ -7,7 +7,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from leafstack.plans.learning import anomalies, biomass, forests, maturity, monitoring, quality, yields
+from leafstack.plans.learning import (
+    anomalies,
+    biomass,
+    forests,
+    maturity,
+    monitoring,
+    outlook,
+    quality,
+    retraining,
+    yields,
+)
 from leafstack.streaming.scoring import quality_grading_stream
 from tests.building import arrive, at, frame, table_of, values
 
@@ -26,6 +36,8 @@ def test_the_yield_model_beats_the_mean_and_is_reused_for_scoring(spark, samples
     assert rmse <= 0.9 * math.sqrt(((training.yield_g.mean() - test.yield_g) ** 2).mean())
     report = output.latest_report(yields.MODEL)
     assert (report["test"]["rows"], report["test"]["rmse"]) == pytest.approx((len(test), rmse))
+    assert (report["rows_fitted"], report["settings"]["numTrees"]) == (len(training), 100)
+    assert [len(folds) for folds in report["validation_loss_by_depth_and_fold"].values()] == [3, 3]
     assert sum(report["feature_importances"].values()) == pytest.approx(1)
 
     scores = yields.yield_scoring_by_zone(spark, folder, output_dir=output.folder).toPandas()
@@ -170,3 +182,63 @@ def test_feedback_metrics_of_a_worked_example(spark):
     errors = monitoring.yield_errors(logged_twice, frame(spark, "harvests", harvests))
     expected = (4, 2.75, 1.25, 100 * (3 / 42 + 2 / 48 + 3 / 41) / 3, 100, False)
     assert values(errors, "pairs", "mae", "bias", "mape_pct", "within_15_pct", "drifted") == [pytest.approx(expected)]
+
+
+def test_day_and_night_are_both_normal_and_a_noisy_zone_takes_no_other_zone_s_alerts(spark, data):
+    random = np.random.default_rng(0)
+    lit = (np.arange(1440) < 960)[:, None]
+    climate = np.where(lit, [25, 60, 300], [18, 75, 0]) + random.normal(size=(1440, 3)) * [0.3, 1, 3]
+    climate[1200, 2] = 300
+    readings = [
+        {"zone_id": "Z1", "event_ts": at(minutes=minute), "sensor_type": kind, "reading_value": value}
+        for minute, row in enumerate(climate)
+        for kind, value in zip(("temperature", "humidity", "light"), row, strict=True)
+    ]
+    noisy = [{"zone_id": "Z2", "event_ts": at(minutes=n), "reading_value": 20 + 900 * (n < 60)} for n in range(300)]
+    arrive(data, "chamber_readings", readings + noisy)
+    scored = anomalies.chamber_anomaly_scores(spark, str(data)).where("zone_id = 'Z1'")
+    scored = scored.orderBy("minute_start").toPandas()
+    assert scored.is_anomaly.mean() < 0.02 and scored.anomaly_score.idxmax() == 1200 and scored.is_alert[1200]
+
+
+def test_only_a_good_model_is_promoted_and_only_drift_starts_a_retraining(spark, data, output):
+    def cycle(**settings):
+        run = retraining.weekly_retraining_cycle
+        return run(spark, str(data), output_dir=output.folder, depths=[2], trees=5, **settings)
+
+    warm = {f"B{number:02}": number % 2 for number in range(30)}
+    conditions = [dict.fromkeys(retraining.CONDITIONS, 20 + 5 * high) | {"batch_id": b} for b, high in warm.items()]
+    arrive(data, "telemetry", [*conditions, {"batch_id": "old"}])
+    arrive(data, "harvests", [{"batch_id": batch, "actual_yield_g": 30 + 20 * high} for batch, high in warm.items()])
+    arrive(data, "harvests", [{"batch_id": "old", "actual_yield_g": 1, "harvested_at": at(days=-365)}])
+    assert cycle(only_on_drift=True).count() == 0
+
+    output.report(retraining.DRIFT_REPORT, {"drifted": ["air_humidity"]})
+    batches = cycle(only_on_drift=True)
+    assert values(batches.where("is_test"), "batch_id", "promoted") == [(f"B{n}", True) for n in range(24, 30)]
+    assert values(batches.groupBy("fold").count(), "fold", "count") == [(None, 6), (1, 8), (2, 8), (3, 8)]
+    promoted = forests.current_version(output, yields.MODEL)
+    cycle(least_r2=1.0)
+    assert forests.current_version(output, yields.MODEL) == promoted
+    cycle()
+    registry = output.table("model_registry").read()
+    assert values(registry, "status") == ["ARCHIVED", "PROMOTED", "PROMOTED", "REJECTED"]
+    assert values(registry.where("status = 'ARCHIVED'"), "model_version") == [promoted]
+
+
+def test_no_outlook_knows_its_own_harvest(spark, data, output):
+    ages = {"A": 6, "B": 7, "C": 28, "D": None}
+    arrive(data, "telemetry", [{"batch_id": batch, "days_since_planting": age} for batch, age in ages.items()] + [{}])
+    arrive(data, "harvests", [{"batch_id": "C", "quality_score": 80}])
+    found = outlook.batch_grade_outlook(spark, str(data), output_dir=output.folder, trees=3)
+    expected = [(None, None), ("germination", None), ("harvest_ready", "PREMIUM"), ("vegetative", None)]
+    assert values(found, "age_stage", "quality_grade") == expected
+    assert values(output.table("batch_classifications").read(), "confidence") == pytest.approx([1 / 3] * 4)
+
+
+def test_grade_probabilities_beat_the_shares_of_the_grades(spark, samples):
+    found = outlook.batch_grade_outlook(spark, str(samples / "sf0.1")).toPandas().dropna(subset="quality_grade")
+    chances = found[list(quality.PROBABILITIES)].to_numpy()
+    real = found.quality_grade.to_numpy()[:, None] == list(quality.PROBABILITIES.values())
+    assert chances.sum(axis=1) == pytest.approx(1) and (chances.max(axis=1) == found.confidence).all()
+    assert ((chances - real) ** 2).mean() <= 0.7 * real.var(axis=0).mean()

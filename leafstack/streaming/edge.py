@@ -1,5 +1,9 @@
 """Edge messages judged against their crop's recipe, and the corrections that follow from it."""
 
+from collections.abc import Mapping
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,29 +11,37 @@ from leafstack.functions.agronomy import vapour_pressure_deficit
 from leafstack.functions.basics import named, year_month
 from leafstack.functions.parsing import iso_time, json_number
 from leafstack.jobs import job
-from leafstack.operators.evaluation import with_columns_once
-from leafstack.operators.joins import lookup
+from leafstack.operators.evaluation import materialised, with_columns_once
+from leafstack.operators.joins import as_of_lookup, lookup
+from leafstack.plans.agronomy.recipe_store import (
+    CHANGE_LOG,
+    current_store,
+    file_changes,
+    recipe_periods,
+    recipes_as_changed,
+    update_store,
+)
 from leafstack.plans.agronomy.recipes import CROP, newest_recipe_per_crop
 from leafstack.sinks.output import Output
+from leafstack.sinks.table import Batch, Table
 from leafstack.sources.json_text import documents, text_fields
-from leafstack.sources.tables import read_table, stream_topic
-from leafstack.streaming.runner import fanning_out, run_streams, unchanged
+from leafstack.sources.tables import read_dropped_files, read_table, stream_topic
+from leafstack.streaming.runner import Query, Transform, append_routes, run_streams, unchanged
 
 TOPIC = "edge.raw"
 
+_BEFORE_ANY_CHANGE = datetime(1901, 1, 1, tzinfo=UTC)
 _LABELS = ("farm_id", "rack_id", "module_id", *CROP)
 _MEASURES = ("air_temp_internal", "air_humidity", "water_ph", "nutrient_n_total", "drift_intensity")
 MESSAGE_SCHEMA = text_fields("timestamp", "drift_type", *_LABELS, *_MEASURES)
 
 
-def with_context(messages: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Each edge message with its VPD, its distance from the recipe's targets and a health score out of 100.
-
-    Messages whose variety and stage have no recipe cannot be judged and are left out.
-    """
+def edge_reports(messages: DataFrame) -> DataFrame:
+    """The labels and measures of each edge message that is a JSON object."""
     parsed = documents(messages, "payload", MESSAGE_SCHEMA)
-    reports = with_columns_once(parsed, **{name: json_number(f"doc.{name}") for name in _MEASURES}).select(
+    return with_columns_once(parsed, **{name: json_number(f"doc.{name}") for name in _MEASURES}).select(
         "message_id",
+        "received_at",
         *(f"doc.{name}" for name in _LABELS),
         *_MEASURES,
         *named(
@@ -38,11 +50,35 @@ def with_context(messages: DataFrame, recipes: DataFrame) -> DataFrame:
             drift_type="upper(doc.drift_type)",
         ),
     )
+
+
+def with_context(messages: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Each edge message :func:`judged` by the newest recipe for its variety and stage. Without one it is left out."""
     targets = newest_recipe_per_crop(recipes).select(*CROP, "recipe_id", "target_temp_day", "target_ph")
+    return judged(lookup(edge_reports(messages), targets, CROP, how="inner"))
+
+
+def with_recipe_on_arrival(reports: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add the first recipe, by id, that had the report's variety and stage when it was received; drop it if none had.
+
+    Which recipe leads is worked out once for every moment at which a crop's recipes change, not for every report.
+    """
+    crop = F.struct(*CROP).alias("crop")
+    recipe = F.expr("struct(recipe_id, updated_at AS recipe_updated_at, target_temp_day, target_ph) AS recipe")
+    start = F.coalesce("updated_at", F.lit(_BEFORE_ANY_CHANGE)).alias("start")
+    held = materialised(periods.select(crop, recipe, start, "replaced_at"))
+    moments = held.select("crop", F.explode(F.array_compact(F.array("start", "replaced_at"))).alias("since")).distinct()
+    leading = F.expr("min(recipe) FILTER (WHERE start <= since AND (since < replaced_at) IS NOT FALSE) AS recipe")
+    leaders = moments.join(held, "crop").groupBy("crop", "since").agg(leading)
+    found = as_of_lookup(reports.select("*", crop), "received_at", leaders, "since", "crop", "found")
+    return found.select(*reports.columns, "found.recipe.*").where("recipe_id IS NOT NULL")
+
+
+def judged(reports: DataFrame) -> DataFrame:
+    """Add to reports with their targets the VPD, the distance from those targets and a health score out of 100."""
     vpd = vapour_pressure_deficit(F.expr("coalesce(air_temp_internal, 25)"), F.expr("coalesce(air_humidity, 60)"))
     return (
-        lookup(reports, targets, CROP, spread_by="message_id", how="inner")
-        .withColumn("vpd", vpd)
+        reports.withColumn("vpd", vpd)
         .selectExpr(
             "* EXCEPT (vpd)",
             "round(vpd, 3) AS calculated_vpd",
@@ -81,20 +117,56 @@ def corrective_alerts(context: DataFrame) -> DataFrame:
     )
 
 
-def _context_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_context(stream_topic(spark, data_dir, TOPIC), read_table(spark, data_dir, "plant_recipes"))
+def _judge_by_current_recipes(output: Output, data_dir: str, messages: DataFrame) -> DataFrame:
+    return with_context(messages, recipes_as_changed(output, read_table(output.spark, data_dir, "plant_recipes")))
+
+
+def _run(output: Output, data_dir: str, name: str, judge: Transform, routes: Mapping[Table, Transform]) -> None:
+    """``judge`` is called anew for every micro-batch, so changed recipes take effect without a restart."""
+
+    def write(messages: DataFrame, batch: Batch) -> None:
+        rows = judge(messages)
+        append_routes(rows, {table: route(rows) for table, route in routes.items()}, batch)
+
+    run_streams(output, Query(stream_topic(output.spark, data_dir, TOPIC), name, write))
+
+
+def _history_and_feedback(output: Output, prefix: str) -> dict[Table, Transform]:
+    monthly = output.table(f"{prefix}_history", partition_by="year_month")
+    return {
+        monthly: lambda rows: rows.withColumn("year_month", year_month("event_ts")),
+        output.table(f"{prefix}_feedback", file_format="json"): lambda rows: rows.where("has_anomaly"),
+    }
+
+
+@job
+def recipe_rollout_stream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Merge recipe changes into the store, and judge each edge message by the recipe in force when it arrived.
+
+    Every micro-batch first takes in new recipe files, and sees what the optimiser has changed in the same output
+    folder. A change never alters the verdict on a message that was received before it.
+    """
+    output = Output(spark, output_dir)
+
+    def judge(messages: DataFrame) -> DataFrame:
+        recipes, files = read_table(spark, data_dir, "plant_recipes"), read_dropped_files(spark, data_dir, "recipes")
+        update_store(output, current_store(output, recipes), file_changes(files))
+        periods = recipe_periods(recipes, output.table(CHANGE_LOG).read())
+        return judged(with_recipe_on_arrival(edge_reports(messages), periods))
+
+    _run(output, data_dir, "recipe_rollout", judge, _history_and_feedback(output, "rollout"))
+    recipe = ["recipe_id", "recipe_updated_at", "target_temp_day", "target_ph"]
+    verdict = ["temp_deviation", "ph_deviation", "health_score", "has_anomaly"]
+    return output.table("rollout_history").read().select("message_id", *recipe, *verdict)
 
 
 @job
 def edge_context_stream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Score arriving edge messages against their recipe; keep all as history and pass anomalies on."""
     output = Output(spark, output_dir)
-    history = output.table("edge_history", partition_by="year_month")
-    routes = {
-        history: lambda rows: rows.withColumn("year_month", year_month("event_ts")),
-        output.table("edge_feedback", file_format="json"): lambda rows: rows.where("has_anomaly"),
-    }
-    run_streams(output, fanning_out(_context_stream(spark, data_dir), "edge_context", routes))
+    judge = partial(_judge_by_current_recipes, output, data_dir)
+    _run(output, data_dir, "edge_context", judge, _history_and_feedback(output, "edge"))
+    history = output.table("edge_history")
     return history.read().select(
         "message_id",
         "recipe_id",
@@ -115,5 +187,6 @@ def edge_feedback_alerts_stream(spark: SparkSession, data_dir: str, *, output_di
     incidents = output.table("edge_incidents")
     orders = output.table("actuator_orders", partition_by="severity", file_format="json")
     routes = {incidents: unchanged, orders: lambda rows: rows.drop("vpd", "health_score")}
-    run_streams(output, fanning_out(corrective_alerts(_context_stream(spark, data_dir)), "edge_alerts", routes))
+    judge = partial(_judge_by_current_recipes, output, data_dir)
+    _run(output, data_dir, "edge_alerts", lambda messages: corrective_alerts(judge(messages)), routes)
     return incidents.read().drop("event_ts", "lineage_id")

@@ -2,61 +2,75 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leafstack.functions.basics import named, seconds_between, year_month
 from leafstack.jobs import job
+from leafstack.operators.evaluation import cached
 from leafstack.operators.picking import current_time
 from leafstack.operators.spells import join_spells, spell_pieces
 from leafstack.sinks.output import Output
-from leafstack.sinks.table import Batch, Table
+from leafstack.sinks.table import Batch
 from leafstack.sources.tables import stream_table
-from leafstack.streaming.runner import Query, run_streams
+from leafstack.streaming.runner import Query, merging, run_streams
 
 BURST_GAP = timedelta(minutes=5)
 TOLERATED_SILENCE = timedelta(minutes=5)
 ALARM_HOLD = timedelta(minutes=5)
 
-
-def _update_spells(
-    table: Table, events: DataFrame, keys: Sequence[str], time: str, breaking_gap: timedelta, batch: Batch
-) -> None:
-    """Merge events into stored spells. Those are filed by the month of their end, so old months stay as they are."""
-    pieces = spell_pieces(events, keys, time, breaking_gap)
-    reachable = []
-    if table.exists():
-        earliest = events.select(year_month(F.min(time) - F.lit(breaking_gap))).first()[0]
-        reachable = [month for month in table.partitions() if earliest is not None and int(month) >= earliest]
-        pieces = pieces.unionByName(table.read(reachable).drop("end_month"))
-    spells = join_spells(pieces, keys, breaking_gap).withColumn("end_month", year_month("last_at"))
-    table.replace_partitions(spells, reachable, batch)
+_BREAKING_SILENCE = TOLERATED_SILENCE + timedelta(microseconds=1)
 
 
 @job
 def alert_burst_collapse_stream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Collapse alerts of one sensor and type that come less than five minutes apart into one notification."""
+    """Collapse alerts of one sensor and type that come less than five minutes apart into one notification.
+
+    Each micro-batch appends its own bursts. Those that touch are joined when the table is folded or read.
+    """
     output = Output(spark, output_dir)
     bursts = output.table("alert_bursts", partition_by="end_month")
     keys = ["sensor_id", "alert_type"]
+    join = partial(_monthly_spells, keys=keys, breaking_gap=BURST_GAP)
 
-    def collapse(alerts: DataFrame, batch: Batch) -> None:
-        _update_spells(bursts, alerts, keys, "raised_at", BURST_GAP, batch)
+    def collapse(alerts: DataFrame) -> DataFrame:
+        return join(spell_pieces(alerts, keys, "raised_at", BURST_GAP))
 
     stream = stream_table(spark, data_dir, "alerts").select("sensor_id", "metadata.alert_type", "raised_at")
-    run_streams(output, Query(stream, bursts.name, collapse))
-    return bursts.read().selectExpr(
+    run_streams(output, merging(stream, bursts, collapse, join))
+    return join(bursts.read()).selectExpr(
         *keys, "first_at AS first_occurrence", "last_at AS last_occurrence", "events AS alert_count"
     )
 
 
-def outages(activity: DataFrame) -> DataFrame:
-    """The silence after each of a probe's active spells; one that is still going on counts up to the latest reading."""
-    now = F.lit(current_time(activity, "last_at"))
+def _monthly_spells(pieces: DataFrame, keys: Sequence[str], breaking_gap: timedelta) -> DataFrame:
+    return join_spells(pieces, keys, breaking_gap).withColumn("end_month", year_month("last_at"))
+
+
+def _active_spells(pieces: DataFrame) -> DataFrame:
+    return _monthly_spells(pieces, ["sensor_id"], _BREAKING_SILENCE)
+
+
+def _silences(pieces: DataFrame, change: int) -> DataFrame:
+    """The silence after each active spell of a probe; ``resumed_at`` is null after its last."""
     resumed = F.lead("first_at").over(Window.partitionBy("sensor_id").orderBy("first_at"))
+    columns = named(last_seen="last_at", resumed_at=resumed, change=f"{change}L")
+    return _active_spells(pieces).select("sensor_id", *columns)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    silence = changes.groupBy("sensor_id", "last_seen", "resumed_at")
+    return silence.agg(F.sum("change").alias("change")).where("change != 0")
+
+
+def outages(changes: DataFrame) -> DataFrame:
+    """The outages that a log of changes adds up to. One that is still going on counts up to the latest reading."""
+    now = F.lit(current_time(changes, "last_seen"))
     return (
-        activity.select("sensor_id", *named(last_seen="last_at", resumed_at=resumed))
+        _net(changes)
+        .drop("change")
         .withColumn("silent_seconds", seconds_between("last_seen", F.coalesce("resumed_at", now)))
         .where(F.col("silent_seconds") > TOLERATED_SILENCE.total_seconds())
         .withColumn("alarm", F.col("silent_seconds") > (TOLERATED_SILENCE + ALARM_HOLD).total_seconds())
@@ -65,16 +79,22 @@ def outages(activity: DataFrame) -> DataFrame:
 
 @job
 def sensor_silence_stream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of probe outages longer than five minutes, which late readings shorten or remove."""
+    """Keep a table of probe outages longer than five minutes, which late readings shorten or remove.
+
+    ``probe_outages`` is a log of changes. A micro-batch looks only at the active spells of its own probes, and
+    appends the silences that it creates with ``change`` 1 and those that it ends or alters with -1.
+    """
     output = Output(spark, output_dir)
     activity = output.table("probe_activity", partition_by="end_month")
     silences = output.table("probe_outages")
-    breaking_gap = TOLERATED_SILENCE + timedelta(microseconds=1)
 
     def update(readings: DataFrame, batch: Batch) -> None:
-        _update_spells(activity, readings, ["sensor_id"], "event_ts", breaking_gap, batch)
-        silences.replace(outages(activity.read()), batch)
+        with cached(_active_spells(spell_pieces(readings, ["sensor_id"], "event_ts", _BREAKING_SILENCE))) as new:
+            known = activity.read().join(new, "sensor_id", "semi") if activity.exists() else new.limit(0)
+            # In this order, a replayed micro-batch that has changes left to log sees the spells from before it.
+            silences.add_parts(_net(_silences(known.unionByName(new), 1).union(_silences(known, -1))), _net, batch)
+            activity.add_parts(new, _active_spells, batch)
 
     stream = stream_table(spark, data_dir, "sensor_readings").select("sensor_id", "event_ts")
     run_streams(output, Query(stream, silences.name, update))
-    return silences.read()
+    return outages(silences.read())

@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafstack.functions.basics import translate, year_month
+from leafstack.functions.basics import named, translate, year_month
 from leafstack.functions.parsing import iso_date, iso_time, json_as
 from leafstack.jobs import job
+from leafstack.plans.governance.lifecycle import compacted, in_sorting_order
+from leafstack.plans.reporting.history import refresh_views, science_lab
 from leafstack.sinks.output import Output
+from leafstack.sinks.table import Batch, Table
 from leafstack.sources.json_text import text_fields, with_document
 from leafstack.sources.schemas import column_types
 from leafstack.sources.tables import stream_topic
@@ -60,6 +63,8 @@ def golden_records(parsed: DataFrame) -> DataFrame:
         F.coalesce(iso_date("doc.last_calibration_date"), F.to_date("received_at"))
     )
     columns = {
+        "record_id": F.col("message_id"),
+        "ingested_at": F.col("received_at"),
         "event_ts": F.coalesce(iso_time("doc.timestamp"), "received_at"),
         **{name: json_as(f"doc.{name}", sql_type) for name, sql_type in REPORT_COLUMNS.items() if sql_type != "date"},
         **{
@@ -80,6 +85,16 @@ def golden_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def load_facts(spark: SparkSession, data_dir: str, output: Output, finite: bool = False) -> Table:
+    """Append the waiting messages to ``golden_records``. ``golden_record_loads`` counts them and the skipped ones."""
+    facts = output.table("golden_records", partition_by="year_month")
+    parsed = with_document(stream_topic(spark, data_dir, "telemetry.full"), "payload", MESSAGE_SCHEMA)
+    routes = {facts: golden_records, output.table("golden_record_loads"): _load_counts}
+    loading = fanning_out(parsed.select("message_id", "received_at", "doc"), facts.name, routes)
+    run_streams(output, loading, finite=finite)
+    return facts
+
+
 def _load_counts(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("count(doc) AS loaded", "count_if(doc IS NULL) AS skipped", "max(received_at) AS up_to")
 
@@ -88,12 +103,25 @@ def _load_counts(parsed: DataFrame) -> DataFrame:
 def golden_record_load_stream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append arriving full telemetry messages to the monthly fact table, with defaults and coded enums.
 
-    Unreadable messages are skipped; ``golden_record_loads`` counts them per micro-batch. The job returns the
-    fact table's headline columns once every waiting message is written.
+    Unreadable messages are skipped and counted. The job returns the fact table's headline columns once every
+    waiting message is written.
+    """
+    return load_facts(spark, data_dir, Output(spark, output_dir)).read().select(*_HEADLINE_COLUMNS)
+
+
+@job
+def messages_to_reporting_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Load the waiting telemetry messages, compact the fact table and refresh the reporting views from it.
+
+    Only the months that have gained facts since the last compaction are compacted again. The result is the hourly
+    science view, with the number of surviving ``reports`` in each row and of the ``messages`` behind them.
     """
     output = Output(spark, output_dir)
-    facts = output.table("golden_records", partition_by="year_month")
-    parsed = with_document(stream_topic(spark, data_dir, "telemetry.full"), "payload", MESSAGE_SCHEMA)
-    routes = {facts: golden_records, output.table("golden_record_loads"): _load_counts}
-    run_streams(output, fanning_out(parsed.select("message_id", "received_at", "doc"), facts.name, routes))
-    return facts.read().select(*_HEADLINE_COLUMNS)
+    facts = load_facts(spark, data_dir, output, finite=True)
+    survivors = output.table("golden_records_compacted", partition_by="year_month")
+    loaded = Batch(facts.name, facts.version())
+    months = facts.partitions_written_after(survivors.last_batch(facts.name))
+    survivors.replace_partitions(in_sorting_order(compacted(facts.read(months))), batch=loaded)
+    reports = survivors.read()
+    refresh_views(reports, output)
+    return science_lab(reports, *named(reports="count(*)", messages="sum(versions)"))

@@ -1,8 +1,8 @@
 """Running statistics that take rows however late they come.
 
 A watermark would drop late rows, and state without a watermark would grow for ever. So the state lives in the
-output table instead: each micro-batch is aggregated on its own, then merged into the time partitions that it
-touches. Means are stored with their sums and counts, which is what makes them mergeable.
+output table instead: each micro-batch appends its own aggregates, which are folded together now and then and merged
+when they are read. Means are stored with their sums and counts, which is what makes them mergeable.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -62,7 +62,7 @@ def hourly_rollup_stream(spark: SparkSession, data_dir: str, *, output_dir: str
         "event_ts", "data_integrity_flag", *_RACK, *_RACK_MEANS.values(), "light_intensity_ppfd"
     )
     run_streams(output, merging(reports, table, rack_hours, merge_rack_hours))
-    return table.read().select(
+    return merge_rack_hours(table.read()).select(
         *_RACK_HOUR,
         "readings",
         "avg_temp",
@@ -111,4 +111,4 @@ def sensor_minute_rollup_stream(spark: SparkSession, data_dir: str, *, output_di
     table = output.table("zone_minute_stats", partition_by="event_date")
     readings = stream_table(spark, data_dir, "sensor_readings").select("event_ts", *_ZONE_PROBES, "reading_value")
     run_streams(output, merging(readings, table, zone_minutes, merge_zone_minutes))
-    return table.read().drop("event_date", "value_count")
+    return merge_zone_minutes(table.read()).drop("event_date", "value_count")

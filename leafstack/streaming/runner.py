@@ -101,5 +101,5 @@ def fanning_out(stream: DataFrame, name: str, routes: Mapping[Table, Transform])
 
 
 def merging(stream: DataFrame, table: Table, reduce: Transform, combine: Transform) -> Query:
-    """The query that keeps a keyed table current: ``reduce`` a micro-batch to one row per key, ``combine`` it in."""
-    return Query(stream, table.name, lambda rows, batch: table.merge(reduce(rows), combine, batch))
+    """The query that appends what ``reduce`` makes of each micro-batch. Read the table through ``combine``."""
+    return Query(stream, table.name, lambda rows, batch: table.add_parts(reduce(rows), combine, batch))

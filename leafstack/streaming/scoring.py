@@ -26,9 +26,9 @@ _GRADE_BY_HEALTH = """
 
 
 def grade_reports(telemetry: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """Each report's quality grade, from a trained model if one is given and else from its health score."""
+    """Each report's quality grade, from a trained model with its ``confidence``, or else from its health score."""
     if model is None:
-        graded = telemetry.withColumn("predicted_grade", F.expr(_GRADE_BY_HEALTH))
+        graded = telemetry.select("*", *named(predicted_grade=_GRADE_BY_HEALTH, confidence="double(NULL)"))
     else:
         graded = predict_grades(telemetry, model)
     return graded.select(
@@ -37,6 +37,7 @@ def grade_reports(telemetry: DataFrame, model: PipelineModel | None = None) -> D
         *named(
             batch_id="coalesce(batch_id, 'UNKNOWN')",
             predicted_quality_grade="predicted_grade",
+            confidence="confidence",
             **{name: unless_null_or_zero(*source) for name, source in _GRADING_INPUTS.items()},
         ),
     )
@@ -59,7 +60,7 @@ def quality_grading_stream(
     }
     graded = grade_reports(stream_table(spark, data_dir, "telemetry"), model)
     run_streams(output, fanning_out(graded, "quality_grades", routes))
-    return grades.read().drop("event_ts", "year_month")
+    return grades.read().drop("event_ts", "year_month", "confidence")
 
 
 def harvest_countdowns(telemetry: DataFrame) -> DataFrame:

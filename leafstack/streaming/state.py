@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from leafstack.functions.basics import first_match, named
 from leafstack.jobs import job
+from leafstack.operators.evaluation import cached
 from leafstack.operators.picking import current_time, last_per_key
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch
 from leafstack.sources.json_text import documents
 from leafstack.sources.tables import stream_table, stream_topic
-from leafstack.streaming.runner import Query, merging, run_streams
+from leafstack.streaming.runner import Query, run_streams, unchanged
 
 _MODULE = ("farm_id", "rack_id", "module_id")
 _STATE_VALUES = ("batch_id", "air_temp_internal", "air_humidity", "water_ph", "nutrient_n_total", "health_score")
@@ -65,15 +66,26 @@ def first_deliveries(readings: DataFrame) -> DataFrame:
 def reading_dedup_stream(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store each probe reading once and count its redeliveries, however much later they come.
 
-    The table is partitioned by hour, so a micro-batch is only compared with the hours that it touches.
+    ``unique_readings`` only ever gains new readings. Redeliveries of stored ones go to ``reading_redeliveries``.
+    Both are partitioned by hour, so a micro-batch is only compared with the keys of the hours that it touches.
     """
     output = Output(spark, output_dir)
-    table = output.table("unique_readings", partition_by="event_hour")
+    table, again = (output.table(name, "event_hour") for name in ("unique_readings", "reading_redeliveries"))
+    key = ["sensor_id", "event_ts"]
+
+    def sort_out(readings: DataFrame, batch: Batch) -> None:
+        with cached(first_deliveries(readings)) as arrived:
+            hours = [row.event_hour for row in arrived.select("event_hour").distinct().collect()]
+            known = (table.read(hours) if table.exists() else arrived.limit(0)).select(key)
+            # In this order, a replayed micro-batch cannot take its own new readings for redeliveries.
+            again.add_parts(arrived.join(known, key, "semi"), first_deliveries, batch)
+            table.add_parts(arrived.join(known, key, "anti"), unchanged, batch)
+
     deliveries = stream_table(spark, data_dir, "sensor_readings").selectExpr(
         "*", "bigint(date_format(event_ts, 'yyyyMMddHH')) AS event_hour", "1L AS deliveries"
     )
-    run_streams(output, merging(deliveries, table, first_deliveries, first_deliveries))
-    unique = table.read().withColumn("duplicates", F.col("deliveries") - 1)
+    run_streams(output, Query(deliveries, table.name, sort_out))
+    unique = first_deliveries(table.read().unionByName(again.read())).withColumn("duplicates", F.col("deliveries") - 1)
     return unique.select("sensor_id", "event_ts", "reading_id", "reading_value", "duplicates")
 
 
@@ -118,9 +130,16 @@ def module_reliability_stream(spark: SparkSession, data_dir: str, *, output_dir:
     """Track how reliable each module is from validator verdicts, and derive correction factors.
 
     The counts grow with the modules and not with time, so they live in Spark's state store without a watermark.
+    A micro-batch writes only those that it changed.
     """
     output = Output(spark, output_dir)
     counts = output.table("module_verdict_counts")
     running = count_verdicts(stream_topic(spark, data_dir, "module.corrections"))
-    run_streams(output, Query(running, counts.name, lambda totals, _: counts.replace(totals), mode="complete"))
-    return module_reliability(counts.read())
+    run_streams(output, Query(running, counts.name, lambda rows, _: counts.add_parts(rows, _latest_counts), "update"))
+    return module_reliability(_latest_counts(counts.read()))
+
+
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    """Counts never fall, so the highest is the latest, and a replayed micro-batch does no harm."""
+    keys = ["module_id", "parameter"]
+    return counts.groupBy(keys).agg(*(F.max(name).alias(name) for name in counts.drop(*keys).columns))

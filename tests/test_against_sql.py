@@ -18,10 +18,12 @@ from tests.comparing import assert_same_rows, sql_result
 
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 SENSITIVE_TO_SIZE = (
+    "business_alert_episodes",
     "command_effectiveness",
     "context_enrichment",
     "crop_catalog_flatten",
     "daily_growth_metrics",
+    "distribution_drift_test",
     "edge_context_stream",
     "fact_table_compaction",
     "farm_weather_blend",
@@ -59,7 +61,7 @@ def test_job_matches_its_sql_on_tables_full_of_nulls_and_repeats(spark, rough, s
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
-def test_job_matches_its_sql_with_cut_keys_and_salted_joins(as_if_large, samples, side_by_side, name):
+def test_job_matches_its_sql_with_cut_keys_and_shuffled_joins(as_if_large, samples, side_by_side, name):
     side_by_side(partial(check, as_if_large, samples / "sf0.01"))
 
 

@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and crashes, and what they write beside their result."""
 
+import json
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leafstack.jobs import all_jobs, expected_sql
+from leafstack.plans.control.set_points import recipe_optimization_cycle
+from leafstack.plans.reporting.history import read_view
 from leafstack.sinks.table import Table
 from leafstack.sources.tables import BATCH_BYTES_SETTING, stream_table
 from leafstack.streaming import edge, episodes, fact_load, rollups, rules, sensor_messages, state
@@ -25,10 +28,12 @@ SOURCES = {
     "harvest_countdown_stream": "telemetry",
     "hourly_rollup_stream": "telemetry",
     "live_state_upsert_stream": "telemetry",
+    "messages_to_reporting_run": "raw_messages",
     "module_reliability_stream": "raw_messages",
     "quality_grading_stream": "telemetry",
     "raw_to_daily_summary_run": "raw_messages",
     "reading_dedup_stream": "sensor_readings",
+    "recipe_rollout_stream": "raw_messages",
     "safety_rule_actions_stream": "telemetry",
     "sensor_minute_rollup_stream": "sensor_readings",
     "sensor_silence_stream": "sensor_readings",
@@ -67,7 +72,7 @@ def test_shuffled_arrivals_and_a_crash_give_the_result_of_one_pass(
         job, source, data, output = all_jobs()[name], SOURCES[name], tmp_path / name, tmp_path / f"{name}_output"
         run = partial(job, file_by_file, str(data), output_dir=str(output))
         data.mkdir()
-        for table in ("sensors", "plant_recipes"):
+        for table in {"sensors", "plant_recipes", "landing_files"} - {source}:
             arrive(data, table, pq.read_table(samples / "sf0.001" / f"{table}.parquet"))
         rows = pq.read_table(samples / "sf0.001" / f"{source}.parquet")
         first, *later = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 3)
@@ -202,3 +207,67 @@ def test_a_late_alert_joins_two_bursts_across_the_end_of_a_month(spark, data, ou
     arrive(data, "alerts", [{"raised_at": at(days=26.5, minutes=1)}])
     bursts = episodes.alert_burst_collapse_stream(spark, str(data), output_dir=output.folder)
     assert values(bursts, "alert_count") == [3]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alert_burst_collapse_stream",
+        "hourly_rollup_stream",
+        "reading_dedup_stream",
+        "sensor_minute_rollup_stream",
+        "sensor_silence_stream",
+    ],
+)
+def test_twenty_small_batches_write_rows_in_line_with_their_input(file_by_file, tmp_path, side_by_side, name):
+    def check(name):
+        job, source, data, output = all_jobs()[name], SOURCES[name], tmp_path / name, tmp_path / f"{name}_output"
+        keys = ["farm_id"] if source == "telemetry" else ["farm_id", "sensor_id"]
+        data.mkdir()
+        for batch in range(20):
+            arrive(data, source, [dict.fromkeys(keys, key) for key in ("always", *(f"{batch}-{n}" for n in range(4)))])
+        result = job(file_by_file, str(data), output_dir=str(output))
+        assert_same_rows(result.toArrow(), sql_result(expected_sql(job), data))
+        for table in output.iterdir():
+            assert sum(pq.read_metadata(file).num_rows for file in table.rglob("*.parquet")) <= 2 * 20 * 5
+
+    side_by_side(check)
+
+
+def test_a_message_resent_in_a_later_run_replaces_its_fact_in_the_views(spark, data, output):
+    for number, (time, health) in enumerate([("2026-02-01", 0.5), ("2026-03-01", 0.2), ("2026-03-01", 0.8)]):
+        [sent] = messages("telemetry.full", {"timestamp": time, "health_score": health})
+        arrive(data, "raw_messages", [sent | {"message_id": number}])
+        if number:
+            hours = fact_load.messages_to_reporting_run(spark, str(data), output_dir=output.folder)
+    assert values(hours, "health_score_avg", "reports", "messages") == [(0.5, 1, 1), (0.8, 1, 2)]
+    assert values(read_view(spark, output.folder, "disease_early_warning"), "health_status") == ["CRITICAL", "HEALTHY"]
+    assert output.table("golden_records_compacted").partitions_written_after(1) == ["202603"]
+
+
+def test_a_message_is_judged_by_the_recipes_as_they_were_when_it_arrived(spark, data):
+    changes = {1: {"recipe_id": "A", "target_ph": 6.5}, 2: {"recipe_id": "A", "growth_stage": "Bouton"}}
+    changes[3] = {"recipe_id": "B", "species_variety": "Thai"}
+    files = [{"landed_at": at(hours=hours), "file_text": json.dumps(change)} for hours, change in changes.items()]
+    arrive(data, "landing_files", [file | {"folder": "recipes"} for file in files])
+    arrive(data, "plant_recipes", [{"recipe_id": "A", "target_ph": 6}, {"recipe_id": "B", "is_active": 0}])
+    sent = messages("edge.raw", *[{"species_variety": "Genovese", "growth_stage": "Semis", "water_ph": 7}] * 4)
+    arrive(data, "raw_messages", [row | {"received_at": at(hours=hours)} for hours, row in enumerate(sent)])
+    judged = values(edge.recipe_rollout_stream(spark, str(data)), "recipe_id", "recipe_updated_at", "ph_deviation")
+    assert judged == [("A", None, 1), ("A", at(hours=1), 0.5), ("B", None, None)]
+
+
+def test_an_optimised_recipe_changes_the_next_edge_result(spark, data, output):
+    crop = {"species_variety": "Genovese", "growth_stage": "Semis", "air_temp_internal": 25}
+    first, second = messages("edge.raw", crop, crop)
+    streams = [edge.edge_context_stream, edge.recipe_rollout_stream]
+    for table, rows in {"plant_recipes": [{"target_temp_day": 20}], "telemetry": [{}], "landing_files": []}.items():
+        arrive(data, table, rows)
+    arrive(data, "raw_messages", [first | {"received_at": at(hours=-1)}])
+    edge.edge_context_stream(spark, str(data), output_dir=output.folder)
+
+    recipe_optimization_cycle(spark, str(data), output_dir=output.folder, recipe_id="REC-1")
+    arrive(data, "raw_messages", [second])
+    for stream in streams:
+        judged = stream(spark, str(data), output_dir=output.folder)
+        assert values(judged, "message_id", "temp_deviation") == [(1, 5), (2, 1)]

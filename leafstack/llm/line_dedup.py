@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from leafstack.llm.arrays import SpanHashes, list_column, mix, offsets_of
 from leafstack.llm.corpus import IDENTITY, Corpus, with_findings
 from leafstack.llm.execution import Columns, map_batches, stored
+from leafstack.operators.evaluation import with_columns_once
 
 _PLACE = [*IDENTITY, "line_no"]
 _BLANKS = " \t\r\v\f"
@@ -44,9 +45,9 @@ def remove_repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_near_lengt
         raise ValueError("max_edits must be at least 0 and below min_near_length.")
     corpus = Corpus(docs)
     texts = corpus.texts().where("doc_id IS NOT NULL")
+    trimmed = F.transform(F.split("text", "\n"), _trimmed)
     occurrences = stored(
-        texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
+        texts.select(*IDENTITY, F.posexplode(trimmed).alias("line_no", "line"))
         .where("line != ''")
         .withColumn("size", F.length("line"))
         .select(*_PLACE, F.unhex(F.md5("line")).alias("digest"), _segment_keys(max_edits, min_near_length))
@@ -59,16 +60,24 @@ def remove_repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_near_lengt
     near = _near_repeats(_with_text(texts, _sharing_a_segment(lines)), max_edits)
     removed = copies.select(_PLACE).union(near).groupBy(IDENTITY).agg(F.collect_set("line_no").alias("removed"))
 
-    edited = with_findings(corpus.rows, stored(removed), "left").withColumn("lines", F.split("text", "\n"))
+    split = with_columns_once(with_findings(corpus.rows, stored(removed), "left"), lines=F.split("text", "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])")
+    edited = F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return corpus.restore(
-        edited,
-        text=F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        with_columns_once(split, edited=edited),
+        text=F.col("edited"),
         n_lines=F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
         n_lines_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
     )
 
 
+def _trimmed(line: Column) -> Column:
+    """Trimming by a set of characters indexes the whole line, so it is done only where an end is blank."""
+    octets, blanks = line.cast("binary"), [blank.encode() for blank in _BLANKS]
+    padded = F.substring(octets, 1, 1).isin(blanks) | F.substring(octets, -1, 1).isin(blanks)
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
 def _segment_keys(max_edits: int, min_length: int) -> Column:
     """Hashes of a line's own segments, and of wherever those of a shorter line could lie in it (Li et al., 2011)."""
     keys = []
@@ -89,8 +98,8 @@ def _sharing_a_segment(lines: DataFrame) -> DataFrame:
 
 
 def _with_text(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    numbered = with_findings(texts, suspects).withColumn("lines", F.split("text", "\n"))
-    line = F.btrim(F.get("lines", "line_no"), F.lit(_BLANKS)).alias("line")
+    numbered = with_columns_once(with_findings(texts, suspects), lines=F.split("text", "\n"))
+    line = _trimmed(F.get("lines", "line_no")).alias("line")
     chosen = numbered.withColumn("line_no", F.explode("line_nos")).select(F.struct(*_PLACE).alias("place"), line)
     return stored(chosen.distinct().withColumn("line_id", F.monotonically_increasing_id()))
 

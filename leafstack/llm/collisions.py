@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from leafstack.llm.arrays import binary_column, changes, flat_bytes
 from leafstack.llm.corpus import IDENTITY
-from leafstack.llm.execution import Columns, batch_maker, map_texts, shuffle_partitions
+from leafstack.llm.execution import Columns, batch_maker, map_texts, release_memory, shuffle_partitions
 
 _OPEN, _STAND_IN, _DROPPED, COPY, CLASH = range(5)
 
-_TEXT_BYTES_PER_BUCKET = 8 * 1024**2
-_RECORDS_PER_FOLD = 1_500_000
+_TEXT_BYTES_PER_BUCKET = 5 * 1024**2
+_RECORDS_PER_FOLD = 1_000_000
 _PACKED = "bucket long, records binary"
 _TALLY = np.dtype([("variant", "<u8"), ("count", "<u4")])
 
@@ -68,6 +68,7 @@ def collisions(
             _, judged = _settled(unsettled["key"].copy(), unsettled)
             waiting = judged.compress(judged["state"] <= _STAND_IN)
             yield make(report(np.concatenate([part.compress(part["state"] >= COPY) for part in (records, judged)])))
+        release_memory()
 
     # What a slice settles depends on its rows. In a fixed order, a retried task writes the same shuffle blocks.
     packed = map_texts(texts.sortWithinPartitions(*IDENTITY), pack, _PACKED)

@@ -1,6 +1,8 @@
 """How the operators hand Arrow batches to Python, and where they keep intermediate tables."""
 
+import ctypes
 import io
+import platform
 import threading
 import zipfile
 from collections import Counter
@@ -23,7 +25,7 @@ from leafstack.session import prepare, scratch_folder
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 
 _ARCHIVE = "leafstack.zip"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -39,7 +41,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the Python workers, once per application, and keep their batches small."""
     prepare(spark)
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
     with _shipping:
         if any(path.endswith(f"/{_ARCHIVE}") for path in spark.sparkContext.listFiles):
             return
@@ -60,11 +62,19 @@ def kept_in_worker[Built](build: Callable[[str], Built], definition: str) -> Bui
     return _kept[build, definition]
 
 
-def _start_task() -> None:
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python shares its machine's allowance with a JVM."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _make_room() -> None:
+    """Drop what has lain idle, and let Arrow reuse the memory that numpy frees instead of holding its own."""
+    pa.set_memory_pool(pa.system_memory_pool())
     _idle.update(_kept.keys())
     for key in [key for key in _kept if _idle[key] > _IDLE_TASKS]:
         del _kept[key], _idle[key]
-        pa.default_memory_pool().release_unused()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -111,8 +121,9 @@ def map_partitions(
     make = batch_maker(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _start_task()
-        return map(make, compute(batches))
+        _make_room()
+        yield from map(make, compute(batches))
+        release_memory()
 
     return rows.mapInArrow(task, schema)
 
@@ -137,6 +148,9 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slice_bounds(texts, size)])
+        _make_room()
+        results = pa.concat_arrays([compute(texts[part]) for part in slice_bounds(texts, size)])
+        release_memory()
+        return results
 
     return over_slices

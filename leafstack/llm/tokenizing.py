@@ -27,7 +27,7 @@ from leafstack.llm.execution import kept_in_worker
 Encoder = Callable[[pa.Array], pa.ListArray]
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-TOKENIZING_SLICE_BYTES = 4 * 1024**2
+TOKENIZING_SLICE_BYTES = 2 * 1024**2
 
 # The steps of a lower-casing tokenizer that drops white space, so that each word can be encoded on its own.
 _WORDWISE_STEPS = [

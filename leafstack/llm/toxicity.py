@@ -29,8 +29,8 @@ from leafstack.llm.arrays import (
     owners,
 )
 from leafstack.llm.corpus import texts_of
-from leafstack.llm.execution import slice_bounds, text_function
-from leafstack.llm.training import Adam, labelled_sample, sigmoid
+from leafstack.llm.execution import release_memory, slice_bounds, text_function
+from leafstack.llm.training import Adam, Sample, labelled_sample, sigmoid
 
 _TABLE_BITS = 19
 _EMBEDDING_SIZE = 6
@@ -185,15 +185,20 @@ def train_toxicity_model(
     """
     if not 0 < stride <= width:
         raise ValueError("stride must be between 1 and width, or words would be skipped.")
-    sample, random = labelled_sample(docs, labels, label, max_docs, max_bytes), np.random.default_rng(seed)
-    table = np.zeros((2**_TABLE_BITS, _EMBEDDING_SIZE), np.float32)
+    table, random = np.zeros((2**_TABLE_BITS, _EMBEDDING_SIZE), np.float32), np.random.default_rng(seed)
     model = ToxicityModel(table, gru.initial_weights(2 * _EMBEDDING_SIZE, hidden, random), width, stride)
+    _fit(model, labelled_sample(docs, labels, label, max_docs, max_bytes), steps, random)
+    release_memory()
+    return model
+
+
+def _fit(model: ToxicityModel, sample: Sample, steps: int, random: np.random.Generator) -> None:
     if not sample.has_both_labels():
         model.weights["offset"] -= 10
-        return model
+        return
 
     parts = [(Tokens.of(sample.texts[rows]), sample.labels[rows]) for rows in slice_bounds(sample.texts)]
-    table[:, :2] = _evidence(parts)
+    model.table[:, :2] = _evidence(parts)
     optimiser, rarity = Adam(model.weights), np.bincount(sample.labels) ** -0.5
     for step in range(steps):
         tokens, known = parts[step % len(parts)]
@@ -201,7 +206,6 @@ def train_toxicity_model(
         model.learn(tokens.of_texts(chosen), known[chosen], optimiser, 0.03 * (1 - step / steps))
     # The rarer label was drawn more often than it occurs.
     model.prior += np.log(sample.base_rate / (1 - sample.base_rate) * rarity[1] / rarity[0])
-    return model
 
 
 def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str) -> Column:

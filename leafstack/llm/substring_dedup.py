@@ -32,6 +32,7 @@ from leafstack.llm.collisions import COPY, bucket_count, collisions, record_type
 from leafstack.llm.corpus import IDENTITY, Corpus, with_findings
 from leafstack.llm.execution import slice_bounds, stored
 from leafstack.llm.recompression import MAX_WINDOW, window_anchors
+from leafstack.operators.evaluation import with_columns_once
 
 _RECORD = record_type(("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("windows", "u1"))
 _FINDING = "doc_id long, version int, start int, windows int, repeated boolean"
@@ -67,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13) -> DataFrame:
     def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_without(text[rows], spans[rows], window) for rows in slice_bounds(text)])
 
-    edited = with_findings(corpus.rows, found, "left").withColumn("cut", cut("text", "spans"))
+    edited = with_columns_once(with_findings(corpus.rows, found, "left"), cut=cut("text", "spans"))
     return corpus.restore(edited, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")})
 
 

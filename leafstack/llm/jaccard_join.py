@@ -12,7 +12,7 @@
 Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafstack.llm import jaccard_tiles
@@ -31,6 +31,7 @@ from leafstack.llm.corpus import IDENTITY, Corpus, with_findings
 from leafstack.llm.execution import Columns, map_batches, map_texts, stored
 
 _DIGEST = ["digest", "digest_rest"]
+_COUNTED = (*_DIGEST, "copies")
 _CHUNK_TOKENS = 64 * 1024
 _TOKENS_PER_SET = 128
 _RECORD = record_type()
@@ -65,14 +66,44 @@ def keep_one_per_group(docs: DataFrame, *, words: int = 5, threshold: float = 0.
 def similar_pairs(docs: DataFrame, *, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Every link between different sets, once: ``doc_id``, ``other_doc_id`` and ``jaccard``.
 
-    Each set is named by the smallest id that has it. Sets and odd rows are as in :func:`similarity_groups`, which is
-    the one to use on a corpus with large groups of near copies, whose links grow with the square of their number.
+    Each set is named by the smallest id that has it; :func:`link_counts` gives that name for every document. Sets and
+    odd rows are as in :func:`similarity_groups`, which is the one to use on a corpus with large groups of near copies,
+    whose links grow with the square of their number.
     """
     texts = Corpus(docs).texts()
     sets = _distinct_sets(_memberships(texts, words))
     return _links(_ordered_sets(texts, sets, words, _exact(threshold)), _exact(threshold), spanning=False)
 
 
+def link_counts(docs: DataFrame, *, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """For every row: ``doc_id``, ``representative_id``, the smallest id with the same set, and ``n_links``.
+
+    ``n_links`` counts the other rows that link with it directly. Copies are counted without being compared, and each
+    tile adds up its own links, so no pair is ever shuffled. Different sets of one family do all meet, which
+    :func:`similarity_groups` avoids.
+
+    Repeated rows link with each other. A row without words or without an id has no links and represents itself.
+    Long texts are read whole, no rows give no rows, and other columns are ignored.
+    """
+    texts, exact = Corpus(docs).texts(), _exact(threshold)
+    members = _memberships(texts, words)
+    sets = _distinct_sets(members, F.count("*").alias("copies"))
+    tiles = _tiles(_in_families(_ordered_sets(texts, sets, words, exact, _COUNTED), exact), exact, _COUNTED)
+
+    def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for left, right in zip(batch["probing_sets"], batch["indexed_sets"], strict=True):
+            yield _tile_counts(left.values, right.values, exact)
+
+    partial = map_batches(tiles, counted, "digest long, digest_rest long, others long")
+    totals = sets.join(partial.groupBy(_DIGEST).agg(F.sum("others").alias("others")), _DIGEST, "left")
+    totals = stored(totals.selectExpr(*_DIGEST, "doc_id AS first", "coalesce(others, 0) + copies - 1 AS links"))
+    return members.join(totals, _DIGEST, "left").selectExpr(
+        "doc_id",
+        "if(doc_id IS NULL, NULL, coalesce(first, doc_id)) AS representative_id",
+        "if(doc_id IS NULL, 0, coalesce(links, 0)) AS n_links",
+    )
+
+
 def _exact(threshold: float) -> Fraction:
     if not 0.001 <= threshold <= 1:
         raise ValueError("threshold must be between 0.001 and 1.")
@@ -117,10 +148,10 @@ def _memberships(texts: DataFrame, width: int) -> DataFrame:
     return stored(map_texts(texts, digested, "doc_id long, version int, digest long, digest_rest long, size long"))
 
 
-def _distinct_sets(members: DataFrame) -> DataFrame:
-    """One row for each set that is not empty, with its first document."""
+def _distinct_sets(members: DataFrame, *more: Column) -> DataFrame:
+    """One row for each set that is not empty, with its first document and any ``more`` aggregates."""
     first = [F.min("doc_id").alias("doc_id"), F.min_by("version", "doc_id").alias("version")]
-    return stored(members.where("size > 0 AND doc_id IS NOT NULL").groupBy(*_DIGEST, "size").agg(*first))
+    return stored(members.where("size > 0 AND doc_id IS NOT NULL").groupBy(*_DIGEST, "size").agg(*first, *more))
 
 
 def _sharing_enough(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -136,19 +167,25 @@ def _sharing_enough(texts: DataFrame, sets: DataFrame, width: int, threshold: Fr
     return stored(counted.where(f"shared * {threshold.denominator} >= size * {threshold.numerator}").select(IDENTITY))
 
 
-def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _ordered_sets(
+    texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction, carried: Sequence[str] = ()
+) -> DataFrame:
     """The sets that may have a link: their shared ``tokens``, rarest first, and how ``typical`` of its kind each is.
 
     A typical set is one whose tokens are all about equally frequent, like the original of many edited copies.
+    The ``carried`` columns of ``sets`` come along.
     """
 
     def shingled(batch: pa.RecordBatch) -> Columns:
         shingles, offsets, _ = _shingle_sets(batch["text"], width)
-        return {"doc_id": batch["doc_id"], "tokens": list_column(shingles.view(np.int64), offsets)}
+        return {name: batch[name] for name in IDENTITY} | {"tokens": list_column(shingles.view(np.int64), offsets)}
 
     suspects = with_findings(texts, _sharing_enough(texts, sets, width, threshold), "semi").dropDuplicates(IDENTITY)
-    whole = map_texts(suspects, shingled, "doc_id long, tokens array<long>")
+    whole = map_texts(suspects, shingled, "doc_id long, version int, tokens array<long>")
     whole = stored(whole.selectExpr("*", "monotonically_increasing_id() AS set_id", "bigint(size(tokens)) AS size"))
+    described = whole.drop("tokens")
+    if carried:
+        described = with_findings(described, sets.select(*IDENTITY, *carried))
     uses = whole.select("set_id", F.explode("tokens").alias("token"))
     frequencies = stored(uses.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"))
     return stored(
@@ -156,7 +193,7 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Frac
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("shared"))
-        .join(whole.drop("tokens"), "set_id")
+        .join(described, "set_id")
         .where(f"size(shared) * {threshold.denominator}L >= size * {threshold.numerator}")
         .selectExpr("*", "shared[int(size(shared) / 2)].sets AS usual")
         .selectExpr(
@@ -165,6 +202,7 @@ def _ordered_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Frac
             "size",
             "shared.token AS tokens",
             "2 * size(filter(shared.sets, sets -> sets BETWEEN usual / 2 AND usual * 2)) - size AS typical",
+            *carried,
         )
     )
 
@@ -220,9 +258,8 @@ def _family_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _links(sets: DataFrame, threshold: Fraction, *, spanning: bool) -> DataFrame:
-    """All links between sets or, if ``spanning``, just enough of them to connect the same sets."""
-    members = _in_families(sets, threshold)
+def _tiles(members: DataFrame, threshold: Fraction, carried: Sequence[str] = (), spanning: bool = False) -> DataFrame:
+    """The pairs of chunks to compare. ``spanning`` leaves out those within a family that its pivot connects."""
     pairs = _family_pairs(members, threshold)
     if spanning:
         pairs = pairs.where("NOT (probing = indexed AND probing.linked)")
@@ -230,7 +267,7 @@ def _links(sets: DataFrame, threshold: Fraction, *, spanning: bool) -> DataFrame
     chunk_count = F.ceil(F.sum(F.size("tokens") + _TOKENS_PER_SET) / _CHUNK_TOKENS)
     sizes = stored(members.groupBy("family").agg(F.least(chunk_count, F.count("*")).alias("chunks")))
     # The most typical set comes first, so that the others derive their answers from it.
-    entry = F.struct("typical", "set_id", "doc_id", "size", "tokens")
+    entry = F.struct("typical", "set_id", "doc_id", "size", "tokens", *carried)
     chunks = members.join(sizes, "family").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")))
     # Without this shuffle all chunks of a large family would be gathered where the join left them, in one task.
     chunks = chunks.repartition("family", "chunk")
@@ -240,6 +277,12 @@ def _links(sets: DataFrame, threshold: Fraction, *, spanning: bool) -> DataFrame
         pairs = pairs.join(sizes.toDF(side, "chunks"), side).withColumn(f"{side}_chunk", numbers).drop("chunks")
     for side in ("probing", "indexed"):
         pairs = pairs.join(chunks.toDF(side, f"{side}_chunk", f"{side}_sets").hint("merge"), [side, f"{side}_chunk"])
+    return pairs.select("probing_sets", "indexed_sets")
+
+
+def _links(sets: DataFrame, threshold: Fraction, *, spanning: bool) -> DataFrame:
+    """All links between sets or, if ``spanning``, just enough of them to connect the same sets."""
+    members = _in_families(sets, threshold)
 
     def compared(batch: pa.RecordBatch) -> Iterator[Columns]:
         tiles = zip(batch["probing_sets"], batch["indexed_sets"], strict=True)
@@ -247,7 +290,7 @@ def _links(sets: DataFrame, threshold: Fraction, *, spanning: bool) -> DataFrame
         doc_ids, other_doc_ids, similarities = map(np.concatenate, zip(*found, strict=True))
         yield {"doc_id": doc_ids, "other_doc_id": other_doc_ids, "jaccard": similarities}
 
-    links = map_batches(pairs.select("probing_sets", "indexed_sets"), compared, _LINK)
+    links = map_batches(_tiles(members, threshold, spanning=spanning), compared, _LINK)
     return links.unionByName(members.where("family.linked").select(links.columns)) if spanning else links
 
 
@@ -263,3 +306,12 @@ def _tile_links(
     roots = doc_ids[smallest_reachable(len(doc_ids), left, right + len(probing.doc_ids))]
     joined = roots != doc_ids
     return doc_ids[joined], roots[joined], np.full(joined.sum(), np.nan)
+
+
+def _tile_counts(left_chunk: pa.StructArray, right_chunk: pa.StructArray, threshold: Fraction) -> Columns:
+    """The digest of each set with links in a tile, and the number of rows behind the ``others`` that it links with."""
+    left, right, _ = jaccard_tiles.links(*map(jaccard_tiles.Sets.of, (left_chunk, right_chunk)), threshold)
+    both, right = pa.concat_arrays([left_chunk, right_chunk]), right + len(left_chunk)
+    copies = both.field("copies").to_numpy()
+    others = np.bincount(np.hstack([left, right]), copies[np.hstack([right, left])], len(both)).astype(np.int64)
+    return {name: both.field(name).filter(others > 0) for name in _DIGEST} | {"others": others[others > 0]}

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from leafstack.llm.components import connected_components
-from leafstack.llm.jaccard_join import keep_one_per_group, similar_pairs, similarity_groups
+from leafstack.llm.jaccard_join import keep_one_per_group, link_counts, similar_pairs, similarity_groups
 from tests.llm.corpora import CLASHING_NAMES, components_of, documents, in_order, odd_rows, prose, with_clashing_columns
 
 
@@ -51,6 +51,22 @@ def test_groups_and_pairs_match_brute_force(as_if_large, side_by_side, words, th
     assert sorted((*sorted(pair[:2]), pair.jaccard) for pair in pairs) == all_links(firsts, threshold)
 
 
+@pytest.mark.parametrize("count", [300, 0], ids=["copies and odd rows", "no rows"])
+def test_link_counts_match_brute_force(as_if_large, side_by_side, count):
+    def join(count):
+        rows = [*enumerate(drifting_copies(3, count), 100), *odd_rows(), (31, "OTHER")] if count else []
+        return rows, link_counts(with_clashing_columns(documents(as_if_large, rows))).collect()
+
+    rows, found = side_by_side(join)
+    sets = dict(enumerate(shingles(text if text and doc_id is not None else "", 5) for doc_id, text in rows))
+    ends = [end for *pair, _ in all_links(sets, 0.8) for end in pair]
+    expected = []
+    for place, (doc_id, _) in enumerate(rows):
+        copies = [rows[other][0] for other in sets if sets[other] and sets[other] == sets[place]]
+        expected.append((doc_id, min(copies, default=doc_id), ends.count(place)))
+    assert in_order(found) == in_order(expected)
+
+
 def test_a_large_family_without_its_original_is_split_and_loses_no_link(spark):
     chance, original, texts = random.Random(1), prose("original", 110).split(), []
     for number in range(900):

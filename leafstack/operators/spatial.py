@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,11 @@ def _cube(edge_km: float, shift: str = "array(0, 0, 0)") -> Column:
     return F.expr(f"array({', '.join(steps)})")
 
 
-def within_distance(places: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+def within_distance(places: DataFrame, sites: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair each place with the sites at most ``radius_km`` away, and add ``distance_km``.
 
     Both sides have ``latitude`` and ``longitude``; the result keeps those of the site. Only sites in a place's
-    own and neighbouring grid cubes are ever compared with it.
+    own and neighbouring grid cubes are ever compared with it, and only those that match it in the columns ``on``.
     """
     neighbours = ", ".join(f"array{shift}" for shift in itertools.product((-1, 0, 1), repeat=3))
     shifted = sites.selectExpr("*", f"explode(array({neighbours})) AS _shift")
@@ -45,7 +46,7 @@ def within_distance(places: DataFrame, sites: DataFrame, radius_km: float) -> Da
         {"latitude": "_latitude", "longitude": "_longitude"}
     )
     return (
-        lookup(located, reach.drop("_shift"), ["_cube"], how="inner")
+        lookup(located, reach.drop("_shift"), ["_cube", *on], how="inner")
         .withColumn("distance_km", distance_km("_latitude", "_longitude", "latitude", "longitude"))
         .where(F.col("distance_km") <= radius_km)
         .drop("_cube", "_latitude", "_longitude")

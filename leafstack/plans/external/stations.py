@@ -21,6 +21,8 @@ QUALITY_BANDS = {"EXCELLENT": 0.95, "GOOD": 0.85, "ACCEPTABLE": 0.70}
 
 _PLAUSIBLE = "temp_c BETWEEN -50 AND 60"
 _SITE = ["location_id", "latitude", "longitude"]
+_FARM_HOUR = ["farm_id", "observed_at"]
+_NEAREST = "min(struct(distance_km, location_id, temp_c))"
 
 
 def latest_revisions(weather: DataFrame, *columns: str) -> DataFrame:
@@ -65,26 +67,28 @@ def _observed_near(farms: DataFrame, observations: DataFrame, radius_km: float)
     """Per farm and time, the nearest observation in reach and the distance-weighted mean of all of them."""
     pairs = within_distance(farms, observations.select(*_SITE).distinct(), radius_km)
     figures = named(
-        nearest="min(struct(distance_km, location_id, temp_c))",
+        nearest=_NEAREST,
         blend="try_divide(sum(try_divide(temp_c, distance_km)), sum(try_divide(1, distance_km)))",
         in_reach="int(count(*))",
     )
     observed = lookup(pairs, observations, _SITE, how="inner")
-    return observed.groupBy("farm_id", "observed_at").agg(*figures)
+    return observed.groupBy(_FARM_HOUR).agg(*figures)
 
 
 def _nearest_at_any_distance(farms: DataFrame, observations: DataFrame, radius_km: float) -> DataFrame:
-    """Search ever wider circles, each only around the farms that still lack some hour."""
-    hours = observations.select("observed_at").distinct().count()
-    found = latest = materialised(_observed_near(farms, observations, radius_km))
-    while hours and radius_km < FARTHEST_KM:
-        complete = latest.groupBy("farm_id").count().where(F.col("count") == hours)
-        farms = farms.join(complete, "farm_id", "left_anti")
-        if farms.isEmpty():
+    """Search ever wider circles, each only for the hours that a farm still lacks."""
+    found = latest = materialised(_observed_near(farms, observations, radius_km).select(*_FARM_HOUR, "nearest"))
+    # Every farm is owed every hour, so these are the rows of the result and no more.
+    hours = observations.agg(F.collect_set("observed_at")).scalar()
+    lacking = farms.withColumn("hours", hours).withColumn("observed_at", F.explode("hours")).drop("hours")
+    while radius_km < FARTHEST_KM:
+        lacking = materialised(lacking.join(latest, _FARM_HOUR, "anti"))
+        if lacking.isEmpty():
             break
-        searched_km, radius_km = radius_km, radius_km * 4
-        latest = materialised(_observed_near(farms, observations, radius_km))
-        found = found.union(latest.where(F.col("nearest.distance_km") > searched_km))
+        radius_km *= 4
+        in_reach = within_distance(lacking, observations, radius_km, on=["observed_at"])
+        latest = materialised(in_reach.groupBy(_FARM_HOUR).agg(*named(nearest=_NEAREST)))
+        found = found.union(latest)
     return found
 
 
@@ -94,6 +98,8 @@ def blended_temperatures(sensors: DataFrame, weather: DataFrame, grid_search_km:
     ``grid_search_km`` is where the search for grid points starts. It affects the cost but not the result, and
     is best set to a few times the grid's spacing.
     """
+    if grid_search_km <= 0:
+        raise ValueError("grid_search_km must be positive.")
     tasks = sensors.sparkSession.sparkContext.defaultParallelism
     # Each farm becomes thousands of rows, which adaptive execution cannot foresee from the size of the list.
     # Unless the list is stored first, Spark merges this step with the shuffle before it and shrinks that to one task.
@@ -108,7 +114,7 @@ def blended_temperatures(sensors: DataFrame, weather: DataFrame, grid_search_km:
         END"""
     gridded = grid.selectExpr("farm_id", "observed_at", "nearest.temp_c AS gridded")
     return (
-        stations.join(gridded, ["farm_id", "observed_at"], "full")
+        stations.join(gridded, _FARM_HOUR, "full")
         .withColumn("method", F.expr(method))
         .selectExpr(
             "farm_id",

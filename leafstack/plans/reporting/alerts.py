@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from leafstack.sources.tables import read_table, small_frame
 
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 
+_LISTED = ["alert_id", "raised_at", "module_id", "severity"]
+_DAY_SECONDS = 24 * 3600
+
 
 class Worklist(NamedTuple):
     """A page of the alerts that meet a condition, newest first."""
@@ -66,15 +70,29 @@ def alerts_by_hour(alerts: DataFrame, hours: int, as_of: datetime | None = None)
 
 
 def worklists(alerts: DataFrame, lists: dict[str, Worklist]) -> DataFrame:
-    """The alerts on each list with their positions, and how many alerts the list has in all."""
-    totals = alerts.select(*named(**{name: f"count_if({page.condition})" for name, page in lists.items()})).first()
+    """The alerts on each list with their positions, and how many alerts the list has in all.
+
+    One pass counts all lists by day. Each list then asks only for the days of its page, however deep that lies.
+    """
+    counts = named(**{name: f"count_if({page.condition})" for name, page in lists.items()})
+    day_start = F.expr("unix_seconds(date_trunc('day', raised_at)) AS _day")
+    days = sorted(alerts.groupBy(day_start).agg(*counts).collect(), reverse=True)
 
     def entries(name: str, page: Worklist) -> DataFrame:
-        members = alerts.where(page.condition).select("alert_id", "raised_at", "module_id", "severity")
-        newest = ranked_top(members, [F.desc("raised_at"), F.desc("alert_id")], page.skip + page.limit)
-        return newest.where(f"list_position > {page.skip}").selectExpr(
-            f"'{name}' AS list_name", "list_position", *members.columns, f"{totals[name]}L AS list_total"
-        )
+        *newer, total = accumulate((day[name] for day in days), initial=0)
+        ahead = {
+            day["_day"]: before
+            for day, before in zip(days, newer, strict=True)
+            if page.skip < before + day[name] and before < page.skip + page.limit
+        }
+        start, end = min(ahead, default=0), max(ahead, default=0) + _DAY_SECONDS
+        passed = min(ahead.values(), default=page.skip)
+        on_page = f"raised_at >= timestamp_seconds({start}) AND raised_at < timestamp_seconds({end})"
+        members = alerts.where(page.condition).where(on_page if ahead else "false").select(_LISTED)
+        newest = ranked_top(members, [F.desc("raised_at"), F.desc("alert_id")], page.skip - passed + page.limit)
+        position = f"list_position + {passed} AS list_position"
+        listed = newest.selectExpr(f"'{name}' AS list_name", position, *_LISTED, f"{total}L AS list_total")
+        return listed.where(f"list_position > {page.skip}")
 
     return reduce(DataFrame.union, (entries(name, page) for name, page in lists.items()))
 

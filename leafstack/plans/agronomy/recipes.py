@@ -15,12 +15,6 @@ from leafstack.sources.tables import read_table
 CROP = ["species_variety", "growth_stage"]
 _NEWEST = ["recipe_version", "recipe_row_id"]
 
-# What a report is compared with: its column, and the recipe's lower and upper bound.
-_ADVISED_RANGES = {
-    "temperature": ("air_temp_internal", "target_temp_night", "target_temp_day"),
-    "humidity": ("air_humidity", "target_humidity_min", "target_humidity_max"),
-}
-
 
 def newest_recipe_per_crop(recipes: DataFrame) -> DataFrame:
     """The most recently saved recipe for each variety and stage, active or not."""
@@ -83,25 +77,6 @@ def scorecard(recipes: DataFrame, telemetry: DataFrame) -> DataFrame:
     return designed.join(grown, "species_variety", "left").fillna({"records": 0})
 
 
-def recommendations(telemetry: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Advice to raise or lower each valid reading that lies outside its recipe's range."""
-    ranges = ", ".join(f"'{name}', {', '.join(columns)}" for name, columns in _ADVISED_RANGES.items())
-    valid = telemetry.where("data_integrity_flag = 0")
-    return (
-        lookup(valid, recipe_in_force(recipes), CROP, how="inner")
-        .selectExpr("*", f"stack({len(_ADVISED_RANGES)}, {ranges}) AS (parameter, value, low, high)")
-        .where("value < low OR value > high")
-        .selectExpr(
-            "record_id",
-            "parameter",
-            "recipe_id",
-            "if(value < low, 'increase', 'decrease') AS action",
-            "value AS current_value",
-            "if(value < low, low, high) AS target_value",
-        )
-    )
-
-
 def temperature_efficiency(telemetry: DataFrame, sensors: DataFrame, recipes: DataFrame) -> DataFrame:
     """Each farm's mean temperature as a share of the recipe's, per recipe of its registered cultivars.
 
@@ -146,12 +121,6 @@ def recipe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(read_table(spark, data_dir, "plant_recipes"), read_table(spark, data_dir, "telemetry"))
 
 
-@job
-def recipe_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advice for growers wherever temperature or humidity is outside the recipe's range."""
-    return recommendations(read_table(spark, data_dir, "telemetry"), read_table(spark, data_dir, "plant_recipes"))
-
-
 @job
 def farm_recipe_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each farm holds the temperatures that its crops' recipes ask for."""

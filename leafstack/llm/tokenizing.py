@@ -29,6 +29,9 @@ Encoder = Callable[[pa.Array], pa.ListArray]
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKENIZING_SLICE_BYTES = 2 * 1024**2
 
+_SHORT_WORD_BYTES = 24
+_ROOM_PER_WORD_BYTES = 32
+
 # The steps of a lower-casing tokenizer that drops white space, so that each word can be encoded on its own.
 _WORDWISE_STEPS = [
     {"type": "NFC"},
@@ -84,7 +87,10 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordMemory:
-    """Encodes texts word by word, and asks the wrapped encoder only for the words that it has not met yet."""
+    """Encodes texts word by word, and asks the wrapped encoder only for the words that it has not met yet.
+
+    It is bounded in bytes as well as in words: in a script without spaces, every paragraph is one new "word".
+    """
 
     def __init__(self, encode: Encoder, capacity: int = 600_000):
         self._encode, self._capacity = encode, capacity
@@ -96,10 +102,16 @@ class WordMemory:
         ids = self._ids_of(coded.dictionary).take(coded.indices)
         return list_column(ids.values, ids.offsets.to_numpy()[offsets])
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def _make_room(self) -> None:
+        if self._words.nbytes > self._capacity * _ROOM_PER_WORD_BYTES:
+            short = pc.less_equal(pc.binary_length(self._words), _SHORT_WORD_BYTES)
+            self._words, self._ids = self._words.filter(short), self._ids.filter(short)
         if len(self._words) > self._capacity:
             # The words met first are mostly the frequent ones.
             self._words, self._ids = self._words[: self._capacity * 3 // 4], self._ids[: self._capacity * 3 // 4]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        self._make_room()
         wanted = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         slots = np.full(len(distinct), -1)
         slots[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)

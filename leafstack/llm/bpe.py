@@ -2,12 +2,15 @@
 
 Every merge makes a token of the vocabulary. So if two bytes never stand side by side inside any token, no merge can
 ever join them, and the place between them is a certain cut. Texts fall apart at those cuts into short fragments,
-which are merged independently of one another, all in step, and whose ids are then simply concatenated.
+which are merged independently of one another, all in step, and whose ids are then simply concatenated. The few
+fragments that need many steps are finished one by one, so that an endless word cannot hold up its task.
 """
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +31,7 @@ _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(_UNPRINTABLE, start=256))
 
 _NO_MERGE = np.iinfo(np.int32).max
+_JOINT_STEPS = 64
 
 
 def _bytes_of(spelling: str) -> bytes:
@@ -120,7 +124,9 @@ class FragmentEncoder:
         """The token that starts at each byte, or -1. In each step every fragment applies its own best merge."""
         ids, places = np.full(len(symbols), -1, np.int32), np.arange(len(symbols))
         ranks, stale = np.empty(len(symbols), np.int32), np.ones(len(symbols), bool)
-        while len(symbols):
+        for _ in range(_JOINT_STEPS):
+            if not len(symbols):
+                break
             closes = np.roll(opens, -1)
             renewed = np.flatnonzero(stale & ~closes)
             ranks[renewed], ranks[closes] = self._rank(symbols[renewed], symbols[renewed + 1]), _NO_MERGE
@@ -135,8 +141,35 @@ class FragmentEncoder:
             stale[merging] = stale[merging - 1] = True
             goes_on[merging + 1] = False
             symbols, opens, places, ranks, stale = (part[goes_on] for part in (symbols, opens, places, ranks, stale))
+        for start, end in pairwise([*np.flatnonzero(opens).tolist(), len(symbols)]):
+            ids[places[start:end]] = self._merge_alone(symbols[start:end].tolist())
         return ids
 
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist(), strict=True))
+
+    def _merge_alone(self, symbols: list[int]) -> list[int]:
+        """Finish one fragment from a heap of its possible merges. A symbol that is merged away becomes -1."""
+        size, rank_by_pair = len(symbols), self._rank_by_pair
+        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+
+        def offers(*lefts: int) -> list[tuple[int, int]]:
+            paired = (left for left in lefts if left >= 0 and symbols[left] >= 0 and following[left] < size)
+            ranked = ((rank_by_pair.get(symbols[left] << 32 | symbols[following[left]]), left) for left in paired)
+            return [offer for offer in ranked if offer[0] is not None]
+
+        heap = sorted(offers(*range(size)))
+        while heap:
+            rank, left = heapq.heappop(heap)
+            if offers(left) == [(rank, left)]:
+                right = following[left]
+                symbols[left], symbols[right] = int(self._merged[rank]), -1
+                following[left], preceding[following[right]] = following[right], left
+                for offer in offers(preceding[left], left):
+                    heapq.heappush(heap, offer)
+        return symbols
+
     def _non_overlapping(self, merging: np.ndarray, fragment: np.ndarray) -> np.ndarray:
         """Of the places of a best merge, every other one in a run; only the first if its result might outrank it."""
         if not self._parts_come_first:

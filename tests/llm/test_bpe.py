@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,6 +54,25 @@ def test_a_full_memory_forgets_words_but_stays_right(fragments, library_ids):
         assert memory(pa.array([text], pa.string())).to_pylist() == [library_ids(text)]
 
 
+def test_long_words_are_forgotten_before_short_ones(fragments, library_ids):
+    asked = []
+
+    def encode(words):
+        asked.extend(words.to_pylist())
+        return fragments(words)
+
+    memory, paragraphs = WordMemory(encode, capacity=100), [f"{'漢字' * 200}{number}" for number in range(6)]
+    for paragraph in paragraphs * 2:
+        assert memory(pa.array([f"basil {paragraph}"])).to_pylist() == [library_ids(f"basil {paragraph}")]
+    assert asked == ["basil", *paragraphs * 2]
+
+
+@pytest.mark.parametrize("letters", ["ab", "etaoinsr", "abcdefghijklmnopqrstuvwxyz", "!.-="])
+def test_long_words_with_few_forced_cuts(fragments, library_ids, letters):
+    texts = ["".join(random.Random(size).choices(letters, k=size)) for size in (3, 90, 200, 20_000, 7, 400)]
+    assert fragments(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_a_merge_that_outranks_the_one_that_makes_its_part():
     definition = json.loads(read_tokenizer())
     definition["model"]["merges"] = [["ab", "a"], ["a", "b"]]

@@ -17,6 +17,11 @@ def values_at_positions(rows: DataFrame, keys: Sequence[str], value: str, **posi
     a :class:`Series`, so unlike ``percentile`` no task holds a whole group.
     """
     counts = materialised(rows.groupBy(*keys, value).agg(*named(copies=f"count({value})")).where("copies > 0"))
+    return counted_values_at_positions(counts, keys, value, **positions)
+
+
+def counted_values_at_positions(counts: DataFrame, keys: Sequence[str], value: str, **positions: str) -> DataFrame:
+    """:func:`values_at_positions` for stored rows that each stand for some ``copies`` of a value that is not null."""
     ranks = Running(through=total("copies"), n=grand_total("copies"))
     picks = {name: f"min({value}) FILTER (WHERE through > {at})" for name, at in positions.items()}
     return (

@@ -14,8 +14,9 @@ from leafstack.functions import agronomy
 from leafstack.functions.aggregates import means, sums
 from leafstack.functions.basics import at_least, named
 from leafstack.jobs import job
+from leafstack.operators.evaluation import materialised
 from leafstack.operators.picking import current_time, within_last
-from leafstack.operators.quantiles import values_at_positions
+from leafstack.operators.quantiles import counted_values_at_positions
 from leafstack.sinks.output import Output
 from leafstack.sinks.table import Batch, Table
 from leafstack.sources.tables import read_table
@@ -69,9 +70,9 @@ def environment_by_day(readings: DataFrame) -> DataFrame:
 def growth_by_day(readings: DataFrame) -> DataFrame:
     """Each zone's growth score per day with its exact 5th and 95th percentiles, light and commonest cultivar."""
     dated = readings.withColumn("metric_date", F.to_date("event_ts"))
-    per_cultivar = dated.groupBy(*_ZONE_DAY, "cultivar").agg(
-        *named(light="sum(light_ppfd)", lit="count(light_ppfd)", observations="count(*)")
-    )
+    figures = named(light="sum(light_ppfd)", lit="count(light_ppfd)", copies="count(*)")
+    counts = materialised(dated.groupBy(*_ZONE_DAY, "cultivar", "growth_score").agg(*figures))
+    per_cultivar = counts.groupBy(*_ZONE_DAY, "cultivar").agg(*sums(light="light", lit="lit", observations="copies"))
     zone_day = F.struct(*_ZONE_DAY).alias("zone_day")
     per_zone = per_cultivar.groupBy(zone_day).agg(
         *named(
@@ -81,7 +82,8 @@ def growth_by_day(readings: DataFrame) -> DataFrame:
         )
     )
     positions = {"p95_growth_score": "95 * n DIV 100", "p05_growth_score": "5 * n DIV 100"}
-    scores = values_at_positions(dated, _ZONE_DAY, "growth_score", **positions)
+    scored = counts.where("growth_score IS NOT NULL").select(*_ZONE_DAY, "growth_score", "copies")
+    scores = counted_values_at_positions(scored, _ZONE_DAY, "growth_score", **positions)
     tails = scores.select(zone_day, F.col("mean").alias("avg_growth_score"), *positions)
     return per_zone.join(tails, "zone_day", "left").select(
         "zone_day.*",

@@ -25,6 +25,11 @@ def named(**columns: ColumnOrName) -> list[Column]:
     ]
 
 
+def time_and_id(time: str, identifier: str) -> Column:
+    """One number that orders rows by a timestamp, then by a 64-bit id. Unlike a struct, it suits hash aggregation."""
+    return F.expr(f"CAST(unix_micros({time}) AS decimal(18)) * {2**64}BD + {identifier}")
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The result paired with the first condition that holds."""
     (condition, result), *others = cases

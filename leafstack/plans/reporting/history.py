@@ -1,6 +1,7 @@
 """The historical reporting views over the fact table, and their joint refresh.
 
-Every view takes ``more`` aggregates, which it adds as further columns.
+Every view takes ``more`` aggregates, which it adds as further columns. The daily and monthly views read totals:
+:func:`report_totals` for one view alone, or :func:`day_totals` where several share a scan of the fact table.
 """
 
 from collections.abc import Callable
@@ -10,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leafstack.functions.aggregates import correlation, latest_known, means
-from leafstack.functions.basics import denoised, named
+from leafstack.functions.basics import denoised, named, time_and_id
 from leafstack.jobs import job
+from leafstack.operators.evaluation import materialised
+from leafstack.operators.totals import Totals, mean_of
 from leafstack.session import run_together
 from leafstack.sinks.output import Output
 from leafstack.sources.tables import read_table, small_frame
@@ -22,6 +25,40 @@ BILLABLE = "data_integrity_flag IN (0, 1)"
 
 _LAYER = "reporting_layer"
 
+_DAY_KEYS = ("farm_id", "parcel_id", "zone_id", "rack_id", "data_integrity_flag")
+_DAY_TOTALS = Totals(
+    summed=(
+        "energy_cost",
+        "operational_cost_total",
+        "labor_cost_pro_rata",
+        "carbon_credit_value",
+        "biomass_accumulation_daily",
+        "fresh_biomass_est",
+        "system_reboot_count",
+    ),
+    averaged=(
+        "daily_rent_cost",
+        "market_price_kg",
+        "lease_profitability_index",
+        "master_compliance_index",
+        "is_compliant_lease",
+        "water_recycled_rate",
+        "renewable_energy_pct",
+        "nutrient_n_total",
+        "nutrient_p_phosphorus",
+        "nutrient_k_potassium",
+        "ref_n_target",
+        "ref_p_target",
+        "ref_k_target",
+        "root_shoot_ratio",
+        "water_ph",
+    ),
+)
+_CYCLE_TOTALS = Totals(
+    summed=("light_dli_accumulated", "energy_footprint_hourly"),
+    averaged=("fresh_biomass_est", "health_score", "essential_oil_yield"),
+)
+
 
 def _hour() -> Column:
     return F.expr("date_trunc('hour', event_ts) AS hour_start")
@@ -32,7 +69,22 @@ def _day() -> Column:
 
 
 def _month(name: str) -> Column:
-    return F.trunc("event_ts", "month").alias(name)
+    return F.trunc("report_date", "month").alias(name)
+
+
+def _costed(telemetry: DataFrame) -> DataFrame:
+    return telemetry.where(BILLABLE).withColumn("energy_cost", F.expr("energy_footprint_hourly * energy_price_kwh"))
+
+
+def report_totals(telemetry: DataFrame) -> DataFrame:
+    """Each billable report in the shape of :func:`day_totals`."""
+    return _costed(telemetry).select(_day(), *_DAY_KEYS, *_DAY_TOTALS.of_report(), "lease_index_value")
+
+
+def day_totals(telemetry: DataFrame) -> DataFrame:
+    """All that the daily and monthly views need of the billable reports, per day, place and integrity flag."""
+    lowest = named(lease_index_value="min(lease_index_value)")
+    return _costed(telemetry).groupBy(_day(), *_DAY_KEYS).agg(*_DAY_TOTALS.of_group(), *lowest)
 
 
 def science_lab(telemetry: DataFrame, *more: Column) -> DataFrame:
@@ -60,42 +112,53 @@ def science_lab(telemetry: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def executive_finance(telemetry: DataFrame, *more: Column) -> DataFrame:
+def executive_finance(totals: DataFrame, *more: Column) -> DataFrame:
     """Costs, what the day's growth would sell for, and sustainability per day and parcel."""
     production_kg = "sum(biomass_accumulation_daily) / 1000"
     figures = named(
-        total_energy_cost_eur="sum(energy_footprint_hourly * energy_price_kwh)",
-        daily_lease_cost_eur="avg(daily_rent_cost)",
+        total_energy_cost_eur="sum(energy_cost)",
+        daily_lease_cost_eur=mean_of("daily_rent_cost"),
         total_opex_eur="sum(operational_cost_total)",
-        market_price_avg="avg(market_price_kg)",
+        market_price_avg=mean_of("market_price_kg"),
         production_kg_daily=production_kg,
-        potential_revenue_eur=f"{production_kg} * avg(market_price_kg)",
-        profitability_index="avg(lease_profitability_index)",
-        compliance_score_pct="avg(master_compliance_index)",
+        potential_revenue_eur=f"{production_kg} * {mean_of('market_price_kg')}",
+        profitability_index=mean_of("lease_profitability_index"),
+        compliance_score_pct=mean_of("master_compliance_index"),
         carbon_credits_eur="sum(carbon_credit_value)",
-        water_efficiency_pct="avg(water_recycled_rate)",
+        water_efficiency_pct=mean_of("water_recycled_rate"),
     )
-    return telemetry.where(BILLABLE).groupBy(_day(), "farm_id", "parcel_id").agg(*figures, *more)
+    return totals.groupBy("report_date", "farm_id", "parcel_id").agg(*figures, *more)
 
 
 def crop_cycles(telemetry: DataFrame, *more: Column) -> DataFrame:
-    """Growth, light, energy and expected grade over the life of each batch."""
-    duration = "datediff(max(event_ts), min(event_ts))"
+    """Growth, light, energy and expected grade over the life of each batch; ``more`` sees its totals per grade.
+
+    An aggregate that holds text makes Spark sort all its input. So the reports are first totalled by grade, in a
+    hash table, and the latest grade is picked among those few rows.
+    """
+    batch = ("species_variety", "spectral_recipe_id", "batch_id")
+    extremes = named(
+        earliest="min(event_ts)",
+        latest="max(event_ts)",
+        last_report=F.max(time_and_id("event_ts", "record_id")),
+        heaviest="max(fresh_biomass_est)",
+    )
+    graded = telemetry.where(VALID).groupBy(*batch, "quality_grade_prediction")
+    duration = "datediff(max(latest), min(earliest))"
     figures = named(
-        cycle_start="min(event_ts)",
-        last_update="max(event_ts)",
+        cycle_start="min(earliest)",
+        last_update="max(latest)",
         cycle_duration_days=duration,
-        final_biomass_g="max(fresh_biomass_est)",
-        daily_growth_rate_g=f"try_divide(avg(fresh_biomass_est), {duration})",
-        avg_health_score="avg(health_score)",
+        final_biomass_g="max(heaviest)",
+        daily_growth_rate_g=f"try_divide({mean_of('fresh_biomass_est')}, {duration})",
+        avg_health_score=mean_of("health_score"),
         total_light_integral_mol="sum(light_dli_accumulated)",
         total_energy_kwh="sum(energy_footprint_hourly)",
-        energy_efficiency_g_per_kwh="try_divide(max(fresh_biomass_est), sum(energy_footprint_hourly))",
-        avg_oil_yield_pct="avg(essential_oil_yield)",
+        energy_efficiency_g_per_kwh="try_divide(max(heaviest), sum(energy_footprint_hourly))",
+        avg_oil_yield_pct=mean_of("essential_oil_yield"),
     )
-    grade = latest_known("event_ts, record_id", predicted_final_grade="quality_grade_prediction")
-    batches = telemetry.where(VALID).groupBy("species_variety", "spectral_recipe_id", "batch_id")
-    return batches.agg(*figures, *grade, *more)
+    grade = latest_known("last_report", predicted_final_grade="quality_grade_prediction")
+    return graded.agg(*_CYCLE_TOTALS.of_group(), *extremes).groupBy(*batch).agg(*figures, *grade, *more)
 
 
 def energy_by_level(telemetry: DataFrame, *more: Column) -> DataFrame:
@@ -128,28 +191,24 @@ def disease_risk(telemetry: DataFrame, *more: Column) -> DataFrame:
     return telemetry.where(VALID).groupBy(_hour(), "rack_id", "species_variety").agg(*figures, *more)
 
 
-def nutrient_balance(telemetry: DataFrame, *more: Column) -> DataFrame:
+def nutrient_balance(totals: DataFrame, *more: Column) -> DataFrame:
     """Nitrogen, phosphorus and potassium beside their targets, per day and rack."""
-    return (
-        telemetry.where(VALID)
-        .groupBy(_day(), "rack_id")
-        .agg(
-            *means(n_actual_ppm="nutrient_n_total", n_target_ppm="ref_n_target"),
-            *named(n_deviation=denoised(F.expr("avg(nutrient_n_total) - avg(ref_n_target)"))),
-            *means(
-                p_actual_ppm="nutrient_p_phosphorus",
-                p_target_ppm="ref_p_target",
-                k_actual_ppm="nutrient_k_potassium",
-                k_target_ppm="ref_k_target",
-                root_health_indicator="root_shoot_ratio",
-                avg_ph="water_ph",
-            ),
-            *more,
-        )
+    nitrogen, target = mean_of("nutrient_n_total"), mean_of("ref_n_target")
+    figures = named(
+        n_actual_ppm=nitrogen,
+        n_target_ppm=target,
+        n_deviation=denoised(F.expr(f"{nitrogen} - {target}")),
+        p_actual_ppm=mean_of("nutrient_p_phosphorus"),
+        p_target_ppm=mean_of("ref_p_target"),
+        k_actual_ppm=mean_of("nutrient_k_potassium"),
+        k_target_ppm=mean_of("ref_k_target"),
+        root_health_indicator=mean_of("root_shoot_ratio"),
+        avg_ph=mean_of("water_ph"),
     )
+    return totals.where(VALID).groupBy("report_date", "rack_id").agg(*figures, *more)
 
 
-def labor_efficiency(telemetry: DataFrame, *more: Column) -> DataFrame:
+def labor_efficiency(totals: DataFrame, *more: Column) -> DataFrame:
     """Labour cost per kilogram, and reboots as a measure of interventions, per month and zone name."""
     figures = named(
         total_labor_cost_eur="sum(labor_cost_pro_rata)",
@@ -157,20 +216,20 @@ def labor_efficiency(telemetry: DataFrame, *more: Column) -> DataFrame:
         labor_cost_per_kg="try_divide(sum(labor_cost_pro_rata), sum(fresh_biomass_est) / 1000)",
         intervention_count_est="sum(system_reboot_count)",
     )
-    return telemetry.where(VALID).groupBy(_month("report_month"), "zone_id").agg(*figures, *more)
+    return totals.where(VALID).groupBy(_month("report_month"), "zone_id").agg(*figures, *more)
 
 
-def compliance_audit(telemetry: DataFrame, *more: Column) -> DataFrame:
+def compliance_audit(totals: DataFrame, *more: Column) -> DataFrame:
     """Lease and environmental compliance per month and parcel."""
     figures = named(
-        lease_compliance_rate_pct="100 * avg(is_compliant_lease)",
+        lease_compliance_rate_pct=f"100 * {mean_of('is_compliant_lease')}",
         lease_index_applied="min(lease_index_value)",
         total_carbon_credits="sum(carbon_credit_value)",
-        avg_water_recycling_pct="avg(water_recycled_rate)",
-        avg_green_energy_usage="avg(renewable_energy_pct)",
-        global_compliance_score="avg(master_compliance_index)",
+        avg_water_recycling_pct=mean_of("water_recycled_rate"),
+        avg_green_energy_usage=mean_of("renewable_energy_pct"),
+        global_compliance_score=mean_of("master_compliance_index"),
     )
-    return telemetry.where(VALID).groupBy(_month("audit_month"), "parcel_id").agg(*figures, *more)
+    return totals.where(VALID).groupBy(_month("audit_month"), "parcel_id").agg(*figures, *more)
 
 
 VIEWS: dict[str, Callable[..., DataFrame]] = {
@@ -183,6 +242,7 @@ VIEWS: dict[str, Callable[..., DataFrame]] = {
     "labor_efficiency_monthly": labor_efficiency,
     "compliance_audit_monthly": compliance_audit,
 }
+_FROM_TOTALS = (executive_finance, nutrient_balance, labor_efficiency, compliance_audit)
 
 
 @job
@@ -194,7 +254,7 @@ def science_lab_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def executive_finance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily costs, potential revenue and sustainability per parcel."""
-    return executive_finance(read_table(spark, data_dir, "telemetry"))
+    return executive_finance(report_totals(read_table(spark, data_dir, "telemetry")))
 
 
 @job
@@ -218,24 +278,24 @@ def disease_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def nutrient_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily nutrient levels of each rack against their targets."""
-    return nutrient_balance(read_table(spark, data_dir, "telemetry"))
+    return nutrient_balance(report_totals(read_table(spark, data_dir, "telemetry")))
 
 
 @job
 def labor_efficiency_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly labour cost per kilogram, by zone."""
-    return labor_efficiency(read_table(spark, data_dir, "telemetry"))
+    return labor_efficiency(report_totals(read_table(spark, data_dir, "telemetry")))
 
 
 @job
 def compliance_audit_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly lease and environmental compliance per parcel, for landlords and auditors."""
-    return compliance_audit(read_table(spark, data_dir, "telemetry"))
+    return compliance_audit(report_totals(read_table(spark, data_dir, "telemetry")))
 
 
-def _write_view(view: Callable[..., DataFrame], telemetry: DataFrame, path: str) -> tuple[int, int]:
+def _write_view(view: Callable[..., DataFrame], source: DataFrame, path: str) -> tuple[int, int]:
     """Write a view, counting its rows and the reports behind them on the way."""
-    counts, rows = Observation(), view(telemetry, F.count("*").alias("_reports"))
+    counts, rows = Observation(), view(source, F.sum("reports").alias("_reports"))
     observed = rows.observe(counts, *named(rows="count(*)", reports="coalesce(sum(_reports), 0)"))
     observed.drop("_reports").write.parquet(path)
     return counts.get["rows"], counts.get["reports"]
@@ -243,8 +303,12 @@ def _write_view(view: Callable[..., DataFrame], telemetry: DataFrame, path: str)
 
 def refresh_views(telemetry: DataFrame, output: Output) -> DataFrame:
     """Write all views under their names into a new folder of ``reporting_layer``, which then becomes current."""
+    totals, reports = materialised(day_totals(telemetry)), telemetry.withColumn("reports", F.lit(1))
     with output.table(_LAYER).replacement_folder() as folder:
-        writes = [partial(_write_view, view, telemetry, f"{folder}/{name}") for name, view in VIEWS.items()]
+        writes = [
+            partial(_write_view, view, totals if view in _FROM_TOTALS else reports, f"{folder}/{name}")
+            for name, view in VIEWS.items()
+        ]
         summary = [(name, *counts) for name, counts in zip(VIEWS, run_together(output.spark, writes), strict=True)]
     return small_frame(output.spark, summary, "view_name string, rows_written bigint, source_rows bigint")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leafstack.functions.aggregates import latest_known
-from leafstack.functions.basics import named
+from leafstack.functions.basics import named, time_and_id
 from leafstack.jobs import job
 from leafstack.operators.picking import current_time, ranked_top, within_last
 from leafstack.sources.tables import read_table
@@ -38,14 +38,26 @@ def cockpit(telemetry: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 
 def grid_health(telemetry: DataFrame) -> DataFrame:
-    """The last known health and variety in each grid cell; positions are written like ``X10-Y13``."""
+    """The last known health and variety in each grid cell; positions are written like ``X10-Y13``.
+
+    Reports are first reduced per variety, by numbers alone, so that Spark need not sort the whole history.
+    """
     cell = named(
         pos_x="try_cast(regexp_extract(position_x_y, 'X([0-9]+)') AS int)",
         pos_y="try_cast(regexp_extract(position_x_y, 'Y([0-9]+)') AS int)",
     )
-    return telemetry.groupBy("farm_id", "rack_id", "level_index", *cell).agg(
-        *latest_known(_REPORT_ORDER, latest_health="health_score", variety="species_variety"),
-        F.max("event_ts").alias("last_update"),
+    level, order = ("farm_id", "rack_id", "level_index"), time_and_id("event_ts", "record_id")
+    newest = named(
+        last_report="max(report)",
+        last_rated="max(report) FILTER (WHERE health_score IS NOT NULL)",
+        health="max_by(health_score, report) FILTER (WHERE health_score IS NOT NULL)",
+        latest="max(event_ts)",
+    )
+    varieties = telemetry.withColumn("report", order).groupBy(*level, *cell, "species_variety").agg(*newest)
+    return varieties.groupBy(*level, "pos_x", "pos_y").agg(
+        *latest_known("last_rated", latest_health="health"),
+        *latest_known("last_report", variety="species_variety"),
+        F.max("latest").alias("last_update"),
     )
 
 

@@ -44,6 +44,12 @@ def test_number_of_shuffles(plan_of, name, shuffles):
     assert plan_of(name).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize("name", ["crop_cycle_analysis", "rack_grid_health"])
+def test_the_whole_history_is_reduced_before_anything_is_sorted(plan_of, name):
+    first_stage = plan_of(name).rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
 def test_a_payload_is_parsed_once(plan_of):
     assert plan_of("alias_field_mapping").count("parseJson") == 1
 

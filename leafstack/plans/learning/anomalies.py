@@ -20,6 +20,8 @@ from leafstack.sources.tables import read_table
 
 # Each probe type, and the smallest change that it can resolve. No zone is taken to be steadier than that.
 RESOLUTIONS = {"temperature": 0.1, "humidity": 0.5, "co2": 10.0, "ph": 0.02, "light": 5.0}
+# How far each measure may wander from its usual level while its control works. Such values are always learned from.
+CONTROL_BANDS = {"temperature": 3.0, "humidity": 8.0, "co2": 200.0, "ph": 0.4, "light": 50.0}
 # The squared distance that one normal minute in a thousand exceeds (chi-squared), for one to five measures.
 _LIMITS = [10.828, 13.816, 16.266, 18.467, 20.515]
 
@@ -84,12 +86,16 @@ def _densest_halves(minutes: DataFrame) -> DataFrame:
 
 
 def zone_profiles(minutes: DataFrame) -> DataFrame:
-    """The ``mean_*`` and ``cov_*_*`` of each zone and regime, from values within two widths of their densest half."""
+    """The ``mean_*`` and ``cov_*_*`` of each zone and regime.
+
+    They are learned from the values within two widths of their densest half, or within the control band around it.
+    Without the band, a zone that was very steady for half of the time would have all its slow drift flagged.
+    """
     fenced = group_lookup(minutes, _densest_halves(minutes), _PROFILE)
 
     def if_ordinary(kind: str) -> str:
         middle = f"half_{kind}.low + half_{kind}.width / 2"
-        reach = f"2.5 * greatest(half_{kind}.width, {RESOLUTIONS[kind]})"
+        reach = f"greatest(2.5 * half_{kind}.width, {CONTROL_BANDS[kind]})"
         return f"if(abs({middle} - {kind}) <= {reach}, {kind}, NULL) AS {kind}"
 
     def covariance(a: str, b: str) -> str:

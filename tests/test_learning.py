@@ -174,6 +174,13 @@ def test_a_long_fault_does_not_come_to_look_normal(spark, data):
     assert values(flagged.where("is_alert"), "minute_start") == [at(minutes=98), at(minutes=99)]
 
 
+def test_slow_drift_after_a_steady_spell_is_normal(spark, data):
+    degrees = [*np.full(120, 24.0), *np.linspace(24, 25.5, 80), 31]
+    arrive(data, "sensor_readings", [{"event_ts": at(minutes=n), "reading_value": c} for n, c in enumerate(degrees)])
+    flagged = anomalies.learned_anomaly_scores(spark, str(data)).where("is_anomaly")
+    assert values(flagged, "minute_start") == [at(minutes=200)]
+
+
 def test_feedback_metrics_of_a_worked_example(spark):
     pairs = [(45, 42), (50, 48), (38, 41), (3, 0)]
     predictions = [{"prediction_id": n, "batch_id": f"B{n}", "prediction_value": p} for n, (p, _) in enumerate(pairs)]

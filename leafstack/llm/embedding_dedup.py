@@ -2,7 +2,8 @@
 
 Rotating unit vectors onto their principal axes changes no cosine, but moves most of what tells them apart into the
 first dimensions. A pair of tiles is multiplied over those first. What the remaining dimensions can add is at most
-the product of their norms, so vectors drop out as soon as no partner can reach the threshold with them.
+the product of their norms, so vectors drop out as soon as no partner can reach the threshold with them. Once few
+pairs are left, only those go on, and each stops at its own bound.
 
 The same axes lay out the tiles: vectors go into grid cells as wide as the greatest distance of a link, and only
 neighbouring cells meet. A crowded cell is split into several tiles, and copies of a vector are merged beforehand.
@@ -24,6 +25,9 @@ from leafstack.llm.execution import Columns, map_batches, map_partitions, stored
 
 _GRID_AXES = 2
 _FIRST_DIMENSIONS = 16
+_PAIR_DIMENSIONS = 64
+# A product costs about this many times more by itself than as one cell of a matrix product.
+_COST_OF_A_PAIR = 64
 _ROUNDING = 1e-9
 _FOUND = "node long, root long, links long"
 
@@ -151,18 +155,43 @@ def _tile_pairs(vectors: DataFrame, tile_rows: int) -> DataFrame:
 
 def reaching_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers and products of the pairs of rotated unit vectors whose product is at least ``least``."""
+    rows, columns, products, done = _leading_products(left, right, least)
+    # The squared norms of what is left of each pair, with a margin that outlasts the rounding of the subtractions.
+    rests = np.stack([_squares(left[:, done:])[rows], _squares(right[:, done:])[columns]]) + _ROUNDING
+    for start in range(done, left.shape[1], _PAIR_DIMENSIONS):
+        block = slice(start, start + _PAIR_DIMENSIONS)
+        parts = np.stack([left[rows, block], right[columns, block]])
+        products, rests = products + np.vecdot(*parts), rests - _squares(parts)
+        possible = products + np.sqrt(rests.prod(axis=0)) >= least
+        rows, columns, products, rests = rows[possible], columns[possible], products[possible], rests[:, possible]
+    reached = products >= least
+    return rows[reached], columns[reached], products[reached]
+
+
+def _leading_products(
+    left: np.ndarray, right: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The pairs that can still reach ``least``, their products so far, and the number of dimensions in those.
+
+    Whole tiles are multiplied only while many pairs are open. Waiting for rows to drop out would not do: where a
+    tile meets itself, every vector stays in as its own partner.
+    """
     rows, columns = np.arange(len(left)), np.arange(len(right))
     products, done = np.zeros((len(left), len(right))), 0
-    while done < left.shape[1] and len(rows):
+    while True:
         upto = max(2 * done, _FIRST_DIMENSIONS)
         products += left[rows, done:upto] @ right[columns, done:upto].T
         rest = np.outer(np.linalg.norm(left[rows, upto:], axis=1), np.linalg.norm(right[columns, upto:], axis=1))
-        possible = products + rest >= least
+        possible, done = products + rest >= least, upto
+        if done >= left.shape[1] or np.count_nonzero(possible) * _COST_OF_A_PAIR <= possible.size:
+            row, column = np.divmod(np.flatnonzero(possible), len(columns))
+            return rows[row], columns[column], products[row, column], done
         row_stays, column_stays = possible.any(axis=1), possible.any(axis=0)
         rows, columns, products = rows[row_stays], columns[column_stays], products[np.ix_(row_stays, column_stays)]
-        done = upto
-    row, column = np.nonzero(products >= least)
-    return rows[row], columns[column], products[row, column]
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.vecdot(vectors, vectors)
 
 
 def _compare(batch: pa.RecordBatch, axes: np.ndarray, threshold: float) -> Iterator[Columns]:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leafstack.llm.embedding_dedup import near_duplicate_vectors
+from leafstack.llm.embedding_dedup import near_duplicate_vectors, reaching_pairs
 from leafstack.sources.tables import small_frame
 from tests.llm.corpora import components_of, in_order
 
@@ -30,6 +30,20 @@ def test_clustered_vectors_match_brute_force(as_if_large, side_by_side, length,
     assert sorted(map(tuple, found)) == [(n, linked[n].sum(), root[n], root[n] == n) for n in range(600)]
 
 
+@pytest.mark.parametrize("length", [1, 16, 17, 80, 81, 384])
+@pytest.mark.parametrize("clusters", [2, 300])
+def test_stopping_early_loses_no_pair_among_many_or_few(length, clusters):
+    random = np.random.default_rng(length)
+    vectors = random.normal(size=(clusters, length))[random.integers(clusters, size=600)]
+    vectors += random.normal(size=vectors.shape) * 0.14
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for others in (unit, unit[:50], -unit[:1]):
+        cosines = unit @ others.T
+        rows, columns, products = reaching_pairs(unit, others, 0.98)
+        assert np.array_equal((rows, columns), np.nonzero(cosines >= 0.98))
+        assert np.allclose(products, cosines[rows, columns], rtol=0, atol=1e-12)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [

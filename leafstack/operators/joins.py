@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafstack.operators.evaluation import estimated_bytes
+from leafstack.operators.evaluation import estimated_bytes, materialised, with_columns_once
+from leafstack.operators.scans import Running, total
+from leafstack.operators.series import Series
+
+_PAGE_BITS = 6
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -36,14 +40,42 @@ def group_lookup(rows: DataFrame, groups: DataFrame, on: Sequence[str]) -> DataF
 def as_of_lookup(rows: DataFrame, time: str, history: DataFrame, history_time: str, key: str, name: str) -> DataFrame:
     """Add the struct ``name``: the key's latest ``history`` row at or before each row's time, however old.
 
-    ``history`` is a slow series. A row looks among its key's entries of the same day, and failing that among the
-    last entries of all its days. Both are equi-joins to fewer rows than ``history`` has, whatever time it spans,
-    and ``rows`` is never sorted or grouped by key.
+    A key's history is cut into pages of a fixed size. Their first times are paged in turn, until one page is left.
+    A row goes from there to its entry with one equi-join per level, so it never holds more than one page, however
+    long or dense the history. ``rows`` is read once, and never sorted or grouped by key.
     """
     entry = F.struct(history_time, *(other for other in history.columns if other not in (key, history_time)))
-    days = history.groupBy(key, F.to_date(history_time).alias("_day")).agg(F.collect_list(entry).alias("_that_day"))
-    day_ends = days.groupBy(key).agg(F.collect_list(F.array_max("_that_day")).alias("_day_ends"))
-    found = lookup(lookup(rows.withColumn("_day", F.to_date(time)), days, [key, "_day"]), day_ends, [key])
-    searched = ["_that_day", "_day_ends"]
-    latest = (F.expr(f"array_max(filter({entries}, entry -> entry.{history_time} <= {time}))") for entries in searched)
-    return found.withColumn(name, F.coalesce(*latest)).drop("_day", *searched)
+    entries = history.dropna(subset=[key, history_time]).select(key, entry.alias("_entry"))
+    numbered = Series([key], ["_entry"], entries).scan(entries, Running(_count=total("1")))
+    pages = materialised(_paged(numbered, key, "_count - 1", "_entry"))
+    last_page = pages.agg(F.max("_page")).first()[0] or 0
+    levels = [pages]
+    for _ in range(0, last_page.bit_length(), _PAGE_BITS):
+        index = _paged(levels[-1], key, "_page", f"struct(_entries[0].{history_time} AS {history_time}, _page)")
+        # Until it is stored, Spark takes an index to be about as large as the level below it.
+        levels.append(index if _fits_broadcast(index) else materialised(index))
+
+    found = rows.withColumn("_entry", F.expr("struct(0L AS _page)"))
+    for level in reversed(levels):
+        directed = found.withColumn("_page", F.col("_entry._page")).drop("_entry")
+        found = _latest_on_page(lookup(directed, level, [key, "_page"]), time, history_time)
+    return found.withColumn(name, F.col("_entry")).drop("_entry")
+
+
+def _paged(rows: DataFrame, key: str, position: str, entry: str) -> DataFrame:
+    """The sorted ``_entries`` of each ``_page`` of a key, within which ``position`` counts from 0."""
+    pages = rows.groupBy(key, F.expr(f"shiftright({position}, {_PAGE_BITS}) AS _page"))
+    return pages.agg(F.expr(f"sort_array(collect_list({entry})) AS _entries"))
+
+
+def _latest_on_page(rows: DataFrame, time: str, entry_time: str) -> DataFrame:
+    """Trade each row's page for its last ``_entry`` by ``time``: a binary search, unrolled for Spark to compile."""
+
+    def reached(place: str) -> str:
+        return f"get(_entries, {place}).{entry_time} <= {time}"
+
+    search = rows.withColumn("_place", F.lit(0))
+    for further in (f"_place + {2**power}" for power in reversed(range(_PAGE_BITS))):
+        search = search.withColumn("_place", F.expr(f"if({reached(further)}, {further}, _place)"))
+    latest = F.expr(f"if({reached('_place')}, get(_entries, _place), NULL)")
+    return with_columns_once(search, _entry=latest).drop("_page", "_entries", "_place")

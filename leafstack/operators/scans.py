@@ -37,6 +37,11 @@ def highest(value: str) -> Accumulator:
     return Accumulator(value, "max({0})", "max({0})")
 
 
+def lowest(value: str) -> Accumulator:
+    """The minimum so far."""
+    return Accumulator(value, "min({0})", "min({0})")
+
+
 def last_known(value: str) -> Accumulator:
     """The most recent non-null value."""
     return Accumulator(value, "last({0}, true)", "max_by({0}, {position}) FILTER (WHERE {0} IS NOT NULL)")

@@ -11,8 +11,9 @@ from leafstack.functions.agronomy import vapour_pressure_deficit
 from leafstack.functions.basics import named, year_month
 from leafstack.functions.parsing import iso_time, json_number
 from leafstack.jobs import job
-from leafstack.operators.evaluation import materialised, with_columns_once
+from leafstack.operators.evaluation import with_columns_once
 from leafstack.operators.joins import as_of_lookup, lookup
+from leafstack.operators.periods import lowest_in_force
 from leafstack.plans.agronomy.recipe_store import (
     CHANGE_LOG,
     current_store,
@@ -66,10 +67,8 @@ def with_recipe_on_arrival(reports: DataFrame, periods: DataFrame) -> DataFrame:
     crop = F.struct(*CROP).alias("crop")
     recipe = F.expr("struct(recipe_id, updated_at AS recipe_updated_at, target_temp_day, target_ph) AS recipe")
     start = F.coalesce("updated_at", F.lit(_BEFORE_ANY_CHANGE)).alias("start")
-    held = materialised(periods.select(crop, recipe, start, "replaced_at"))
-    moments = held.select("crop", F.explode(F.array_compact(F.array("start", "replaced_at"))).alias("since")).distinct()
-    leading = F.expr("min(recipe) FILTER (WHERE start <= since AND (since < replaced_at) IS NOT FALSE) AS recipe")
-    leaders = moments.join(held, "crop").groupBy("crop", "since").agg(leading)
+    held = periods.select(crop, recipe, start, "replaced_at")
+    leaders = lowest_in_force(held, "crop", "start", "replaced_at", "recipe")
     found = as_of_lookup(reports.select("*", crop), "received_at", leaders, "since", "crop", "found")
     return found.select(*reports.columns, "found.recipe.*").where("recipe_id IS NOT NULL")
 

@@ -33,6 +33,7 @@ SENSITIVE_TO_SIZE = (
     "missing_value_imputation",
     "rack_ab_testing",
     "reading_validation",
+    "recipe_rollout_stream",
     "rolling_sensor_features",
     "sustained_breach_alerts",
     "vital_sign_commands",
